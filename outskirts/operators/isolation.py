@@ -10,15 +10,18 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.operators.grid import resolution_profile
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.proximity import locations
 from outskirts.operators.pyramid import CellPyramid
+from outskirts.operators.sampling import reservoir_sample
 from outskirts.parameters import require_fraction, require_integer
 from outskirts.plans.ranking import top_per_group
+from outskirts.plans.scratch import materialize_counted
 
-_HALVINGS_PER_SCAN = 9
-_MAX_HALVINGS = 45
+PILOT_SIZE = 1000
+
+_PILOT_SIGMAS = 4
+_FINEST_GRID = 2.0**-48
 _BIN_RATIO = 1.01
 
 
@@ -59,22 +62,30 @@ def fit_distance(points: DataFrame, max_neighbors: int, share: float) -> DataFra
 
 
 def _largest_reaches(points: DataFrame, pyramid: CellPyramid, max_neighbors: int, count: int) -> DataFrame:
-    """``point_id`` and squared reach ``dist2`` of some points that include the ``count`` of largest reach."""
+    """``point_id`` and squared reach ``dist2`` of some points that include the ``count`` of largest reach.
+
+    The outliers at any distance are the points of largest reach. A pilot suggests a distance that has a few
+    more than ``count`` of them; if it turns out to have too few, all points are searched.
+    """
     probes = points.select("point_id", "x", "y")
-    if pyramid.total_weight > count:
-        distance = _distance_with_outliers(points, pyramid.half_width, max_neighbors, count)
-        if distance is not None:
-            probes = exact_outliers(probes, distance, max_neighbors)
+    if distance := _pilot_distance(probes, pyramid, max_neighbors, count):
+        outliers, n_outliers = materialize_counted(exact_outliers(probes, distance, max_neighbors))
+        if n_outliers >= count:
+            probes = outliers
     return pyramid.nearest(probes, max_neighbors + 1)
 
 
-def _distance_with_outliers(points: DataFrame, start: float, max_neighbors: int, count: int) -> float | None:
-    """The first halving of ``start`` at which the grid proves at least ``count`` outliers, if there is one."""
-    for halvings in range(_HALVINGS_PER_SCAN, _MAX_HALVINGS + 1, _HALVINGS_PER_SCAN):
-        profile = resolution_profile(points, math.ldexp(start, -halvings), _HALVINGS_PER_SCAN, max_neighbors)
-        if enough := [level.d for level in profile.collect() if level.n_sure >= count]:
-            return max(enough)
-    return None
+def _pilot_distance(points: DataFrame, pyramid: CellPyramid, max_neighbors: int, count: int) -> float | None:
+    """A reach that ``count`` points very likely exceed, read off a sample; None if the sample gives none."""
+    if pyramid.total_weight <= PILOT_SIZE:
+        return None
+    expected = PILOT_SIZE * count / pyramid.total_weight
+    place = math.ceil(expected + _PILOT_SIGMAS * (math.sqrt(expected) + 1))
+    reaches = pyramid.nearest(reservoir_sample(points, PILOT_SIZE, key="point_id"), max_neighbors + 1)
+    largest = reaches.orderBy(F.desc("dist2")).take(place)
+    # Just below that reach, so that the points which tie with it are outliers too.
+    distance = 0.999 * math.sqrt(largest[-1].dist2) if len(largest) == place else 0.0
+    return distance if distance > pyramid.half_width * _FINEST_GRID else None
 
 
 def _root_reaching(square: float) -> float:

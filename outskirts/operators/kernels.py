@@ -13,6 +13,9 @@ from pyspark import cloudpickle
 # The functions travel with their tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Searches reach slightly further than needed, so that rounding cannot lose a point at the boundary.
+_REACH_MARGIN = 1.001
+
 
 def squared_distances(coordinates: np.ndarray, center: np.ndarray) -> np.ndarray:
     """Squared distances to ``center``, summed axis by axis so that they equal ``dx*dx + dy*dy`` to the bit."""
@@ -23,18 +26,26 @@ def squared_distances(coordinates: np.ndarray, center: np.ndarray) -> np.ndarray
 
 
 def traverse(rows: pa.Table, k: int) -> pa.Table:
-    """The first ``k`` rows of the farthest-first order of ``position``, with ``center_rank`` and ``gap2``."""
-    rows = rows.sort_by("point_id")
-    values = rows["position"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    if not np.isfinite(values).all():
-        raise ValueError("a coordinate is null or not finite")
-    coordinates = np.ascontiguousarray(values.reshape(len(rows), -1).T)
+    """The first ``k`` rows of the farthest-first order of ``position``, with ``center_rank`` and ``gap2``.
+
+    A pick can only come closer to points within its own gap, so just that slab of the widest axis is updated.
+    """
+    coordinates = _vectors(rows["position"].combine_chunks())
+    widest = np.ptp(coordinates, axis=1).argmax()
+    order = np.argsort(coordinates[widest])
+    coordinates, ids = coordinates.take(order, axis=1), rows["point_id"].to_numpy()[order]
+
     to_picks = np.full(len(rows), np.inf)
     picks, gaps = [], []
-    while len(picks) < k and to_picks[pick := to_picks.argmax()] > 0:
-        picks.append(pick)
-        gaps.append(to_picks[pick])
-        np.minimum(to_picks, squared_distances(coordinates, coordinates[:, pick]), out=to_picks)
+    while len(picks) < k and (gap2 := to_picks.max()) > 0:
+        tied = np.flatnonzero(to_picks == gap2)
+        pick = tied[ids[tied].argmin()]
+        picks.append(order[pick])
+        gaps.append(gap2)
+        center, reach = coordinates[:, pick], _REACH_MARGIN * np.sqrt(gap2)
+        axis, at = coordinates[widest], center[widest]
+        slab = slice(axis.searchsorted(at - reach), axis.searchsorted(at + reach, side="right"))
+        np.minimum(to_picks[slab], squared_distances(coordinates[:, slab], center), out=to_picks[slab])
     ranked = rows.take(picks).append_column("center_rank", pa.array(range(1, len(picks) + 1), pa.int32()))
     return ranked.append_column("gap2", pa.array([None, *gaps[1:]], pa.float64()))
 
@@ -108,7 +119,7 @@ def peel_tile(tile: pa.Table, distance: float, max_neighbors: int, waves: int) -
     neighbors = tile["neighbors"].to_numpy().copy()
     removed_in = np.zeros(len(tile), dtype=np.int32)
 
-    column, row = ((coordinates - coordinates.min(axis=1, keepdims=True)) / (1.001 * distance)).astype(np.int64)
+    column, row = ((coordinates - coordinates.min(axis=1, keepdims=True)) / (_REACH_MARGIN * distance)).astype(np.int64)
     height = row.max() + 3
     buckets = column * height + row
     order = np.argsort(buckets)
@@ -158,7 +169,18 @@ def _greedy_disks(
 
 
 def _coordinates(x: pa.Array, y: pa.Array) -> np.ndarray:
-    coordinates = np.stack([x.to_numpy(zero_copy_only=False), y.to_numpy(zero_copy_only=False)])
+    return _finite(np.stack([x.to_numpy(zero_copy_only=False), y.to_numpy(zero_copy_only=False)]))
+
+
+def _vectors(positions: pa.ListArray) -> np.ndarray:
+    """One row per axis, like :func:`_coordinates`."""
+    if positions.null_count or len(positions.value_lengths().unique()) > 1:
+        raise ValueError("vectors must not be null and must all have the same length")
+    values = positions.flatten().to_numpy(zero_copy_only=False)
+    return _finite(np.ascontiguousarray(values.reshape(len(positions), -1).T))
+
+
+def _finite(coordinates: np.ndarray) -> np.ndarray:
     if not np.isfinite(coordinates).all():
         raise ValueError("a coordinate is null or not finite")
     return coordinates

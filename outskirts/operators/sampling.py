@@ -5,6 +5,7 @@ form with the same distribution: a reservoir is the rows with the lowest draws,
 first occurrence with a draw below the rate. The results do not depend on partitioning, and they merge.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,12 @@ from outskirts.functions.draws import uniform_draw
 from outskirts.operators.frequent import Length, with_length
 from outskirts.operators.grid import CELL, assign_cells, cell_counts
 from outskirts.parameters import DEFAULT_SEED, FrequencyTarget, require_integer
-from outskirts.plans.joins import lookup
+from outskirts.plans.joins import lookup, pin
 from outskirts.plans.ranking import top_per_group
 
+# Safety margin of the first cutoff on a group's draws, in standard deviations of the rows below it.
+CUTOFF_SIGMAS = 6
+
 
 def reservoir_sample(
     rows: DataFrame,
@@ -30,7 +34,24 @@ def reservoir_sample(
 
     ``key`` is a unique column. The rows get their ``draw``, and a ``slot`` that numbers them in key order.
     """
-    return merge_samples(rows.withColumn("draw", uniform_draw(seed, key) if draw is None else draw), size, by, key)
+    require_integer("size", size, 1)
+    drawn = rows.withColumn("draw", uniform_draw(seed, key) if draw is None else draw)
+    return merge_samples(_low_draws(drawn, size, by) if by else drawn, size, by, key)
+
+
+def _low_draws(drawn: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
+    """Some rows of each group that include its ``size`` lowest draws, found without sorting the others.
+
+    The cutoff is set a little above where the group's length puts them, and raised if a group falls short.
+    """
+    lengths = pin(drawn.groupBy(*by).agg(F.count("*").alias("_n")))
+    expected = size + CUTOFF_SIGMAS * (math.sqrt(size) + 2)
+    while True:
+        low = pin(lookup(drawn, lengths, by).where(F.col("draw") < expected / F.col("_n")).drop("_n"))
+        found = lengths.join(low.groupBy(*by).count(), list(by), "left")
+        if found.where(f"coalesce(count, 0) < least(_n, {size})").isEmpty():
+            return low
+        expected *= 2
 
 
 def merge_samples(samples: DataFrame, size: int, by: Sequence[str] = (), key: str = "seq") -> DataFrame:
@@ -54,7 +75,8 @@ def cell_capped_sample(points: DataFrame, distance: float, max_neighbors: int, s
     A cell that loses points is crowded before and after, so every outlier and every cell's class are kept.
     """
     require_integer("max_neighbors", max_neighbors, 0)
-    sample = reservoir_sample(assign_cells(points, distance), max_neighbors + 1, CELL, "point_id", seed)
+    drawn = assign_cells(points, distance).withColumn("draw", uniform_draw(seed, "point_id"))
+    sample = merge_samples(drawn, max_neighbors + 1, CELL, "point_id")
     return sample.drop("draw").join(cell_counts(points, distance), list(CELL))
 
 

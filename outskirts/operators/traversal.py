@@ -3,7 +3,7 @@
 A traversal starts at the lowest ``point_id`` and keeps adding the point farthest from its nearest pick, ties
 going to the lowest id, until it has ``k`` picks or every location is picked.
 
-A group that fits one task is traversed there. A larger one is cut into shards and settled in passes: every
+A group that fits one shard is traversed there. A larger one is cut into shards and settled in passes: every
 shard is traversed together with the group's current picks, and the shards' results are traversed again, up a
 tree, to give new picks. If the current picks are right up to some rank, every shard repeats them and the one
 that holds the next true pick finds it. So each pass extends the right prefix, and picks that survive a pass
@@ -23,11 +23,12 @@ from outskirts.parameters import require_integer
 from outskirts.plans.joins import lookup, pin
 from outskirts.plans.scratch import materialize
 
+# Both hold for points in the plane, and shrink in proportion for longer vectors. Shards hand on spare picks
+# beyond k because the runners-up often turn out to be true picks, which saves passes.
 ROWS_PER_SHARD = 100_000
-
-# Shards hand on this many picks beyond k. The runners-up often turn out to be true picks, which saves passes.
 SPARE_PICKS = 256
 
+_MIN_FAN_IN = 4
 _SHARD = ("_shards", "_shard")
 
 
@@ -43,80 +44,81 @@ def farthest_first(
     ``gap`` is the distance to the nearest earlier pick, null for the first. Coordinates are ``x`` and ``y``, or
     the equally long arrays in the column ``vector``. A known ``max_group_rows`` saves counting the groups.
     """
-    return _run(points, k, by, vector, max_group_rows, exact=True)
+    return _Traversal(points, k, by, vector).picks(max_group_rows)
 
 
 def spread_sample(points: DataFrame, k: int) -> DataFrame:
     """``k`` picks from a single pass: not the exact traversal, but within a constant factor of its radius."""
-    return _run(points, k, (), None, None, exact=False)
-
-
-def _run(
-    points: DataFrame, k: int, by: Sequence[str], vector: str | None, max_group_rows: int | None, exact: bool
-) -> DataFrame:
-    require_integer("k", k, 1)
-    group = list(by) or ["_all"]
-    position = F.col(vector) if vector else F.array("x", "y")
-    rows = points.withColumns({"_all": F.lit(0), "position": position.cast("array<double>")})
-    rows = rows.select(*group, "point_id", "position")
-    capacity = max(ROWS_PER_SHARD, 4 * (k + SPARE_PICKS))
-
-    shards = 1
-    if max_group_rows is None or max_group_rows > capacity:
-        needed = F.expr(f"(count(*) + {capacity - 1}) DIV {capacity} AS _shards")
-        large = pin(rows.groupBy(*group).agg(needed).where("_shards > 1"))
-        shards = 1 if large.isEmpty() else large.agg(F.max("_shards")).first()[0]
-
-    if shards == 1:
-        picks = _traverse_groups(rows, group, k)
-    elif not by:
-        picks = _settle(rows.withColumn("_shards", F.lit(shards).cast("bigint")), group, k, shards, capacity, exact)
-    else:
-        picks = _settle(lookup(rows, large, group), group, k, shards, capacity, exact)
-        picks = picks.unionByName(_traverse_groups(lookup(rows, large, group, "anti"), group, k))
-
-    coordinates = [f"position AS `{vector}`"] if vector else ["position[0] AS x", "position[1] AS y"]
-    return picks.select(*by, "center_rank", "point_id", *map(F.expr, coordinates), F.sqrt("gap2").alias("gap"))
-
-
-def _settle(rows: DataFrame, group: list[str], k: int, shards: int, capacity: int, exact: bool) -> DataFrame:
-    """Pass over the shards of the large groups until the picks stay the same. The rows are shuffled once."""
-    keys = [*group, *_SHARD]
-    depth = k + SPARE_PICKS
-    sharded = rows.withColumn("_shard", F.expr("pmod(xxhash64(point_id, 'shard'), _shards)"))
-
-    def merged(candidates: DataFrame) -> DataFrame:
-        return materialize(_merge_shards(candidates, group, k, depth, shards, fan_in=capacity // depth))
-
-    if not exact:
-        return merged(_traverse_groups(sharded, keys, depth)).drop("_shards")
-
-    sharded = sharded.repartition(*keys).sortWithinPartitions(*keys).persist()
-    try:
-        picks = merged(_traverse_groups(sharded, keys, depth))
-        while True:
-            seeds = picks.withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))")).select(sharded.columns)
-            seeded = sharded.groupBy(*keys).cogroup(seeds.groupBy(*keys))
-            candidates = seeded.applyInArrow(
-                lambda shard, current: traverse(pa.concat_tables([shard, current.cast(shard.schema)]), depth),
-                _picks_schema(sharded),
-            )
-            previous, picks = picks, merged(candidates)
-            if picks.join(previous, [*group, "center_rank", "point_id"], "anti").isEmpty():
-                return picks.drop("_shards")
-    finally:
-        sharded.unpersist()
-
-
-def _merge_shards(
-    candidates: DataFrame, group: list[str], k: int, depth: int, shards: int, fan_in: int
-) -> DataFrame:
-    """Traverse the shards' picks ``fan_in`` shards at a time until one traversal per group is left."""
-    while shards > fan_in:
-        fewer = candidates.drop("center_rank", "gap2").withColumn("_shard", F.expr(f"_shard DIV {fan_in}"))
-        candidates = _traverse_groups(fewer, [*group, *_SHARD], depth)
-        shards = math.ceil(shards / fan_in)
-    return _traverse_groups(candidates.drop("center_rank", "gap2", "_shard"), group, k)
+    return _Traversal(points, k, exact=False).picks()
+
+
+class _Traversal:
+    def __init__(
+        self, points: DataFrame, k: int, by: Sequence[str] = (), vector: str | None = None, exact: bool = True
+    ) -> None:
+        require_integer("k", k, 1)
+        self.k, self.by, self.vector, self.exact = k, list(by), vector, exact
+        self.group = self.by or ["_all"]
+        position = (F.col(vector) if vector else F.array("x", "y")).cast("array<double>")
+        rows = points.withColumns({"_all": F.lit(0), "position": position})
+        self.rows = rows.select(*self.group, "point_id", "position")
+
+        example = self.rows.select("position").first() if vector else None
+        planes = max(1, len(example.position or ()) // 2) if example else 1
+        self.depth = k + SPARE_PICKS // planes
+        self.capacity = max(ROWS_PER_SHARD // planes, _MIN_FAN_IN * self.depth)
+
+    def picks(self, max_group_rows: int | None = None) -> DataFrame:
+        if max_group_rows is not None and max_group_rows <= self.capacity:
+            picks = _traverse_groups(self.rows, self.group, self.k)
+        else:
+            picks = self._by_size()
+        coordinates = [f"position AS `{self.vector}`"] if self.vector else ["position[0] AS x", "position[1] AS y"]
+        return picks.select(*self.by, "center_rank", "point_id", *map(F.expr, coordinates), F.expr("sqrt(gap2) AS gap"))
+
+    def _by_size(self) -> DataFrame:
+        """Count the groups, then traverse the small ones directly and the large ones in shards."""
+        needed = F.expr(f"(count(*) + {self.capacity - 1}) DIV {self.capacity} AS _shards")
+        large = pin(self.rows.groupBy(*self.group).agg(needed).where("_shards > 1"))
+        if large.isEmpty():
+            return _traverse_groups(self.rows, self.group, self.k)
+        (most_shards,) = large.agg(F.max("_shards")).first()
+        if not self.by:
+            return self._settle(self.rows.withColumn("_shards", F.expr(f"{most_shards}L")), most_shards)
+        small_picks = _traverse_groups(lookup(self.rows, large, self.by, "anti"), self.by, self.k)
+        return self._settle(lookup(self.rows, large, self.by), most_shards).unionByName(small_picks)
+
+    def _settle(self, rows: DataFrame, most_shards: int) -> DataFrame:
+        """Pass over the shards until the picks stay the same. The rows are shuffled only once."""
+        keys, depth = [*self.group, *_SHARD], self.depth
+        sharded = rows.withColumn("_shard", F.expr("pmod(xxhash64(point_id, 'shard'), _shards)"))
+        if not self.exact:
+            return self._merge(_traverse_groups(sharded, keys, depth), most_shards).drop("_shards")
+
+        sharded = sharded.repartition(*keys).sortWithinPartitions(*keys).persist()
+        try:
+            picks = self._merge(_traverse_groups(sharded, keys, depth), most_shards)
+            while True:
+                seeds = picks.withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))"))
+                seeded = sharded.groupBy(*keys).cogroup(seeds.select(sharded.columns).groupBy(*keys))
+                candidates = seeded.applyInArrow(
+                    lambda shard, current: traverse(pa.concat_tables([shard, current.cast(shard.schema)]), depth),
+                    _picks_schema(sharded),
+                )
+                previous, picks = picks, self._merge(candidates, most_shards)
+                if picks.join(previous, [*self.group, "center_rank", "point_id"], "anti").isEmpty():
+                    return picks.drop("_shards")
+        finally:
+            sharded.unpersist()
+
+    def _merge(self, candidates: DataFrame, shards: int) -> DataFrame:
+        """Traverse the picks of as many shards at a time as fit one, until one traversal per group is left."""
+        fan_in = self.capacity // self.depth
+        while shards > fan_in:
+            fewer = candidates.drop("center_rank", "gap2").withColumn("_shard", F.expr(f"_shard DIV {fan_in}"))
+            candidates = _traverse_groups(fewer, [*self.group, *_SHARD], self.depth)
+            shards = math.ceil(shards / fan_in)
+        return materialize(_traverse_groups(candidates.drop("center_rank", "gap2", "_shard"), self.group, self.k))
 
 
 def _traverse_groups(rows: DataFrame, keys: Sequence[str], k: int) -> DataFrame:

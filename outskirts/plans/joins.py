@@ -74,7 +74,7 @@ def salted_join(
 
 
 def _as_local(table: DataFrame) -> DataFrame | None:
-    if table.isLocal() and table.count() <= MAX_BROADCAST_ROWS:
+    if table.isLocal() and table.offset(MAX_BROADCAST_ROWS).isEmpty():
         return table
     rows = collect_if_small(table, MAX_BROADCAST_ROWS)
     return None if rows is None else table.sparkSession.createDataFrame(rows, table.schema)
@@ -83,7 +83,7 @@ def _as_local(table: DataFrame) -> DataFrame | None:
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
     """The heaviest keys with the number of salts each needs, estimated from a sample; None if none is hot."""
     rate = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-    salts = F.expr(f"least(ceil(count(*) / {rate * rows_per_salt}), {MAX_SALTS})")
+    salts = F.expr(f"int(least(ceil(count(*) / {rate * rows_per_salt}), {MAX_SALTS}))")
     sizes = rows.sample(rate, seed=0).groupBy(*keys).agg(salts.alias("_salts"))
     hot = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS).toArrow()
     return rows.sparkSession.createDataFrame(hot, sizes.schema) if hot.num_rows else None
