@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outskirts.functions.geometry import ROUNDINGS
 from outskirts.jobs import reports
 from outskirts.parameters import DEFAULT_SEED
 from outskirts.sources.item_streams import read_file_lines
@@ -23,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
     outliers.add_argument("max_neighbors", type=int, help="largest ball size of an outlier")
     outliers.add_argument("k", type=int, help="number of outliers and cells to list")
     outliers.add_argument("partitions", type=int, help="least number of partitions for parsing")
-    outliers.add_argument("--rounding", choices=("trunc", "floor"), default="trunc", help="cell formula")
+    outliers.add_argument("--rounding", choices=ROUNDINGS, default="trunc", help="cell formula")
     outliers.set_defaults(run=reports.run_outlier_report)
 
     centers = jobs.add_parser("centers", help="grid outliers at the radius of a k-center clustering")

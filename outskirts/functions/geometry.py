@@ -7,8 +7,11 @@ holds exactly for the squared distance that they compute for any point in the bo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from outskirts.parameters import require_choice
+
 COORDINATE_LIMIT = 1e9
 MAX_CELL_INDEX = 2.0**62
+ROUNDINGS = ("floor", "trunc")
 
 
 def sql_double(value: float) -> str:
@@ -46,8 +49,7 @@ def grid_index(
     Fails the query for null and non-finite coordinates and for indices beyond ``limit``, all of which Spark's
     ``floor`` would silently put into a wrong cell.
     """
-    if rounding not in ("floor", "trunc"):
-        raise ValueError(f"rounding must be 'floor' or 'trunc', got {rounding!r}")
+    require_choice("rounding", rounding, ROUNDINGS)
     quotient = f"({coordinate}) / ({side if isinstance(side, str) else sql_double(side)})"
     index = f"floor({quotient})" if rounding == "floor" else f"CAST({quotient} AS BIGINT)"
     problem = "a coordinate is null, not finite, or too large for this distance"

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.filesystem import SharedPath
-from outskirts.operators.grid import cell_counts, class_totals, classify_cells, grid_outlier_counts, sparsest_cells
-from outskirts.operators.kcenter import bucket_coresets, radius_as_distance
+from outskirts.functions.geometry import ROUNDINGS
+from outskirts.operators.assignment import clustering_radius
+from outskirts.operators.grid import cell_counts, class_totals, classify_cells, sparsest_cells
+from outskirts.operators.kcenter import bucket_coresets, counts_at_radius
 from outskirts.operators.outliers import exact_outliers, top_outliers
 from outskirts.operators.traversal import farthest_first
-from outskirts.parameters import DEFAULT_SEED, FrequencyTarget, require_integer, require_positive
+from outskirts.parameters import DEFAULT_SEED, FrequencyTarget, require_choice, require_integer, require_positive
 from outskirts.plans.joins import lookup, pin
 from outskirts.plans.scratch import materialize, materialize_counted, scratch_scope
 from outskirts.sources.item_streams import read_socket_lines
@@ -50,6 +52,7 @@ def run_outlier_report(
     require_integer("max_neighbors", max_neighbors, 0)
     require_integer("k", k, 0)
     require_integer("partitions", partitions, 1)
+    require_choice("rounding", rounding, ROUNDINGS)
     run = _PointRun(spark, path, output)
     with scratch_scope(spark):
         points = run.load(partitions)
@@ -92,12 +95,11 @@ def run_auto_radius_report(
         with run.timed("centers"):
             centers = pin(farthest_first(coreset, k, max_group_rows=k * buckets))
         with run.timed("radius"):
-            radius = radius_as_distance(points, centers)
+            (radius,) = clustering_radius(points, centers).first()
         with run.timed("grid"):
-            report = lookup(centers, grid_outlier_counts(points, radius, max_neighbors), [])
+            totals = pin(counts_at_radius(points, radius, max_neighbors))
 
-        report = report.withColumn("radius", F.lit(radius))
-        report = report.select("center_rank", "x", "y", "n_points", "radius", "n_sure", "n_uncertain")
+        report = lookup(centers.select("center_rank", "x", "y"), totals, [])
         return run.publish(report, max_neighbors=max_neighbors, k=k, buckets=buckets)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.operators.proximity import CLIQUE, join_within, pair_distance2, with_clique
-from outskirts.plans.scratch import materialize
+from outskirts.plans.scratch import materialize, scratch_folder
+from outskirts.sources.versioned import AppendTable
 
 # Cells whose indices agree modulo 3 have two whole cells between them, which is more than the radius.
 _PERIOD = 3
@@ -13,20 +14,23 @@ _PERIOD = 3
 def separated_centers(points: DataFrame, radius: float) -> DataFrame:
     """Points that are more than ``radius`` apart and have every point within ``radius`` of one of them.
 
-    Cells are coloured so that those of one colour cannot conflict. Colour by colour, every cell that still has
+    Cells are colored so that those of one color cannot conflict. Color by color, every cell that still has
     an uncovered point makes the lowest such id a center, which covers the rest of the cell. That is nine steps
     for any input, and each point takes part in one of them.
     """
-    colour = F.expr(f"pmod(clique_i, {_PERIOD}) * {_PERIOD} + pmod(clique_j, {_PERIOD})")
-    coloured = with_clique(points.select("point_id", "x", "y"), radius).withColumn("colour", colour)
-    coloured = materialize(coloured.sortWithinPartitions("colour"))
+    color = F.expr(f"pmod(clique_i, {_PERIOD}) * {_PERIOD} + pmod(clique_j, {_PERIOD})")
+    colored = with_clique(points.select("point_id", "x", "y"), radius).withColumn("color", color)
+    colored = materialize(colored, partition_by="color")
     lowest = [F.min("point_id").alias("point_id"), *(F.min_by(axis, "point_id").alias(axis) for axis in "xy")]
 
-    centers = materialize(coloured.where("colour = 0").groupBy(*CLIQUE).agg(*lowest).drop(*CLIQUE))
-    for step in range(1, _PERIOD**2):
-        uncovered = join_within(coloured.where(F.col("colour") == step), centers, radius, how="anti")
-        centers = centers.unionByName(materialize(uncovered.groupBy(*CLIQUE).agg(*lowest).drop(*CLIQUE)))
-    return centers
+    spark = points.sparkSession
+    centers = AppendTable(spark, scratch_folder(spark, "centers"), points.select("point_id", "x", "y").schema)
+    for step in range(_PERIOD**2):
+        uncovered = colored.where(F.col("color") == step)
+        if step:
+            uncovered = join_within(uncovered, centers.read(), radius, how="anti")
+        centers.write(step, uncovered.groupBy(*CLIQUE).agg(*lowest))
+    return centers.read()
 
 
 def radius_cover(points: DataFrame, radius: float) -> DataFrame:

@@ -46,22 +46,19 @@ def cluster_profiles(points: DataFrame, centers: DataFrame) -> DataFrame:
     return centers.join(spread, "center_rank")
 
 
-def radius_as_distance(points: DataFrame, centers: DataFrame) -> float:
-    """The clustering radius as a number. Raises a ``ValueError`` if it cannot serve as a grid distance."""
-    radius = clustering_radius(points, centers).first().radius
-    if radius is None:
-        raise ValueError("there are no points to take a radius from")
+def counts_at_radius(points: DataFrame, radius: float | None, max_neighbors: int) -> DataFrame:
+    """One row of ``n_points``, ``radius``, ``n_sure`` and ``n_uncertain``. Without points the radius is None."""
     if radius == 0:
         raise ValueError("the radius is 0 because the centers cover every distinct point; choose a smaller k")
-    return radius
+    counts = grid_outlier_counts(points, radius or MIN_DISTANCE, max_neighbors)
+    return counts.select("n_points", F.lit(radius).cast("double").alias("radius"), "n_sure", "n_uncertain")
 
 
 def auto_radius_outliers(points: DataFrame, max_neighbors: int, k: int, buckets: int) -> DataFrame:
     """Grid outlier counts with the clustering radius as the distance, in one row."""
     require_integer("max_neighbors", max_neighbors, 0)
-    radius = radius_as_distance(points, k_center(points, k, buckets))
-    counts = grid_outlier_counts(points, radius, max_neighbors)
-    return counts.select("n_points", F.lit(radius).alias("radius"), "n_sure", "n_uncertain")
+    (radius,) = clustering_radius(points, k_center(points, k, buckets)).first()
+    return counts_at_radius(points, radius, max_neighbors)
 
 
 def centers_for_sizes(points: DataFrame, sizes: Sequence[int], buckets: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import squared_distance
 from outskirts.operators.neighbors import ball_sizes, neighbor_counts
-from outskirts.operators.proximity import CLIQUE, join_within, locations, pair_distance2, with_clique
+from outskirts.operators.proximity import CLIQUE, join_within, keep_near, locations, pair_distance2, with_clique
 from outskirts.operators.pyramid import CellPyramid
 from outskirts.parameters import require_integer, require_positive
 from outskirts.plans.joins import salted_join
@@ -35,13 +35,15 @@ def exact_outliers(
     Each point meets a number of candidates proportional to ``max_neighbors``, whatever the skew.
     """
     require_integer("max_neighbors", max_neighbors, 0)
-    if max_neighbors <= MAX_PRUNING_THRESHOLD:
-        candidates = outlier_candidates(points if among is None else among, distance, max_neighbors, by)
-        counted = count_neighbors(candidates, points, distance, by)
-    else:
+    if max_neighbors > MAX_PRUNING_THRESHOLD:
         counted = neighbor_counts(points, distance, by)
         if among is not None:
             counted = among.join(counted.select("point_id", "neighbors"), "point_id")
+    elif among is None:
+        counted = count_neighbors(outlier_candidates(points, distance, max_neighbors, by), points, distance, by)
+    else:
+        candidates = outlier_candidates(among, distance, max_neighbors, by)
+        counted = count_neighbors(candidates, keep_near(points, candidates, distance, by), distance, by)
     return counted.where(F.col("neighbors") <= max_neighbors)
 
 
@@ -123,6 +125,7 @@ def novel_outliers(arrivals: DataFrame, stored: DataFrame, distance: float, max_
     """
     require_positive("distance", distance)
     require_integer("max_neighbors", max_neighbors, 0)
+    stored = keep_near(stored, arrivals, distance)
     spots = materialize(locations(stored))
     full_cells = with_clique(spots, distance).groupBy(*CLIQUE).agg(F.sum("weight").alias("weight"))
     full_cells = full_cells.where(F.col("weight") > max_neighbors)

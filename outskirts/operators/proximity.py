@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index, grid_indices_within, squared_distance
 from outskirts.parameters import require_positive
-from outskirts.plans.joins import salted_join
+from outskirts.plans.joins import prefilter, salted_join
 
 BUCKET = ("bucket_i", "bucket_j")
 CLIQUE = ("clique_i", "clique_j")
@@ -49,6 +49,12 @@ def with_reached_buckets(points: DataFrame, distance: float) -> DataFrame:
     return points
 
 
+def keep_near(points: DataFrame, probes: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:
+    """Some points that include all within the distance of a probe. Few probes leave few, without a shuffle."""
+    reached = with_reached_buckets(probes, distance)
+    return prefilter(with_bucket(points, distance), reached, [*by, *BUCKET]).select(*points.columns)
+
+
 def join_within(
     points: DataFrame,
     others: DataFrame,

@@ -15,7 +15,7 @@ from outskirts.functions.geometry import grid_index, squared_distance_to_box, sq
 from outskirts.operators.proximity import pair_distance2
 from outskirts.plans.scratch import materialize, materialize_measured
 
-MAX_LEAF_LOCATIONS = 256
+MAX_LEAF_LOCATIONS = 1024
 
 _NODE = ("node_i", "node_j")
 _BOX = ("x_min", "x_max", "y_min", "y_max")
@@ -40,8 +40,8 @@ class CellPyramid:
         self.total_weight: int = measured["weight"] or 0
         # A power of two above every coordinate, so the four cells around the origin hold everything.
         self.half_width = math.ldexp(1.0, math.frexp(max(measured["magnitude"] or 0.0, 1e-100))[1])
-        self._depth, leaves = self._fit_leaves()
-        self._cells = materialize(self._roll_up(leaves))
+        self._depth, self._rows_per_leaf, leaves = self._fit_leaves()
+        self._cells = materialize(self._roll_up(leaves), partition_by="level")
 
     def nearest(self, probes: DataFrame, k: int = 1) -> DataFrame:
         """For each probe, the location at which the weight seen on the way outward reaches ``k``.
@@ -84,8 +84,11 @@ class CellPyramid:
         side = math.ldexp(self.half_width, -_FANOUT_BITS * depth)
         return self._spots.withColumns({node: grid_index(axis, side) for node, axis in zip(_NODE, "xy")})
 
-    def _fit_leaves(self) -> tuple[int, DataFrame]:
-        """Refine the bottom grid until no cell is crowded or the indices run out of bits."""
+    def _fit_leaves(self) -> tuple[int, int, DataFrame]:
+        """Refine the bottom grid until no cell is crowded; return its depth, rows needed per cell, and cells.
+
+        A cell needs more than one row for its locations only if the indices run out of bits first.
+        """
         depth = _FIRST_DEPTH
         while True:
             boxes = (F.expr(f"{name[2:]}({name[0]}) AS {name}") for name in _BOX)
@@ -96,7 +99,7 @@ class CellPyramid:
             )
             excess = (measured["fullest"] or 0) / MAX_LEAF_LOCATIONS
             if excess <= 1 or depth == _MAX_DEPTH:
-                return depth, leaves
+                return depth, max(1, math.ceil(excess)), leaves
             depth = min(_MAX_DEPTH, depth + math.ceil(math.log(excess, 4**_FANOUT_BITS)))
 
     def _roll_up(self, leaves: DataFrame) -> DataFrame:
@@ -105,7 +108,6 @@ class CellPyramid:
             leaves.withColumn("level", F.explode(F.lit(list(range(1, self._depth + 1)))))
             .groupBy(*self._by, "level", *map(F.expr, ancestors))
             .agg(F.sum("weight").alias("weight"), *(F.expr(f"{name[2:]}({name}) AS {name}") for name in _BOX))
-            .sortWithinPartitions("level")
         )
 
     def _at_top(self, probes: DataFrame) -> DataFrame:
@@ -127,8 +129,15 @@ class CellPyramid:
         return joined.withColumns({"near": squared_distance_to_box(), "far": squared_distance_to_far_corner()})
 
     def _open_leaves(self, frontier: DataFrame) -> DataFrame:
-        spots = self._with_leaf(self._depth).withColumnsRenamed({c: f"other_{c}" for c in ("point_id", "x", "y")})
-        return frontier.join(spots, [*self._by, *_NODE]).withColumn("dist2", pair_distance2())
+        """Replace each frontier cell by its locations, which are packed into short arrays to keep the join small."""
+        leaf = [*self._by, *_NODE]
+        member = "struct(point_id AS other_point_id, x AS other_x, y AS other_y, weight)"
+        packed = (
+            self._with_leaf(self._depth)
+            .groupBy(*leaf, F.expr(f"pmod(xxhash64(point_id), {self._rows_per_leaf}) AS leaf_row"))
+            .agg(F.expr(f"collect_list({member}) AS members"))
+        )
+        return frontier.join(packed, leaf).select("*", F.inline("members")).withColumn("dist2", pair_distance2())
 
 
 def _tighten_bound(cells: DataFrame, k: int) -> DataFrame:

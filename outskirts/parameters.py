@@ -23,10 +23,9 @@ def require_fraction(name: str, value: float) -> None:
         raise ValueError(f"{name} must lie strictly between 0 and 1, got {value!r}")
 
 
-def reservoir_size(phi: float) -> int:
-    """The smallest sample in which an item of share ``phi`` is expected at least once."""
-    require_fraction("phi", phi)
-    return math.ceil(1 / phi)
+def require_choice(name: str, value: str, choices: tuple[str, ...]) -> None:
+    if value not in choices:
+        raise ValueError(f"{name} must be one of {choices}, got {value!r}")
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,8 @@ class FrequencyTarget:
 
     @property
     def reservoir_size(self) -> int:
-        return reservoir_size(self.phi)
+        """The smallest sample in which a frequent item is expected at least once."""
+        return math.ceil(1 / self.phi)
 
     @property
     def sticky_budget(self) -> float:

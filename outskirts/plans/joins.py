@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Both joins measure their inputs with a short Spark job when they are called, so pass them inputs that are
+The functions here measure their inputs with a short Spark job when they are called, so pass them inputs that are
 cheap to scan or already materialized.
 """
 
@@ -35,17 +35,22 @@ def pin(table: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that is usually small: broadcast if a check confirms it, else salted.
 
-    Without keys the table is a single row of totals, whose values are added as constants (nulls if it is empty).
+    Without keys the table is a single row of totals, added through a scalar subquery (as nulls if it is empty).
     """
     if not keys:
-        values = table.first() or [None] * len(table.columns)
-        return rows.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(table.schema, values)})
+        return rows.withColumn("_totals", table.select(F.struct("*")).scalar()).select(*rows.columns, "_totals.*")
     small = _as_local(table)
     if small is None:
         return salted_join(rows, table, keys, how)
     return _join(rows, F.broadcast(small), keys, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows whose keys are not ``wanted``, if those keys prove few; else keep all."""
+    small = _as_local(wanted.select(*keys).distinct())
+    return rows if small is None else _join(rows, F.broadcast(small), keys, "semi")
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -57,7 +62,8 @@ def salted_join(
     """Inner, left, semi or anti join in which the hot keys of ``rows`` are spread over many tasks.
 
     Rows of a hot key get one of several salts, and the matching rows of ``other`` are repeated for each salt.
-    Other keys are joined as they are. Which keys count as hot affects only the balance, never the result.
+    Other keys are joined as they are. Which keys count as hot affects only the balance, never the result. The
+    salt is a hash of the row, so it survives task retries, and ``rows`` should carry their unique column.
     """
     hot = _hot_keys(rows, keys, rows_per_salt or ROWS_PER_SALT)
     if hot is None:
@@ -84,17 +90,21 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataF
     """The heaviest keys with the number of salts each needs, estimated from a sample; None if none is hot."""
     rate = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
     salts = F.expr(f"int(least(ceil(count(*) / {rate * rows_per_salt}), {MAX_SALTS}))")
-    sizes = rows.sample(rate, seed=0).groupBy(*keys).agg(salts.alias("_salts"))
-    hot = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS).toArrow()
-    return rows.sparkSession.createDataFrame(hot, sizes.schema) if hot.num_rows else None
+    sizes = rows.sample(rate, seed=0).groupBy(*keys).agg(salts.alias("_salts"), F.count("*").alias("_sampled"))
+    hot = pin(sizes.where("_salts > 1").orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS).drop("_sampled"))
+    return None if hot.isEmpty() else hot
 
 
 def _join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
 ) -> DataFrame:
-    """Join on equally named keys and an optional further condition, keeping the column order of ``rows``."""
+    """Join on equally named keys and an optional further condition, keeping the column order of ``rows``.
+
+    A condition sifts many matches per key. A merge join reads those in sequence, several times faster than a
+    hash join, and it never broadcasts a side whose size Spark underestimates because it was exploded.
+    """
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
     matches = F.expr(" AND ".join(f"`{key}` = {alias}" for key, alias in aliases.items()))
     if condition is not None:
-        matches &= condition
+        matches, other = matches & condition, other.hint("merge")
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -38,11 +38,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             SharedPath(spark, folder).remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, in ``spark`` if given, without lineage."""
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -70,7 +70,7 @@ DAILY_FREQUENT_ITEM_CHANGES_SQL = f"""
 def frequent_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent lines of the raw capture, before any parsing, to reveal odd spellings and recurring junk."""
     lines = load_table(spark, folder, "item_lines").where("line IS NOT NULL").select("seq", "port", "line")
-    found = frequent.frequent_items(materialize(lines.distinct().drop("seq")), 0.0005, _PORT, item=["line"])
+    found = frequent.frequent_items(materialize(lines.distinct()), 0.0005, _PORT, item=["line"])
     return found.selectExpr("port", "line", "item_count AS line_count")
 
 

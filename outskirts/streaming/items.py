@@ -22,7 +22,7 @@ from outskirts.plans.joins import lookup, pin
 from outskirts.plans.ranking import number_rows, top_per_group
 from outskirts.sources.item_streams import parse_item_lines
 from outskirts.sources.versioned import AppendTable, KeyedTable, SnapshotTable
-from outskirts.streaming.job import StreamJob
+from outskirts.streaming.job import StreamJob, time_span, window_start
 
 QUARANTINE_SCHEMA = "seq bigint, port int, line string"
 
@@ -251,22 +251,24 @@ class WindowedFrequentItems(_ItemJob):
         if not timedelta(0) < slide <= length or length % slide:
             raise ValueError(f"the window length must be a positive multiple of its slide, got {length}, {slide}")
         super().__init__(spark, folder, by, phi=phi, length=length, slide=slide)
-        self.phi = phi
-        self.length, self.slide = (f"{span // timedelta(microseconds=1)} microseconds" for span in (length, slide))
+        self.phi, self.length, self.slide = phi, length, slide
         pane_schema = self._schema("pane timestamp_ntz, item bigint, item_count bigint")
         self.panes = AppendTable(spark, f"{folder}/panes", pane_schema)
-        schema = self._schema("window_start timestamp_ntz, items array<struct<item bigint, item_count bigint, n bigint>>")
+        entry = "struct<item bigint, item_count bigint, n bigint>"
+        schema = self._schema(f"window_start timestamp_ntz, items array<{entry}>")
         self.windows = KeyedTable(spark, f"{folder}/windows", schema, [*self.by, "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = super().prepare(stream).where("sent_at IS NOT NULL")
-        return timed.select(*self.by, "item", F.window("sent_at", self.slide)["start"].alias("pane"))
+        return timed.select(*self.by, "item", window_start("sent_at", self.slide).alias("pane"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         window = self.windows.keys
         self.panes.write(batch_id, item_counts(batch, [*self.by, "pane"]))
         touched = pin(self._in_windows(batch.select(*self.by, "pane").distinct()).select(*window).distinct())
-        counts = lookup(self._in_windows(self.panes.read(before=batch_id + 1)), touched, window, "semi")
+        first, last = time_span(touched, "window_start")
+        panes = self.panes.read(before=batch_id + 1).where(F.col("pane").between(first, last + self.length))
+        counts = lookup(self._in_windows(panes), touched, window, "semi")
         frequent = frequent_items(counts, self.phi, window, weight="item_count")
         # A window has at most 1 / phi frequent items.
         listed = frequent.groupBy(*window).agg(F.expr("collect_list(struct(item, item_count, n)) AS items"))
@@ -276,7 +278,7 @@ class WindowedFrequentItems(_ItemJob):
         return self.windows.read().select(*self.windows.keys, F.inline("items"))
 
     def _in_windows(self, panes: DataFrame) -> DataFrame:
-        return panes.withColumn("window_start", F.window("pane", self.length, self.slide)["start"])
+        return panes.withColumn("window_start", window_start("pane", self.length, self.slide))
 
 
 def _following(items: DataFrame, progress: DataFrame, by: list[str]) -> DataFrame:

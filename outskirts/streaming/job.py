@@ -4,9 +4,10 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -88,7 +89,9 @@ class StreamJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            self.update(self.hold(batch, batch_id), batch_id)
+            held = self.hold(batch, batch_id)
+            if not self.is_complete():
+                self.update(held, batch_id)
 
     def _claim_folder(self) -> None:
         wanted = json.dumps({"job": type(self).__name__, **self._parameters}, sort_keys=True, default=_fingerprint)
@@ -99,6 +102,19 @@ class StreamJob(ABC):
             raise ValueError(f"{self.folder} was started with {found} and cannot resume with {wanted}")
 
 
+def window_start(column: str, length: timedelta, slide: timedelta | None = None) -> Column:
+    """The start of the window that holds a time; with a ``slide``, one row for each such window."""
+    durations = (f"{span // timedelta(microseconds=1)} microseconds" for span in (length, slide or length))
+    return F.window(column, *durations)["start"]
+
+
+def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """A time column's least and greatest value, as literals by which a scan of stored history can skip files."""
+    ends = rows.agg(*(end(column).cast("string") for end in (F.min, F.max))).first()
+    first, last = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
+    return first, last
+
+
 def _fingerprint(parameter: Any) -> str:
     """A stable text for a parameter that JSON cannot hold, such as a table of stream lengths."""
     if isinstance(parameter, DataFrame):

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import is_usable, sql_double
 from outskirts.operators.grid import BLOCK_REACH, CELL, cell_counts, cells_near, classify_cells, screen_points
-from outskirts.operators.proximity import CLIQUE, join_within, with_clique
+from outskirts.operators.proximity import CLIQUE, REACH_MARGIN, join_within, keep_near, with_clique
 from outskirts.operators.traversal import farthest_first
 from outskirts.parameters import require_integer, require_positive
-from outskirts.plans.joins import lookup, pin
+from outskirts.plans.joins import pin
 from outskirts.plans.ranking import top_per_group
 from outskirts.plans.scratch import materialize, materialize_counted
 from outskirts.sources.versioned import AppendTable, KeyedTable, SnapshotTable
-from outskirts.streaming.job import StreamJob
+from outskirts.streaming.job import StreamJob, time_span, window_start
 
 
 class _OutlierJob(StreamJob):
@@ -96,15 +96,15 @@ class TrailingOutliers(_OutlierJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Time is cut into slots as long as the window, so a ball spans a point's own slot and the one before."""
-        slot = F.window("seen_at", f"{self.window // timedelta(microseconds=1)} microseconds")["start"]
+        slot = window_start("seen_at", self.window)
         timed = stream.where(is_usable()).where("seen_at IS NOT NULL")
         return timed.select("point_id", "x", "y", "seen_at", slot.alias("slot")).dropDuplicates(["point_id"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.write(batch_id, batch)
-        slots = pin(batch.select("slot").distinct())
-        earlier = lookup(self.readings.read(before=batch_id), self._also_in_slot(slots, -1), ["slot"], "semi")
-        flagged = lookup(self.flags.read(before=batch_id), self._also_in_slot(slots, 1), ["slot"], "semi")
+        first, last = time_span(batch, "seen_at")
+        earlier = self.readings.read(before=batch_id).where(F.col("seen_at").between(first - self.window, last))
+        flagged = self.flags.read(before=batch_id).where(F.col("seen_at").between(first, last + self.window))
 
         # Within one slot and one small cell, each point has all earlier ones in its ball.
         cell, in_time = ["slot", *CLIQUE], ["seen_at", "point_id"]
@@ -112,7 +112,7 @@ class TrailingOutliers(_OutlierJob):
         probes = _new_and_old(candidates.select(*batch.columns, F.lit(0).alias("neighbors")), flagged)
         in_window = (F.col("other_seen_at") - self.window < F.col("seen_at")) & F.expr("seen_at <= other_seen_at")
         pairs = join_within(
-            _new_and_old(batch, earlier),
+            _new_and_old(batch, keep_near(earlier, batch, self.distance)),
             self._also_in_slot(probes.withColumn("own_slot", F.col("slot")), -1),
             self.distance,
             by=["slot"],
@@ -158,8 +158,8 @@ class RunningCenters(StreamJob):
         picks = pin(farthest_first(pool, self.k + 1, max_group_rows=n_pooled))
         (gap,) = picks.where(F.col("center_rank") > self.k).select("gap").first() or (0.0,)
 
-        centers = picks.where(F.col("center_rank") <= self.k)
-        self.centers.write(batch_id, centers.withColumn("radius_bound", F.lit((gap + side * math.sqrt(2)) * (1 + 1e-12))))
+        bound = F.lit((gap + side * math.sqrt(2)) * REACH_MARGIN)
+        self.centers.write(batch_id, picks.where(F.col("center_rank") <= self.k).withColumn("radius_bound", bound))
         if gap > 0:
             side = max(side, 2.0 ** math.floor(math.log2(gap / 2)))
         self.kept.write(batch_id, _one_per_cell(pool, side).withColumn("side", F.lit(side)))
