@@ -104,7 +104,8 @@ def _arg(index: int) -> Column:
 def _parse(requests: DataFrame, in_range: str, **arguments: Column) -> DataFrame:
     """Type the arguments. A request is ``valid`` if it has exactly these, they all parse, and they are in range."""
     checks = [f"size(args) = {len(arguments)}", *(f"{name} IS NOT NULL" for name in arguments), in_range]
-    return pin(requests.withColumns(arguments).select("run_id", *arguments, F.expr(" AND ".join(checks)).alias("valid")))
+    valid = F.expr(" AND ".join(checks)).alias("valid")
+    return pin(requests.withColumns(arguments).select("run_id", *arguments, valid))
 
 
 def _distinct_settings(runs: DataFrame, shared: str, varied: str) -> Iterator[dict]:

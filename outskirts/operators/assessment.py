@@ -95,7 +95,8 @@ def threshold_curve(points: DataFrame, distance: float, max_threshold: int) -> D
         points.sparkSession.range(1, max_threshold + 1, numPartitions=1).selectExpr("int(id) AS m"),
     )
     n_outliers, n_points = (F.sum(column).over(Window.orderBy("m")) for column in ("n_exactly", "n_points"))
-    return per_size.select("m", n_outliers.alias("n_outliers"), F.try_divide(n_outliers, n_points).alias("outlier_share"))
+    share = F.try_divide(n_outliers, n_points)
+    return per_size.select("m", n_outliers.alias("n_outliers"), share.alias("outlier_share"))
 
 
 def sampled_outlier_share(

@@ -75,8 +75,8 @@ def method_summary(
     sample = pin(reservoir_sample(items, target.reservoir_size, by, draw=draw))
     sticky = pin(sticky_counts(items, n, target, by, draw=draw))
     report = compare_methods(materialize(item_counts(items, by)), sample, sticky, n, target, by)
-    n_true, n_false = (F.size(listed).cast("bigint") for listed in ("true_items", "false_items"))
-    return report.select(*by, "method", "structure_size", (n_true + n_false).alias("n_reported"), n_true.alias("n_true"))
+    n_reported = F.expr("bigint(size(true_items) + size(false_items)) AS n_reported")
+    return report.select(*by, "method", "structure_size", n_reported, F.expr("bigint(size(true_items)) AS n_true"))
 
 
 def sampler_hit_rates(
@@ -86,22 +86,30 @@ def sampler_hit_rates(
     require_integer("trials", trials, 1)
     truth = pin(frequent_items(items, target.phi, by))
     draws = _deciding_draws(items, pin(truth.select(*by, "n").distinct()), target, trials, by, seed)
-    item, trial = [*by, "item"], [*by, "trial"]
+    item = [*by, "item"]
+    drawn = top_per_group(draws, [*by, "trial"], ["draw", "seq"], target.reservoir_size)
+    hits = truth.drop("n")
+    for name, reports in (("reservoir_hits", drawn), ("sticky_hits", _sticky_reports(items, draws, truth, target, by))):
+        counted = reports.groupBy(*item).agg(F.count_distinct("trial").cast("int").alias(name))
+        hits = hits.join(counted, item, "left").fillna({name: 0})
+    return hits
 
-    drawn = top_per_group(draws, trial, ["draw", "seq"], target.reservoir_size)
-    reservoir_hits = drawn.groupBy(*item).agg(F.count_distinct("trial").cast("int").alias("reservoir_hits"))
 
+def _sticky_reports(
+    items: DataFrame, draws: DataFrame, truth: DataFrame, target: FrequencyTarget, by: Sequence[str]
+) -> DataFrame:
+    """The truly frequent items that each ``trial`` of sticky sampling reports.
+
+    A frequent item is admitted early, so counting what a trial missed is far cheaper than counting what it saw.
+    """
+    item = [*by, "item"]
     admitting = draws.where(F.col("draw") < target.sticky_budget / F.col("n")).join(truth, item, "semi")
     admissions = pin(admitting.groupBy(*item, "trial").agg(F.min("seq").alias("admitted_seq")))
-    # A frequent item is admitted early, so counting what a trial missed is far cheaper than what it saw.
     latest = admissions.groupBy(*item).agg(F.max("admitted_seq").alias("latest_seq"))
     early = lookup(items.select(*item, "seq"), latest, item).where("seq <= latest_seq")
-    missed = lookup(early, admissions, item).groupBy(*item, "trial").agg(F.expr("count_if(seq < admitted_seq) AS missed"))
-    reported = missed.join(truth, item).where(F.col("item_count") - F.col("missed") >= target.sticky_share * F.col("n"))
-    sticky_hits = reported.groupBy(*item).agg(F.count("*").cast("int").alias("sticky_hits"))
-
-    hits = truth.drop("n").join(reservoir_hits, item, "left").join(sticky_hits, item, "left")
-    return hits.fillna(0, ["reservoir_hits", "sticky_hits"])
+    per_trial = lookup(early, admissions, item).groupBy(*item, "trial")
+    missed = per_trial.agg(F.expr("count_if(seq < admitted_seq) AS missed"))
+    return missed.join(truth, item).where(F.expr("item_count - missed") >= target.sticky_share * F.col("n"))
 
 
 def _deciding_draws(

@@ -14,7 +14,8 @@ from outskirts.sources.item_streams import parse_item_lines
 from outskirts.sources.point_files import check_point_files
 from outskirts.sources.tables import SCHEMAS, load_feed, load_items, load_points, load_table
 
-_MERGED_POINTS = f"(SELECT * FROM {sql.FEED} UNION ALL SELECT * FROM {sql.POINTS} ANTI JOIN {sql.FEED} USING (point_id))"
+_MERGED_POINTS = f"""(
+    SELECT * FROM {sql.FEED} UNION ALL SELECT * FROM {sql.POINTS} ANTI JOIN {sql.FEED} USING (point_id))"""
 
 
 def point_file_check(spark: SparkSession, folder: str) -> DataFrame:

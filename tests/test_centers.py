@@ -113,7 +113,8 @@ def test_a_radius_of_zero_cannot_serve_as_a_distance(spark):
 def test_nearest_center_equals_brute_force(spark, limits):
     points = town(7, 300)
     sites = [(5, 22.0, 0.0), (3, 24.0, 0.0), (9, 3.0, -2.0), (8, 3.0, -2.0), (-1, -700.0, 5.0)]
-    assigned = assignment.nearest_center(frame(spark, points), frame(spark, sites, "site bigint, x double, y double"), "site")
+    centers = frame(spark, sites, "site bigint, x double, y double")
+    assigned = assignment.nearest_center(frame(spark, points), centers, "site")
     assert rows_of(assigned, "point_id", "dist2", "site") == sorted(
         (point[0], *brute_force.nearest(point, sites)) for point in points
     )

@@ -72,12 +72,12 @@ def test_unusable_coordinates_fail_instead_of_landing_in_a_cell(spark, x):
 
 
 @pytest.mark.parametrize(
-    "distance, max_neighbors, rounding",
-    [(0, 1, "floor"), (-1.0, 1, "floor"), (math.nan, 1, "floor"), (1.0, -1, "floor"), (1.0, 1.5, "floor"), (1.0, 1, "up")],
+    "name, values", [("distance", [0, -1.0, math.nan]), ("max_neighbors", [-1, 1.5]), ("rounding", ["up"])]
 )
-def test_invalid_parameters_are_refused(spark, distance, max_neighbors, rounding):
-    with pytest.raises(ValueError):
-        grid.grid_outlier_counts(frame(spark, TEN_POINTS), distance, max_neighbors, rounding)
+def test_invalid_parameters_are_refused(spark, name, values):
+    for value in values:
+        with pytest.raises(ValueError, match=name):
+            grid.grid_outlier_counts(frame(spark, TEN_POINTS), **{"distance": 1.0, "max_neighbors": 1, name: value})
 
 
 def test_neighborhoods_take_one_shuffle_after_counting_and_no_join(spark):

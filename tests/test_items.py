@@ -44,7 +44,7 @@ def test_worked_example(spark):
 
 
 def test_seven_of_a_hundred_is_not_frequent_at_seven_percent(spark):
-    items = spark.range(100).selectExpr("id AS seq", "CASE WHEN id < 7 THEN -1 WHEN id < 15 THEN -2 ELSE id END AS item")
+    items = frame(spark, enumerate([-1] * 7 + [-2] * 8 + list(range(85))), "seq bigint, item bigint")
     assert rows_of(frequent.frequent_items(items, 0.07)) == [(-2, 8, 100)]
 
 
@@ -58,7 +58,7 @@ def test_frequent_items_are_exact_even_when_all_slots_collide(spark, limits, mon
 
 
 def test_histogram_size_is_estimated_closely(spark):
-    items = spark.range(600_000).selectExpr("int(id % 2) AS port", f"{2**53} + IF(id % 2 = 0, id DIV 4, id % 3) AS item")
+    items = spark.range(600_000).selectExpr("id % 2 AS port", f"{2**53} + IF(id % 2 = 0, id DIV 4, id % 3) AS item")
     assert rows_of(frequent.histogram_size_estimate(items, ["port"])) == [
         (0, 300_000, pytest.approx(150_000, rel=0.02)),
         (1, 300_000, 3),
@@ -100,7 +100,8 @@ def test_sticky_counts_equal_the_sequential_algorithm(spark, limits):
 
 def test_sticky_counts_are_exact_at_a_rate_of_one(spark):
     items = frame(spark, SHORT_STREAM, "seq bigint, item bigint")
-    assert rows_of(sampling.sticky_counts(items, 22, TARGET), "item", "sticky_count") == rows_of(frequent.item_counts(items))
+    table = sampling.sticky_counts(items, 22, TARGET)
+    assert rows_of(table, "item", "sticky_count") == rows_of(frequent.item_counts(items))
 
 
 def test_sticky_sampling_keeps_its_promise_over_many_streams(spark):
@@ -134,7 +135,8 @@ def test_a_capped_sample_keeps_every_outlier_and_every_class(spark):
     slots = sample.groupBy(*grid.CELL, "size").agg(F.count("*").alias("drawn"), F.max("slot").alias("last"))
     assert rows_of(slots) == [(i, j, size, min(size, 5), min(size, 5)) for i, j, size, *_ in cells]
     thinned = sample.select("point_id", "x", "y")
-    assert [cell[-1] for cell in rows_of(grid.classify_cells(grid.cell_counts(thinned, 1.0), 4))] == [c[-1] for c in cells]
+    reclassified = rows_of(grid.classify_cells(grid.cell_counts(thinned, 1.0), 4), *grid.CELL, "status")
+    assert reclassified == [(i, j, status) for i, j, *_, status in cells]
     found = dict(rows_of(outliers.exact_outliers(thinned, 1.0, 4), "point_id", "neighbors"))
     assert found.keys() >= brute_force.outliers(rows, 1.0, 4).keys()
 

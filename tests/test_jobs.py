@@ -40,6 +40,10 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+def timed_stages(spark, output):
+    return {stage for stage, seconds in rows_of(spark.read.parquet(f"{output}/timings")) if seconds > 0}
+
+
 def test_outlier_report(spark, point_file, output):
     cli.main(["outliers", point_file, "1", "2", "2", "3", "--output", output])
     report = spark.read.parquet(f"{output}/report")
@@ -55,7 +59,7 @@ def test_outlier_report(spark, point_file, output):
     ]
     assert set(rows_of(report, "path", "distance", "max_neighbors", "k", "partitions")) == {(point_file, 1.0, 2, 2, 3)}
     assert rows_of(spark.read.parquet(f"{output}/quarantine"), "line") == [("x,y",)]
-    assert rows_of(spark.read.parquet(f"{output}/timings").where("seconds > 0"), "stage") == [("exact",), ("grid",), ("load",)]
+    assert timed_stages(spark, output) == {"load", "exact", "grid"}
 
 
 def test_auto_radius_report(spark, point_file, output):
@@ -64,7 +68,7 @@ def test_auto_radius_report(spark, point_file, output):
         (2, 7.0, 5.0, 10, 2.0, 1, 2),
         (3, -4.0, -3.0, 10, 2.0, 1, 2),
     ]
-    assert dict(rows_of(spark.read.parquet(f"{output}/timings"))).keys() == {"load", "coresets", "centers", "radius", "grid"}
+    assert timed_stages(spark, output) == {"load", "coresets", "centers", "radius", "grid"}
 
 
 @pytest.mark.parametrize(

@@ -62,7 +62,8 @@ def test_pairs_at_the_very_boundary_are_judged_as_doubles_judge_them(spark, plac
 @pytest.mark.parametrize("max_neighbors", [4, 1000])
 def test_groups_are_judged_alone_and_other_columns_are_kept(spark, limits, max_neighbors):
     points = [(*point, point[0] % 3, f"unit {point[0]}") for point in town(2)]
-    found = outliers.exact_outliers(frame(spark, points, f"{POINT}, fleet int, name string"), 1.0, max_neighbors, ["fleet"])
+    readings = frame(spark, points, f"{POINT}, fleet int, name string")
+    found = outliers.exact_outliers(readings, 1.0, max_neighbors, ["fleet"])
     expected = {}
     for fleet in range(3):
         expected |= brute_force.outliers([point for point in points if point[3] == fleet], 1.0, max_neighbors)
@@ -84,7 +85,8 @@ def test_ball_sizes_equal_brute_force(spark, limits):
 def test_approximate_ball_sizes_stay_within_the_tolerance(spark, tolerance):
     points = town(4)
     low, high = (brute_force.ball_sizes(points, 1 + sign * tolerance) for sign in (-1, 1))
-    counted = dict(rows_of(neighbors.approx_neighbor_counts(frame(spark, points), 1.0, tolerance), "point_id", "neighbors"))
+    scored = neighbors.approx_neighbor_counts(frame(spark, points), 1.0, tolerance)
+    counted = dict(rows_of(scored, "point_id", "neighbors"))
     assert all(low[point_id] <= counted[point_id] <= high[point_id] for point_id in low)
 
 
@@ -135,7 +137,8 @@ def test_most_isolated_points_equal_brute_force(spark, limits, k):
 
 def test_a_misleading_pilot_does_not_change_the_result(spark, monkeypatch):
     monkeypatch.setattr(isolation, "_pilot_distance", lambda *_: 5.0)
-    assert rows_of(isolation.most_isolated(frame(spark, TEN_POINTS), 2, 3), "rank", "point_id") == [(1, 9), (2, 6), (3, 8)]
+    top = isolation.most_isolated(frame(spark, TEN_POINTS), 2, 3)
+    assert rows_of(top, "rank", "point_id") == [(1, 9), (2, 6), (3, 8)]
 
 
 def test_fitted_distance_is_just_above_the_smallest_that_will_do(spark, limits):

@@ -40,7 +40,7 @@ def odd_tables(spark, tmp_path_factory):
     feed = [(*row, datetime(2025, 3, draw.randint(14, 18))) for row in readings(scaled(2, 120) + corrections)]
     texts = [*ITEM_LINES, *(str(item) for _, _, item in skewed_items(3, 150))]
     lines = [(3 * seq - 40, seq % 2, text, datetime(2025, 3, 14)) for seq, text in enumerate(texts)]
-    sites = [("a", 0.0, 0.0), ("a", 0.0, 0.0), ("A", 0.4, 0.0), ("a ", 0.44, 0.0), ("A", None, 1.0), ("", math.nan, 1.0)]
+    sites = [("a", 0.0, 0.0)] * 2 + [("A", 0.4, 0.0), ("a ", 0.44, 0.0), ("A", None, 1.0), ("", math.nan, 1.0)]
     typed = {
         "outliers": ["0.02|10|5|2", "1e-6|1|0|1", "1e6|999999999|5|2", "1e7|10|5|2", "0.02 |10|5|2", "0.02|10\n|5|2"],
         "centers": ["0|007|3", "1|999999999|999999999", "1|7|0", "1|+7|3", "1|7|3|1", "1|1234567890|3"],

@@ -144,7 +144,9 @@ def test_the_three_methods_see_the_same_prefix(spark, run_with_crash):
     lines = [(-(2**30), 1, "junk", START), *((seq, port, f" {item:+}", START) for seq, port, item in rows)]
     lengths = frame(spark, [(1, 500), (2, 90)], "port int, n bigint")
     batches = [batch + lines[:9] for batch in cut(lines, 200, 500)]
-    job = run_with_crash(lambda folder: MethodComparison(spark, folder, lengths, TARGET), SCHEMAS["item_lines"], batches)
+    job = run_with_crash(
+        lambda folder: MethodComparison(spark, folder, lengths, TARGET), SCHEMAS["item_lines"], batches
+    )
 
     prefix = frame(spark, [r for r in rows if r[1] == 1][:500] + [r for r in rows if r[1] == 2][:90], ITEM)
     tables = (
@@ -179,7 +181,9 @@ def test_the_running_grid_equals_the_batch_grid(spark, run_with_crash):
 
 def test_screening_equals_its_batch_form(spark, run_with_crash):
     background, rows = frame(spark, town(13)), town(14, 120)
-    job = run_with_crash(lambda folder: points.PointScreening(spark, folder, background, 1.0, 5), POINT, deliveries(rows, 1))
+    job = run_with_crash(
+        lambda folder: points.PointScreening(spark, folder, background, 1.0, 5), POINT, deliveries(rows, 1)
+    )
     expected = grid.screen_points(frame(spark, rows), grid.cell_counts(background, 1.0), 1.0, 5)
     assert rows_of(job.result()) == rows_of(expected, "point_id", "n3", "n7", "status")
 
