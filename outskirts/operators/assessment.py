@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.functions.geometry import ROUNDINGS
 from outskirts.operators.assignment import nearest_center
 from outskirts.operators.grid import (
     CELL,
@@ -16,12 +17,12 @@ from outskirts.operators.grid import (
     class_totals,
     classify_cells,
     grid_outlier_counts,
-    label_points,
     status,
 )
 from outskirts.operators.outliers import exact_outliers, flag_outliers
 from outskirts.operators.sampling import reservoir_sample
 from outskirts.parameters import DEFAULT_SEED, require_integer
+from outskirts.plans.joins import lookup, pin
 from outskirts.plans.scratch import materialize
 
 
@@ -74,12 +75,18 @@ def label_accuracy(points: DataFrame, distance: float, max_neighbors: int) -> Da
 def rounding_differences(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """The points whose ``floor_status`` and ``trunc_status`` differ, and whether each truly ``is_outlier``."""
     points = points.select("point_id", "x", "y")
-    floored, truncated = (
-        label_points(points, distance, max_neighbors, rounding).withColumnRenamed("status", f"{rounding}_status")
-        for rounding in ("floor", "trunc")
-    )
-    both = floored.join(truncated.select("point_id", "trunc_status"), "point_id")
-    disputed = materialize(both.where("floor_status != trunc_status"))
+    cell_of = {rounding: [f"{rounding}_i", f"{rounding}_j"] for rounding in ROUNDINGS}
+    located = points
+    for rounding, cell in cell_of.items():
+        located = assign_cells(located, distance, rounding).withColumnsRenamed(dict(zip(CELL, cell)))
+
+    # The two grids are compared on the overlaps of their cells; only disputed overlaps go back to the points.
+    overlap = [*cell_of["floor"], *cell_of["trunc"]]
+    overlaps = compared = materialize(located.groupBy(*overlap).agg(F.count("*").alias("size")))
+    for rounding, cell in cell_of.items():
+        classes = classify_cells(overlaps.select(*cell, "size").toDF(*CELL, "size"), max_neighbors)
+        compared = compared.join(classes.select(*CELL, "status").toDF(*cell, f"{rounding}_status"), cell)
+    disputed = materialize(lookup(located, pin(compared.where("floor_status != trunc_status")), overlap))
     outliers = exact_outliers(points, distance, max_neighbors, among=disputed.select(*points.columns))
     return flag_outliers(disputed.select("point_id", "floor_status", "trunc_status"), outliers)
 

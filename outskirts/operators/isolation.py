@@ -15,6 +15,7 @@ from outskirts.operators.proximity import locations
 from outskirts.operators.pyramid import CellPyramid
 from outskirts.operators.sampling import reservoir_sample
 from outskirts.parameters import require_fraction, require_integer
+from outskirts.plans.joins import pin
 from outskirts.plans.ranking import top_per_group
 from outskirts.plans.scratch import materialize_counted
 
@@ -81,7 +82,7 @@ def _pilot_distance(points: DataFrame, pyramid: CellPyramid, max_neighbors: int,
         return None
     expected = PILOT_SIZE * count / pyramid.total_weight
     place = math.ceil(expected + _PILOT_SIGMAS * (math.sqrt(expected) + 1))
-    reaches = pyramid.nearest(reservoir_sample(points, PILOT_SIZE, key="point_id"), max_neighbors + 1)
+    reaches = pyramid.nearest(pin(reservoir_sample(points, PILOT_SIZE, key="point_id")), max_neighbors + 1)
     largest = reaches.orderBy(F.desc("dist2")).take(place)
     # Just below that reach, so that the points which tie with it are outliers too.
     distance = 0.999 * math.sqrt(largest[-1].dist2) if len(largest) == place else 0.0

@@ -51,17 +51,15 @@ def ball_sizes(probes: DataFrame, spots: DataFrame, distance: float, by: Sequenc
     bucketed = with_bucket(spots, distance)
     crowded = pin(bucketed.groupBy(*keys).count().where(F.col("count") > MAX_BUCKET_LOCATIONS).select(*keys))
 
-    def joined_weights(thin: DataFrame) -> DataFrame:
+    def by_join(thin: DataFrame) -> DataFrame:
         pairs = join_within(probes, thin.select(*by, "x", "y", "weight"), distance, by)
-        return pairs.select(*by, "x", "y", F.col("other_weight").alias("weight"))
+        return pairs.groupBy(*probes.columns).agg(F.sum("other_weight").alias("weight"))
 
     if crowded.isEmpty():
-        weights = joined_weights(spots)
-    else:
-        pyramid = CellPyramid(lookup(bucketed, crowded, keys, "semi"), by)
-        weights = joined_weights(lookup(bucketed, crowded, keys, "anti"))
-        weights = weights.unionByName(pyramid.weights_within(probes, distance))
-    return weights.groupBy(*by, "x", "y").agg(F.sum("weight").alias("neighbors"))
+        return by_join(spots).withColumnRenamed("weight", "neighbors")
+    in_crowds = CellPyramid(lookup(bucketed, crowded, keys, "semi"), by).weights_within(probes, distance)
+    weights = by_join(lookup(bucketed, crowded, keys, "anti")).unionByName(in_crowds)
+    return weights.groupBy(*probes.columns).agg(F.sum("weight").alias("neighbors"))
 
 
 def close_location_pairs(points: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:

@@ -11,14 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import grid_index, squared_distance_to_box, squared_distance_to_far_corner
+from outskirts.functions.geometry import grid_index, sql_double, squared_distance_to_box, squared_distance_to_far_corner
 from outskirts.operators.proximity import pair_distance2
-from outskirts.plans.scratch import materialize, materialize_measured
+from outskirts.plans.joins import hint_by_size, salted_join
+from outskirts.plans.scratch import materialize_measured
 
 MAX_LEAF_LOCATIONS = 1024
 
 _NODE = ("node_i", "node_j")
-_BOX = ("x_min", "x_max", "y_min", "y_max")
+_PARENT = ("parent_i", "parent_j")
+_BOX = {"x_min": ("min", "x"), "x_max": ("max", "x"), "y_min": ("min", "y"), "y_max": ("max", "y")}
 _FANOUT_BITS = 3
 _FIRST_DEPTH = 5
 _MAX_DEPTH = 20
@@ -41,7 +43,9 @@ class CellPyramid:
         # A power of two above every coordinate, so the four cells around the origin hold everything.
         self.half_width = math.ldexp(1.0, math.frexp(max(measured["magnitude"] or 0.0, 1e-100))[1])
         self._depth, self._rows_per_leaf, leaves = self._fit_leaves()
-        self._cells = materialize(self._roll_up(leaves), partition_by="level")
+        self._levels = range(1, self._depth + 1)
+        sizes = {str(level): F.expr(f"count_if(level = {level})") for level in self._levels}
+        self._cells, self._level_sizes = materialize_measured(self._roll_up(leaves), partition_by="level", **sizes)
 
     def nearest(self, probes: DataFrame, k: int = 1) -> DataFrame:
         """For each probe, the location at which the weight seen on the way outward reaches ``k``.
@@ -49,11 +53,9 @@ class CellPyramid:
         Returns ``point_id``, that location's ``other_point_id`` and its squared distance ``dist2``. Ties go
         to the lowest id. There are no rows if the total weight is below ``k``.
         """
-        partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         carried = [*self._by, "point_id", "x", "y", "bound"]
-        start = probes.withColumn("bound", F.lit(math.inf)).select(*carried)
-        frontier = self._at_top(start.repartition(partitions, "point_id"))
-        for level in range(1, self._depth + 1):
+        frontier = self._at_top(self._with_first_bound(probes, k))
+        for level in self._levels:
             cells = self._descend(frontier, level).where("near <= bound")
             frontier = _tighten_bound(cells, k).where("near <= bound").select(*carried, *_NODE)
 
@@ -72,43 +74,58 @@ class CellPyramid:
         limit = distance * distance
         frontier = self._at_top(probes.select(*carried))
         parts = []
-        for level in range(1, self._depth + 1):
+        for level in self._levels:
             cells = self._descend(frontier, level).where(F.col("near") <= limit)
             covered = F.col("far") <= limit
             parts.append(cells.where(covered))
             frontier = cells.where(~covered).select(*carried, *_NODE)
-        parts.append(self._open_leaves(frontier).where(F.col("dist2") <= limit))
+        on_rim = self._open_leaves(frontier).where(F.col("dist2") <= limit)
+        parts.append(on_rim.groupBy(*carried).agg(F.sum("weight").alias("weight")))
         return reduce(DataFrame.unionByName, (part.select(*carried, "weight") for part in parts))
 
-    def _with_leaf(self, depth: int) -> DataFrame:
-        side = math.ldexp(self.half_width, -_FANOUT_BITS * depth)
-        return self._spots.withColumns({node: grid_index(axis, side) for node, axis in zip(_NODE, "xy")})
-
     def _fit_leaves(self) -> tuple[int, int, DataFrame]:
         """Refine the bottom grid until no cell is crowded; return its depth, rows needed per cell, and cells.
 
         A cell needs more than one row for its locations only if the indices run out of bits first.
         """
+        box = [F.expr(f"{end}({axis}) AS {name}") for name, (end, axis) in _BOX.items()]
         depth = _FIRST_DEPTH
         while True:
-            boxes = (F.expr(f"{name[2:]}({name[0]}) AS {name}") for name in _BOX)
-            cells = self._with_leaf(depth).groupBy(*self._by, *_NODE)
+            cells = self._with_leaf(self._spots, depth).groupBy(*self._by, *_NODE)
             leaves, measured = materialize_measured(
-                cells.agg(F.count("*").alias("n_spots"), F.sum("weight").alias("weight"), *boxes),
+                cells.agg(F.count("*").alias("n_spots"), F.sum("weight").alias("weight"), *box),
                 fullest=F.max("n_spots"),
             )
-            excess = (measured["fullest"] or 0) / MAX_LEAF_LOCATIONS
+            excess = (measured["fullest"] or 1) / MAX_LEAF_LOCATIONS
             if excess <= 1 or depth == _MAX_DEPTH:
-                return depth, max(1, math.ceil(excess)), leaves
+                return depth, math.ceil(excess), leaves
             depth = min(_MAX_DEPTH, depth + math.ceil(math.log(excess, 4**_FANOUT_BITS)))
 
     def _roll_up(self, leaves: DataFrame) -> DataFrame:
-        ancestors = (f"shiftright({n}, {_FANOUT_BITS} * ({self._depth} - level)) AS {n}" for n in _NODE)
-        return (
-            leaves.withColumn("level", F.explode(F.lit(list(range(1, self._depth + 1)))))
-            .groupBy(*self._by, "level", *map(F.expr, ancestors))
-            .agg(F.sum("weight").alias("weight"), *(F.expr(f"{name[2:]}({name}) AS {name}") for name in _BOX))
-        )
+        box = (F.expr(f"{end}({name}) AS {name}") for name, (end, _) in _BOX.items())
+        cells = self._with_ancestors(leaves).groupBy(*self._by, "level", *_NODE)
+        return cells.agg(F.sum("weight").alias("weight"), *box)
+
+    def _with_leaf(self, points: DataFrame, depth: int) -> DataFrame:
+        """Add each point's cell at a depth; a point outside the pyramid gets the nearest cell on its edge."""
+        side, edge = math.ldexp(self.half_width, -_FANOUT_BITS * depth), sql_double(self.half_width)
+        inside = (f"greatest(-{edge}, least({axis}, {edge}))" for axis in "xy")
+        return points.withColumns({node: grid_index(at, side) for node, at in zip(_NODE, inside)})
+
+    def _with_ancestors(self, in_leaves: DataFrame) -> DataFrame:
+        """Repeat each row for every ``level``, with the cell that holds its leaf there."""
+        ancestor = {node: F.expr(f"shiftright({node}, {_FANOUT_BITS} * ({self._depth} - level))") for node in _NODE}
+        return in_leaves.withColumn("level", F.explode(F.lit(list(self._levels)))).withColumns(ancestor)
+
+    def _with_first_bound(self, probes: DataFrame, k: int) -> DataFrame:
+        """Bound each search by the smallest of the probe's own cells that holds a weight of ``k``."""
+        probes = probes.select(*self._by, "point_id", "x", "y")
+        own_cells = self._with_ancestors(self._with_leaf(probes, self._depth))
+        heavy = salted_join(own_cells, self._cells.where(f"weight >= {k}"), [*self._by, "level", *_NODE], "left")
+        bound = F.coalesce(F.min(squared_distance_to_far_corner()), F.lit(math.inf))
+        # A probe's row is small but fans out, so the partitions must not be coalesced by their size.
+        partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return heavy.repartition(partitions, "point_id").groupBy(*probes.columns).agg(bound.alias("bound"))
 
     def _at_top(self, probes: DataFrame) -> DataFrame:
         for node in _NODE:
@@ -116,16 +133,15 @@ class CellPyramid:
         return probes
 
     def _descend(self, frontier: DataFrame, level: int) -> DataFrame:
-        """Replace each frontier cell by its children, with their ``near`` and ``far`` squared distances."""
-        children = self._cells.where(F.col("level") == level).selectExpr(
-            *(f"`{column}`" for column in self._by),
-            *(f"shiftright({node}, {_FANOUT_BITS}) AS parent_{node}" for node in _NODE),
-            *_NODE,
-            *_BOX,
-            "weight",
+        """Replace each frontier cell by its children, with their ``near`` and ``far`` squared distances.
+
+        The upper levels, whose few cells every probe passes through, are broadcast.
+        """
+        parents = {parent: F.shiftright(node, _FANOUT_BITS) for parent, node in zip(_PARENT, _NODE)}
+        children = self._cells.where(f"level = {level}").withColumns(parents)
+        joined = frontier.withColumnsRenamed(dict(zip(_NODE, _PARENT))).join(
+            hint_by_size(children, self._level_sizes[str(level)]), [*self._by, *_PARENT]
         )
-        parents = {node: f"parent_{node}" for node in _NODE}
-        joined = frontier.withColumnsRenamed(parents).join(children, [*self._by, *parents.values()])
         return joined.withColumns({"near": squared_distance_to_box(), "far": squared_distance_to_far_corner()})
 
     def _open_leaves(self, frontier: DataFrame) -> DataFrame:
@@ -133,11 +149,12 @@ class CellPyramid:
         leaf = [*self._by, *_NODE]
         member = "struct(point_id AS other_point_id, x AS other_x, y AS other_y, weight)"
         packed = (
-            self._with_leaf(self._depth)
+            self._with_leaf(self._spots, self._depth)
             .groupBy(*leaf, F.expr(f"pmod(xxhash64(point_id), {self._rows_per_leaf}) AS leaf_row"))
             .agg(F.expr(f"collect_list({member}) AS members"))
         )
-        return frontier.join(packed, leaf).select("*", F.inline("members")).withColumn("dist2", pair_distance2())
+        opened = frontier.join(hint_by_size(packed, self.total_weight), leaf).select("*", F.inline("members"))
+        return opened.withColumn("dist2", pair_distance2())
 
 
 def _tighten_bound(cells: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-The functions here measure their inputs with a short Spark job when they are called, so pass them inputs that are
+Most functions here measure their inputs with a short Spark job when they are called, so pass them inputs that are
 cheap to scan or already materialized.
 """
 
@@ -32,6 +32,11 @@ def pin(table: DataFrame) -> DataFrame:
     return materialize(table) if small is None else small
 
 
+def hint_by_size(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a join side of at most ``n_rows`` rows for broadcast if that is few, and for a merge join if not."""
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that is usually small: broadcast if a check confirms it, else salted.
 

@@ -46,11 +46,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, partition_by: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregates over the rows while they are written."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return table, observation.get
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed, partition_by=partition_by), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
