@@ -1,5 +1,9 @@
 """Paths on any file system that Spark can write to."""
 
+import uuid
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +11,8 @@ class SharedPath:
     """A path reached through Hadoop's file system API, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -23,28 +27,26 @@ class SharedPath:
         return [status.getPath().getName() for status in statuses]
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create(self, text: str = "") -> None:
-        """Write a small new file; fails if the path exists."""
-        stream = self._files.create(self._path, False)
-        try:
+        """Write a small new file, in full or not at all; fails if the path exists."""
+        pending = self._path.suffix(f".pending-{uuid.uuid4().hex}")
+        with closing(self._files.create(pending, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        self._move(pending, self._path)
 
     def rename(self, target: str) -> None:
         """Move to a path that does not exist yet."""
-        destination = self._jvm.org.apache.hadoop.fs.Path(target)
-        if self._files.exists(destination) or not self._files.rename(self._path, destination):
-            raise OSError(f"cannot rename {self._path.toString()} to {target}")
+        self._move(self._path, self._make_path(target))
 
     def set_modified(self, epoch_second: int) -> None:
         self._files.setTimes(self._path, epoch_second * 1000, -1)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def _move(self, source: JavaObject, target: JavaObject) -> None:
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot rename {source} to {target}")

@@ -5,19 +5,18 @@ Requests that ask for the same work share it.
 """
 
 import warnings
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from outskirts.functions.parsing import parse_decimal, parse_digits
 from outskirts.operators.assessment import summary_by_threshold
 from outskirts.operators.assignment import radius_by_layout
 from outskirts.operators.frequent import item_counts
-from outskirts.operators.kcenter import centers_for_sizes
+from outskirts.operators.kcenter import centers_for_settings
 from outskirts.plans.joins import lookup, pin
 from outskirts.plans.ranking import keys_at_ranks
 
@@ -38,7 +37,10 @@ def answer_outlier_requests(requests: DataFrame, points: DataFrame) -> DataFrame
     )
     answers = []
     for settings in _distinct_settings(runs, "distance", "max_neighbors"):
-        parts = (summary_by_threshold(points, d, ms).withColumn("distance", F.lit(d)) for d, ms in settings.items())
+        parts = []
+        for distance, sharing in groupby(settings, key=lambda setting: setting.distance):
+            counts = summary_by_threshold(points, distance, [setting.max_neighbors for setting in sharing])
+            parts.append(counts.withColumn("distance", F.lit(distance)))
         answers.append(pin(reduce(DataFrame.unionByName, parts)))
     results = dict.fromkeys(("n_exact", "n_sure", "n_uncertain"), "bigint")
     return _with_answers(runs, answers, ["distance", "max_neighbors"], results)
@@ -55,9 +57,8 @@ def answer_center_requests(requests: DataFrame, points: DataFrame) -> DataFrame:
     )
     setting = F.concat_ws("/", "k", "buckets")
     answers = []
-    for settings in _distinct_settings(runs, "buckets", "k"):
-        parts = (centers_for_sizes(points, ks, n).withColumn("buckets", F.lit(n)) for n, ks in settings.items())
-        centers = pin(reduce(DataFrame.unionByName, parts).withColumn("setting", setting))
+    for settings in _distinct_settings(runs, "k", "buckets"):
+        centers = pin(centers_for_settings(points, settings).withColumn("setting", setting))
         sizes = centers.groupBy("setting").agg(F.count("*").cast("int").alias("n_centers"))
         answers.append(pin(sizes.join(radius_by_layout(points, centers, "setting"), "setting")))
     results = {"n_centers": "int", "radius": "double"}
@@ -108,14 +109,11 @@ def _parse(requests: DataFrame, in_range: str, **arguments: Column) -> DataFrame
     return pin(requests.withColumns(arguments).select("run_id", *arguments, valid))
 
 
-def _distinct_settings(runs: DataFrame, shared: str, varied: str) -> Iterator[dict]:
-    """The valid settings, a few at a time: for each value that needs its own pass, the values that share it."""
-    rows = runs.where("valid").select(shared, varied).distinct().orderBy(shared, varied).toLocalIterator()
-    while portion := list(islice(rows, SETTINGS_PER_PLAN)):
-        settings = defaultdict(list)
-        for row in portion:
-            settings[row[shared]].append(row[varied])
-        yield settings
+def _distinct_settings(runs: DataFrame, *columns: str) -> Iterator[list[Row]]:
+    """The valid settings in order, a few at a time, so that no plan grows with the number of requests."""
+    settings = runs.where("valid").select(*columns).distinct().orderBy(*columns).toLocalIterator()
+    while portion := list(islice(settings, SETTINGS_PER_PLAN)):
+        yield portion
 
 
 def _with_answers(runs: DataFrame, answers: list[DataFrame], keys: list[str], results: dict[str, str]) -> DataFrame:

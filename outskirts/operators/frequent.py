@@ -37,7 +37,7 @@ def with_length(rows: DataFrame, n: Length, by: Sequence[str] = ()) -> DataFrame
 
 def first_n(items: DataFrame, n: Length, by: Sequence[str] = ()) -> DataFrame:
     """The ``n`` occurrences with the lowest ``seq``, numbered from 1 in ``arrival_no``."""
-    return number_rows(with_length(items, n, by), "seq", by, "arrival_no").where("arrival_no <= n").drop("n")
+    return number_rows(with_length(items, n, by), "seq", by, "arrival_no", up_to="n").drop("n")
 
 
 def item_counts(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:

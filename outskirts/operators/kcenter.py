@@ -22,7 +22,10 @@ MAX_DISCARD_CORESET = 4096
 
 
 def bucket_coresets(points: DataFrame, k: int, buckets: int) -> DataFrame:
-    """The ``k`` picks of each ``bucket``, which is a point's id modulo ``buckets``."""
+    """The ``k`` picks of each ``bucket``, which is a point's id modulo ``buckets``.
+
+    Buckets of any size work. If there are enough of them for each to fit one shard, a single pass will do.
+    """
     require_integer("buckets", buckets, 1)
     bucketed = points.withColumn("bucket", F.pmod("point_id", F.lit(buckets)).cast("int"))
     return farthest_first(bucketed, k, by=["bucket"]).drop("gap")
@@ -61,21 +64,26 @@ def auto_radius_outliers(points: DataFrame, max_neighbors: int, k: int, buckets:
     return counts_at_radius(points, radius, max_neighbors)
 
 
-def centers_for_sizes(points: DataFrame, sizes: Sequence[int], buckets: int) -> DataFrame:
-    """The :func:`k_center` centers for each ``k`` in ``sizes``, from one pass over the buckets.
+def centers_for_settings(points: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
+    """The :func:`k_center` centers for each pair of ``k`` and ``buckets``, all in the same jobs.
 
-    A shorter traversal is a prefix of a longer one, so the largest coreset contains all the others.
+    A shorter traversal is a prefix of a longer one, so settings with the same buckets share their coreset.
     """
-    for k in sizes:
+    for k, buckets in settings:
         require_integer("k", k, 1)
-    coreset = pin(bucket_coresets(points, max(sizes), buckets))
-    per_size = coreset.withColumn("k", F.explode(F.lit(sorted(set(sizes))))).where("center_rank <= k")
-    return farthest_first(per_size, max(sizes), ["k"], max_group_rows=max(sizes) * buckets).where("center_rank <= k")
+        require_integer("buckets", buckets, 1)
+    longest, largest_coreset = max(k for k, _ in settings), max(k * buckets for k, buckets in settings)
+    splits = points.withColumn("buckets", F.explode(F.lit(sorted({buckets for _, buckets in settings}))))
+    bucketed = splits.withColumn("bucket", F.pmod("point_id", "buckets"))
+    coresets = farthest_first(bucketed, longest, ["buckets", "bucket"])
+    sizes = F.array(*(F.when(F.col("buckets") == buckets, k) for k, buckets in sorted(set(settings))))
+    pools = pin(coresets).withColumn("k", F.explode(sizes)).where("center_rank <= k")
+    return farthest_first(pools, longest, ["k", "buckets"], max_group_rows=largest_coreset).where("center_rank <= k")
 
 
 def auto_radius_sweep(points: DataFrame, max_neighbors: int, sizes: Sequence[int], buckets: int) -> DataFrame:
     """For each ``k`` in ``sizes``: the ``radius``, and the grid counts at it unless it is about 0."""
-    found = radius_by_layout(points, centers_for_sizes(points, sizes, buckets), "k")
+    found = radius_by_layout(points, centers_for_settings(points, [(k, buckets) for k in sizes]), "k")
     radii = dict.fromkeys(sizes) | {row.k: row.radius for row in found.take(len(sizes))}
     entries = (F.struct(F.lit(k).alias("k"), F.lit(r).cast("double").alias("radius")) for k, r in radii.items())
     settings = F.inline(F.array(*entries))

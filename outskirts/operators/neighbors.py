@@ -14,7 +14,7 @@ from outskirts.plans.joins import lookup, pin, salted_join
 from outskirts.plans.scratch import materialize
 
 # A bucket with more distinct locations than this is never compared pair by pair.
-MAX_BUCKET_LOCATIONS = 2048
+MAX_BUCKET_LOCATIONS = 8192
 
 
 def neighbor_counts(points: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:

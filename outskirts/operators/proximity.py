@@ -15,6 +15,9 @@ CLIQUE = ("clique_i", "clique_j")
 # Searches reach slightly beyond the distance, so that rounding cannot lose a pair at the boundary.
 REACH_MARGIN = 1 + 1e-6
 
+# In distances. Wider buckets mean fewer shuffled copies of a point, but more distance tests.
+_BUCKET_SIDE = 4
+
 # A square of this side, in distances, has a diagonal below one distance, with room for the rounding error
 # of indices up to the limit.
 _CLIQUE_SIDE = 0.66
@@ -36,16 +39,16 @@ def with_clique(points: DataFrame, distance: float) -> DataFrame:
 
 
 def with_bucket(points: DataFrame, distance: float) -> DataFrame:
-    """Add ``bucket_i`` and ``bucket_j``: a cell as wide as a ball."""
-    side = 2 * _reach(distance)
+    """Add ``bucket_i`` and ``bucket_j``: a cell that is wider than a ball."""
+    side = _BUCKET_SIDE * _reach(distance)
     return points.withColumns({name: grid_index(axis, side) for name, axis in zip(BUCKET, "xy")})
 
 
 def with_reached_buckets(points: DataFrame, distance: float) -> DataFrame:
-    """Repeat each point for the four buckets that its ball reaches into."""
+    """Repeat each point for the one to four buckets that its ball reaches into."""
     reach = _reach(distance)
     for name, axis in zip(BUCKET, "xy"):
-        points = points.withColumn(name, grid_indices_within(axis, reach, 2 * reach))
+        points = points.withColumn(name, grid_indices_within(axis, reach, _BUCKET_SIDE * reach))
     return points
 
 

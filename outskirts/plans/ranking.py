@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.plans.joins import lookup
+from outskirts.plans.joins import lookup, pin
 
 # Up to this k, the k rows that each map task keeps of a hot group are few enough for one reducer.
 _ONE_STAGE_LIMIT = 128
@@ -37,15 +37,17 @@ def top_per_group(
     return first_k(rows, by)
 
 
-def number_rows(rows: DataFrame, key: str, by: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, key: str, by: Sequence[str], name: str, up_to: str | None = None) -> DataFrame:
     """Number each group's rows from 1, without gaps, in the order of a unique integer ``key``.
 
-    Rows are ranked inside blocks of the key range and shifted by the rows in all earlier blocks.
+    Rows are ranked inside blocks of the key range and shifted by the rows in all earlier blocks. ``up_to``
+    names a column with the last number wanted of each group; the blocks beyond it are not sorted.
     """
-    offsets = _block_offsets(rows, key, by).drop("_rows")
-    located = _with_block(rows, key).join(offsets, [*by, "_block"])
-    number = F.col("_before") + F.row_number().over(Window.partitionBy(*by, "_block").orderBy(key))
-    return located.select(*rows.columns, number.alias(name))
+    group = [*by, up_to] if up_to else list(by)
+    offsets = pin(_block_offsets(rows, key, group).where(f"_before < {up_to}" if up_to else "true"))
+    located = _with_block(rows, key).join(F.broadcast(offsets) if offsets.isLocal() else offsets, [*group, "_block"])
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*group, "_block").orderBy(key))
+    return located.select(*rows.columns, number.alias(name)).where(f"{name} <= {up_to}" if up_to else "true")
 
 
 def keys_at_ranks(rows: DataFrame, key: str, by: Sequence[str], wanted: DataFrame, rank: str) -> DataFrame:

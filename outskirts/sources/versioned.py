@@ -45,7 +45,7 @@ class AppendTable:
         if self.has(version):
             return False
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        rows.to(self.schema.toNullable()).write.parquet(pending)
+        rows.select(*self.schema.names).to(self.schema.toNullable()).write.parquet(pending)
         if label is not None:
             SharedPath(self.spark, f"{pending}/{_marker(label)}").create(label)
         SharedPath(self.spark, pending).rename(self._folder(version))

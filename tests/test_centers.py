@@ -89,11 +89,12 @@ def test_centers_from_coresets_equal_brute_force(spark, limits, buckets):
     assert rows_of(kcenter.k_center(frame(spark, points), 8, buckets)) == ranked(expected)
 
 
-def test_sizes_that_share_a_coreset_equal_separate_runs(spark):
-    points = scattered(6, 300)
-    centers = kcenter.centers_for_sizes(frame(spark, points), [9, 1, 4], 5)
-    assert rows_of(centers.drop("gap")) == [
-        (k, *row) for k in (1, 4, 9) for row in ranked(brute_force.traversal(brute_force.coreset(points, k, 5), k))
+def test_settings_that_share_their_jobs_equal_separate_runs(spark):
+    points, settings = scattered(6, 300), [(9, 5), (1, 5), (4, 5), (4, 2), (9, 5)]
+    assert rows_of(kcenter.centers_for_settings(frame(spark, points), settings).drop("gap")) == [
+        (k, buckets, *row)
+        for k, buckets in sorted(set(settings))
+        for row in ranked(brute_force.traversal(brute_force.coreset(points, k, buckets), k))
     ]
 
 

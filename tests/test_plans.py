@@ -53,6 +53,12 @@ def test_lookup_broadcasts_only_what_proved_small(skewed, table, monkeypatch):
     assert rows_of(small) == rows_of(large)
 
 
+def test_prefilter_keeps_all_rows_when_the_wanted_keys_are_many(skewed, table, monkeypatch):
+    assert rows_of(joins.prefilter(skewed, table, ["key"])) == rows_of(skewed.where("key < 150"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 149)
+    assert joins.prefilter(skewed, table, ["key"]) is skewed
+
+
 def test_pin_stores_what_is_too_large_for_memory(table, monkeypatch):
     assert joins.pin(table).isLocal()
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 299)
@@ -76,7 +82,9 @@ def test_top_per_group_trims_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in plan_of(top_per_group(skewed, ["key"], ["id"], 3))
 
 
-def test_numbering_over_the_whole_key_range(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [1, 1000])
+def test_numbering_over_the_whole_key_range(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     draw = random.Random(1)
     keys = {-(2**63), -1, 0, 2**20 - 1, 2**20, 2**42, 2**63 - 1}
     keys |= {draw.randrange(-(2**bits), 2**bits) for bits in (8, 22, 44, 62) for _ in range(40)}
@@ -86,6 +94,8 @@ def test_numbering_over_the_whole_key_range(spark):
     assert rows_of(number_rows(rows, "seq", [], "n"), "n", "seq") == list(enumerate(sorted(keys), 1))
     numbered = [(side, n, key) for side in (0, 1) for n, key in enumerate(sides[side], 1)]
     assert rows_of(number_rows(rows, "seq", ["side"], "n"), "side", "n", "seq") == numbered
+    limited = number_rows(rows.withColumn("last", F.expr("30 + 11 * side")), "seq", ["side"], "n", up_to="last")
+    assert rows_of(limited, "side", "n", "seq") == [row for row in numbered if row[1] <= 30 + 11 * row[0]]
     wanted = frame(spark, [(side, n) for side in (0, 1, 7) for n in range(1, 200)], "side int, n bigint")
     assert rows_of(keys_at_ranks(rows, "seq", ["side"], wanted, "n")) == numbered
 

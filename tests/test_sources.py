@@ -80,12 +80,13 @@ def test_the_coordinate_filter_and_the_columns_reach_the_scan(spark, tables):
     assert "seen_at" not in scan
 
 
-def test_replay_delivers_every_row_in_order(spark, tmp_path, monkeypatch):
+def test_replay_delivers_every_row_in_order_and_nothing_more_when_resumed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "ROWS_PER_FILE", 100)
-    batches = []
-    writer = replay.replay(spark.range(1000).selectExpr("id * 37 % 1000 AS seq"), "seq", batches=4).writeStream
-    writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch))).trigger(availableNow=True)
-    writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
+    table, batches = spark.range(1000).selectExpr("id * 37 % 1000 AS seq"), []
+    for _ in range(2):
+        writer = replay.replay(table, "seq", batches=4, folder=str(tmp_path / "copy")).writeStream
+        writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch))).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(batches) == 4
     assert [seq for batch in batches for (seq,) in batch] == list(range(1000))
 

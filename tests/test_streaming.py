@@ -94,6 +94,14 @@ def test_counts_are_readable_after_each_batch(spark, tmp_path):
         assert rows_of(counts) == sorted(seen.items())
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
+    stream = Inbox(spark, tmp_path / "inbox", ITEM).deliver(skewed_items(4, 30))
+    query = items.RunningCounts(spark, str(tmp_path / "job")).start(stream)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_counts_survive_a_crash(spark, run_with_crash):
     rows = skewed_items(5)
     job = run_with_crash(lambda folder: items.RunningCounts(spark, folder, PORT), ITEM, cut(rows, 300, 600))
