@@ -1,5 +1,7 @@
 """Gathering outliers that lie near each other into connected groups."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,53 +11,54 @@ from outskirts.operators.proximity import join_within
 from outskirts.plans.joins import salted_join
 from outskirts.plans.scratch import materialize, materialize_counted
 
-MAX_LINKS_PER_TASK = 200_000
+MAX_LINKS_IN_LAST_STEP = 200_000
 
+# In distances.
 _TILE_SIDE = 128
-_TILES = ("a_i", "a_j", "b_i", "b_j")
 
 
 def group_outliers(outliers: DataFrame, distance: float) -> DataFrame:
     """Each outlier's ``point_id`` with the lowest id in its group, ``group_id``, and the ``group_size``.
 
-    Outliers within the distance are linked, and a group is all that chains of links connect. Being outliers,
-    they have few links each. Groups are first contracted inside tiles; only links that cross a border go on, to
-    tiles 16 times wider, so a chain of any length takes a logarithmic number of steps.
+    Outliers within the distance are linked, and a group is all that chains of links connect. Outliers are thinly
+    spread, so the links inside a tile fit one task, which contracts them. The few links across tile borders are
+    then contracted at random (Bögeholz et al., 2020), which takes a logarithmic number of steps for any chain.
     """
     nodes = materialize(outliers.select("point_id", "x", "y"))
-    pairs = join_within(nodes, nodes, distance, condition=F.expr("point_id < other_point_id"))
-    tiles = (grid_index(axis, _TILE_SIDE * distance) for axis in ("x", "y", "other_x", "other_y"))
-    links, n_links = materialize_counted(pairs.select("point_id", "other_point_id", *tiles).toDF("a", "b", *_TILES))
-
-    contractions = []
-    while n_links:
-        inside = F.expr("a_i = b_i AND a_j = b_j")
-        roots = links.where(inside).groupBy("a_i", "a_j").applyInArrow(lowest_connected, "node bigint, root bigint")
-        contractions.append(materialize(roots.where("node != root")))
-        crossing = _renamed(_renamed(links.where(~inside), "a", contractions[-1]), "b", contractions[-1])
-        links, n_links = materialize_counted(crossing.distinct())
-        links = _on_wider_tiles(links, n_links)
-
-    grouped = nodes.select("point_id", F.col("point_id").alias("group_id"))
-    if contractions:
-        grouped = materialize(_renamed(grouped, "group_id", _chained(contractions)))
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return salted_join(grouped, sizes, ["group_id"]).select("point_id", "group_id", "group_size")
-
-
-def _on_wider_tiles(links: DataFrame, n_links: int) -> DataFrame:
-    """The offset moves the borders at each step, so that none stays a border for ever."""
-    if n_links <= MAX_LINKS_PER_TASK:
-        return links.withColumns(dict.fromkeys(_TILES, F.lit(0)))
-    return links.withColumns({tile: F.shiftright(F.col(tile) + 7, 4) for tile in _TILES})
-
-
-def _chained(contractions: list[DataFrame]) -> DataFrame:
-    """Each contracted node's final root. Starting from the last step keeps a huge group from being one key."""
-    final = contractions[-1]
-    for earlier in reversed(contractions[:-1]):
-        final = _renamed(earlier, "root", final).unionByName(final)
-    return final
+    tiled = nodes.withColumns({f"tile_{axis}": grid_index(axis, _TILE_SIDE * distance) for axis in "xy"})
+    pairs = join_within(tiled, tiled, distance, condition=F.expr("point_id <= other_point_id"))
+    is_inside = "tile_x = other_tile_x AND tile_y = other_tile_y AS is_inside"
+    links = materialize(pairs.selectExpr("point_id AS a", "other_point_id AS b", "tile_x", "tile_y", is_inside))
+
+    # Each step maps every node that is still linked to a root, and the roots are the nodes of the next step.
+    steps = [_connected_roots(links.where("is_inside"), "tile_x", "tile_y")]
+    links, n_links = _contracted(links.where("NOT is_inside"), steps[-1])
+    while n_links > MAX_LINKS_IN_LAST_STEP:
+        steps.append(_random_roots(links, seed=len(steps)))
+        links, n_links = _contracted(links, steps[-1])
+    if n_links:
+        steps.append(_connected_roots(links))
+
+    roots = materialize(reduce(lambda later, earlier: _renamed(earlier, "root", later), reversed(steps)))
+    groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return salted_join(roots, groups, ["root"]).selectExpr("node AS point_id", "group_id", "group_size")
+
+
+def _connected_roots(links: DataFrame, *task_keys: str) -> DataFrame:
+    schema = links.selectExpr("a AS node", "b AS root").schema
+    return materialize(links.groupBy(*task_keys).applyInArrow(lowest_connected, schema))
+
+
+def _random_roots(links: DataFrame, seed: int) -> DataFrame:
+    """Of each node and its neighbors, the one that comes first in a random order."""
+    choices = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
+    return materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS root")))
+
+
+def _contracted(links: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct links between different roots, and their number."""
+    renamed = _renamed(_renamed(links, "a", roots), "b", roots).where("a != b")
+    return materialize_counted(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -113,8 +113,8 @@ def cover_most_weight(coreset: pa.Table, k: int, discards: int) -> pa.Table:
     return coreset.take(min(covers, key=radius2))
 
 
-def peel_tile(tile: pa.Table, distance: float, max_neighbors: int, waves: int) -> pa.Table:
-    """Remove outliers for some ``waves``; return the tile's own rows with new ``neighbors`` and their ``wave``."""
+def peel_tile(tile: pa.Table, distance: float, max_neighbors: int, waves: range) -> pa.Table:
+    """Remove outliers in these ``waves``; return the tile's own rows with new ``neighbors`` and ``removed_in``."""
     coordinates = _coordinates(tile["x"], tile["y"])
     neighbors = tile["neighbors"].to_numpy().copy()
     removed_in = np.zeros(len(tile), dtype=np.int32)
@@ -124,7 +124,7 @@ def peel_tile(tile: pa.Table, distance: float, max_neighbors: int, waves: int) -
     buckets = column * height + row
     order = np.argsort(buckets)
     sorted_buckets = buckets[order]
-    for wave in range(1, waves + 1):
+    for wave in waves:
         leaving = np.flatnonzero((removed_in == 0) & (neighbors <= max_neighbors))
         if not len(leaving):
             break
@@ -137,7 +137,7 @@ def peel_tile(tile: pa.Table, distance: float, max_neighbors: int, waves: int) -
             neighbors -= np.bincount(nearby[dist2 <= distance * distance], minlength=len(tile))
 
     result = tile.select(["point_id", "x", "y"]).append_column("neighbors", pa.array(neighbors))
-    return result.append_column("wave", pa.array(removed_in, mask=removed_in == 0)).filter(tile["is_own"])
+    return result.append_column("removed_in", pa.array(removed_in, mask=removed_in == 0)).filter(tile["is_own"])
 
 
 def lowest_connected(links: pa.Table) -> pa.Table:

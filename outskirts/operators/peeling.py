@@ -1,7 +1,5 @@
 """Removing outliers again and again until none is left."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +8,16 @@ from outskirts.operators.kernels import peel_tile
 from outskirts.operators.outliers import count_neighbors, outlier_candidates
 from outskirts.operators.proximity import REACH_MARGIN
 from outskirts.parameters import require_integer
-from outskirts.plans.scratch import materialize_measured
+from outskirts.plans.joins import prefilter
+from outskirts.plans.scratch import scratch_folder
+from outskirts.sources.versioned import KeyedTable
 
 WAVES_PER_PASS = 16
 
 # In distances. With its margin, a tile holds at most about 38,000 times max_neighbors candidates.
 _TILE_SIDE = 96
 _TILE = ("tile_i", "tile_j")
+_SCHEMA = "point_id bigint, x double, y double, neighbors bigint, removed_in int"
 
 
 def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
@@ -24,36 +25,36 @@ def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> Dat
 
     Each wave removes at once all points that are outliers among those still there. Points whose own cell is
     full keep each other in for good, so only the thinly spread candidates are followed. A removal is felt one
-    distance further with each wave, so a tile with a wide enough margin plays many waves on its own.
+    distance further with each wave, so a tile with a wide enough margin plays many waves on its own. Later
+    passes visit only the tiles in which points are still due to go.
     """
     require_integer("max_neighbors", max_neighbors, 0)
-    points = points.select("point_id", "x", "y")
-    remaining = count_neighbors(outlier_candidates(points, distance, max_neighbors), points, distance)
-    removed = []
+    spark = points.sparkSession
+    points = points.selectExpr("bigint(point_id) AS point_id", "x", "y")
+    candidates = count_neighbors(outlier_candidates(points, distance, max_neighbors), points, distance)
+    state = KeyedTable(spark, scratch_folder(spark, "peeling"), _SCHEMA, ["point_id"])
+
+    active = _in_tiles(candidates, distance)
     while True:
-        played, measured = materialize_measured(
-            _play_waves(remaining, distance, max_neighbors),
-            due=F.count_if(F.col("wave").isNull() & (F.col("neighbors") <= max_neighbors)),
-        )
-        removed_in = F.col("wave") + len(removed) * WAVES_PER_PASS
-        removed.append(played.where("wave IS NOT NULL").select("point_id", removed_in.alias("removed_in")))
-        if not measured["due"]:
-            return reduce(DataFrame.unionByName, removed)
-        remaining = played.where("wave IS NULL").drop("wave")
-
-
-def _play_waves(candidates: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
-    waves = WAVES_PER_PASS
-    side = _TILE_SIDE * distance
-    tiled, is_own = candidates, F.lit(True)
+        done = state.changes.next_version()
+        waves = range(done * WAVES_PER_PASS + 1, (done + 1) * WAVES_PER_PASS + 1)
+        state.upsert(done, _play(active, distance, max_neighbors, waves))
+        due = state.changes.read_versions([done]).where(f"removed_in IS NULL AND neighbors <= {max_neighbors}")
+        if due.isEmpty():
+            return state.read().where("removed_in IS NOT NULL").select("point_id", "removed_in")
+        remaining = state.read().where("removed_in IS NULL")
+        active = prefilter(_in_tiles(remaining, distance), _in_tiles(due, distance), _TILE)
+
+
+def _in_tiles(points: DataFrame, distance: float) -> DataFrame:
+    """Repeat each point for every tile whose margin holds it; ``is_own`` marks the tile that it lies in."""
+    side, margin = _TILE_SIDE * distance, WAVES_PER_PASS * distance * REACH_MARGIN
+    is_own = F.lit(True)
     for tile, axis in zip(_TILE, "xy"):
-        tiled = tiled.withColumn(tile, grid_indices_within(axis, waves * distance * REACH_MARGIN, side))
+        points = points.withColumn(tile, grid_indices_within(axis, margin, side))
         is_own &= F.col(tile) == grid_index(axis, side)
-    return (
-        tiled.withColumn("is_own", is_own)
-        .groupBy(*_TILE)
-        .applyInArrow(
-            lambda rows: peel_tile(rows, distance, max_neighbors, waves),
-            candidates.schema.toNullable().add("wave", "integer"),
-        )
-    )
+    return points.withColumn("is_own", is_own)
+
+
+def _play(tiled: DataFrame, distance: float, max_neighbors: int, waves: range) -> DataFrame:
+    return tiled.groupBy(*_TILE).applyInArrow(lambda tile: peel_tile(tile, distance, max_neighbors, waves), _SCHEMA)

@@ -268,15 +268,29 @@ class WindowedFrequentItems(_ItemJob):
         touched = pin(self._in_windows(batch.select(*self.by, "pane").distinct()).select(*window).distinct())
         first, last = time_span(touched, "window_start")
         panes = self.panes.read(before=batch_id + 1).where(F.col("pane").between(first, last + self.length))
-        counts = lookup(self._in_windows(panes), touched, window, "semi")
-        frequent = frequent_items(counts, self.phi, window, weight="item_count")
-        # A window has at most 1 / phi frequent items.
-        listed = frequent.groupBy(*window).agg(F.expr("collect_list(struct(item, item_count, n)) AS items"))
-        self.windows.upsert(batch_id, touched.join(listed, window, "left"), delete_if="items IS NULL")
+        self.windows.upsert(batch_id, touched.join(self._evaluate(panes), window, "left"), delete_if="items IS NULL")
 
     def result(self) -> DataFrame:
         return self.windows.read().select(*self.windows.keys, F.inline("items"))
 
+    def _evaluate(self, panes: DataFrame) -> DataFrame:
+        """Each window with the list of its frequent ``items``, of which there are at most ``1 / phi``.
+
+        An item that is frequent in a window is frequent, up to rounding, in one of its panes. Only such items
+        are copied into all their windows.
+        """
+        window, pane, item = self.windows.keys, [*self.by, "pane"], [*self.by, "item"]
+        contenders = frequent_items(panes, self.phi * (1 - 1e-9), pane, weight="item_count").select(*item).distinct()
+        counts = self._in_windows(lookup(panes, contenders, item, "semi")).groupBy(*window, "item")
+        lengths = self._in_windows(panes.groupBy(*pane).agg(F.sum("item_count").alias("n"))).groupBy(*window)
+        return (
+            counts.agg(F.sum("item_count").alias("item_count"))
+            .join(lengths.agg(F.sum("n").alias("n")), window)
+            .where(F.col("item_count") >= self.phi * F.col("n"))
+            .groupBy(*window)
+            .agg(F.expr("collect_list(struct(item, item_count, n)) AS items"))
+        )
+
     def _in_windows(self, panes: DataFrame) -> DataFrame:
         return panes.withColumn("window_start", window_start("pane", self.length, self.slide))
 

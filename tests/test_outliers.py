@@ -20,7 +20,7 @@ def limits(request, monkeypatch):
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
         monkeypatch.setattr(neighbors, "MAX_BUCKET_LOCATIONS", 6)
         monkeypatch.setattr(pyramid, "MAX_LEAF_LOCATIONS", 4)
-        monkeypatch.setattr(grouping, "MAX_LINKS_PER_TASK", 0)
+        monkeypatch.setattr(grouping, "MAX_LINKS_IN_LAST_STEP", 0)
         monkeypatch.setattr(isolation, "PILOT_SIZE", 150)
         monkeypatch.setattr(peeling, "WAVES_PER_PASS", 3)
 

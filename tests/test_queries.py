@@ -69,6 +69,10 @@ def test_on_the_stored_tables(spark, tables, query, sql):
     assert_matches_sql(result, tables, sql)
 
 
+def test_event_outlier_counts_match_independently_computed_figures(spark, tables):
+    assert tuple(grid.event_outlier_counts(spark, tables).first()) == (1000, 462, 51, 250)
+
+
 @pytest.mark.parametrize("query, sql", QUERIES_WITH_SQL)
 def test_on_odd_rows(spark, odd_tables, query, sql):
     assert_matches_sql(query(spark, odd_tables), odd_tables, sql)
