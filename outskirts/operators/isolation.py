@@ -15,7 +15,7 @@ from outskirts.operators.proximity import locations
 from outskirts.operators.pyramid import CellPyramid
 from outskirts.operators.sampling import reservoir_sample
 from outskirts.parameters import require_fraction, require_integer
-from outskirts.plans.joins import pin
+from outskirts.plans.joins import pin, salted_join
 from outskirts.plans.ranking import top_per_group
 from outskirts.plans.scratch import materialize_counted
 
@@ -66,14 +66,15 @@ def _largest_reaches(points: DataFrame, pyramid: CellPyramid, max_neighbors: int
     """``point_id`` and squared reach ``dist2`` of some points that include the ``count`` of largest reach.
 
     The outliers at any distance are the points of largest reach. A pilot suggests a distance that has a few
-    more than ``count`` of them; if it turns out to have too few, all points are searched.
+    more than ``count`` of them; if it turns out to have too few, every location is searched.
     """
-    probes = points.select("point_id", "x", "y")
-    if distance := _pilot_distance(probes, pyramid, max_neighbors, count):
-        outliers, n_outliers = materialize_counted(exact_outliers(probes, distance, max_neighbors))
+    points = points.select("point_id", "x", "y")
+    if distance := _pilot_distance(points, pyramid, max_neighbors, count):
+        outliers, n_outliers = materialize_counted(exact_outliers(points, distance, max_neighbors))
         if n_outliers >= count:
-            probes = outliers
-    return pyramid.nearest(probes, max_neighbors + 1)
+            return pyramid.nearest(outliers, max_neighbors + 1)
+    per_location = pyramid.spots.join(pyramid.nearest(pyramid.spots, max_neighbors + 1), "point_id")
+    return salted_join(points, per_location.select("x", "y", "dist2"), ["x", "y"])
 
 
 def _pilot_distance(points: DataFrame, pyramid: CellPyramid, max_neighbors: int, count: int) -> float | None:

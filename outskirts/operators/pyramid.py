@@ -34,7 +34,7 @@ class CellPyramid:
 
     def __init__(self, spots: DataFrame, by: Sequence[str] = ()) -> None:
         self._by = list(by)
-        self._spots, measured = materialize_measured(
+        self.spots, measured = materialize_measured(
             spots.select(*by, "point_id", "x", "y", "weight"),
             magnitude=F.expr("max(greatest(abs(x), abs(y)))"),
             weight=F.sum("weight"),
@@ -91,7 +91,7 @@ class CellPyramid:
         box = [F.expr(f"{end}({axis}) AS {name}") for name, (end, axis) in _BOX.items()]
         depth = _FIRST_DEPTH
         while True:
-            cells = self._with_leaf(self._spots, depth).groupBy(*self._by, *_NODE)
+            cells = self._with_leaf(self.spots, depth).groupBy(*self._by, *_NODE)
             leaves, measured = materialize_measured(
                 cells.agg(F.count("*").alias("n_spots"), F.sum("weight").alias("weight"), *box),
                 fullest=F.max("n_spots"),
@@ -149,7 +149,7 @@ class CellPyramid:
         leaf = [*self._by, *_NODE]
         member = "struct(point_id AS other_point_id, x AS other_x, y AS other_y, weight)"
         packed = (
-            self._with_leaf(self._spots, self._depth)
+            self._with_leaf(self.spots, self._depth)
             .groupBy(*leaf, F.expr(f"pmod(xxhash64(point_id), {self._rows_per_leaf}) AS leaf_row"))
             .agg(F.expr(f"collect_list({member}) AS members"))
         )

@@ -18,7 +18,7 @@ from outskirts.parameters import DEFAULT_SEED, FrequencyTarget, require_integer
 from outskirts.plans.joins import lookup, pin
 from outskirts.plans.ranking import top_per_group
 
-# Safety margin of the first cutoff on a group's draws, in standard deviations of the rows below it.
+# Safety margin of the cutoff on a group's draws, in standard deviations of the rows below it.
 CUTOFF_SIGMAS = 6
 
 
@@ -42,16 +42,13 @@ def reservoir_sample(
 def _low_draws(drawn: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
     """Some rows of each group that include its ``size`` lowest draws, found without sorting the others.
 
-    The cutoff is set a little above where the group's length puts them, and raised if a group falls short.
+    The cutoff is set a little above where the group's length puts them. If a group falls short, all rows stay.
     """
     lengths = pin(drawn.groupBy(*by).agg(F.count("*").alias("_n")))
     expected = size + CUTOFF_SIGMAS * (math.sqrt(size) + 2)
-    while True:
-        low = pin(lookup(drawn, lengths, by).where(F.col("draw") < expected / F.col("_n")).drop("_n"))
-        found = lengths.join(low.groupBy(*by).count(), list(by), "left")
-        if found.where(f"coalesce(count, 0) < least(_n, {size})").isEmpty():
-            return low
-        expected *= 2
+    low = pin(lookup(drawn, lengths, by).where(F.col("draw") < expected / F.col("_n")).drop("_n"))
+    found = lengths.join(low.groupBy(*by).agg(F.count("*").alias("_low")), list(by), "left")
+    return low if found.where(f"coalesce(_low, 0) < least(_n, {size})").isEmpty() else drawn
 
 
 def merge_samples(samples: DataFrame, size: int, by: Sequence[str] = (), key: str = "seq") -> DataFrame:

@@ -43,10 +43,8 @@ class MethodComparison(StreamJob):
         self.prefix = FirstItems(spark, f"{folder}/prefix", self.lengths, _PORT)
         self.reservoir = RunningReservoir(spark, f"{folder}/reservoir", target.reservoir_size, _PORT, seed)
         self.sticky = RunningStickyCounts(spark, f"{folder}/sticky", self.lengths, target, _PORT, seed)
-        # Written last in each batch, so its versions tell which batches are finished.
         self.batch_counts = AppendTable(spark, f"{folder}/counts", "port int, item bigint, item_count bigint")
-        finished = self.batch_counts.next_version() == self.prefix.progress.next_version()
-        self._complete = finished and self.prefix.is_complete()
+        self._complete = self.prefix.is_complete() and self._first_unfinished() == self.prefix.progress.next_version()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_item_lines(stream.dropDuplicates(["seq"]) if "seq" in stream.columns else stream)
@@ -59,12 +57,14 @@ class MethodComparison(StreamJob):
         return materialize(numbered.withColumn("seq", F.col("seq") + (batch_id << _LINE_NUMBER_BITS)))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.write(batch_id, batch.where("item IS NULL"))
         self.prefix.update(batch.where("item IS NOT NULL").select("port", "seq", "item"), batch_id)
         passed = self.prefix.items.read_versions([batch_id])
-        self.reservoir.update(passed, batch_id)
-        self.sticky.update(passed, batch_id)
-        self.batch_counts.write(batch_id, item_counts(passed, ["port"]))
+        self.concurrently(
+            lambda: self.quarantine.write(batch_id, batch.where("item IS NULL")),
+            lambda: self.batch_counts.write(batch_id, item_counts(passed, ["port"])),
+            lambda: self.reservoir.update(passed, batch_id),
+            lambda: self.sticky.update(passed, batch_id),
+        )
         self._complete = self.prefix.is_complete()
 
     def is_complete(self) -> bool:
@@ -72,7 +72,7 @@ class MethodComparison(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per port and method. Thresholds use the declared ``n``, also before it is reached."""
-        unfinished = self.batch_counts.next_version()
+        unfinished = self._first_unfinished()
         counts = self.batch_counts.read(unfinished).groupBy("port", "item").agg(F.sum("item_count").alias("item_count"))
         sample, sticky = self.reservoir.sample.read(unfinished), self.sticky.counts.read(unfinished)
         return compare_methods(materialize(counts), sample, sticky, self.lengths, self.target, ["port"])
@@ -82,3 +82,8 @@ class MethodComparison(StreamJob):
         if not self.is_complete():
             warnings.warn("the stream ended before n items had arrived", stacklevel=2)
         return report
+
+    def _first_unfinished(self) -> int:
+        """The id of the first batch that has not reached every table."""
+        tables = (self.quarantine, self.batch_counts, self.reservoir.sample, self.sticky.counts)
+        return min(table.next_version() for table in tables)

@@ -42,8 +42,10 @@ class ItemIngest(StreamJob):
         return parse_item_lines(stream.dropDuplicates(["seq"]))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.write(batch_id, batch.where("item IS NULL"))
-        self.items.write(batch_id, batch.where("item IS NOT NULL"))
+        self.concurrently(
+            lambda: self.quarantine.write(batch_id, batch.where("item IS NULL")),
+            lambda: self.items.write(batch_id, batch.where("item IS NOT NULL")),
+        )
 
     def result(self) -> DataFrame:
         return self.items.read()

@@ -2,11 +2,14 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from datetime import timedelta
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,6 +90,13 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def concurrently(self, *steps: Callable[[], object]) -> None:
+        """Run independent steps of a batch side by side, in the batch's job group and scratch scope."""
+        inheriting = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(len(steps)) as pool:
+            for running in [pool.submit(copy_context().run, inheriting(step)) for step in steps]:
+                running.result()
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             held = self.hold(batch, batch_id)

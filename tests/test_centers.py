@@ -1,11 +1,14 @@
 import math
 import random
+import subprocess
+import sys
 from itertools import combinations
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
-from outskirts.operators import assignment, cover, kcenter, traversal
+from outskirts.operators import assignment, cover, kcenter, kernels, traversal
 from outskirts.plans import joins
 from tests import brute_force
 from tests.support import POINT, TEN_POINTS, frame, plan_of, rows_of, town
@@ -39,6 +42,11 @@ def test_worked_example(spark):
     assert rows_of(kcenter.auto_radius_outliers(points, 2, 3, 2)) == [(10, 2.0, 1, 2)]
 
 
+def test_kernels_load_on_an_executor_without_this_package(tmp_path):
+    load = "import pickle, sys; sys.modules['outskirts'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(kernels.traverse), cwd=tmp_path, check=True)
+
+
 def test_traversal_equals_brute_force(spark, limits):
     points = scattered(1, 600)
     picks = rows_of(traversal.farthest_first(frame(spark, points).repartition(5), 12))

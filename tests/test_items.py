@@ -76,8 +76,13 @@ def test_a_reservoir_holds_the_lowest_draws_under_any_partitioning(spark, limits
     ]
 
 
+def test_a_null_group_key_does_not_stall_the_reservoir(spark):
+    items = frame(spark, [(seq, None if seq % 2 else 1, 0) for seq in range(200)], ITEM)
+    assert rows_of(sampling.reservoir_sample(items, 3, ["port"]).groupBy("port").count()) == [(1, 3), (None, 3)]
+
+
 def test_every_position_is_equally_likely_to_be_sampled(spark, monkeypatch):
-    """With no safety margin, about half of the streams fall short of the first cutoff and need another."""
+    """With no safety margin, about half of the streams fall short of the cutoff, which must not show."""
     monkeypatch.setattr(sampling, "CUTOFF_SIGMAS", 0)
     streams = spark.range(2000 * 20).selectExpr("id AS seq", "id DIV 20 AS stream", "id % 20 AS position")
     hits = dict(rows_of(sampling.reservoir_sample(streams, 5, ["stream"]).groupBy("position").count()))

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,15 +28,15 @@ START = datetime(2025, 3, 8)
 
 @pytest.fixture
 def run_with_crash(spark, tmp_path, monkeypatch):
-    """Run a job that dies right after the first table write of its second batch, then run it anew."""
+    """Run a job that dies right after a table write, by default the first of its second batch; then run it anew."""
 
-    def run(make_job, schema, batches):
+    def run(make_job, schema, batches, in_batch=1, after_table=""):
         stream = Inbox(spark, tmp_path / "inbox", schema).deliver(*batches)
         write = AppendTable.write
 
         def write_then_crash(table, version, *args):
             written = write(table, version, *args)
-            if version == 1:
+            if version == in_batch and table.path.endswith(after_table):
                 raise OSError("the machine was lost")
             return written
 
@@ -102,6 +103,14 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_batches_leave_no_scratch_tables_behind(spark, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("outskirts/*"))
+    stream = Inbox(spark, tmp_path / "inbox", POINT).deliver(*cut(town(5, 60), 30))
+    assert points.RunningGrid(spark, str(tmp_path / "job"), 1.0, 5).run(stream).count() > 0
+    assert set(scratch.glob("outskirts/*")) == before
+
+
 def test_counts_survive_a_crash(spark, run_with_crash):
     rows = skewed_items(5)
     job = run_with_crash(lambda folder: items.RunningCounts(spark, folder, PORT), ITEM, cut(rows, 300, 600))
@@ -146,14 +155,15 @@ def test_late_rows_correct_and_withdraw_window_results(spark, run_with_crash):
     assert rows_of(job.result()) == sorted(row for row in expected if row[2] >= 0.35 * row[3])
 
 
-def test_the_three_methods_see_the_same_prefix(spark, run_with_crash):
+@pytest.mark.parametrize("crash", [(1, "prefix/items"), (1, "reservoir/sample"), (2, "prefix/progress")])
+def test_the_three_methods_see_the_same_prefix(spark, run_with_crash, crash):
     rows = skewed_items(10)
     # The junk line is made up for the test.
     lines = [(-(2**30), 1, "junk", START), *((seq, port, f" {item:+}", START) for seq, port, item in rows)]
     lengths = frame(spark, [(1, 500), (2, 90)], "port int, n bigint")
     batches = [batch + lines[:9] for batch in cut(lines, 200, 500)]
     job = run_with_crash(
-        lambda folder: MethodComparison(spark, folder, lengths, TARGET), SCHEMAS["item_lines"], batches
+        lambda folder: MethodComparison(spark, folder, lengths, TARGET), SCHEMAS["item_lines"], batches, *crash
     )
 
     prefix = frame(spark, [r for r in rows if r[1] == 1][:500] + [r for r in rows if r[1] == 2][:90], ITEM)
