@@ -1,6 +1,6 @@
 """NumPy steps that run inside Spark tasks, on groups whose size the calling operator has bounded.
 
-They cover the sequential parts that column expressions cannot state.
+They cover the few parts that column expressions cannot state.
 """
 
 import sys
@@ -152,6 +152,12 @@ def lowest_connected(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[root]})
 
 
+def first_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each batch without the rows that repeat a ``key`` of the same batch."""
+    for batch in batches:
+        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+
 def _greedy_disks(
     dist2: np.ndarray, weights: np.ndarray, k: int, radius2: float, factor: int
 ) -> tuple[list[int], float]:

@@ -1,4 +1,8 @@
-"""Text streams with one integer per line."""
+"""Text streams with one integer per line.
+
+These sources do not number their lines. They give ``port``, ``line`` and an ``origin``, which names a stretch of
+input that one task reads from start to end. Origins sort in arrival order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +16,16 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """A stream of ``port`` and ``line`` from a text socket.
+    """The lines of a text socket.
 
     One partition keeps the arrival order. A socket cannot replay, so lines in flight during a failure are lost.
     """
     socket = spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
-    return socket.select(F.lit(port).alias("port"), F.col("value").alias("line"))
+    return socket.select(F.lit(port).alias("port"), F.col("value").alias("line"), F.lit(host).alias("origin"))
 
 
-def read_file_lines(spark: SparkSession, path: str, port: int) -> DataFrame:
-    """A stream of ``port`` and ``line`` from the text files that appear in a folder, oldest file first."""
-    files = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).text(path)
-    return files.select(F.lit(port).alias("port"), "line")
+def read_file_lines(spark: SparkSession, path: str, port: int, files_per_batch: int = 64) -> DataFrame:
+    """The lines of the text files that appear in a folder, oldest file first. ``port`` only labels the stream."""
+    files = spark.readStream.schema("line string").option("maxFilesPerTrigger", files_per_batch).text(path)
+    origin = F.struct(*(f"_metadata.file_{part}" for part in ("modification_time", "path", "block_start")))
+    return files.select(F.lit(port).alias("port"), "line", origin.alias("origin"))

@@ -3,22 +3,22 @@
 import warnings
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outskirts.operators.comparison import compare_methods
 from outskirts.operators.frequent import item_counts
 from outskirts.parameters import DEFAULT_SEED, FrequencyTarget
-from outskirts.plans.joins import pin
-from outskirts.plans.ranking import number_rows
+from outskirts.plans.joins import lookup, pin
 from outskirts.plans.scratch import materialize
 from outskirts.sources.item_streams import parse_item_lines
 from outskirts.sources.versioned import AppendTable
 from outskirts.streaming.items import QUARANTINE_SCHEMA, FirstItems, RunningReservoir, RunningStickyCounts
 from outskirts.streaming.job import StreamJob
+from outskirts.streaming.steps import first_deliveries
 
 _PORT = {"port": "int"}
-_LINE_NUMBER_BITS = 32
+_LINE_NUMBER_BITS = 36
 
 
 class MethodComparison(StreamJob):
@@ -26,7 +26,7 @@ class MethodComparison(StreamJob):
 
     ``lengths`` has one row of ``port`` and ``n`` for each port to follow. The stream has ``port``, ``line`` and,
     if its source numbers the lines, ``seq``; repeated deliveries of a ``seq`` then count once. Lines without a
-    ``seq``, such as those of a socket, are numbered here in the order in which they were read.
+    ``seq``, such as those of a socket, are numbered here by their ``origin`` and their place in it.
     """
 
     stateful = True
@@ -47,14 +47,17 @@ class MethodComparison(StreamJob):
         self._complete = self.prefix.is_complete() and self._first_unfinished() == self.prefix.progress.next_version()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_item_lines(stream.dropDuplicates(["seq"]) if "seq" in stream.columns else stream)
+        return parse_item_lines(first_deliveries(stream, "seq") if "seq" in stream.columns else stream)
 
     def hold(self, batch: DataFrame, batch_id: int) -> DataFrame:
         if "seq" in batch.columns:
             return super().hold(batch, batch_id)
-        as_read = super().hold(batch.withColumn("read_order", F.monotonically_increasing_id()), batch_id)
-        numbered = number_rows(as_read, "read_order", [], "seq")
-        return materialize(numbered.withColumn("seq", F.col("seq") + (batch_id << _LINE_NUMBER_BITS)))
+        # The lines of one origin get consecutive row ids, so each origin needs only an offset.
+        as_read = super().hold(batch.withColumn("row_id", F.monotonically_increasing_id()), batch_id)
+        origins = as_read.groupBy("origin").agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
+        offset = F.sum("n_lines").over(Window.orderBy("origin")) - F.col("last_id") + (batch_id << _LINE_NUMBER_BITS)
+        shifted = lookup(as_read, origins.select("origin", offset.alias("offset")), ["origin"])
+        return shifted.withColumn("seq", F.col("row_id") + F.col("offset"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.prefix.update(batch.where("item IS NOT NULL").select("port", "seq", "item"), batch_id)

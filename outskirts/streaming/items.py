@@ -22,7 +22,8 @@ from outskirts.plans.joins import lookup, pin
 from outskirts.plans.ranking import number_rows, top_per_group
 from outskirts.sources.item_streams import parse_item_lines
 from outskirts.sources.versioned import AppendTable, KeyedTable, SnapshotTable
-from outskirts.streaming.job import StreamJob, time_span, window_start
+from outskirts.streaming.job import StreamJob
+from outskirts.streaming.steps import first_deliveries, time_span, window_start
 
 QUARANTINE_SCHEMA = "seq bigint, port int, line string"
 
@@ -39,7 +40,7 @@ class ItemIngest(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_item_lines(stream.dropDuplicates(["seq"]))
+        return parse_item_lines(first_deliveries(stream, "seq"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.concurrently(

@@ -19,7 +19,8 @@ from outskirts.plans.joins import pin
 from outskirts.plans.ranking import top_per_group
 from outskirts.plans.scratch import materialize, materialize_counted
 from outskirts.sources.versioned import AppendTable, KeyedTable, SnapshotTable
-from outskirts.streaming.job import StreamJob, time_span, window_start
+from outskirts.streaming.job import StreamJob
+from outskirts.streaming.steps import first_deliveries, time_span, window_start
 
 
 class _OutlierJob(StreamJob):
@@ -34,7 +35,7 @@ class _OutlierJob(StreamJob):
         self.distance, self.max_neighbors = distance, max_neighbors
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("point_id", "x", "y").where(is_usable()).dropDuplicates(["point_id"])
+        return first_deliveries(stream.select("point_id", "x", "y").where(is_usable()), "point_id")
 
 
 class RunningGrid(_OutlierJob):
@@ -98,7 +99,7 @@ class TrailingOutliers(_OutlierJob):
         """Time is cut into slots as long as the window, so a ball spans a point's own slot and the one before."""
         slot = window_start("seen_at", self.window)
         timed = stream.where(is_usable()).where("seen_at IS NOT NULL")
-        return timed.select("point_id", "x", "y", "seen_at", slot.alias("slot")).dropDuplicates(["point_id"])
+        return first_deliveries(timed.select("point_id", "x", "y", "seen_at", slot.alias("slot")), "point_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.write(batch_id, batch)

@@ -98,10 +98,13 @@ def test_an_existing_output_is_left_alone(spark, point_file, tmp_path):
     assert os.listdir(tmp_path) == ["points.csv"]
 
 
-def test_frequent_items_report_on_lines_without_numbers(spark, item_files, output):
-    lines = read_file_lines(spark, item_files, 9101)
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_frequent_items_report_on_lines_without_numbers(spark, item_files, output, files_per_batch):
+    lines = read_file_lines(spark, item_files, 9101, files_per_batch)
     report = reports.run_frequent_items_report(lines, 20, 0.25, 0.1, 0.5, 9101, output, processingTime="0 seconds")
     exact, reservoir, sticky = (row[2:] for row in rows_of(report))
+    taken = rows_of(spark.read.parquet(f"{output}/prefix/items"), "arrival_no", "item")
+    assert [item for _, item in taken] == [1, 2, 1, 3, 1, 2, 4, 1, 2, 5, 1, 3, 2, 1, 6, 2, 1, 3, 7, 1]
     assert exact == (20, 7, [1, 2], [])
     assert sticky == (20, 7, [1, 2], [3])
     assert reservoir[:2] == (20, 4)
@@ -109,6 +112,17 @@ def test_frequent_items_report_on_lines_without_numbers(spark, item_files, outpu
     assert set(rows_of(spark.read.parquet(f"{output}/report"), "phi", "epsilon", "delta")) == {(0.25, 0.1, 0.5)}
 
 
+def test_the_socket_report_stops_an_endless_source_and_refuses_to_resume(spark, output, monkeypatch):
+    """Spark's rate source stands in for the socket, so that no server is needed."""
+    endless = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=30, numPartitions=1).load()
+    lines = endless.selectExpr("9101 AS port", "string(IF(value % 2 = 0, -1, value)) AS line", "'host' AS origin")
+    monkeypatch.setattr(reports, "read_socket_lines", lambda *_: lines)
+    arguments = (spark, "stream.invalid", 50, 0.25, 0.1, 0.5, 9101, output)
+    assert rows_of(reports.run_socket_report(*arguments))[0] == (9101, "exact", 50, 26, [-1], [])
+    with pytest.raises(FileExistsError):
+        reports.run_socket_report(*arguments)
+
+
 def test_a_short_stream_draws_a_warning_and_keeps_the_declared_length(spark, item_files, output):
     with pytest.warns(UserWarning, match="ended before"):
         report = reports.run_frequent_items_report(read_file_lines(spark, item_files, 1), 30, 0.25, 0.1, 0.5, 1, output)

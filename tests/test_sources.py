@@ -71,7 +71,7 @@ def test_a_malformed_line_is_refused_or_quarantined(spark, tmp_path):
 def test_a_socket_stream_has_the_shape_of_the_other_line_streams(spark):
     lines = read_socket_lines(spark, "stream.invalid", 9101)
     assert lines.isStreaming
-    assert lines.dtypes == [("port", "int"), ("line", "string")]
+    assert lines.dtypes == [("port", "int"), ("line", "string"), ("origin", "string")]
 
 
 def test_the_coordinate_filter_and_the_columns_reach_the_scan(spark, tables):
@@ -91,6 +91,12 @@ def test_replay_delivers_every_row_in_order_and_nothing_more_when_resumed(spark,
     assert [seq for batch in batches for (seq,) in batch] == list(range(1000))
 
 
+def test_replay_spreads_a_flood_of_copies_over_files(spark, tmp_path):
+    replay.replay(spark.range(900, numPartitions=9).selectExpr("7L AS seq"), "seq", folder=str(tmp_path / "copy"))
+    per_file = spark.read.parquet(str(tmp_path / "copy")).groupBy("_metadata.file_name").count()
+    assert max(rows_of(per_file, "count")) <= (400,)
+
+
 def test_a_version_is_written_once_and_only_in_full(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert table.read().count() == 0
