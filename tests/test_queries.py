@@ -63,7 +63,7 @@ def odd_tables(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query, sql", QUERIES_WITH_SQL)
-def test_on_the_stored_tables(spark, tables, query, sql):
+def test_on_the_stored_tables(spark, tables, compiled_stages, query, sql):
     result = query(spark, tables)
     assert not any(join in plan_of(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
     assert_matches_sql(result, tables, sql)
