@@ -15,6 +15,10 @@ class SharedPath:
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self) -> str:
+        """The absolute form, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -37,6 +41,12 @@ class SharedPath:
             stream.write(text.encode())
         self._move(pending, self._path)
 
+    def make_temporary_folder(self) -> None:
+        """Make a new folder that is removed, with its contents, when the Spark application exits."""
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise OSError(f"cannot make a new folder {self._path}")
+        self._files.deleteOnExit(self._path)
+
     def rename(self, target: str) -> None:
         """Move to a path that does not exist yet."""
         self._move(self._path, self._make_path(target))

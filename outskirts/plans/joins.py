@@ -1,7 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Most functions here measure their inputs with a short Spark job when they are called, so pass them inputs that are
-cheap to scan or already materialized.
+Null keys match each other, as they do in ``groupBy``. Most functions here run a short Spark job when they are
+called. A table whose size matters is computed once, into the shared folder; the rows that are searched for hot keys
+are scanned a second time, so they should be stored or cheap.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from outskirts.plans.scratch import materialize
+from outskirts.plans.scratch import materialize_counted
 
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 50_000
-MAX_SALTS = 4096
-MAX_HOT_KEYS = 10_000
+
+# A key is hot only if it also holds this share of all rows, which bounds the table of hot keys.
+_MIN_HOT_SHARE = 1e-5
 _SAMPLED_PER_SALT = 100
 
 
@@ -26,10 +28,15 @@ def collect_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     return rows if rows.num_rows <= max_rows else None
 
 
+def in_memory(table: DataFrame) -> DataFrame:
+    """Compute, for repeated use, a table whose size the caller has bounded."""
+    return table.sparkSession.createDataFrame(table.toArrow(), table.schema)
+
+
 def pin(table: DataFrame) -> DataFrame:
-    """Compute a table for repeated use: in memory if it proves small, in the shared folder if not."""
-    small = _as_local(table)
-    return materialize(table) if small is None else small
+    """Compute a table once for repeated use: in memory if it proves small, in the shared folder if not."""
+    table, is_small = _measured(table)
+    return in_memory(table) if is_small and not table.isLocal() else table
 
 
 def hint_by_size(table: DataFrame, n_rows: int) -> DataFrame:
@@ -37,23 +44,47 @@ def hint_by_size(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """Join on equally named keys and an optional further condition, keeping the column order of ``rows``.
+
+    A condition sifts many matches per key. A merge join reads those in sequence, several times faster than a
+    hash join, and it never broadcasts a side whose size Spark underestimates because it was exploded.
+    """
+    aliases = {key: unused_name(rows, f"_key_{index}") for index, key in enumerate(keys)}
+    matches = F.expr(" AND ".join(f"`{key}` <=> {alias}" for key, alias in aliases.items()))
+    if condition is not None:
+        matches, other = matches & condition, other.hint("merge")
+    joined = rows.join(other.withColumnsRenamed(aliases), matches, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
+    return joined.drop(*aliases.values())
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, extended until it is not a column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table that is usually small: broadcast if a check confirms it, else salted.
+    """Join ``rows`` to a table that is usually small: broadcast if its count confirms it, else salted.
 
     Without keys the table is a single row of totals, added through a scalar subquery (as nulls if it is empty).
     """
     if not keys:
         return rows.withColumn("_totals", table.select(F.struct("*")).scalar()).select(*rows.columns, "_totals.*")
-    small = _as_local(table)
-    if small is None:
-        return salted_join(rows, table, keys, how)
-    return _join(rows, F.broadcast(small), keys, how)
+    table, is_small = _measured(table)
+    return join_on(rows, F.broadcast(table), keys, how) if is_small else salted_join(rows, table, keys, how)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a later shuffle the rows whose keys are not ``wanted``, if those keys prove few; else keep all."""
-    small = _as_local(wanted.select(*keys).distinct())
-    return rows if small is None else _join(rows, F.broadcast(small), keys, "semi")
+    wanted, is_small = _measured(wanted.select(*keys).distinct())
+    return join_on(rows, F.broadcast(wanted), keys, "semi") if is_small else rows
 
 
 def salted_join(
@@ -66,50 +97,52 @@ def salted_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join in which the hot keys of ``rows`` are spread over many tasks.
 
-    Rows of a hot key get one of several salts, and the matching rows of ``other`` are repeated for each salt.
-    Other keys are joined as they are. Which keys count as hot affects only the balance, never the result. The
-    salt is a hash of the row, so it survives task retries, and ``rows`` should carry their unique column.
+    Hot keys are estimated from a sample, and each gets as many salts as its rows need. Which keys count as hot
+    affects only the balance, never the result.
     """
-    hot = _hot_keys(rows, keys, rows_per_salt or ROWS_PER_SALT)
-    if hot is None:
-        return _join(rows, other, keys, how, condition)
+    return join_with_salts(rows, other, keys, _hot_keys(rows, keys, rows_per_salt or ROWS_PER_SALT), how, condition)
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return _join(side, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    spread = with_salt(rows, F.pmod(F.xxhash64(*hashable), salts))
-    repeated = with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(spread, repeated, [*keys, "_salt"], how, condition).drop("_salt")
+def join_with_salts(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    salts: DataFrame,
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Like :func:`salted_join`, given the hot keys and the number of ``_salts`` for each.
 
+    Rows of a hot key get one of its salts, and the matching rows of ``other`` are repeated for each salt. The salt
+    is a hash of the row, so it survives task retries, and ``rows`` should carry their unique column.
+    """
+    salts, is_small = _measured(salts)
+    if salts.isEmpty():
+        return join_on(rows, other, keys, how, condition)
+    salt, n_salts = unused_name(rows, "_salt"), unused_name(rows, "_salts")
+    salts = (F.broadcast(salts) if is_small else salts).withColumnRenamed("_salts", n_salts)
 
-def _as_local(table: DataFrame) -> DataFrame | None:
-    if table.isLocal() and table.offset(MAX_BROADCAST_ROWS).isEmpty():
-        return table
-    rows = collect_if_small(table, MAX_BROADCAST_ROWS)
-    return None if rows is None else table.sparkSession.createDataFrame(rows, table.schema)
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        return join_on(side, salts, keys, "left").withColumn(salt, value).drop(n_salts)
 
+    choices = F.coalesce(n_salts, F.lit(1))
+    hashable = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    spread = with_salt(rows, F.pmod(F.xxhash64(*hashable), choices))
+    repeated = with_salt(other, F.explode(F.sequence(F.lit(0), choices - 1)))
+    return join_on(spread, repeated, [*keys, salt], how, condition).drop(salt)
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
-    """The heaviest keys with the number of salts each needs, estimated from a sample; None if none is hot."""
-    rate = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-    salts = F.expr(f"int(least(ceil(count(*) / {rate * rows_per_salt}), {MAX_SALTS}))")
-    sizes = rows.sample(rate, seed=0).groupBy(*keys).agg(salts.alias("_salts"), F.count("*").alias("_sampled"))
-    hot = pin(sizes.where("_salts > 1").orderBy(F.desc("_sampled")).limit(MAX_HOT_KEYS).drop("_sampled"))
-    return None if hot.isEmpty() else hot
 
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The computed table, and whether it is small enough to broadcast."""
+    if table.isLocal() and table.offset(MAX_BROADCAST_ROWS).isEmpty():
+        return table, True
+    table, n_rows = materialize_counted(table)
+    return table, n_rows <= MAX_BROADCAST_ROWS
 
-def _join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
-) -> DataFrame:
-    """Join on equally named keys and an optional further condition, keeping the column order of ``rows``.
 
-    A condition sifts many matches per key. A merge join reads those in sequence, several times faster than a
-    hash join, and it never broadcasts a side whose size Spark underestimates because it was exploded.
-    """
-    aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    matches = F.expr(" AND ".join(f"`{key}` = {alias}" for key, alias in aliases.items()))
-    if condition is not None:
-        matches, other = matches & condition, other.hint("merge")
-    return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The hot keys with the number of ``_salts`` that each needs, estimated from a sample."""
+    rate = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    salts = F.ceil(F.count("*") / (rate * rows_per_salt)).alias("_salts")
+    hot = rows.sample(rate, seed=0).groupBy(*keys).agg(salts).where("_salts > 1")
+    return in_memory(hot.orderBy(F.desc("_salts")).limit(round(1 / _MIN_HOT_SHARE)))

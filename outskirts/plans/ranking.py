@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.plans.joins import lookup, pin
+from outskirts.plans.joins import hint_by_size, join_on, lookup
+from outskirts.plans.scratch import materialize_counted
 
 # Up to this k, the k rows that each map task keeps of a hot group are few enough for one reducer.
 _ONE_STAGE_LIMIT = 128
@@ -44,8 +45,8 @@ def number_rows(rows: DataFrame, key: str, by: Sequence[str], name: str, up_to:
     names a column with the last number wanted of each group; the blocks beyond it are not sorted.
     """
     group = [*by, up_to] if up_to else list(by)
-    offsets = pin(_block_offsets(rows, key, group).where(f"_before < {up_to}" if up_to else "true"))
-    located = _with_block(rows, key).join(F.broadcast(offsets) if offsets.isLocal() else offsets, [*group, "_block"])
+    offsets = _block_offsets(rows, key, group).where(f"_before < {up_to}" if up_to else "true")
+    located = join_on(_with_block(rows, key), hint_by_size(*materialize_counted(offsets)), [*group, "_block"])
     number = F.col("_before") + F.row_number().over(Window.partitionBy(*group, "_block").orderBy(key))
     return located.select(*rows.columns, number.alias(name)).where(f"{name} <= {up_to}" if up_to else "true")
 
@@ -56,7 +57,7 @@ def keys_at_ranks(rows: DataFrame, key: str, by: Sequence[str], wanted: DataFram
     Only the blocks that hold a wanted rank are sorted. A rank beyond the end of its group gives no row.
     """
     position = F.col(rank) - F.col("_before")
-    blocks = _block_offsets(rows, key, by).join(wanted, list(by)).where(position.between(1, F.col("_rows")))
+    blocks = join_on(_block_offsets(rows, key, by), wanted, by).where(position.between(1, F.col("_rows")))
     located = lookup(_with_block(rows.select(*by, key), key), blocks, [*by, "_block"])
     found = F.row_number().over(Window.partitionBy(*by, rank).orderBy(key)) == position
     return located.withColumn("_found", found).where("_found").select(*by, rank, key)
@@ -77,4 +78,4 @@ def _block_offsets(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     spans = blocks.groupBy(*by, "_span").agg(F.sum("_rows").alias("_rows"))
     spans = spans.select(*by, "_span", earlier_rows(by, "_span").alias("_before_span"))
     before = F.col("_before_span") + earlier_rows([*by, "_span"], "_block")
-    return blocks.join(spans, [*by, "_span"]).select(*by, "_block", "_rows", before.alias("_before"))
+    return join_on(blocks, spans, [*by, "_span"]).select(*by, "_block", "_rows", before.alias("_before"))

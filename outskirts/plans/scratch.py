@@ -1,43 +1,65 @@
-"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor.
+
+A table is removed when its scope ends, when the call that made it returns a result that does not read it, or at the
+latest when the Spark application exits.
+"""
 
 import functools
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.filesystem import SharedPath
 
+Arguments = ParamSpec("Arguments")
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_run_folders: dict[str, str] = {}
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path under ``spark.checkpoint.dir``."""
-    folder = f"{_shared_root(spark)}/outskirts/{label}-{uuid.uuid4().hex}"
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    """A new, unused path under ``spark.checkpoint.dir``, or under the warehouse of a local session without one."""
+    folder = f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _hand_to_scope([folder])
     return folder
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
     """Remove, on leaving, the scratch folders made inside the block. Write results out before it ends."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_scope.reset(token)
         for folder in made:
             SharedPath(spark, folder).remove()
 
 
+def releases_scratch(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Remove, when ``operator`` returns, the scratch folders that it made and that its result does not read."""
+
+    @functools.wraps(operator)
+    def releasing(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with scratch_scope(SparkSession.active()) as made:
+            result = operator(*args, **kwargs)
+            read = _folder_names_read(result) if made else set()
+            needed = [folder for folder in made if folder.rpartition("/")[2] in read]
+            made[:] = [folder for folder in made if folder not in needed]
+        _hand_to_scope(needed)
+        return result
+
+    return releasing
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, in ``spark`` if given, without lineage."""
     spark = spark or rows.sparkSession
@@ -49,26 +71,57 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
 def materialize_measured(
     rows: DataFrame, partition_by: str | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and evaluate aggregates over the rows while they are written."""
-    observation = Observation()
+    """Like :func:`materialize`, and evaluate ``n_rows`` and other aggregates over the rows while they are written."""
+    observation, measures = Observation(), measures | {"n_rows": F.count("*")}
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, partition_by=partition_by), observation.get
+    table, measured = materialize(observed, partition_by=partition_by), observation.get
+    _row_counts[table] = measured["n_rows"]
+    return table, measured
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    table, measured = materialize_measured(rows, n_rows=F.count("*"))
-    return table, measured["n_rows"]
+    """A scratch table of ``rows`` and its length. One that was already measured is returned as it is."""
+    table = rows if rows in _row_counts else materialize_measured(rows)[0]
+    return table, _row_counts[table]
+
+
+def _hand_to_scope(folders: list[str]) -> None:
+    made = _made_in_scope.get()
+    if made is not None:
+        made.extend(folders)
+
+
+def _folder_names_read(result: DataFrame) -> set[str]:
+    """Every component of every path that a plan or its subqueries scan."""
+    plan = result._jdf.queryExecution().analyzed()
+    subqueries = plan.subqueriesAll()
+    names = set()
+    for part in (plan, *map(subqueries.apply, range(subqueries.size()))):
+        leaves = part.collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation" and _class_name(leaf.relation()) == "HadoopFsRelation":
+                names.update(leaf.relation().location().rootPaths().mkString("/").split("/"))
+            elif leaf.nodeName() == "DataSourceV2Relation":
+                names.update(leaf.name().replace(",", "/").split("/"))
+    return names
+
+
+def _class_name(java_object: Any) -> str:
+    return java_object.getClass().getSimpleName()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """This process's own folder in the shared root."""
+    root = _shared_root(spark)
+    if root not in _run_folders:
+        folder = f"{root}/outskirts-{uuid.uuid4().hex}"
+        SharedPath(spark, folder).make_temporary_folder()
+        _run_folders[root] = folder
+    return _run_folders[root]
 
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not root and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _single_machine_root()
-
-
-@functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="outskirts-")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
