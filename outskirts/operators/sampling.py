@@ -15,13 +15,15 @@ from outskirts.functions.draws import uniform_draw
 from outskirts.operators.frequent import Length, with_length
 from outskirts.operators.grid import CELL, assign_cells, cell_counts
 from outskirts.parameters import DEFAULT_SEED, FrequencyTarget, require_integer
-from outskirts.plans.joins import lookup, pin
+from outskirts.plans.joins import lookup
 from outskirts.plans.ranking import top_per_group
+from outskirts.plans.scratch import materialize_counted, materialize_measured, releases_scratch
 
 # Safety margin of the cutoff on a group's draws, in standard deviations of the rows below it.
 CUTOFF_SIGMAS = 6
 
 
+@releases_scratch
 def reservoir_sample(
     rows: DataFrame,
     size: int,
@@ -36,19 +38,24 @@ def reservoir_sample(
     """
     require_integer("size", size, 1)
     drawn = rows.withColumn("draw", uniform_draw(seed, key) if draw is None else draw)
-    return merge_samples(_low_draws(drawn, size, by) if by else drawn, size, by, key)
+    return merge_samples(low_draws(drawn, size, by), size, by, key)
 
 
-def _low_draws(drawn: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
+def low_draws(drawn: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
     """Some rows of each group that include its ``size`` lowest draws, found without sorting the others.
 
-    The cutoff is set a little above where the group's length puts them. If a group falls short, all rows stay.
+    The cutoff is set a little above where the group's length puts them, and raised if a group falls short.
     """
-    lengths = pin(drawn.groupBy(*by).agg(F.count("*").alias("_n")))
-    expected = size + CUTOFF_SIGMAS * (math.sqrt(size) + 2)
-    low = pin(lookup(drawn, lengths, by).where(F.col("draw") < expected / F.col("_n")).drop("_n"))
-    found = lengths.join(low.groupBy(*by).agg(F.count("*").alias("_low")), list(by), "left")
-    return low if found.where(f"coalesce(_low, 0) < least(_n, {size})").isEmpty() else drawn
+    lengths = drawn.groupBy(*by).agg(F.count("*").alias("_n"))
+    lengths, totals = materialize_measured(lengths, n_drawn=F.sum("_n"), n_wanted=F.sum(F.least("_n", F.lit(size))))
+    measured = lookup(drawn, lengths, by) if by else drawn.withColumn("_n", F.lit(totals["n_drawn"]))
+    expected = max(size + CUTOFF_SIGMAS * (math.sqrt(size) + 2), 1)
+    while True:
+        low, n_low = materialize_counted(measured.where(F.col("draw") * F.col("_n") < expected).drop("_n"))
+        n_found = low.groupBy(*by).count().agg(F.sum(F.least("count", F.lit(size)))).first()[0] if by else n_low
+        if (n_found or 0) >= (totals["n_wanted"] or 0):
+            return low
+        expected *= 4
 
 
 def merge_samples(samples: DataFrame, size: int, by: Sequence[str] = (), key: str = "seq") -> DataFrame:
