@@ -1,67 +1,31 @@
 """Gathering outliers that lie near each other into connected groups."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index
-from outskirts.operators.kernels import lowest_connected
+from outskirts.operators.components import connected_components
 from outskirts.operators.proximity import join_within
-from outskirts.plans.joins import salted_join
-from outskirts.plans.scratch import materialize, materialize_counted
-
-MAX_LINKS_IN_LAST_STEP = 200_000
+from outskirts.plans.joins import lookup, salted_join
+from outskirts.plans.scratch import materialize, releases_scratch
 
 # In distances.
 _TILE_SIDE = 128
 
 
+@releases_scratch
 def group_outliers(outliers: DataFrame, distance: float) -> DataFrame:
     """Each outlier's ``point_id`` with the lowest id in its group, ``group_id``, and the ``group_size``.
 
     Outliers within the distance are linked, and a group is all that chains of links connect. Outliers are thinly
-    spread, so the links inside a tile fit one task, which contracts them. The few links across tile borders are
-    then contracted at random (Bögeholz et al., 2020), which takes a logarithmic number of steps for any chain.
+    spread, so the links of a tile fit one task, which drops the redundant ones before the components are sought.
     """
     nodes = materialize(outliers.select("point_id", "x", "y"))
-    tiled = nodes.withColumns({f"tile_{axis}": grid_index(axis, _TILE_SIDE * distance) for axis in "xy"})
-    pairs = join_within(tiled, tiled, distance, condition=F.expr("point_id <= other_point_id"))
-    is_inside = "tile_x = other_tile_x AND tile_y = other_tile_y AS is_inside"
-    links = materialize(pairs.selectExpr("point_id AS a", "other_point_id AS b", "tile_x", "tile_y", is_inside))
-
-    # Each step maps every node that is still linked to a root, and the roots are the nodes of the next step.
-    steps = [_connected_roots(links.where("is_inside"), "tile_x", "tile_y")]
-    links, n_links = _contracted(links.where("NOT is_inside"), steps[-1])
-    while n_links > MAX_LINKS_IN_LAST_STEP:
-        steps.append(_random_roots(links, seed=len(steps)))
-        links, n_links = _contracted(links, steps[-1])
-    if n_links:
-        steps.append(_connected_roots(links))
+    pairs = join_within(nodes, nodes, distance, condition=F.expr("point_id < other_point_id"))
+    by_tile = pairs.repartition(*(grid_index(axis, _TILE_SIDE * distance) for axis in "xy"))
+    components = connected_components(by_tile.selectExpr("point_id AS a", "other_point_id AS b"))
 
-    roots = materialize(reduce(lambda later, earlier: _renamed(earlier, "root", later), reversed(steps)))
+    labelled = lookup(nodes.selectExpr("point_id AS node"), components, ["node"], "left")
+    roots = materialize(labelled.withColumn("root", F.coalesce("root", "node")))
     groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return salted_join(roots, groups, ["root"]).selectExpr("node AS point_id", "group_id", "group_size")
-
-
-def _connected_roots(links: DataFrame, *task_keys: str) -> DataFrame:
-    schema = links.selectExpr("a AS node", "b AS root").schema
-    return materialize(links.groupBy(*task_keys).applyInArrow(lowest_connected, schema))
-
-
-def _random_roots(links: DataFrame, seed: int) -> DataFrame:
-    """Of each node and its neighbors, the one that comes first in a random order."""
-    choices = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    return materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS root")))
-
-
-def _contracted(links: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct links between different roots, and their number."""
-    renamed = _renamed(_renamed(links, "a", roots), "b", roots).where("a != b")
-    return materialize_counted(renamed.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots, where they have one."""
-    joined = rows.join(roots.select(F.col("node").alias(column), F.col("root").alias("_root")), column, "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

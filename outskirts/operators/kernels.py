@@ -152,6 +152,17 @@ def lowest_connected(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[root]})
 
 
+def spanning_links(batches: Iterator[pa.RecordBatch], max_links: int) -> Iterator[pa.RecordBatch]:
+    """Links ``a``-``b`` that connect the same nodes, without the cycles inside each run of ``max_links``."""
+    for first in batches:
+        run, n_links = [first], len(first)
+        while n_links < max_links and (batch := next(batches, None)) is not None:
+            run.append(batch)
+            n_links += len(batch)
+        stars = lowest_connected(pa.Table.from_batches(run)).rename_columns(["a", "b"])
+        yield from stars.filter(stars["a"].to_numpy() != stars["b"].to_numpy()).to_batches()
+
+
 def first_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Each batch without the rows that repeat a ``key`` of the same batch."""
     for batch in batches:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from outskirts.operators import assessment, grouping, isolation, neighbors, outliers, peeling, pyramid
+from outskirts.operators import assessment, components, grouping, isolation, neighbors, outliers, peeling, pyramid
 from outskirts.plans import joins
 from tests import brute_force
 from tests.support import POINT, TEN_POINTS, frame, plan_of, rows_of, town
@@ -20,7 +20,7 @@ def limits(request, monkeypatch):
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
         monkeypatch.setattr(neighbors, "MAX_BUCKET_LOCATIONS", 6)
         monkeypatch.setattr(pyramid, "MAX_LEAF_LOCATIONS", 4)
-        monkeypatch.setattr(grouping, "MAX_LINKS_IN_LAST_STEP", 0)
+        monkeypatch.setattr(components, "LINKS_PER_TASK", 5)
         monkeypatch.setattr(isolation, "PILOT_SIZE", 150)
         monkeypatch.setattr(peeling, "WAVES_PER_PASS", 3)
 
