@@ -74,7 +74,12 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.01) -> DataFrame:
-    """The rows, unchanged, that :func:`identify_language` gives a language with at least ``min_score``."""
+    """The rows, unchanged, that :func:`identify_language` gives a language with at least ``min_score``.
+
+    If no language was learned there is nothing to judge by, and every text that has a letter stays.
+    """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = batches.text_function(partial(_identify, profiles=profiles), "lang_pred string, score double")
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

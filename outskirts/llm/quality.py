@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm import batches
@@ -76,12 +76,21 @@ def assess_quality(docs: DataFrame, model: QualityModel, min_log_ratio: float =
 
     Null and empty texts have zeros throughout and fail. Rows are judged alone, so repeated rows get equal verdicts.
     """
+    return docs.withColumns(_assessment(model, min_log_ratio))
+
+
+def keep_good(docs: DataFrame, model: QualityModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
+    """The rows, unchanged, that :func:`assess_quality` marks as kept."""
+    return docs.where(_assessment(model, min_log_ratio)["kept"])
+
+
+def _assessment(model: QualityModel, min_log_ratio: float) -> dict[str, Column]:
     fields = ", ".join([*(f"{name} long" for name in STATISTICS), "log_ratio double"])
     measured = batches.text_function(partial(_measure, log_ratios=model.log_ratios), fields)
     n_words = measured["n_words"]
     base_failed = (n_words < MIN_WORDS) | (100 * measured["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
     verdict = {"base_failed": base_failed, "kept": ~base_failed & (measured["log_ratio"] >= min_log_ratio)}
-    return docs.withColumns({name: measured[name] for name in STATISTICS} | verdict | {"log_ratio": measured.log_ratio})
+    return {name: measured[name] for name in (*STATISTICS, "log_ratio")} | verdict
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

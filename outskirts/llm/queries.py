@@ -1,10 +1,13 @@
 """Ready-made corpus jobs, each a function of ``(spark, folder)`` over the stored tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.llm import bpe, language_id, packing, quality, search, simhash
+from outskirts.llm import bpe, language_id, language_model, licenses, packing, pii, quality, search, simhash, warc
 from outskirts.llm.tables import load_table, load_trusted_ids
+from outskirts.plans.scratch import releases_scratch, scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -22,6 +25,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.assess_quality(docs, model).select("doc_id", *quality.STATISTICS, "base_failed", "kept", "log_ratio")
 
 
+@releases_scratch
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as it is read back, with verified digests, from the WARC archives that it was written to."""
+    files = warc.write_archives(load_table(spark, sf_dir, "pages"), scratch_folder(spark, "archives"))
+    return warc.index_pages(warc.read_archives(files))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = load_table(spark, sf_dir, "documents")
@@ -33,6 +43,24 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's personal data and revealing terms, counted by kind and listed as ``kind:start:end``."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(kinds: Iterable[str]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return pii.sanitize(load_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERNS),
+        F.sha2(listed(pii.PATTERNS), 256).alias("base_sha256"),
+        listed(pii.SPAN_KINDS).alias("spans"),
+    )
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing_layout(load_table(spark, sf_dir, "documents"))
@@ -50,6 +78,20 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that the documents state, one row for each document and license."""
+    return licenses.scan_licenses(load_table(spark, sf_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under models learned from four fifths of them."""
+    docs, held_out = load_table(spark, sf_dir, "documents"), _in_fold(1, of=5).alias("held_out")
+    model = language_model.fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scored = language_model.score_documents(docs, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's predicted language, learned from three quarters of them."""
     docs = load_table(spark, sf_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
