@@ -41,6 +41,14 @@ def squared_distance_to_far_corner() -> Column:
     return F.expr(f"{dx} * {dx} + {dy} * {dy}")
 
 
+def squared_distances_between_boxes() -> tuple[Column, Column]:
+    """The least and the greatest squared distance between the box ``x_min, ...`` and the box ``other_x_min, ...``."""
+    gaps = [f"greatest({c}_min - other_{c}_max, other_{c}_min - {c}_max, 0D)" for c in "xy"]
+    spans = [f"greatest({c}_max - other_{c}_min, other_{c}_max - {c}_min)" for c in "xy"]
+    near, far = (F.expr(f"{dx} * {dx} + {dy} * {dy}") for dx, dy in (gaps, spans))
+    return near, far
+
+
 def grid_index(
     coordinate: str, side: float | str, rounding: str = "floor", limit: float = MAX_CELL_INDEX
 ) -> Column:

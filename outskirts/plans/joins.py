@@ -5,6 +5,7 @@ called. A table whose size matters is computed once, into the shared folder; the
 are scanned a second time, so they should be stored or cheap.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -17,11 +18,15 @@ from outskirts.plans.scratch import materialize_counted
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 50_000
 
-# A key is hot only if it also holds this share of all rows, which bounds the table of hot keys.
-_MIN_HOT_SHARE = 1e-5
+# Only a key with less than this share of all rows can go without its salts, which bounds the table of hot keys.
+_MAX_UNSALTED_SHARE = 5e-6
 _SAMPLED_PER_SALT = 100
 
 
+def is_broadcastable(n_rows: float) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def collect_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of ``table`` if it has at most ``max_rows``, else None."""
     rows = table.limit(max_rows + 1).toArrow()
@@ -33,15 +38,20 @@ def in_memory(table: DataFrame) -> DataFrame:
     return table.sparkSession.createDataFrame(table.toArrow(), table.schema)
 
 
-def pin(table: DataFrame) -> DataFrame:
-    """Compute a table once for repeated use: in memory if it proves small, in the shared folder if not."""
+def pin(table: DataFrame, max_rows: float = math.inf) -> DataFrame:
+    """Compute a table once for repeated use: in memory if it proves small, in the shared folder if not.
+
+    A known bound ``max_rows`` saves measuring it.
+    """
+    if is_broadcastable(max_rows):
+        return in_memory(table)
     table, is_small = _measured(table)
     return in_memory(table) if is_small and not table.isLocal() else table
 
 
 def hint_by_size(table: DataFrame, n_rows: int) -> DataFrame:
     """Mark a join side of at most ``n_rows`` rows for broadcast if that is few, and for a merge join if not."""
-    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table.hint("merge")
+    return F.broadcast(table) if is_broadcastable(n_rows) else table.hint("merge")
 
 
 def join_on(
@@ -81,6 +91,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return join_on(rows, F.broadcast(table), keys, how) if is_small else salted_join(rows, table, keys, how)
 
 
+def join_sized(rows: DataFrame, table: DataFrame, max_rows: int, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`lookup`, for a table that is known to have at most ``max_rows``."""
+    if is_broadcastable(max_rows):
+        return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a later shuffle the rows whose keys are not ``wanted``, if those keys prove few; else keep all."""
     wanted, is_small = _measured(wanted.select(*keys).distinct())
@@ -97,39 +114,44 @@ def salted_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join in which the hot keys of ``rows`` are spread over many tasks.
 
-    Hot keys are estimated from a sample, and each gets as many salts as its rows need. Which keys count as hot
-    affects only the balance, never the result.
+    Rows of a hot key get one of as many salts as they need, and the matching rows of ``other`` are repeated for
+    each salt. Which keys count as hot affects only the balance, never the result. The salt is a hash of the row, so
+    it survives task retries, and ``rows`` should carry their unique column.
     """
-    return join_with_salts(rows, other, keys, _hot_keys(rows, keys, rows_per_salt or ROWS_PER_SALT), how, condition)
+    hot = _hot_keys(rows, keys, rows_per_salt or ROWS_PER_SALT)
+    if hot is None:
+        return join_on(rows, other, keys, how, condition)
+    salt = unused_name(rows, "_salt")
+    return join_on(*_salted(rows, other, keys, hot, salt), [*keys, salt], how, condition).drop(salt)
 
 
-def join_with_salts(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    salts: DataFrame,
-    how: str = "inner",
-    condition: Column | None = None,
+def blocked_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], condition: Column, rows_per_block: int
 ) -> DataFrame:
-    """Like :func:`salted_join`, given the hot keys and the number of ``_salts`` for each.
+    """Inner join for keys that may be hot on both sides, where the work is the product of their rows.
 
-    Rows of a hot key get one of its salts, and the matching rows of ``other`` are repeated for each salt. The salt
-    is a hash of the row, so it survives task retries, and ``rows`` should carry their unique column.
+    Each side of a hot key is cut into blocks, and every pair of blocks becomes a key of its own.
     """
-    salts, is_small = _measured(salts)
-    if salts.isEmpty():
-        return join_on(rows, other, keys, how, condition)
-    salt, n_salts = unused_name(rows, "_salt"), unused_name(rows, "_salts")
-    salts = (F.broadcast(salts) if is_small else salts).withColumnRenamed("_salts", n_salts)
-
-    def with_salt(side: DataFrame, value: Column) -> DataFrame:
-        return join_on(side, salts, keys, "left").withColumn(salt, value).drop(n_salts)
-
+    hot, other_hot = (_hot_keys(side, keys, rows_per_block) for side in (rows, other))
+    if hot is not None:
+        rows, other = _salted(rows, other, keys, hot, "_salt")
+    if other_hot is not None:
+        other, rows = _salted(other, rows, keys, other_hot, "_other_salt")
+    salts = [salt for salt in ("_salt", "_other_salt") if salt in rows.columns]
+    return join_on(rows, other, [*keys, *salts], "inner", condition).drop(*salts)
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with one ``salt`` each, and ``other`` once for every salt of its key."""
+    n_salts = unused_name(rows, "_salts")
+    hot = F.broadcast(hot.withColumnRenamed("_salts", n_salts))
     choices = F.coalesce(n_salts, F.lit(1))
     hashable = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    spread = with_salt(rows, F.pmod(F.xxhash64(*hashable), choices))
-    repeated = with_salt(other, F.explode(F.sequence(F.lit(0), choices - 1)))
-    return join_on(spread, repeated, [*keys, salt], how, condition).drop(salt)
+    spread = join_on(rows, hot, keys, "left").withColumn(salt, F.pmod(F.xxhash64(*hashable), choices))
+    repeated = join_on(other, hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), choices - 1)))
+    return spread.drop(n_salts), repeated.drop(n_salts)
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
@@ -137,12 +159,13 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     if table.isLocal() and table.offset(MAX_BROADCAST_ROWS).isEmpty():
         return table, True
     table, n_rows = materialize_counted(table)
-    return table, n_rows <= MAX_BROADCAST_ROWS
+    return table, is_broadcastable(n_rows)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """The hot keys with the number of ``_salts`` that each needs, estimated from a sample."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """The hot keys with the number of ``_salts`` that each needs, estimated from a sample; None if none is hot."""
     rate = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
     salts = F.ceil(F.count("*") / (rate * rows_per_salt)).alias("_salts")
-    hot = rows.sample(rate, seed=0).groupBy(*keys).agg(salts).where("_salts > 1")
-    return in_memory(hot.orderBy(F.desc("_salts")).limit(round(1 / _MIN_HOT_SHARE)))
+    sizes = rows.sample(rate, seed=0).groupBy(*keys).agg(salts).where("_salts > 1")
+    hot = sizes.orderBy(F.desc("_salts")).limit(round(1 / _MAX_UNSALTED_SHARE)).toArrow()
+    return rows.sparkSession.createDataFrame(hot, sizes.schema) if len(hot) else None

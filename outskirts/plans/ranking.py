@@ -1,12 +1,13 @@
 """Top-k and row numbering that never bring a whole group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.plans.joins import hint_by_size, join_on, lookup
-from outskirts.plans.scratch import materialize_counted
+from outskirts.plans.scratch import materialize, materialize_counted
 
 # Up to this k, the k rows that each map task keeps of a hot group are few enough for one reducer.
 _ONE_STAGE_LIMIT = 128
@@ -16,6 +17,16 @@ _TOP_SALTS = 1024
 _BLOCK_BITS = 20
 _SPAN_BITS = 22
 
+_BINS_PER_PASS = 1 << 14
+
+
+class KeyRange(NamedTuple):
+    """The ``rank``-th lowest of the keys from ``low`` to ``high``."""
+
+    low: int
+    high: int
+    rank: int
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], k: int, rank: str = "rank"
@@ -38,6 +49,12 @@ def top_per_group(
     return first_k(rows, by)
 
 
+def first_rows(rows: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
+    """The first ``k`` rows, for a ``k`` that may be too large for one task: all rows are sorted, in ranges."""
+    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    return number_rows(placed.withColumn("_k", F.lit(k)), "_place", [], "_number", up_to="_k").select(*rows.columns)
+
+
 def number_rows(rows: DataFrame, key: str, by: Sequence[str], name: str, up_to: str | None = None) -> DataFrame:
     """Number each group's rows from 1, without gaps, in the order of a unique integer ``key``.
 
@@ -63,6 +80,30 @@ def keys_at_ranks(rows: DataFrame, key: str, by: Sequence[str], wanted: DataFram
     return located.withColumn("_found", found).where("_found").select(*by, rank, key)
 
 
+def select_keys(rows: DataFrame, key: str, group: str, wanted: Mapping[int, KeyRange]) -> dict[int, int]:
+    """For a few groups, the unique ``key`` at a rank, found without sorting: each pass narrows to one of many bins."""
+    found, searching = {}, dict(wanted)
+    while searching:
+        n_bins = max(_BINS_PER_PASS // len(searching), 16)
+        low, high = (by_value(group, {name: span[end] for name, span in searching.items()}) for end in (0, 1))
+        bits = by_value(group, {name: ((s.high - s.low) // n_bins).bit_length() for name, s in searching.items()})
+        bins = rows.where(F.col(key).between(low, high)).groupBy(group, F.call_function("shiftright", F.col(key), bits))
+        ranks, searching = {name: span.rank for name, span in searching.items()}, {}
+        for name, _, size, first, last in sorted(bins.agg(F.count("*"), F.min(key), F.max(key)).collect()):
+            if ranks[name] in (1, size):
+                found[name] = last if ranks[name] == size else first
+            elif 1 < ranks[name] < size:
+                searching[name] = KeyRange(first, last, ranks[name])
+            ranks[name] -= size
+    return found
+
+
+def by_value(column: str, values: Mapping[int, float]) -> Column:
+    """A few constants, chosen by the value of a column; null for other values."""
+    entries = (F.lit(part) for entry in values.items() for part in entry)
+    return F.create_map(*entries)[F.col(column)] if values else F.lit(None)
+
+
 def _with_block(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_block", F.shiftright(F.col(key).cast("bigint"), _BLOCK_BITS))
 

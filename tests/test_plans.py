@@ -1,12 +1,13 @@
 import os
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from outskirts.plans import joins, scratch
-from outskirts.plans.ranking import keys_at_ranks, number_rows, top_per_group
+from outskirts.plans.ranking import KeyRange, first_rows, keys_at_ranks, number_rows, select_keys, top_per_group
 from tests.support import frame, plan_of, rows_of
 
 
@@ -67,6 +68,27 @@ def test_pin_stores_what_is_too_large_for_memory(table, monkeypatch):
     assert rows_of(stored) == rows_of(table)
 
 
+@pytest.mark.parametrize("use", [joins.pin, lambda table: joins.lookup(table.sparkSession.range(9), table, ["id"])])
+def test_a_table_above_the_broadcast_limit_is_computed_once(spark, monkeypatch, use):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    use(spark.range(300, numPartitions=2).mapInArrow(counting, "id bigint")).collect()
+    assert computed.value == 300
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_in_blocks(skewed):
+    other, condition = skewed.toDF("other_id", "key"), F.expr("(id + other_id) % 97 = 0")
+    blocked = joins.blocked_join(skewed, other, ["key"], condition, rows_per_block=200)
+    assert "_other_salt" in plan_of(blocked)
+    assert rows_of(blocked) == rows_of(skewed.join(other, "key").where(condition), "id", "key", "other_id")
+
+
 @pytest.mark.parametrize("k", [0, 3, 200, 1001])
 def test_top_per_group(skewed, k):
     rows = rows_of(skewed)
@@ -98,6 +120,9 @@ def test_numbering_over_the_whole_key_range(spark, monkeypatch, max_broadcast_ro
     assert rows_of(limited, "side", "n", "seq") == [row for row in numbered if row[1] <= 30 + 11 * row[0]]
     wanted = frame(spark, [(side, n) for side in (0, 1, 7) for n in range(1, 200)], "side int, n bigint")
     assert rows_of(keys_at_ranks(rows, "seq", ["side"], wanted, "n")) == numbered
+    spans = {side: KeyRange(sides[side][0], sides[side][-1], 40) for side in (0, 1)}
+    assert select_keys(rows, "seq", "side", spans) == {side: sides[side][39] for side in (0, 1)}
+    assert rows_of(first_rows(rows, [F.desc("seq")], 50), "seq") == [(key,) for key in sorted(keys)[-50:]]
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
@@ -111,6 +136,18 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spa
     assert kept.count() == 3
 
 
+def test_an_operator_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    @scratch.releases_scratch
+    def operator():
+        final = scratch.materialize(scratch.materialize(spark.range(3)))
+        return joins.lookup(final, scratch.materialize(spark.range(7, 8).toDF("total")), [])
+
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("*/*"))
+    assert rows_of(operator()) == [(0, 7), (1, 7), (2, 7)]
+    assert len(set(root.glob("*/*")) - before) == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
