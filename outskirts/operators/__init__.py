@@ -2,5 +2,5 @@
 
 *Points* have a unique ``point_id`` and finite double coordinates ``x`` and ``y``. *Items* have a unique
 ``seq``, which gives their arrival order, and a non-null ``item``. Where an operator takes ``by``, each group
-of those columns is treated as a data set of its own; group keys must not be null.
+of those columns is treated as a data set of its own, and null is a key like any other.
 """

@@ -22,29 +22,18 @@ from outskirts.operators.grid import (
 from outskirts.operators.outliers import exact_outliers, flag_outliers
 from outskirts.operators.sampling import reservoir_sample
 from outskirts.parameters import DEFAULT_SEED, require_integer
-from outskirts.plans.joins import lookup, pin
+from outskirts.plans.joins import lookup
 from outskirts.plans.scratch import materialize
 
 
 def outlier_summary(
-    points: DataFrame,
-    distance: float,
-    max_neighbors: int,
-    rounding: str = "floor",
-    by: Sequence[str] = (),
-    exact_limit: int | None = None,
+    points: DataFrame, distance: float, max_neighbors: int, rounding: str = "floor", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group: ``n_points``, the exact outliers ``n_exact``, and the grid's ``n_sure`` and ``n_uncertain``.
-
-    With an ``exact_limit``, inputs of more points than that skip the exact stage and get a null ``n_exact``.
-    """
+    """Per group: ``n_points``, the exact outliers ``n_exact``, and the grid's ``n_sure`` and ``n_uncertain``."""
     points = points.select(*by, "point_id", "x", "y")
     grid = grid_outlier_counts(points, distance, max_neighbors, rounding, by)
-    if exact_limit is not None and points.count() > exact_limit:
-        summary = grid.withColumn("n_exact", F.lit(None).cast("bigint"))
-    else:
-        outliers = exact_outliers(points, distance, max_neighbors, by)
-        summary = _add_up(by, grid, outliers.select(*by, F.lit(1).alias("n_exact")))
+    outliers = exact_outliers(points, distance, max_neighbors, by)
+    summary = _add_up(by, grid, outliers.select(*by, F.lit(1).alias("n_exact")))
     return summary.select(*by, "n_points", "n_exact", "n_sure", "n_uncertain")
 
 
@@ -86,7 +75,7 @@ def rounding_differences(points: DataFrame, distance: float, max_neighbors: int)
     for rounding, cell in cell_of.items():
         classes = classify_cells(overlaps.select(*cell, "size").toDF(*CELL, "size"), max_neighbors)
         compared = compared.join(classes.select(*CELL, "status").toDF(*cell, f"{rounding}_status"), cell)
-    disputed = materialize(lookup(located, pin(compared.where("floor_status != trunc_status")), overlap))
+    disputed = materialize(lookup(located, compared.where("floor_status != trunc_status"), overlap))
     outliers = exact_outliers(points, distance, max_neighbors, among=disputed.select(*points.columns))
     return flag_outliers(disputed.select("point_id", "floor_status", "trunc_status"), outliers)
 

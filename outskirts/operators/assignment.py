@@ -38,7 +38,7 @@ def nearest_center(points: DataFrame, centers: DataFrame, key: str = "center_ran
         assigned = points.withColumns(nothing)
     else:
         few = few.sort_by(key)
-        keys, positions = few[key].combine_chunks(), _positions(few)
+        keys, positions = few[key].combine_chunks(), center_positions(few)
 
         @F.arrow_udf(f"`{key}` {centers.schema[key].dataType.simpleString()}, dist2 double")
         def nearest(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -55,9 +55,14 @@ def clustering_radius(points: DataFrame, centers: DataFrame, key: str = "center_
 
 
 def radius_by_rank(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` centers, each with the ``radius`` that it and the earlier centers achieve together."""
+    """The first ``k`` centers, each with the ``radius`` that it and the earlier centers achieve together.
+
+    Every point is measured against every one of them, so ``k`` may not exceed ``MAX_SHIPPED_CENTERS``.
+    """
+    if k > MAX_SHIPPED_CENTERS:
+        raise ValueError(f"k must be at most {MAX_SHIPPED_CENTERS}, got {k}; clustering_radius takes any number")
     first = centers.orderBy("center_rank").limit(k).toArrow()
-    positions = _positions(first)
+    positions = center_positions(first)
     partial = points.select("x", "y").mapInArrow(
         lambda batches: prefix_radii(batches, positions), "center_rank int, dist2 double"
     )
@@ -77,7 +82,7 @@ def radius_by_layout(points: DataFrame, centers: DataFrame, layout: str) -> Data
         farthest = _farthest_one_by_one(points, materialize(centers), layout)
     else:
         names = pc.unique(few[layout])
-        layouts = [_positions(few.filter(pc.equal(few[layout], name))) for name in names]
+        layouts = [center_positions(few.filter(pc.equal(few[layout], name))) for name in names]
         partial = points.mapInArrow(
             lambda batches: farthest_from_layouts(batches, layouts),
             "layout_index bigint, dist2 double, point_id bigint",
@@ -98,5 +103,5 @@ def _farthest_one_by_one(points: DataFrame, centers: DataFrame, layout: str) ->
     return reduce(DataFrame.unionByName, results)
 
 
-def _positions(centers: pa.Table) -> np.ndarray:
+def center_positions(centers: pa.Table) -> np.ndarray:
     return np.column_stack([centers["x"].to_numpy(), centers["y"].to_numpy()])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.draws import portable_draw, uniform_draw
@@ -22,7 +22,7 @@ from outskirts.operators.sampling import (
     sticky_frequent_items,
 )
 from outskirts.parameters import DEFAULT_SEED, FrequencyTarget, require_integer
-from outskirts.plans.joins import lookup, pin
+from outskirts.plans.joins import join_on, lookup, pin
 from outskirts.plans.ranking import top_per_group
 from outskirts.plans.scratch import materialize
 
@@ -63,7 +63,7 @@ def compare_methods(
         .unpivot(list(by), list(METHODS), "method", "structure_size")
     )
     lists = {name: F.coalesce(name, F.array()) for name in ("true_items", "false_items")}
-    report = with_length(sizes, n, by).join(listed, [*by, "method"], "left").withColumns(lists)
+    report = join_on(with_length(sizes, n, by), listed, [*by, "method"], "left").withColumns(lists)
     return report.select(*by, "method", "n", "structure_size", "true_items", "false_items")
 
 
@@ -89,27 +89,37 @@ def sampler_hit_rates(
     item = [*by, "item"]
     drawn = top_per_group(draws, [*by, "trial"], ["draw", "seq"], target.reservoir_size)
     hits = truth.drop("n")
-    for name, reports in (("reservoir_hits", drawn), ("sticky_hits", _sticky_reports(items, draws, truth, target, by))):
+    tracked = sticky_counts_by_trial(items, _admissions(draws, truth, target, item), item, trials)
+    reported = join_on(tracked, truth, item).where(F.col("sticky_count") >= target.sticky_share * F.col("n"))
+    for name, reports in (("reservoir_hits", drawn), ("sticky_hits", reported)):
         counted = reports.groupBy(*item).agg(F.count_distinct("trial").cast("int").alias(name))
-        hits = hits.join(counted, item, "left").fillna({name: 0})
+        hits = join_on(hits, counted, item, "left").fillna({name: 0})
     return hits
 
 
-def _sticky_reports(
-    items: DataFrame, draws: DataFrame, truth: DataFrame, target: FrequencyTarget, by: Sequence[str]
-) -> DataFrame:
-    """The truly frequent items that each ``trial`` of sticky sampling reports.
+def sticky_counts_by_trial(items: DataFrame, admissions: DataFrame, item: Sequence[str], trials: int) -> DataFrame:
+    """For each ``trial`` that admitted an item at ``admitted_seq``, its occurrences from there on as ``sticky_count``.
 
-    A frequent item is admitted early, so counting what a trial missed is far cheaper than counting what it saw.
+    An item's admissions cut its occurrences into intervals. Each occurrence finds its interval by bisection and is
+    counted once; running sums then give every trial's count.
     """
-    item = [*by, "item"]
-    admitting = draws.where(F.col("draw") < target.sticky_budget / F.col("n")).join(truth, item, "semi")
-    admissions = pin(admitting.groupBy(*item, "trial").agg(F.min("seq").alias("admitted_seq")))
-    latest = admissions.groupBy(*item).agg(F.max("admitted_seq").alias("latest_seq"))
-    early = lookup(items.select(*item, "seq"), latest, item).where("seq <= latest_seq")
-    per_trial = lookup(early, admissions, item).groupBy(*item, "trial")
-    missed = per_trial.agg(F.expr("count_if(seq < admitted_seq) AS missed"))
-    return missed.join(truth, item).where(F.expr("item_count - missed") >= target.sticky_share * F.col("n"))
+    starts = pin(admissions.groupBy(*item).agg(F.expr("sort_array(collect_set(admitted_seq)) AS starts")))
+    strides = F.lit([1 << bit for bit in reversed(range(trials.bit_length()))])
+
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get("starts", place + stride) <= F.col("seq"), place + stride).otherwise(place)
+
+    interval = F.get("starts", F.aggregate(strides, F.lit(-1), advance)).alias("admitted_seq")
+    counts = lookup(items.select(*item, "seq"), starts, item).groupBy(*item, interval).count()
+    from_here_on = F.sum("count").over(Window.partitionBy(*item).orderBy(F.desc("admitted_seq")))
+    totals = counts.select(*item, "admitted_seq", from_here_on.alias("sticky_count"))
+    return join_on(admissions, totals, [*item, "admitted_seq"])
+
+
+def _admissions(draws: DataFrame, truth: DataFrame, target: FrequencyTarget, item: Sequence[str]) -> DataFrame:
+    """Where each ``trial`` of sticky sampling admits each truly frequent item."""
+    admitting = join_on(draws.where(F.col("draw") < target.sticky_budget / F.col("n")), truth, item, "semi")
+    return pin(admitting.groupBy(*item, "trial").agg(F.min("seq").alias("admitted_seq")))
 
 
 def _deciding_draws(

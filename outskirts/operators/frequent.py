@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.parameters import require_fraction, require_integer
-from outskirts.plans.joins import lookup, pin
+from outskirts.plans.joins import join_on, lookup, pin
 from outskirts.plans.ranking import number_rows
 
 # The length of the streams: one number for all, or a table of the group keys and ``n``.
@@ -89,7 +89,7 @@ def frequent_items(
 def mark_true_frequent(estimated: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``is_true_frequent``: whether an estimated item is among its group's truly frequent ones."""
     flags = truth.select(*by, "item", F.lit(True).alias("is_true_frequent"))
-    return estimated.join(flags, [*by, "item"], "left").fillna({"is_true_frequent": False})
+    return join_on(estimated, flags, [*by, "item"], "left").fillna({"is_true_frequent": False})
 
 
 def daily_changes(items: DataFrame, phi: float, by: Sequence[str] = ()) -> DataFrame:
@@ -109,11 +109,9 @@ def daily_changes(items: DataFrame, phi: float, by: Sequence[str] = ()) -> DataF
         picks = (F.max(F.when(F.col("_shift") == s, F.col(value))).alias(n) for s, n in enumerate((value, previous)))
         return _shifted(rows, 0, 1).groupBy(*keys).agg(*picks)
 
-    compared = (
-        watched.join(with_day_before(lengths, day, "n", "previous_n").dropna(), day)
-        .join(with_day_before(counts, [*day, "item"], "item_count", "previous_count"), [*day, "item"])
-        .fillna(0, ["item_count", "previous_count"])
-    )
+    comparable = join_on(watched, with_day_before(lengths, day, "n", "previous_n").where("n > 0 AND previous_n > 0"), day)
+    both_days = with_day_before(counts, [*day, "item"], "item_count", "previous_count")
+    compared = join_on(comparable, both_days, [*day, "item"]).fillna(0, ["item_count", "previous_count"])
     now = F.col("item_count") >= phi * F.col("n")
     before = F.col("previous_count") >= phi * F.col("previous_n")
     change = F.when(now, "entered").otherwise("left").alias("change")

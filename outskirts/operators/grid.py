@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index, sql_double
 from outskirts.parameters import require_integer, require_positive
-from outskirts.plans.joins import salted_join
+from outskirts.plans.joins import join_on, salted_join
 from outskirts.plans.ranking import top_per_group
 
 CELL = ("cell_i", "cell_j")
@@ -56,7 +56,7 @@ def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     a sliding sum along ``j``, which touches 7 rows per cell instead of 49.
     """
     tile = [*by, "tile_i", "tile_j"]
-    tiled = _with_tiles(cells.select(*by, *CELL, "size"), BLOCK_REACH, _TILE_BITS).repartition(*tile)
+    tiled = with_tiles(cells.select(*by, *CELL, "size"), BLOCK_REACH, _TILE_BITS).repartition(*tile)
     strips = (
         tiled.withColumn("shift", F.explode(F.lit(list(range(-BLOCK_REACH, BLOCK_REACH + 1)))))
         .withColumn("cell_i", F.expr("cell_i + shift"))
@@ -129,12 +129,13 @@ def screen_points(points: DataFrame, background: DataFrame, distance: float, max
     return salted_join(located, with_itself, CELL).withColumn("status", status(max_neighbors))
 
 
-def cells_near(cells: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
+def cells_near(cells: DataFrame, anchors: DataFrame, reach: int, by: Sequence[str] = ()) -> DataFrame:
     """The cells that lie within ``reach`` cells, along both axes, of one of the distinct ``anchors``."""
     bits = (2 * reach).bit_length()
-    tiles = _with_tiles(anchors.select(*CELL), reach, bits).toDF("anchor_i", "anchor_j", "tile_i", "tile_j")
-    near = (f"shiftright(cell_{a}, {bits}) = tile_{a} AND abs(cell_{a} - anchor_{a}) <= {reach}" for a in "ij")
-    return cells.join(tiles, F.expr(" AND ".join(near)), "semi")
+    tiles = with_tiles(anchors.select(*by, *CELL), reach, bits).toDF(*by, "anchor_i", "anchor_j", "tile_i", "tile_j")
+    near = F.expr(" AND ".join(f"abs(cell_{axis} - anchor_{axis}) <= {reach}" for axis in "ij"))
+    tiled = cells.withColumns({f"tile_{axis}": F.shiftright(f"cell_{axis}", bits) for axis in "ij"})
+    return join_on(tiled, tiles, [*by, "tile_i", "tile_j"], "semi", near).drop("tile_i", "tile_j")
 
 
 def sparsest_cells(cells: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -162,7 +163,7 @@ def resolution_profile(points: DataFrame, distance: float, levels: int, max_neig
     return ladder.join(totals, "level", "left").fillna(0)
 
 
-def _with_tiles(cells: DataFrame, margin: int, bits: int) -> DataFrame:
+def with_tiles(cells: DataFrame, margin: int, bits: int) -> DataFrame:
     """Repeat each cell for every tile of ``2^bits`` cells a side that comes within ``margin`` cells of it."""
     for axis in "ij":
         low, high = (f"shiftright(cell_{axis} {sign} {margin}, {bits})" for sign in "-+")

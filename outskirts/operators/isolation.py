@@ -15,7 +15,7 @@ from outskirts.operators.proximity import locations
 from outskirts.operators.pyramid import CellPyramid
 from outskirts.operators.sampling import reservoir_sample
 from outskirts.parameters import require_fraction, require_integer
-from outskirts.plans.joins import pin, salted_join
+from outskirts.plans.joins import hint_by_size, pin, salted_join
 from outskirts.plans.ranking import top_per_group
 from outskirts.plans.scratch import materialize_counted
 
@@ -32,7 +32,7 @@ def most_isolated(points: DataFrame, max_neighbors: int, k: int) -> DataFrame:
     require_integer("k", k, 1)
     reaches = _largest_reaches(points, CellPyramid(locations(points)), max_neighbors, k)
     top = top_per_group(reaches, [], [F.desc("dist2"), "point_id"], k)
-    return points.join(F.broadcast(top.selectExpr("point_id", "rank", "sqrt(dist2) AS reach")), "point_id")
+    return points.join(hint_by_size(top.selectExpr("point_id", "rank", "sqrt(dist2) AS reach"), k), "point_id")
 
 
 def fit_distance(points: DataFrame, max_neighbors: int, share: float) -> DataFrame:
@@ -83,8 +83,8 @@ def _pilot_distance(points: DataFrame, pyramid: CellPyramid, max_neighbors: int,
         return None
     expected = PILOT_SIZE * count / pyramid.total_weight
     place = math.ceil(expected + _PILOT_SIGMAS * (math.sqrt(expected) + 1))
-    reaches = pyramid.nearest(pin(reservoir_sample(points, PILOT_SIZE, key="point_id")), max_neighbors + 1)
-    largest = reaches.orderBy(F.desc("dist2")).take(place)
+    pilot = pin(reservoir_sample(points, PILOT_SIZE, key="point_id"), PILOT_SIZE)
+    largest = pyramid.nearest(pilot, max_neighbors + 1).orderBy(F.desc("dist2")).take(place)
     # Just below that reach, so that the points which tie with it are outliers too.
     distance = 0.999 * math.sqrt(largest[-1].dist2) if len(largest) == place else 0.0
     return distance if distance > pyramid.half_width * _FINEST_GRID else None

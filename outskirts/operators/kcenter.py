@@ -11,14 +11,9 @@ from pyspark.sql import functions as F
 
 from outskirts.operators.assignment import clustering_radius, nearest_center, radius_by_layout
 from outskirts.operators.grid import MIN_DISTANCE, grid_outlier_counts
-from outskirts.operators.kernels import cover_most_weight
-from outskirts.operators.traversal import farthest_first, spread_sample
+from outskirts.operators.traversal import farthest_first
 from outskirts.parameters import require_integer
-from outskirts.plans.joins import lookup, pin
-from outskirts.plans.scratch import materialize
-
-# The discard solver holds all distances between coreset points in one task.
-MAX_DISCARD_CORESET = 4096
+from outskirts.plans.joins import join_on, lookup, pin
 
 
 def bucket_coresets(points: DataFrame, k: int, buckets: int) -> DataFrame:
@@ -33,8 +28,8 @@ def bucket_coresets(points: DataFrame, k: int, buckets: int) -> DataFrame:
 
 def k_center(points: DataFrame, k: int, buckets: int) -> DataFrame:
     """Up to ``k`` centers: ``center_rank``, ``point_id``, ``x`` and ``y``. They are computed right away."""
-    coreset = pin(bucket_coresets(points, k, buckets))
-    return pin(farthest_first(coreset, k, max_group_rows=k * buckets).drop("gap"))
+    coreset = pin(bucket_coresets(points, k, buckets), k * buckets)
+    return pin(farthest_first(coreset, k, max_group_rows=k * buckets).drop("gap"), k)
 
 
 def cluster_profiles(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -73,12 +68,14 @@ def centers_for_settings(points: DataFrame, settings: Sequence[tuple[int, int]])
         require_integer("k", k, 1)
         require_integer("buckets", buckets, 1)
     longest, largest_coreset = max(k for k, _ in settings), max(k * buckets for k, buckets in settings)
-    splits = points.withColumn("buckets", F.explode(F.lit(sorted({buckets for _, buckets in settings}))))
-    bucketed = splits.withColumn("bucket", F.pmod("point_id", "buckets"))
-    coresets = farthest_first(bucketed, longest, ["buckets", "bucket"])
+    own_longest = {buckets: k for k, buckets in sorted(settings)}
+    splits = F.create_map(*(F.lit(value) for split in own_longest.items() for value in split))
+    split = points.select("point_id", "x", "y", F.explode(splits).alias("buckets", "k"))
+    bucketed = split.withColumn("bucket", F.pmod("point_id", "buckets"))
+    coresets = farthest_first(bucketed, longest, ["buckets", "bucket"], limit="k")
     sizes = F.array(*(F.when(F.col("buckets") == buckets, k) for k, buckets in sorted(set(settings))))
     pools = pin(coresets).withColumn("k", F.explode(sizes)).where("center_rank <= k")
-    return farthest_first(pools, longest, ["k", "buckets"], max_group_rows=largest_coreset).where("center_rank <= k")
+    return farthest_first(pools, longest, ["k", "buckets"], max_group_rows=largest_coreset, limit="k")
 
 
 def auto_radius_sweep(points: DataFrame, max_neighbors: int, sizes: Sequence[int], buckets: int) -> DataFrame:
@@ -104,28 +101,4 @@ def auto_radius_per_group(points: DataFrame, max_neighbors: int, k: int, by: Seq
     spread_out = lookup(points, radii.where(F.col("radius") >= MIN_DISTANCE), by)
     counts = grid_outlier_counts(spread_out, "radius", max_neighbors, by=by).select(*by, "n_sure", "n_uncertain")
     sizes = points.groupBy(*by).agg(F.count("*").alias("n_points"))
-    return sizes.join(radii, list(by)).join(counts, list(by), "left")
-
-
-def k_center_with_discards(points: DataFrame, k: int, discards: int) -> DataFrame:
-    """Choose up to ``k`` centers that may ignore ``discards`` points, so that strays do not set the radius.
-
-    Returns every point with its nearest ``center_id``, the ``distance`` to it, and ``is_discarded`` for the
-    farthest ones. The centers are chosen on a weighted coreset (Ceccarello et al., 2019); the radius is within
-    a constant factor of the best as long as ``k + discards`` fits into that coreset.
-    """
-    require_integer("k", k, 1)
-    require_integer("discards", discards, 0)
-    if k + discards > MAX_DISCARD_CORESET:
-        raise ValueError(
-            f"k + discards must be at most {MAX_DISCARD_CORESET}; to drop more points, remove the outliers first"
-        )
-    coreset = pin(spread_sample(points, min(4 * (k + discards), MAX_DISCARD_CORESET)))
-    weighted = cluster_profiles(points, coreset).selectExpr("point_id AS center_id", "x", "y", "n_points AS weight")
-    centers = weighted.groupBy().applyInArrow(
-        lambda rows: cover_most_weight(rows.sort_by("center_id"), k, discards), weighted.schema
-    )
-    assigned = materialize(nearest_center(points, centers, "center_id"))
-    farthest = assigned.where("point_id != center_id").orderBy(F.desc("dist2"), "point_id").limit(discards)
-    flags = F.broadcast(farthest.select("point_id", F.lit(True).alias("is_discarded")))
-    return assigned.join(flags, "point_id", "left").fillna({"is_discarded": False}).drop("dist2")
+    return join_on(join_on(sizes, radii, by), counts, by, "left")

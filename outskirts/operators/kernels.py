@@ -5,6 +5,8 @@ They cover the few parts that column expressions cannot state.
 
 import sys
 from collections.abc import Iterator
+from itertools import product
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Searches reach slightly further than needed, so that rounding cannot lose a point at the boundary.
 _REACH_MARGIN = 1.001
 
+# In cells. Clearing three times a block's reach gives the greedy cover its guarantee; less often does better.
+CLEARING_REACHES = (3, 5, 9)
+
+_PROBES_PER_PRODUCT = 64
+
 
 def squared_distances(coordinates: np.ndarray, center: np.ndarray) -> np.ndarray:
     """Squared distances to ``center``, summed axis by axis so that they equal ``dx*dx + dy*dy`` to the bit."""
@@ -25,9 +32,10 @@ def squared_distances(coordinates: np.ndarray, center: np.ndarray) -> np.ndarray
     return total
 
 
-def traverse(rows: pa.Table, k: int) -> pa.Table:
-    """The first ``k`` rows of the farthest-first order of ``position``, with ``center_rank`` and ``gap2``.
+def traverse(rows: pa.Table, k: int, spare: int = 0) -> pa.Table:
+    """The first ``k + spare`` rows of the farthest-first order of ``position``, with ``center_rank`` and ``gap2``.
 
+    A column ``_limit`` may lower ``k``, and ``_settled2`` gives the squared distances to picks made earlier.
     A pick can only come closer to points within its own gap, so just that slab of the widest axis is updated.
     """
     coordinates = _vectors(rows["position"].combine_chunks())
@@ -35,9 +43,10 @@ def traverse(rows: pa.Table, k: int) -> pa.Table:
     order = np.argsort(coordinates[widest])
     coordinates, ids = coordinates.take(order, axis=1), rows["point_id"].to_numpy()[order]
 
-    to_picks = np.full(len(rows), np.inf)
+    k = min(k, rows["_limit"][0].as_py()) if "_limit" in rows.column_names else k
+    to_picks = rows["_settled2"].to_numpy()[order] if "_settled2" in rows.column_names else np.full(len(rows), np.inf)
     picks, gaps = [], []
-    while len(picks) < k and (gap2 := to_picks.max()) > 0:
+    while len(picks) < k + spare and (gap2 := to_picks.max()) > 0:
         tied = np.flatnonzero(to_picks == gap2)
         pick = tied[ids[tied].argmin()]
         picks.append(order[pick])
@@ -47,19 +56,21 @@ def traverse(rows: pa.Table, k: int) -> pa.Table:
         slab = slice(axis.searchsorted(at - reach), axis.searchsorted(at + reach, side="right"))
         np.minimum(to_picks[slab], squared_distances(coordinates[:, slab], center), out=to_picks[slab])
     ranked = rows.take(picks).append_column("center_rank", pa.array(range(1, len(picks) + 1), pa.int32()))
-    return ranked.append_column("gap2", pa.array([None, *gaps[1:]], pa.float64()))
+    return ranked.append_column("gap2", pa.array([gaps[0] if gaps[0] < np.inf else None, *gaps[1:]], pa.float64()))
+
+
+def beyond_picks(rows: pa.Table, picks: pa.Table) -> pa.Table:
+    """The rows that lie at none of the ``picks``, with ``_settled2`` lowered to the nearest one."""
+    if not len(rows):
+        return rows
+    _, dist2 = _nearest(_vectors(rows["position"].combine_chunks()), _vectors(picks["position"].combine_chunks()).T)
+    dist2 = np.minimum(dist2, rows["_settled2"].to_numpy())
+    return rows.set_column(rows.column_names.index("_settled2"), "_settled2", pa.array(dist2)).filter(dist2 > 0)
 
 
 def nearest_centers(x: pa.Array, y: pa.Array, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest row of ``centers`` (the earliest, if tied) and its squared distance."""
-    coordinates = _coordinates(x, y)
-    nearest = np.zeros(len(x), dtype=np.int64)
-    best = np.full(len(x), np.inf)
-    for index, center in enumerate(centers):
-        dist2 = squared_distances(coordinates, center)
-        np.putmask(nearest, dist2 < best, index)
-        np.minimum(best, dist2, out=best)
-    return nearest, best
+    return _nearest(_coordinates(x, y), centers)
 
 
 def farthest_from_layouts(batches: Iterator[pa.RecordBatch], layouts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -86,31 +97,97 @@ def prefix_radii(batches: Iterator[pa.RecordBatch], centers: np.ndarray) -> Iter
     yield pa.record_batch({"center_rank": np.arange(1, len(centers) + 1, dtype=np.int32), "dist2": largest})
 
 
-def cover_most_weight(coreset: pa.Table, k: int, discards: int) -> pa.Table:
-    """Up to ``k`` rows that cover all but ``discards`` of the ``weight`` with a small radius.
+def distance_histograms(batches: Iterator[pa.RecordBatch], layouts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Per set of centers, the points in each 1% ``bin`` of the distance to it. Distance 0 has the bin -inf."""
+    for batch in batches:
+        for index, centers in enumerate(layouts):
+            with np.errstate(divide="ignore"):
+                logs = np.log(nearest_centers(batch["x"], batch["y"], centers)[1]) / np.log(1.01**2)
+            bins, counts = np.unique(np.floor(logs), return_counts=True)
+            yield pa.record_batch({"layout": np.full(len(bins), index), "bin": bins, "n": counts})
+
+
+def greedy_blocks(cells: pa.Table, k: int) -> pa.Table:
+    """For each ``clearing``, take the heaviest 7x7 block ``k`` times and empty the cells within that reach of it.
 
-    Bisects on the radius of the greedy disk cover of Charikar et al. (2001). Clearing three times each disk's
-    radius gives its guarantee; smaller factors often do better, so the best cover of all tries is kept.
+    Only the cells with a ``rank`` may be taken, the lowest among equals. Returns their points and the weight
+    ``covered``.
     """
-    coordinates = _coordinates(coreset["x"], coreset["y"])
-    weights = coreset["weight"].to_numpy().astype(float)
-    dist2 = squared_distances(coordinates[:, :, None], coordinates)
-    guesses = np.unique(dist2)
+    cells = cells.sort_by("rank")
+    i, j, sizes = (cells[column].to_numpy() for column in ("cell_i", "cell_j", "size"))
+    place = {cell: index for index, cell in enumerate(zip(i.tolist(), j.tolist()))}
 
-    def radius2(centers: list[int]) -> float:
-        to_centers = dist2[centers].min(axis=0)
-        inward = np.argsort(-to_centers)
-        return to_centers[inward][weights[inward].cumsum() > discards].max(initial=0.0)
+    def around(index: int, reach: int) -> list[int]:
+        spans = (range(at - reach, at + reach + 1) for at in (i[index], j[index]))
+        return [place[cell] for cell in product(*spans) if cell in place]
 
     covers = []
-    for factor in (1, 2, 3):
-        low, high = 0, len(guesses)
-        while low < high:
-            middle = (low + high) // 2
-            centers, left_over = _greedy_disks(dist2, weights, k, guesses[middle], factor)
-            covers.append(centers)
-            low, high = (low, middle) if left_over <= discards else (middle + 1, high)
-    return coreset.take(min(covers, key=radius2))
+    for clearing in CLEARING_REACHES:
+        left, gains, picks = sizes.copy(), cells["n7"].fill_null(0).to_numpy().copy(), []
+        while len(picks) < k and gains.max() > 0:
+            picks.append(gains.argmax())
+            for cell in around(picks[-1], clearing):
+                if left[cell]:
+                    gains[around(cell, min(CLEARING_REACHES))] -= left[cell]
+                    left[cell] = 0
+        cover = cells.select(["radius", "point_id", "x", "y"]).take(picks)
+        cover = cover.append_column("clearing", pa.repeat(clearing, len(picks)))
+        covers.append(cover.append_column("covered", pa.repeat((sizes - left).sum(), len(picks))))
+    return pa.concat_tables(covers)
+
+
+def leaf_ball_sizes(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
+    """Each location of ``members`` with a ``credit``: the weight of the ``other_members`` within the squared limit."""
+    for batch in batches:
+        credit = np.concatenate([(dist2 <= limit) @ other for dist2, _, other in _leaf_distances(batch)])
+        members, rows = batch["members"].flatten(), np.repeat(np.arange(len(batch)), batch["members"].value_lengths())
+        keys = {name: batch[name].take(rows) for name in batch.column_names[:-2]}
+        counted = pa.record_batch(keys | {"x": members.field("x"), "y": members.field("y"), "credit": credit})
+        yield counted.filter(credit > 0)
+
+
+def leaf_pair_counts(batches: Iterator[pa.RecordBatch], limits: list[float]) -> Iterator[pa.RecordBatch]:
+    """For each ``level``, the pairs of points from ``members`` and ``other_members`` whose first limit it is."""
+    within = [0] * len(limits)
+    for batch in batches:
+        for dist2, own, other in _leaf_distances(batch):
+            nearest, farthest, everyone = dist2.min(), dist2.max(), int(own.sum()) * int(other.sum())
+            for level, limit in enumerate(limits):
+                if farthest <= limit:
+                    within[level] += everyone
+                elif nearest <= limit:
+                    within[level] += sum(map(mul, own.tolist(), ((dist2 <= limit) @ other).tolist()))
+    counts = pa.array([high - low for low, high in zip([0, *within], within)], pa.decimal128(38))
+    yield pa.record_batch({"level": np.arange(len(limits), dtype=np.int32), "n": counts})
+
+
+def nearest_vectors(batches: Iterator[pa.RecordBatch], centers: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Add the ``center_id`` of each ``vector``'s nearest center (the earliest, if tied) and their ``dist2``."""
+    for batch in batches:
+        nearest, dist2 = _nearest(_vectors(batch["vector"]), _vectors(centers["vector"].combine_chunks()).T)
+        assigned = batch.append_column("center_id", centers["point_id"].combine_chunks().take(nearest))
+        yield assigned.append_column("dist2", pa.array(dist2))
+
+
+def count_close_vectors(probes: pa.Table, others: pa.Table, limit: float) -> pa.Table:
+    """Each probe's ``point_id`` with the number of ``others`` within the squared limit, as ``neighbors``.
+
+    A matrix product decides every pair that is clear of the limit by more than its rounding error. The rest are
+    summed axis by axis.
+    """
+    neighbors = np.zeros(len(probes), np.int64)
+    if len(probes) and len(others):
+        own, other = (_vectors(rows["vector"].combine_chunks()) for rows in (probes, others))
+        other_norms = np.square(other).sum(axis=0)
+        for start in range(0, len(probes), _PROBES_PER_PRODUCT):
+            some = own[:, start : start + _PROBES_PER_PRODUCT]
+            norms = np.square(some).sum(axis=0)[:, None] + other_norms
+            excess, error = norms - 2 * some.T @ other - limit, (len(own) + 4) * 1e-15 * norms
+            neighbors[start : start + _PROBES_PER_PRODUCT] = (excess < -error).sum(axis=1)
+            unclear = np.abs(excess) <= error
+            for row in np.flatnonzero(unclear.any(axis=1)):
+                neighbors[start + row] += (squared_distances(other[:, unclear[row]], some[:, row]) <= limit).sum()
+    return pa.table({"point_id": probes["point_id"], "neighbors": neighbors})
 
 
 def peel_tile(tile: pa.Table, distance: float, max_neighbors: int, waves: range) -> pa.Table:
@@ -169,20 +246,26 @@ def first_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
 
-def _greedy_disks(
-    dist2: np.ndarray, weights: np.ndarray, k: int, radius2: float, factor: int
-) -> tuple[list[int], float]:
-    """Take the heaviest disk ``k`` times, clearing ``factor`` radii around it; return centers and weight left."""
-    in_disk = dist2 <= radius2
-    gains = in_disk @ weights
-    uncovered = np.ones(len(weights), dtype=bool)
-    centers = []
-    while len(centers) < k and uncovered.any():
-        centers.append(int(gains.argmax()))
-        cleared = uncovered & (dist2[centers[-1]] <= factor * factor * radius2)
-        gains -= weights[cleared] @ in_disk[cleared]
-        uncovered &= ~cleared
-    return centers, weights[uncovered].sum()
+def _nearest(coordinates: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    nearest = np.zeros(coordinates.shape[1], dtype=np.int64)
+    best = np.full(len(nearest), np.inf)
+    for index, center in enumerate(centers):
+        dist2 = squared_distances(coordinates, center)
+        np.putmask(nearest, dist2 < best, index)
+        np.minimum(best, dist2, out=best)
+    return nearest, best
+
+
+def _leaf_distances(pairs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each row, the squared distances from its ``members`` to its ``other_members``, and both their weights."""
+
+    def leaves(members: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        x, y, weights = members.flatten().flatten()
+        ends = members.value_lengths().to_numpy().cumsum()[:-1]
+        return zip(np.split(_coordinates(x, y), ends, axis=1), np.split(weights.to_numpy(), ends))
+
+    for (own, own_weights), (other, other_weights) in zip(leaves(pairs["members"]), leaves(pairs["other_members"])):
+        yield squared_distances(own[:, :, None], other), own_weights, other_weights
 
 
 def _coordinates(x: pa.Array, y: pa.Array) -> np.ndarray:

@@ -2,21 +2,32 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index
-from outskirts.operators.proximity import BUCKET, join_within, locations, pair_distance2, with_bucket
-from outskirts.operators.pyramid import CellPyramid
+from outskirts.operators.kernels import leaf_ball_sizes, leaf_pair_counts
+from outskirts.operators.location_tree import LocationTree
+from outskirts.operators.proximity import (
+    BUCKET,
+    join_within,
+    locations,
+    pair_distance2,
+    self_join_within,
+    with_bucket,
+    with_reached_buckets,
+)
 from outskirts.parameters import require_fraction, require_positive
-from outskirts.plans.joins import lookup, pin, salted_join
-from outskirts.plans.scratch import materialize
+from outskirts.plans.joins import join_on, lookup, salted_join
+from outskirts.plans.scratch import materialize, materialize_counted, releases_scratch
 
 # A bucket with more distinct locations than this is never compared pair by pair.
-MAX_BUCKET_LOCATIONS = 8192
+MAX_BUCKET_LOCATIONS = 2048
 
 
+@releases_scratch
 def neighbor_counts(points: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:
     """Every point with ``neighbors``: the number of points, itself included, within the distance."""
     require_positive("distance", distance)
@@ -24,6 +35,7 @@ def neighbor_counts(points: DataFrame, distance: float, by: Sequence[str] = ())
     return salted_join(points, ball_sizes(spots, spots, distance, by), [*by, "x", "y"])
 
 
+@releases_scratch
 def approx_neighbor_counts(points: DataFrame, distance: float, tolerance: float = 0.2) -> DataFrame:
     """Every point with a ``neighbors`` between its ball sizes at ``distance * (1 ± tolerance)``.
 
@@ -43,23 +55,51 @@ def approx_neighbor_counts(points: DataFrame, distance: float, tolerance: float
 def ball_sizes(probes: DataFrame, spots: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:
     """The weight of the ``spots`` within the distance of each distinct probe location, as ``neighbors``.
 
-    Spots in ordinary buckets are joined directly. Those in crowded buckets are counted through a pyramid, which
-    opens only the cells on the rim of a ball. A probe with an empty ball gives no row.
+    Spots in ordinary buckets are joined directly, a bounded number of probes at a time. Those in crowded buckets
+    are counted cell against cell, with only the probes that reach them. A probe with an empty ball gives no row.
     """
-    keys = [*by, *BUCKET]
-    probes = probes.select(*by, "x", "y")
-    bucketed = with_bucket(spots, distance)
-    crowded = pin(bucketed.groupBy(*keys).count().where(F.col("count") > MAX_BUCKET_LOCATIONS).select(*keys))
-
-    def by_join(thin: DataFrame) -> DataFrame:
-        pairs = join_within(probes, thin.select(*by, "x", "y", "weight"), distance, by)
-        return pairs.groupBy(*probes.columns).agg(F.sum("other_weight").alias("weight"))
-
-    if crowded.isEmpty():
-        return by_join(spots).withColumnRenamed("weight", "neighbors")
-    in_crowds = CellPyramid(lookup(bucketed, crowded, keys, "semi"), by).weights_within(probes, distance)
-    weights = by_join(lookup(bucketed, crowded, keys, "anti")).unionByName(in_crowds)
-    return weights.groupBy(*probes.columns).agg(F.sum("weight").alias("neighbors"))
+    keys, place = [*by, *BUCKET], [*by, "x", "y"]
+    probes, bucketed = probes.select(*place), with_bucket(spots.select(*place, "weight"), distance)
+    sizes = bucketed.groupBy(*keys).count()
+    crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > MAX_BUCKET_LOCATIONS).select(*keys))
+
+    thin = (lookup(bucketed, crowded, keys, "anti") if n_crowded else bucketed).drop(*BUCKET)
+    pairs = join_within(probes, thin, distance, by, rows_per_salt=MAX_BUCKET_LOCATIONS)
+    weights = pairs.select(*place, "other_weight")
+    if n_crowded:
+        near = lookup(with_reached_buckets(probes, distance), crowded, keys, "semi").select(*place).distinct()
+        in_crowds = lookup(bucketed, crowded, keys, "semi").drop(*BUCKET)
+        weights = weights.union(_crowd_weights(materialize(near), in_crowds, distance, by))
+    return weights.groupBy(*place).agg(F.sum("other_weight").alias("neighbors"))
+
+
+@releases_scratch
+def pair_distance_histogram(points: DataFrame, distances: Sequence[float]) -> DataFrame:
+    """Exact numbers of unordered pairs of points, for each ``level`` and distance ``d`` in ascending order.
+
+    ``n_within`` counts the pairs within ``d``, and ``n_pairs`` those of them beyond the distance before. All
+    distances are served by one descent, in which two cells whose pairs all fall into one level cost one row.
+    """
+    distances = sorted(set(distances))
+    for distance in distances:
+        require_positive("distance", distance)
+    limits = [distance * distance for distance in distances]
+
+    def level_of(dist2: str) -> Column:
+        return sum((F.col(dist2) > limit).cast("int") for limit in limits)
+
+    spots = materialize(locations(points))
+    settled, rim = LocationTree(spots, 2 * distances[-1]).pairs(distances[-1], level_of("near") == level_of("far"))
+    wide = "decimal(38, 0)"
+    tested = rim.select("members", "other_members").mapInArrow(partial(leaf_pair_counts, limits=limits), f"level int, n {wide}")
+    ordered_pairs = (
+        tested.union(settled.select(level_of("far"), F.col("weight").cast(wide) * F.col("other_weight")))
+        .union(spots.selectExpr("0", "-weight"))
+        .union(points.sparkSession.range(len(limits), numPartitions=1).selectExpr("int(id)", "0"))
+    )
+    per_level = ordered_pairs.groupBy("level").agg(F.expr("sum(n) DIV 2 AS n_pairs"))
+    d = F.lit(distances).cast("array<double>")[F.col("level")].alias("d")
+    return per_level.select("level", d, "n_pairs", F.sum("n_pairs").over(Window.orderBy("level")).alias("n_within"))
 
 
 def close_location_pairs(points: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:
@@ -85,8 +125,19 @@ def pairs_within(points: DataFrame, distance: float, by: Sequence[str] = ()) ->
     return pairs.select(*by, "id_a", "id_b", "dist2")
 
 
+def _crowd_weights(probes: DataFrame, spots: DataFrame, distance: float, by: Sequence[str]) -> DataFrame:
+    """Each probe with the weight of the ``spots`` in its ball, if there is any. Probes enter the tree weightless."""
+    place = probes.columns
+    sites = spots.union(probes.withColumn("weight", F.lit(0))).groupBy(*place).agg(F.sum("weight").alias("weight"))
+    tree = LocationTree(materialize(sites), 2 * distance, by)
+    covered, rim = tree.pairs(distance, F.col("far") <= distance * distance)
+    whole_cells = tree.handed_down(covered.select(*by, "node", F.col("other_weight").alias("credit")))
+    count = partial(leaf_ball_sizes, limit=distance * distance)
+    credits = whole_cells.union(rim.select(*by, "members", "other_members").mapInArrow(count, whole_cells.schema))
+    return join_on(credits.groupBy(*place).agg(F.sum("credit")), probes, place, "semi")
+
+
 def _self_join(points: DataFrame, distance: float, by: Sequence[str], keep: str) -> DataFrame:
-    """Both sides can be crowded here, so a bucket is salted as soon as it holds a few thousand rows."""
-    pairs = join_within(points, points, distance, by, condition=F.expr(keep), rows_per_salt=MAX_BUCKET_LOCATIONS)
+    pairs = self_join_within(points, distance, by, F.expr(keep), MAX_BUCKET_LOCATIONS)
     named = pairs.withColumnsRenamed({"point_id": "id_a", "other_point_id": "id_b"})
     return named.withColumn("dist2", pair_distance2())

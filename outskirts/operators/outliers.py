@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import squared_distance
+from outskirts.functions.geometry import grid_index, squared_distance
 from outskirts.operators.neighbors import ball_sizes, neighbor_counts
 from outskirts.operators.proximity import CLIQUE, join_within, keep_near, locations, pair_distance2, with_clique
 from outskirts.operators.pyramid import CellPyramid
@@ -21,6 +21,12 @@ from outskirts.plans.scratch import materialize
 # Above this threshold the candidates are no longer thinly spread, and counting every ball is cheaper.
 MAX_PRUNING_THRESHOLD = 500
 
+# In distances. A 3x3 block of such cells lies inside the ball of every point of its middle cell, with room for the
+# rounding error of indices up to the limit.
+_BLOCK_CELL_SIDE = 0.353
+_BLOCK_INDEX_LIMIT = 2**42
+_TILE_BITS = 8
+
 
 def exact_outliers(
     points: DataFrame,
@@ -47,17 +53,38 @@ def exact_outliers(
     return counted.where(F.col("neighbors") <= max_neighbors)
 
 
+def thinly_spread(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
+    """The points whose own small cell does not already hold more than ``max_neighbors`` points."""
+    return _witnesses(points, distance, max_neighbors, ()).where("_is_thin").select(*points.columns)
+
+
 def outlier_candidates(
     points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The points whose own small cell does not already hold more than ``max_neighbors`` points.
+    """The thinly spread points whose 3x3 block of cells does not prove them to be inliers either.
+
+    Blocks are counted from the witnesses and within tiles, which bounds a task's share. Both can only make a count
+    too low, and so keep a candidate too many.
+    """
+    cell = {f"_cell_{axis}": grid_index(axis, _BLOCK_CELL_SIDE * distance) for axis in "xy"}
+    tile = {f"_tile_{axis}": F.shiftright(f"_cell_{axis}", _TILE_BITS) for axis in "xy"}
+    tiled = _witnesses(points, distance, max_neighbors, by).withColumns(cell).withColumns(tile).repartition(*by, *tile)
+    strips = tiled.withColumn("_strip", F.expr("explode(array(_cell_x - 1, _cell_x, _cell_x + 1))"))
+    n3 = F.count("*").over(Window.partitionBy(*by, *tile, "_strip").orderBy("_cell_y").rangeBetween(-1, 1))
+    is_unproven = f"_n3 <= {max_neighbors} OR greatest(abs(_cell_x), abs(_cell_y)) >= {_BLOCK_INDEX_LIMIT}"
+    counted = strips.withColumn("_n3", n3).where("_strip = _cell_x AND _is_thin")
+    return counted.where(is_unproven).select(*points.columns)
+
+
+def _witnesses(points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str]) -> DataFrame:
+    """Up to ``max_neighbors + 1`` points of each small cell, and whether the cell ``_is_thin``.
 
     One point more than the threshold proves a whole cell to be inliers, so no map task ships more than that.
     """
     cell = [*by, *CLIQUE]
     witnesses = top_per_group(with_clique(points, distance), cell, ["point_id"], max_neighbors + 1, "_place")
-    sized = witnesses.withColumn("_held", F.max("_place").over(Window.partitionBy(*cell)))
-    return sized.where(F.col("_held") <= max_neighbors).select(*points.columns)
+    is_thin = F.max("_place").over(Window.partitionBy(*cell)) <= max_neighbors
+    return witnesses.select(*points.columns, is_thin.alias("_is_thin"))
 
 
 def count_neighbors(probes: DataFrame, points: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:

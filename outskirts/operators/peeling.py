@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index, grid_indices_within
 from outskirts.operators.kernels import peel_tile
-from outskirts.operators.outliers import count_neighbors, outlier_candidates
+from outskirts.operators.outliers import count_neighbors, thinly_spread
 from outskirts.operators.proximity import REACH_MARGIN
 from outskirts.parameters import require_integer
 from outskirts.plans.joins import prefilter
@@ -31,7 +31,7 @@ def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> Dat
     require_integer("max_neighbors", max_neighbors, 0)
     spark = points.sparkSession
     points = points.selectExpr("bigint(point_id) AS point_id", "x", "y")
-    candidates = count_neighbors(outlier_candidates(points, distance, max_neighbors), points, distance)
+    candidates = count_neighbors(thinly_spread(points, distance, max_neighbors), points, distance)
     state = KeyedTable(spark, scratch_folder(spark, "peeling"), _SCHEMA, ["point_id"])
 
     active = _in_tiles(candidates, distance)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index, grid_indices_within, squared_distance
 from outskirts.parameters import require_positive
-from outskirts.plans.joins import prefilter, salted_join
+from outskirts.plans.joins import blocked_join, prefilter, salted_join
 
 BUCKET = ("bucket_i", "bucket_j")
 CLIQUE = ("clique_i", "clique_j")
@@ -20,7 +20,7 @@ _BUCKET_SIDE = 4
 
 # A square of this side, in distances, has a diagonal below one distance, with room for the rounding error
 # of indices up to the limit.
-_CLIQUE_SIDE = 0.66
+CLIQUE_SIDE = 0.66
 _CLIQUE_INDEX_LIMIT = 2.0**51
 
 
@@ -32,7 +32,7 @@ def locations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_clique(points: DataFrame, distance: float) -> DataFrame:
     """Add ``clique_i`` and ``clique_j``: a cell so small that all its points are within the distance."""
     require_positive("distance", distance)
-    side = _CLIQUE_SIDE * distance
+    side = CLIQUE_SIDE * distance
     return points.withColumns(
         {name: grid_index(axis, side, limit=_CLIQUE_INDEX_LIMIT) for name, axis in zip(CLIQUE, "xy")}
     )
@@ -72,14 +72,20 @@ def join_within(
     This is an equi-join on buckets. ``points`` may be crowded to any degree, as their hot buckets are salted.
     The work stays linear in them as long as ``others`` is thinly spread, which is for the caller to ensure.
     """
-    renamed = {column: f"other_{column}" for column in others.columns if column not in by}
-    reaching = with_reached_buckets(others, distance)
-    reaching = reaching.toDF(*(renamed.get(column, column) for column in reaching.columns))
     close = pair_distance2() <= distance * distance
     if condition is not None:
         close &= condition
-    joined = salted_join(with_bucket(points, distance), reaching, [*by, *BUCKET], how, close, rows_per_salt)
-    return joined.drop(*BUCKET)
+    sides = with_bucket(points, distance), _reaching(others, distance, by)
+    return salted_join(*sides, [*by, *BUCKET], how, close, rows_per_salt).drop(*BUCKET)
+
+
+def self_join_within(
+    points: DataFrame, distance: float, by: Sequence[str], condition: Column, rows_per_block: int
+) -> DataFrame:
+    """Like :func:`join_within` of ``points`` with themselves, with crowded buckets compared block by block."""
+    close = (pair_distance2() <= distance * distance) & condition
+    sides = with_bucket(points, distance), _reaching(points, distance, by)
+    return blocked_join(*sides, [*by, *BUCKET], close, rows_per_block).drop(*BUCKET)
 
 
 def pair_distance2() -> Column:
@@ -87,6 +93,12 @@ def pair_distance2() -> Column:
     return squared_distance("other_x", "other_y")
 
 
+def _reaching(others: DataFrame, distance: float, by: Sequence[str]) -> DataFrame:
+    renamed = {column: f"other_{column}" for column in others.columns if column not in by}
+    reaching = with_reached_buckets(others, distance)
+    return reaching.toDF(*(renamed.get(column, column) for column in reaching.columns))
+
+
 def _reach(distance: float) -> float:
     require_positive("distance", distance)
     return distance * REACH_MARGIN

@@ -1,20 +1,19 @@
-"""Searches at any distance and in any crowd, as joins down a pyramid of ever finer grids.
+"""Nearest-neighbor searches at any distance and in any crowd, as joins down a pyramid of ever finer grids.
 
 Each cell carries the weight and the bounding box of its locations. A search starts at the few cells on top
-and follows only those that the boxes cannot decide, so a far or fully covered crowd costs one row.
+and follows only those that the boxes cannot decide, so a far crowd costs one row.
 """
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index, sql_double, squared_distance_to_box, squared_distance_to_far_corner
 from outskirts.operators.proximity import pair_distance2
-from outskirts.plans.joins import hint_by_size, salted_join
-from outskirts.plans.scratch import materialize_measured
+from outskirts.plans.joins import is_broadcastable, join_on, salted_join
+from outskirts.plans.scratch import materialize, materialize_measured
 
 MAX_LEAF_LOCATIONS = 1024
 
@@ -40,6 +39,7 @@ class CellPyramid:
             weight=F.sum("weight"),
         )
         self.total_weight: int = measured["weight"] or 0
+        self._n_spots: int = measured["n_rows"]
         # A power of two above every coordinate, so the four cells around the origin hold everything.
         self.half_width = math.ldexp(1.0, math.frexp(max(measured["magnitude"] or 0.0, 1e-100))[1])
         self._depth, self._rows_per_leaf, leaves = self._fit_leaves()
@@ -68,21 +68,6 @@ class CellPyramid:
             .select(*self._by, "point_id", "other_point_id", "dist2")
         )
 
-    def weights_within(self, probes: DataFrame, distance: float) -> DataFrame:
-        """Rows of ``x, y, weight`` whose weights add up, per probe, to the weight within the distance."""
-        carried = [*self._by, "x", "y"]
-        limit = distance * distance
-        frontier = self._at_top(probes.select(*carried))
-        parts = []
-        for level in self._levels:
-            cells = self._descend(frontier, level).where(F.col("near") <= limit)
-            covered = F.col("far") <= limit
-            parts.append(cells.where(covered))
-            frontier = cells.where(~covered).select(*carried, *_NODE)
-        on_rim = self._open_leaves(frontier).where(F.col("dist2") <= limit)
-        parts.append(on_rim.groupBy(*carried).agg(F.sum("weight").alias("weight")))
-        return reduce(DataFrame.unionByName, (part.select(*carried, "weight") for part in parts))
-
     def _fit_leaves(self) -> tuple[int, int, DataFrame]:
         """Refine the bottom grid until no cell is crowded; return its depth, rows needed per cell, and cells.
 
@@ -133,15 +118,11 @@ class CellPyramid:
         return probes
 
     def _descend(self, frontier: DataFrame, level: int) -> DataFrame:
-        """Replace each frontier cell by its children, with their ``near`` and ``far`` squared distances.
-
-        The upper levels, whose few cells every probe passes through, are broadcast.
-        """
+        """Replace each frontier cell by its children, with their ``near`` and ``far`` squared distances."""
         parents = {parent: F.shiftright(node, _FANOUT_BITS) for parent, node in zip(_PARENT, _NODE)}
         children = self._cells.where(f"level = {level}").withColumns(parents)
-        joined = frontier.withColumnsRenamed(dict(zip(_NODE, _PARENT))).join(
-            hint_by_size(children, self._level_sizes[str(level)]), [*self._by, *_PARENT]
-        )
+        frontier = frontier.withColumnsRenamed(dict(zip(_NODE, _PARENT)))
+        joined = _join_frontier(frontier, children, self._level_sizes[str(level)], [*self._by, *_PARENT])
         return joined.withColumns({"near": squared_distance_to_box(), "far": squared_distance_to_far_corner()})
 
     def _open_leaves(self, frontier: DataFrame) -> DataFrame:
@@ -153,10 +134,17 @@ class CellPyramid:
             .groupBy(*leaf, F.expr(f"pmod(xxhash64(point_id), {self._rows_per_leaf}) AS leaf_row"))
             .agg(F.expr(f"collect_list({member}) AS members"))
         )
-        opened = frontier.join(hint_by_size(packed, self.total_weight), leaf).select("*", F.inline("members"))
+        opened = _join_frontier(frontier, packed, self._n_spots, leaf).select("*", F.inline("members"))
         return opened.withColumn("dist2", pair_distance2())
 
 
+def _join_frontier(frontier: DataFrame, cells: DataFrame, size: int, keys: list[str]) -> DataFrame:
+    """Few cells are broadcast. Otherwise the frontier is stored, so that the cells which many probes pass get salts."""
+    if is_broadcastable(size):
+        return join_on(frontier, F.broadcast(cells), keys)
+    return salted_join(materialize(frontier), cells.hint("merge"), keys)
+
+
 def _tighten_bound(cells: DataFrame, k: int) -> DataFrame:
     """Lower each probe's ``bound`` to the smallest squared distance that surely covers a weight of ``k``."""
     per_probe = Window.partitionBy("point_id")

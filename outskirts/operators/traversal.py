@@ -8,20 +8,25 @@ shard is traversed together with the group's current picks, and the shards' resu
 tree, to give new picks. If the current picks are right up to some rank, every shard repeats them and the one
 that holds the next true pick finds it. So each pass extends the right prefix, and picks that survive a pass
 unchanged are exact. Later ranks improve along the way: 200 picks take about 10 passes, not 200.
+
+More picks than a fraction of a shard are made in stages. Each stage starts from every point's distance to the picks
+of the stages before, so the size of a task never depends on ``k``.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
-from outskirts.operators.kernels import traverse
+from outskirts.operators.kernels import beyond_picks, traverse
 from outskirts.parameters import require_integer
-from outskirts.plans.joins import lookup, pin
-from outskirts.plans.scratch import materialize
+from outskirts.plans.joins import join_on, lookup
+from outskirts.plans.scratch import materialize, materialize_counted, materialize_measured, releases_scratch
 
 # Both hold for points in the plane, and shrink in proportion for longer vectors. Shards hand on spare picks
 # beyond k because the runners-up often turn out to be true picks, which saves passes.
@@ -32,41 +37,39 @@ _MIN_FAN_IN = 4
 _SHARD = ("_shards", "_shard")
 
 
+@releases_scratch
 def farthest_first(
     points: DataFrame,
     k: int,
     by: Sequence[str] = (),
     vector: str | None = None,
     max_group_rows: int | None = None,
+    limit: str | None = None,
 ) -> DataFrame:
     """Each group's picks: ``center_rank`` from 1, ``point_id``, the coordinates and the ``gap``.
 
     ``gap`` is the distance to the nearest earlier pick, null for the first. Coordinates are ``x`` and ``y``, or
     the equally long arrays in the column ``vector``. A known ``max_group_rows`` saves counting the groups.
+    ``limit`` names a column with each group's own number of picks, from 1 to ``k``.
     """
-    return _Traversal(points, k, by, vector).picks(max_group_rows)
-
-
-def spread_sample(points: DataFrame, k: int) -> DataFrame:
-    """``k`` picks from a single pass: not the exact traversal, but within a constant factor of its radius."""
-    return _Traversal(points, k, exact=False).picks()
+    return _Traversal(points, k, by, vector, limit).picks(max_group_rows)
 
 
 class _Traversal:
-    def __init__(
-        self, points: DataFrame, k: int, by: Sequence[str] = (), vector: str | None = None, exact: bool = True
-    ) -> None:
+    def __init__(self, points: DataFrame, k: int, by: Sequence[str], vector: str | None, limit: str | None) -> None:
         require_integer("k", k, 1)
-        self.k, self.by, self.vector, self.exact = k, list(by), vector, exact
+        self.k, self.by, self.vector = k, list(by), vector
         self.group = self.by or ["_all"]
+        self.keys = [*self.group, *_SHARD]
         position = (F.col(vector) if vector else F.array("x", "y")).cast("array<double>")
         rows = points.withColumns({"_all": F.lit(0), "position": position})
-        self.rows = rows.select(*self.group, "point_id", "position")
+        self.rows = rows.select(*self.group, "point_id", "position", *([F.col(limit).alias("_limit")] if limit else []))
 
         example = self.rows.select("position").first() if vector else None
         planes = max(1, len(example.position or ()) // 2) if example else 1
-        self.depth = k + SPARE_PICKS // planes
-        self.capacity = max(ROWS_PER_SHARD // planes, _MIN_FAN_IN * self.depth)
+        self.spare = SPARE_PICKS // planes
+        self.capacity = max(ROWS_PER_SHARD // planes, _MIN_FAN_IN * (self.spare + 1))
+        self.stage = self.capacity // _MIN_FAN_IN - self.spare
 
     def picks(self, max_group_rows: int | None = None) -> DataFrame:
         if max_group_rows is not None and max_group_rows <= self.capacity:
@@ -79,50 +82,66 @@ class _Traversal:
     def _by_size(self) -> DataFrame:
         """Count the groups, then traverse the small ones directly and the large ones in shards."""
         needed = F.expr(f"(count(*) + {self.capacity - 1}) DIV {self.capacity} AS _shards")
-        large = pin(self.rows.groupBy(*self.group).agg(needed).where("_shards > 1"))
-        if large.isEmpty():
-            return _traverse_groups(self.rows, self.group, self.k)
-        (most_shards,) = large.agg(F.max("_shards")).first()
+        sizes = self.rows.groupBy(*self.group).agg(needed).where("_shards > 1")
         if not self.by:
-            return self._settle(self.rows.withColumn("_shards", F.expr(f"{most_shards}L")), most_shards)
+            _, shards = sizes.first() or (0, 1)
+            whole = self.rows.withColumn("_shards", F.expr(f"{shards}L"))
+            return self._in_stages(whole, shards) if shards > 1 else _traverse_groups(self.rows, self.group, self.k)
+        large, measured = materialize_measured(sizes, most_shards=F.max("_shards"))
+        if not measured["n_rows"]:
+            return _traverse_groups(self.rows, self.by, self.k)
         small_picks = _traverse_groups(lookup(self.rows, large, self.by, "anti"), self.by, self.k)
-        return self._settle(lookup(self.rows, large, self.by), most_shards).unionByName(small_picks)
-
-    def _settle(self, rows: DataFrame, most_shards: int) -> DataFrame:
-        """Pass over the shards until the picks stay the same. The rows are shuffled only once."""
-        keys, depth = [*self.group, *_SHARD], self.depth
-        sharded = rows.withColumn("_shard", F.expr("pmod(xxhash64(point_id, 'shard'), _shards)"))
-        if not self.exact:
-            return self._merge(_traverse_groups(sharded, keys, depth), most_shards).drop("_shards")
-
-        sharded = sharded.repartition(*keys).sortWithinPartitions(*keys).persist()
+        return self._in_stages(lookup(self.rows, large, self.by), measured["most_shards"]).unionByName(small_picks)
+
+    def _in_stages(self, rows: DataFrame, most_shards: int) -> DataFrame:
+        rows = rows.withColumn("_shard", F.expr("pmod(xxhash64(point_id, 'shard'), _shards)"))
+        if self.k <= self.stage:
+            return self._settle(rows, self.k, most_shards).drop("_shards")
+
+        limit = F.col("_limit") if "_limit" in rows.columns else F.lit(self.k)
+        rows, n_left, stages = rows.withColumns({"_settled2": F.lit(math.inf), "_limit": limit}), 1, []
+        while n_left:
+            picks = self._settle(rows, self.stage, most_shards)
+            stages.append(picks.withColumn("center_rank", F.col("center_rank") + len(stages) * self.stage))
+            unfinished = rows.withColumn("_limit", F.col("_limit") - self.stage).where("_limit > 0")
+            remaining = self._with_picks(unfinished, picks).applyInArrow(beyond_picks, rows.schema.toNullable())
+            rows, n_left = materialize_counted(remaining)
+        return reduce(DataFrame.union, stages).select(*self.rows.columns, "center_rank", "gap2")
+
+    def _settle(self, rows: DataFrame, k: int, most_shards: int) -> DataFrame:
+        """Pass over the shards until ``k`` picks stay the same. The rows are shuffled only once."""
+        spare = self.spare
+        sharded = rows.repartition(*self.keys).sortWithinPartitions(*self.keys).persist()
         try:
-            picks = self._merge(_traverse_groups(sharded, keys, depth), most_shards)
+            picks = self._merge(_traverse_groups(sharded, self.keys, k, spare), k, most_shards)
             while True:
-                seeds = picks.withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))"))
-                seeded = sharded.groupBy(*keys).cogroup(seeds.select(sharded.columns).groupBy(*keys))
-                candidates = seeded.applyInArrow(
-                    lambda shard, current: traverse(pa.concat_tables([shard, current.cast(shard.schema)]), depth),
+                candidates = self._with_picks(sharded, picks).applyInArrow(
+                    lambda shard, current: traverse(pa.concat_tables([shard, current.cast(shard.schema)]), k, spare),
                     _picks_schema(sharded),
                 )
-                previous, picks = picks, self._merge(candidates, most_shards)
-                if picks.join(previous, [*self.group, "center_rank", "point_id"], "anti").isEmpty():
-                    return picks.drop("_shards")
+                previous, picks = picks, self._merge(candidates, k, most_shards)
+                if join_on(picks, previous, [*self.group, "center_rank", "point_id"], "anti").isEmpty():
+                    return picks
         finally:
             sharded.unpersist()
 
-    def _merge(self, candidates: DataFrame, shards: int) -> DataFrame:
+    def _with_picks(self, sharded: DataFrame, picks: DataFrame) -> PandasCogroupedOps:
+        """Every shard together with the picks of its group."""
+        copies = picks.withColumn("_shard", F.expr("explode(sequence(0L, _shards - 1))")).select(sharded.columns)
+        return sharded.groupBy(*self.keys).cogroup(copies.groupBy(*self.keys))
+
+    def _merge(self, candidates: DataFrame, k: int, shards: int) -> DataFrame:
         """Traverse the picks of as many shards at a time as fit one, until one traversal per group is left."""
-        fan_in = self.capacity // self.depth
+        fan_in = self.capacity // (k + self.spare)
         while shards > fan_in:
             fewer = candidates.drop("center_rank", "gap2").withColumn("_shard", F.expr(f"_shard DIV {fan_in}"))
-            candidates = _traverse_groups(fewer, [*self.group, *_SHARD], self.depth)
+            candidates = _traverse_groups(fewer, self.keys, k, self.spare)
             shards = math.ceil(shards / fan_in)
-        return materialize(_traverse_groups(candidates.drop("center_rank", "gap2", "_shard"), self.group, self.k))
+        return materialize(_traverse_groups(candidates.drop("center_rank", "gap2", "_shard"), self.group, k))
 
 
-def _traverse_groups(rows: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    return rows.groupBy(*keys).applyInArrow(lambda part: traverse(part, k), _picks_schema(rows))
+def _traverse_groups(rows: DataFrame, keys: Sequence[str], k: int, spare: int = 0) -> DataFrame:
+    return rows.groupBy(*keys).applyInArrow(lambda part: traverse(part, k, spare), _picks_schema(rows))
 
 
 def _picks_schema(rows: DataFrame) -> StructType:

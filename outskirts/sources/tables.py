@@ -35,6 +35,12 @@ def load_feed(spark: SparkSession, folder: str, *extra_columns: str) -> DataFram
     return feed.select("point_id", "x", "y", *extra_columns).dropDuplicates(["point_id"])
 
 
+def load_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored embeddings that have 64 finite components, as ``point_id`` and ``vector``."""
+    complete = "size(embedding) = 64 AND forall(embedding, v -> v IS NOT NULL AND abs(v) < double('inf'))"
+    return load_table(spark, folder, "embeddings").where(complete).toDF("point_id", "vector")
+
+
 def load_items(spark: SparkSession, folder: str, *extra_columns: str) -> DataFrame:
     """The stored occurrences that have an item and a value in each of the extra columns."""
     items = load_table(spark, folder, "stream_items")

@@ -2,13 +2,15 @@ import math
 import random
 import subprocess
 import sys
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
-from outskirts.operators import assignment, cover, kcenter, kernels, traversal
+from outskirts.operators import assignment, cover, discards, kcenter, kernels, traversal, vectors
 from outskirts.plans import joins
 from tests import brute_force
 from tests.support import POINT, TEN_POINTS, frame, plan_of, rows_of, town
@@ -55,6 +57,19 @@ def test_traversal_equals_brute_force(spark, limits):
     assert picks == [(*row, gap) for row, gap in zip(ranked(expected), gaps)]
 
 
+def test_more_picks_than_a_shard_holds_keep_every_task_near_the_shard_size(spark, monkeypatch):
+    def bounded(rows, *arguments):
+        assert len(rows) <= 1.5 * 80
+        return kernels.traverse(rows, *arguments)
+
+    monkeypatch.setattr(traversal, "ROWS_PER_SHARD", 80)
+    monkeypatch.setattr(traversal, "SPARE_PICKS", 1)
+    monkeypatch.setattr(traversal, "traverse", bounded)
+    points = [(n, *scattered(2, 85)[n % 85][1:]) for n in range(240)]
+    picks = traversal.farthest_first(frame(spark, points), 999_999_999).drop("gap")
+    assert rows_of(picks) == ranked(brute_force.traversal(points, 85))
+
+
 def test_ties_go_to_the_lowest_id_and_no_location_is_picked_twice(spark, limits):
     ids = random.Random(2).sample(range(-500, 500), 270)
     points = [(point_id, float(n % 3), float(n // 3 % 3)) for n, point_id in enumerate(ids)]
@@ -75,19 +90,19 @@ def test_large_and_small_groups_in_one_traversal(spark, limits):
 
 def test_traversal_of_vectors(spark, limits):
     draw = random.Random(4)
-    vectors = [[float(draw.randint(-9, 9)) for _ in range(5)] for _ in range(150)]
+    rows = [[float(draw.randint(-9, 9)) for _ in range(5)] for _ in range(150)]
     expected = [0]
     while len(expected) < 7:
-        expected.append(max(range(150), key=lambda n: min(math.dist(vectors[n], vectors[e]) for e in expected)))
-    picks = traversal.farthest_first(frame(spark, enumerate(vectors), "point_id bigint, v array<float>"), 7, vector="v")
+        expected.append(max(range(150), key=lambda n: min(math.dist(rows[n], rows[e]) for e in expected)))
+    picks = traversal.farthest_first(frame(spark, enumerate(rows), "point_id bigint, v array<float>"), 7, vector="v")
     assert rows_of(picks, "center_rank", "point_id") == list(enumerate(expected, 1))
 
 
 @pytest.mark.parametrize("vector", [[1.0, math.nan], [1.0, None], [1.0, 2.0, 3.0, 4.0], None])
 def test_broken_vectors_fail(spark, vector):
-    vectors = frame(spark, [(0, [0.0, 0.0]), (1, vector)], "point_id bigint, v array<double>")
+    rows = frame(spark, [(0, [0.0, 0.0]), (1, vector)], "point_id bigint, v array<double>")
     with pytest.raises(PySparkException, match="ValueError"):
-        traversal.farthest_first(vectors, 2, vector="v").collect()
+        traversal.farthest_first(rows, 2, vector="v").collect()
 
 
 @pytest.mark.parametrize("buckets", [1, 4, 5000])
@@ -158,15 +173,45 @@ def test_radius_cover_is_separated_complete_and_independent_of_partitioning(spar
 def test_discards_go_to_the_strays(spark, limits, seed):
     strays = [(100, 500.0, 0.0), (101, -400.0, 90.0), (102, 0.0, 7e5)]
     points = scattered(seed, 90) + strays
-    assigned = kcenter.k_center_with_discards(frame(spark, points), 2, 3).collect()
+    assigned = discards.k_center_with_discards(frame(spark, points), 2, 3).collect()
     kept = [row for row in assigned if not row.is_discarded]
     assert sorted(row.point_id for row in kept) == list(range(90))
     assert len({row.center_id for row in assigned}) <= 2
     assert max(row.distance for row in kept) <= 2 * brute_force.best_radius(points, 2, discards=3)
 
 
+def test_ten_thousand_discards_give_the_same_rows_for_two_shard_sizes(spark, monkeypatch):
+    draw = random.Random(3)
+    crowds = [(n, 100 * (n % 3) + draw.random(), draw.random()) for n in range(30_000)]
+    strays = [(-n, draw.uniform(-1e5, 1e5), draw.uniform(1e3, 1e5)) for n in range(1, 10_001)]
+    points = frame(spark, crowds + strays)
+    whole = rows_of(discards.k_center_with_discards(points, 3, 10_000), "point_id", "is_discarded", "distance")
+    assert all(is_discarded == (point_id < 0) for point_id, is_discarded, _ in whole)
+    assert max(distance for _, is_discarded, distance in whole if not is_discarded) <= math.sqrt(2)
+    monkeypatch.setattr(traversal, "ROWS_PER_SHARD", 7000)
+    assert rows_of(discards.k_center_with_discards(points, 3, 10_000), "point_id", "is_discarded", "distance") == whole
+
+
+@pytest.mark.parametrize("block, k", [(10, 40), (4096, 25), (30, 500)])
+def test_vector_outliers_equal_brute_force(spark, monkeypatch, block, k):
+    monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", block)
+    monkeypatch.setattr(brute_force, "dist2", lambda a, b: reduce(add, ((p - q) * (p - q) for p, q in zip(a[1], b[1]))))
+    draw = random.Random(5)
+    rows = [(n - 20, tuple(1000 + round(draw.gauss(0, 1.5)) / 10 * (n % 3 > 0) for _ in range(4))) for n in range(200)]
+    centers = brute_force.traversal(brute_force.coreset(rows, k, 4), k)
+    nearest = [min(centers, key=lambda center: brute_force.dist2(row, center)) for row in rows]
+    radius2 = max(map(brute_force.dist2, rows, nearest))
+    sizes = [sum(brute_force.dist2(row, other) <= radius2 for other in rows) for row in rows]
+    assert min(sizes) <= 8 < max(sizes)
+    marked = vectors.vector_outliers(frame(spark, rows, "point_id bigint, vector array<double>"), 8, k, 4)
+    assert rows_of(marked) == [
+        (row[0], center[0], math.sqrt(radius2), size <= 8, size if size <= 8 else None)
+        for row, center, size in zip(rows, nearest, sizes)
+    ]
+
+
 @pytest.mark.parametrize("size", [0, 1, 10])
 def test_more_discards_than_points_still_keep_a_center(spark, size):
-    assigned = kcenter.k_center_with_discards(frame(spark, TEN_POINTS[:size]), 1, 50)
+    assigned = discards.k_center_with_discards(frame(spark, TEN_POINTS[:size]), 1, 50)
     assert assigned.count() == size
     assert assigned.where("NOT is_discarded").count() == min(size, 1)

@@ -81,6 +81,32 @@ def test_a_null_group_key_does_not_stall_the_reservoir(spark):
     assert rows_of(sampling.reservoir_sample(items, 3, ["port"]).groupBy("port").count()) == [(1, 3), (None, 3)]
 
 
+def test_the_null_group_has_its_frequent_items_and_its_sticky_table(spark, limits):
+    items = frame(spark, [(seq, None if seq % 2 else 1, seq % 2) for seq in range(20)], ITEM)
+    assert rows_of(frequent.frequent_items(items, 0.5, ["port"])) == [(1, 0, 10, 10), (None, 1, 10, 10)]
+    table = sampling.sticky_counts(items, frequent.stream_lengths(items, ["port"]), TARGET, ["port"])
+    assert rows_of(table) == [(1, 0, 0, 10), (None, 1, 1, 10)]
+
+
+def test_about_one_sample_of_rows_reaches_the_last_task_from_many_splits(spark, monkeypatch):
+    merged, merge_samples = [], sampling.merge_samples
+    monkeypatch.setattr(sampling, "merge_samples", lambda rows, *rest: merged.append(rows) or merge_samples(rows, *rest))
+    items = spark.range(200_000, numPartitions=100).toDF("seq")
+    lowest = items.orderBy(uniform_draw(7, "seq")).limit(2000)
+    assert rows_of(sampling.reservoir_sample(items, 2000, seed=7), "seq") == rows_of(lowest)
+    assert merged[0].count() < 1.25 * 2000
+
+
+def test_sticky_counts_of_many_trials_come_from_one_count_of_each_occurrence(spark, limits):
+    rows = [row for row in skewed_items(5) if row[2] in (0, -5)]
+    admissions = [(item, trial, seq) for trial, (seq, _, item) in enumerate(rows[3::5] + rows[3:4] + rows[-1:])]
+    admitted = frame(spark, admissions, "item bigint, trial int, admitted_seq bigint")
+    assert rows_of(comparison.sticky_counts_by_trial(frame(spark, rows, ITEM), admitted, ["item"], 64)) == sorted(
+        (item, trial, start, sum(other == item and seq >= start for seq, _, other in rows))
+        for item, trial, start in admissions
+    )
+
+
 def test_every_position_is_equally_likely_to_be_sampled(spark, monkeypatch):
     """With no safety margin, about half of the streams fall short of the cutoff, which must not show."""
     monkeypatch.setattr(sampling, "CUTOFF_SIGMAS", 0)

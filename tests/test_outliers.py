@@ -1,12 +1,24 @@
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from outskirts.operators import assessment, components, grouping, isolation, neighbors, outliers, peeling, pyramid
+from outskirts.operators import (
+    assessment,
+    components,
+    density,
+    grouping,
+    isolation,
+    location_tree,
+    neighbors,
+    outliers,
+    peeling,
+    pyramid,
+)
 from outskirts.plans import joins
 from tests import brute_force
 from tests.support import POINT, TEN_POINTS, frame, plan_of, rows_of, town
@@ -20,6 +32,7 @@ def limits(request, monkeypatch):
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
         monkeypatch.setattr(neighbors, "MAX_BUCKET_LOCATIONS", 6)
         monkeypatch.setattr(pyramid, "MAX_LEAF_LOCATIONS", 4)
+        monkeypatch.setattr(location_tree, "LEAF_LOCATIONS", 12)
         monkeypatch.setattr(components, "LINKS_PER_TASK", 5)
         monkeypatch.setattr(isolation, "PILOT_SIZE", 150)
         monkeypatch.setattr(peeling, "WAVES_PER_PASS", 3)
@@ -30,8 +43,7 @@ def test_worked_example(spark):
     top = outliers.top_outliers(outliers.exact_outliers(points, 1.0, 2), 9)
     assert rows_of(top, "rank", "point_id", "neighbors") == [(1, 9, 1), (2, 5, 1), (3, 6, 2), (4, 8, 2)]
     assert neighbors.pairs_within(points, 1.0).count() == 12
-    assert rows_of(assessment.outlier_summary(points, 1.0, 2, exact_limit=10)) == [(10, 4, 3, 3)]
-    assert rows_of(assessment.outlier_summary(points, 1.0, 2, exact_limit=9)) == [(10, None, 3, 3)]
+    assert rows_of(assessment.outlier_summary(points, 1.0, 2)) == [(10, 4, 3, 3)]
 
 
 @pytest.mark.parametrize("copies, n_outliers", [(10, 10), (11, 0)])
@@ -61,15 +73,26 @@ def test_pairs_at_the_very_boundary_are_judged_as_doubles_judge_them(spark, plac
 
 @pytest.mark.parametrize("max_neighbors", [4, 1000])
 def test_groups_are_judged_alone_and_other_columns_are_kept(spark, limits, max_neighbors):
-    points = [(*point, point[0] % 3, f"unit {point[0]}") for point in town(2)]
+    points = [(*point, point[0] % 3 or None, f"unit {point[0]}") for point in town(2)]
     readings = frame(spark, points, f"{POINT}, fleet int, name string")
     found = outliers.exact_outliers(readings, 1.0, max_neighbors, ["fleet"])
     expected = {}
-    for fleet in range(3):
+    for fleet in (None, 1, 2):
         expected |= brute_force.outliers([point for point in points if point[3] == fleet], 1.0, max_neighbors)
     assert rows_of(found) == sorted((*point, expected[point[0]]) for point in points if point[0] in expected)
 
 
+def test_the_grid_brackets_the_exact_count_of_the_null_group_too(spark):
+    points = frame(spark, [(10 * n + i, x, y, n or None) for n in (0, 1) for i, x, y in TEN_POINTS], f"{POINT}, g int")
+    assert rows_of(assessment.outlier_summary(points, 1.0, 2, by=["g"])) == [(1, 10, 4, 3, 3), (None, 10, 4, 3, 3)]
+
+
+def test_blocks_prune_candidates_that_their_own_cell_does_not(spark):
+    lattice = frame(spark, [(n, 10 + n % 30 / 4, 10 + n // 30 / 4) for n in range(900)])
+    assert outliers.thinly_spread(lattice, 1.0, 10).count() == 900
+    assert outliers.outlier_candidates(lattice, 1.0, 10).count() <= 4 * 30
+
+
 def test_exact_outliers_use_only_equi_joins_and_no_python(spark):
     plan = plan_of(outliers.exact_outliers(frame(spark, TEN_POINTS), 1.0, 2))
     assert not any(node in plan for node in ("NestedLoop", "Cartesian", "Python", "Arrow"))
@@ -81,6 +104,57 @@ def test_ball_sizes_equal_brute_force(spark, limits):
     assert dict(rows_of(counted, "point_id", "neighbors")) == brute_force.ball_sizes(points, 1.0)
 
 
+def wide_crowd(seed):
+    """Distinct locations that fill several balls, a lattice with pairs at exactly 1, a line, and a town."""
+    draw = random.Random(seed)
+    places = [(draw.uniform(-1, 2), draw.uniform(-1, 2)) for _ in range(500)]
+    places += [(40 + i / 8, j / 8) for i in range(14) for j in range(14)] + [(-70.0, n / 50) for n in range(150)]
+    return [(point_id, x, y) for point_id, (x, y) in enumerate(places)] + town(seed, 200)
+
+
+def test_ball_sizes_in_wide_crowds_of_each_group(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_BUCKET_LOCATIONS", 30)
+    monkeypatch.setattr(location_tree, "LEAF_LOCATIONS", 5)
+    points = [(*point, point[0] % 2 or None) for point in wide_crowd(3)]
+    counted = neighbors.neighbor_counts(frame(spark, points, f"{POINT}, g int"), 1.0, ["g"])
+    odd, even = (brute_force.ball_sizes([p for p in points if p[3] == g], 1.0) for g in (1, None))
+    assert dict(rows_of(counted, "point_id", "neighbors")) == odd | even
+
+
+def test_the_pair_histogram_equals_brute_force(spark, limits):
+    points, distances = wide_crowd(4), [0.01, 0.125, 0.5, 1.0]
+    squares = [brute_force.dist2(a, b) for a, b in combinations(points, 2)]
+    within = [sum(square <= d * d for square in squares) for d in distances]
+    assert rows_of(neighbors.pair_distance_histogram(frame(spark, points), distances)) == [
+        (level, d, n - [0, *within][level], n) for level, (d, n) in enumerate(zip(distances, within))
+    ]
+
+
+def test_no_points_give_no_pairs_and_no_clusters(spark):
+    assert rows_of(neighbors.pair_distance_histogram(frame(spark, []), [1.0])) == [(0, 1.0, 0, 0)]
+    assert rows_of(density.density_clusters(frame(spark, []), 1.0, 2)) == []
+    assert rows_of(density.density_clusters(frame(spark, TEN_POINTS[:1]), 1.0, 2)) == [(0, "noise", None, None)]
+
+
+def test_density_clusters_equal_brute_force(spark, limits):
+    """Two crowds joined by one pair at exactly the distance, a third just beyond, and a border point between two."""
+    columns = [(x + i / 256, j / 16) for x in (100.0, 101 + 3 / 256, 102.03) for i in range(4) for j in range(8)]
+    tied = [(200.0, 0.0), *((200 + side * (1 + n / 64), 0.0) for side in (1, -1) for n in range(8))]
+    points = [(point_id, x, y) for point_id, (x, y) in enumerate(columns + tied)] + town(14, 400)
+
+    isolated = brute_force.outliers(points, 1.0, 6)
+    core = [point for point in points if point[0] not in isolated]
+    clusters = {point_id: cluster for point_id, cluster, _ in brute_force.groups(core, 1.0)}
+    nearest = {point[0]: brute_force.nearest(point, core) for point in points}
+    members = {point_id: clusters[core_id] for point_id, (dist2, core_id) in nearest.items() if dist2 <= 1}
+    roles = dict.fromkeys(nearest, "noise") | dict.fromkeys(members, "border") | dict.fromkeys(clusters, "core")
+    sizes = Counter(members.values())
+    assert (sizes[0], sizes[64], roles[96]) == (64, 32, "border")
+    assert rows_of(density.density_clusters(frame(spark, points), 1.0, 6)) == sorted(
+        (point_id, role, members.get(point_id), sizes.get(members.get(point_id))) for point_id, role in roles.items()
+    )
+
+
 @pytest.mark.parametrize("tolerance", [0.2, 0.02])
 def test_approximate_ball_sizes_stay_within_the_tolerance(spark, tolerance):
     points = town(4)
