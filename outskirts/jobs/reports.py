@@ -58,11 +58,11 @@ def run_outlier_report(
         points = run.load(partitions)
         with run.timed("exact"):
             outliers, n_outliers = materialize_counted(exact_outliers(points, distance, max_neighbors))
-            top = pin(top_outliers(outliers, k))
+            top = pin(top_outliers(outliers, k), k)
         with run.timed("grid"):
             cells = materialize(cell_counts(points, distance, rounding))
-            totals = pin(class_totals(classify_cells(cells, max_neighbors)))
-            smallest = pin(sparsest_cells(cells, k))
+            totals = pin(class_totals(classify_cells(cells, max_neighbors)), 1)
+            smallest = pin(sparsest_cells(cells, k), k)
 
         counts = f"'points', n_points, 'outliers', {n_outliers}L, 'sure', n_sure, 'uncertain', n_uncertain"
         sections = (
@@ -91,13 +91,13 @@ def run_auto_radius_report(
     with scratch_scope(spark):
         points = run.load()
         with run.timed("coresets"):
-            coreset = pin(bucket_coresets(points, k, buckets))
+            coreset = pin(bucket_coresets(points, k, buckets), k * buckets)
         with run.timed("centers"):
-            centers = pin(farthest_first(coreset, k, max_group_rows=k * buckets))
+            centers = pin(farthest_first(coreset, k, max_group_rows=k * buckets), k)
         with run.timed("radius"):
             (radius,) = clustering_radius(points, centers).first()
         with run.timed("grid"):
-            totals = pin(counts_at_radius(points, radius, max_neighbors))
+            totals = pin(counts_at_radius(points, radius, max_neighbors), 1)
 
         report = lookup(centers.select("center_rank", "x", "y"), totals, [])
         return run.publish(report, max_neighbors=max_neighbors, k=k, buckets=buckets)
@@ -140,7 +140,7 @@ def run_socket_report(
     if SharedPath(spark, output).exists():
         raise FileExistsError(f"a socket cannot replay, so the run in {output} cannot be resumed")
     lines = read_socket_lines(spark, host, port)
-    return run_frequent_items_report(lines, n, phi, epsilon, delta, port, output, seed, processingTime="0 seconds")
+    return run_frequent_items_report(lines, n, phi, epsilon, delta, port, output, seed, processingTime="1 second")
 
 
 def run_multi_port_report(

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import is_usable
-from outskirts.operators import assignment, cover, kcenter
+from outskirts.operators import assignment, cover, discards, kcenter, vectors
 from outskirts.operators.outliers import without_outliers
 from outskirts.operators.traversal import farthest_first
 from outskirts.plans.joins import lookup
-from outskirts.plans.scratch import materialize
+from outskirts.plans.scratch import materialize, releases_scratch
 from outskirts.queries import sql_parts as sql
 from outskirts.queries.settings import BUCKETS, CENTERS, DISTANCE, MAX_NEIGHBORS
-from outskirts.sources.tables import load_points, load_table
+from outskirts.sources.tables import load_points, load_table, load_vectors
 
 _CENTERS = sql.k_center(sql.POINTS)
 
@@ -26,6 +26,7 @@ _RADII_AND_COUNTS = f"""
         FROM {sql.classified_cells("spread_out", "radius")} GROUP BY part)"""
 
 
+@releases_scratch
 def farthest_first_centers(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty well-spread readings, from one exact traversal of them all."""
     return farthest_first(load_points(spark, folder), 20)
@@ -36,11 +37,11 @@ FARTHEST_FIRST_CENTERS_SQL = f"""
     FROM {sql.traversal(sql.POINTS, 20)}"""
 
 
+@releases_scratch
 def vector_farthest_first(spark: SparkSession, folder: str) -> DataFrame:
     """The same traversal in 64 dimensions: twenty well-spread vectors."""
-    complete = "size(embedding) = 64 AND forall(embedding, v -> v IS NOT NULL AND abs(v) < double('inf'))"
-    vectors = load_table(spark, folder, "embeddings").where(complete).withColumnRenamed("vec_id", "point_id")
-    return farthest_first(vectors, 20, vector="embedding").selectExpr("center_rank", "point_id AS vec_id", "gap")
+    picks = farthest_first(load_vectors(spark, folder), 20, vector="vector")
+    return picks.selectExpr("center_rank", "point_id AS vec_id", "gap")
 
 
 VECTOR_FARTHEST_FIRST_SQL = """
@@ -55,6 +56,14 @@ VECTOR_FARTHEST_FIRST_SQL = """
     QUALIFY row_number() OVER (PARTITION BY center_rank ORDER BY steps.gap DESC, vec_id) = 1"""
 
 
+@releases_scratch
+def vector_outlier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's center, and whether it is an exact outlier with the clustering radius as the distance."""
+    marked = vectors.vector_outliers(load_vectors(spark, folder), MAX_NEIGHBORS, CENTERS, BUCKETS)
+    return marked.withColumnRenamed("point_id", "vec_id")
+
+
+@releases_scratch
 def bucket_coresets(spark: SparkSession, folder: str) -> DataFrame:
     """A small stand-in for all readings: the picks of a traversal of each bucket."""
     return kcenter.bucket_coresets(load_points(spark, folder), CENTERS, BUCKETS)
@@ -63,6 +72,7 @@ def bucket_coresets(spark: SparkSession, folder: str) -> DataFrame:
 BUCKET_CORESETS_SQL = f"SELECT bucket, center_rank, point_id, x, y FROM {sql.coreset(sql.POINTS)}"
 
 
+@releases_scratch
 def two_round_centers(spark: SparkSession, folder: str) -> DataFrame:
     """The centers chosen from the coreset, and how the radius over all readings falls with each."""
     points = load_points(spark, folder)
@@ -76,6 +86,7 @@ TWO_ROUND_CENTERS_SQL = f"""
     GROUP BY center_rank, point_id, x, y"""
 
 
+@releases_scratch
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The size and the spread of each cluster."""
     points = load_points(spark, folder)
@@ -90,6 +101,7 @@ CLUSTER_PROFILES_SQL = f"""
     FROM centers JOIN {sql.assigned(sql.POINTS, "centers")} ON center = center_rank GROUP BY ALL"""
 
 
+@releases_scratch
 def nearest_site(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading's closest candidate site."""
     sites = load_table(spark, folder, "center_sites").where(is_usable())
@@ -102,6 +114,7 @@ NEAREST_SITE_SQL = f"""
     FROM {sql.assigned(sql.POINTS, sql.SITES, "site_id")}"""
 
 
+@releases_scratch
 def layout_radius(spark: SparkSession, folder: str) -> DataFrame:
     """The radius that each proposed layout of sites achieves, and the reading that it serves worst."""
     sites = load_table(spark, folder, "center_sites")
@@ -119,6 +132,7 @@ LAYOUT_RADIUS_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY layout_name ORDER BY dist2 DESC, point_id) = 1"""
 
 
+@releases_scratch
 def auto_radius_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Grid outlier counts of the stored readings when no distance is known: the clustering radius stands in."""
     return kcenter.auto_radius_outliers(load_points(spark, folder), MAX_NEIGHBORS, CENTERS, BUCKETS)
@@ -129,6 +143,7 @@ AUTO_RADIUS_OUTLIERS_SQL = f"""
     SELECT n_points, radius, n_sure, n_uncertain FROM radii JOIN counts USING (part)"""
 
 
+@releases_scratch
 def auto_radius_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the number of centers controls the automatic distance, the cells and the outlier counts."""
     return kcenter.auto_radius_sweep(load_points(spark, folder), MAX_NEIGHBORS, [50, 100, 200], BUCKETS)
@@ -142,6 +157,7 @@ AUTO_RADIUS_SWEEP_SQL = f"""
     FROM sizes LEFT JOIN radii USING (part) LEFT JOIN counts USING (part)"""
 
 
+@releases_scratch
 def auto_radius_per_set(spark: SparkSession, folder: str) -> DataFrame:
     """Each point set's own radius with eight centers, and its grid outliers at that distance."""
     return kcenter.auto_radius_per_group(load_points(spark, folder, "set_id"), MAX_NEIGHBORS, 8, ["set_id"])
@@ -152,6 +168,7 @@ AUTO_RADIUS_PER_SET_SQL = f"""
     SELECT part AS set_id, n_points, radius, n_sure, n_uncertain FROM radii LEFT JOIN counts USING (part)"""
 
 
+@releases_scratch
 def centers_without_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Centers of the inliers alone, so that stray readings do not take them, with their radius."""
     inliers = materialize(without_outliers(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS))
@@ -166,12 +183,14 @@ CENTERS_WITHOUT_OUTLIERS_SQL = f"""
     FROM centers"""
 
 
+@releases_scratch
 def k_center_with_discards(spark: SparkSession, folder: str) -> DataFrame:
     """Fifty centers that may leave 100 readings out: each reading's center, and whether it is left out."""
-    assigned = kcenter.k_center_with_discards(load_points(spark, folder), k=50, discards=100)
+    assigned = discards.k_center_with_discards(load_points(spark, folder), k=50, discards=100)
     return assigned.select("point_id", "center_id", "distance", "is_discarded")
 
 
+@releases_scratch
 def radius_cover(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading's center when the radius, 0.1, is given and the number of centers is free."""
     return cover.radius_cover(load_points(spark, folder), 0.1)

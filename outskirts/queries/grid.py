@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from outskirts.functions.geometry import is_usable
 from outskirts.jobs.loading import store_labelled_points
 from outskirts.operators import assessment, frequent, grid, sampling
-from outskirts.plans.scratch import scratch_folder
+from outskirts.plans.scratch import releases_scratch, scratch_folder
 from outskirts.queries import sql_parts as sql
 from outskirts.queries.settings import DISTANCE, LISTED, MAX_NEIGHBORS, TARGET
 from outskirts.sources.tables import load_points, load_table
 
 
+@releases_scratch
 def cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The sparse grid: the number of readings in each non-empty cell."""
     return grid.cell_counts(load_points(spark, folder), DISTANCE)
@@ -20,6 +21,7 @@ def cell_counts(spark: SparkSession, folder: str) -> DataFrame:
 CELL_COUNTS_SQL = f"SELECT cell_i, cell_j, count(*) AS size FROM {sql.in_cells(sql.POINTS)} GROUP BY ALL"
 
 
+@releases_scratch
 def cell_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty cell with the totals of its 3x3 and 7x7 blocks, and the class that they prove."""
     return grid.classify_cells(cell_counts(spark, folder), MAX_NEIGHBORS)
@@ -28,6 +30,7 @@ def cell_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
 CELL_NEIGHBORHOODS_SQL = f"SELECT * EXCLUDE (part) FROM {sql.classified_cells(sql.POINTS)}"
 
 
+@releases_scratch
 def sparsest_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The five emptiest non-empty cells of each point set, where a search for strays would begin."""
     cells = grid.cell_counts(load_points(spark, folder, "set_id"), DISTANCE, by=["set_id"])
@@ -40,6 +43,7 @@ SPARSEST_CELLS_SQL = f"""
     FROM {sql.classified_cells(sql.POINTS_PER_SET)} QUALIFY rank <= {LISTED}"""
 
 
+@releases_scratch
 def point_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Store every reading with its grid class, quarantine the unusable ones, and return the labels."""
     readings = load_table(spark, folder, "points")
@@ -50,6 +54,7 @@ def point_labels(spark: SparkSession, folder: str) -> DataFrame:
 POINT_LABELS_SQL = f"SELECT point_id, cell_i, cell_j, n3, n7, status FROM {sql.labelled(sql.POINTS)}"
 
 
+@releases_scratch
 def event_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The grid method on an ordinary table: events as points in the plane of user and value."""
     events = load_table(spark, folder, "events").selectExpr("double(user_id) AS x", "value AS y")
@@ -65,6 +70,7 @@ EVENT_OUTLIER_COUNTS_SQL = f"""
     FROM {sql.classified_cells(_EVENTS, sql.double(5.0))}"""
 
 
+@releases_scratch
 def daily_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sure and uncertain outliers per calendar day, each day's readings judged alone."""
     points = load_points(spark, folder, "seen_at").withColumn("day", F.col("seen_at").cast("date"))
@@ -77,6 +83,7 @@ DAILY_OUTLIER_COUNTS_SQL = f"""
     FROM {sql.classified_cells(_POINTS_PER_DAY, sql.double(0.05))} GROUP BY part"""
 
 
+@releases_scratch
 def grid_resolution_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Cells and outlier counts as the distance doubles nine times, to help choose it."""
     return grid.resolution_profile(load_points(spark, folder), 0.005, 10, MAX_NEIGHBORS).drop("n_points")
@@ -91,6 +98,7 @@ GRID_RESOLUTION_PROFILE_SQL = f"""
     GROUP BY level"""
 
 
+@releases_scratch
 def grid_label_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How many readings of each grid class are exact outliers."""
     return assessment.label_accuracy(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
@@ -104,8 +112,9 @@ GRID_LABEL_ACCURACY_SQL = f"""
     GROUP BY status"""
 
 
+@releases_scratch
 def cell_rounding_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings near an axis that floored and truncated cells classify differently."""
+    """The readings that floored and truncated cells classify differently."""
     return assessment.rounding_differences(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
 
 
@@ -115,6 +124,7 @@ CELL_ROUNDING_DIFFERENCES_SQL = f"""
     JOIN {sql.balls(sql.POINTS)} USING (point_id) WHERE f.status != t.status"""
 
 
+@releases_scratch
 def frequent_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Each point set's hot spots: the coarse cells that hold a frequent share of its readings."""
     located = grid.assign_cells(load_points(spark, folder, "set_id"), 0.1)
@@ -129,6 +139,7 @@ FREQUENT_CELLS_SQL = f"""
     WHERE size >= {sql.double(TARGET.phi)} * n"""
 
 
+@releases_scratch
 def cell_capped_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A thinned copy of the readings that keeps every outlier and every cell's class."""
     sample = sampling.cell_capped_sample(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)

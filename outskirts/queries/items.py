@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators import comparison, frequent, sampling
-from outskirts.plans.scratch import materialize
+from outskirts.plans.scratch import materialize, releases_scratch
 from outskirts.queries import sql_parts as sql
 from outskirts.queries.settings import FINE_TARGET, PREFIX_LENGTH, SAMPLE_SIZE, TARGET
 from outskirts.sources.tables import load_items, load_table
@@ -14,6 +14,7 @@ _PORT_AND_DAY = ["port", "day"]
 _PHI = sql.double(TARGET.phi)
 
 
+@releases_scratch
 def first_n_items(spark: SparkSession, folder: str) -> DataFrame:
     """The first four fifths of each stream, numbered in arrival order."""
     items = load_items(spark, folder, "port")
@@ -26,6 +27,7 @@ FIRST_N_ITEMS_SQL = f"""
     QUALIFY arrival_no <= (4 * count(*) OVER (PARTITION BY port) + 4) // 5"""
 
 
+@releases_scratch
 def item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The exact histogram of each stream."""
     return frequent.item_counts(load_items(spark, folder, "port"), _PORT)
@@ -34,6 +36,7 @@ def item_counts(spark: SparkSession, folder: str) -> DataFrame:
 ITEM_COUNTS_SQL = f"SELECT port, item, count(*) AS item_count FROM {sql.ITEMS} GROUP BY ALL"
 
 
+@releases_scratch
 def frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     """The truly frequent items of each stream, with their shares."""
     found = frequent.frequent_items(load_items(spark, folder, "port"), TARGET.phi, _PORT)
@@ -46,11 +49,13 @@ FREQUENT_ITEMS_SQL = f"""
     WHERE item_count >= {_PHI} * n"""
 
 
+@releases_scratch
 def distinct_item_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """About how many entries each stream's histogram would need, to choose between counting and sampling."""
     return frequent.histogram_size_estimate(load_items(spark, folder, "port"), _PORT)
 
 
+@releases_scratch
 def daily_frequent_item_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The items that enter or leave a stream's frequent set from one day to the next."""
     return frequent.daily_changes(_daily_items(spark, folder), TARGET.phi, _PORT)
@@ -67,6 +72,7 @@ DAILY_FREQUENT_ITEM_CHANGES_SQL = f"""
     WHERE n > 0 AND previous_n > 0 AND (item_count >= {_PHI} * n) != (previous_count >= {_PHI} * previous_n)"""
 
 
+@releases_scratch
 def frequent_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent lines of the raw capture, before any parsing, to reveal odd spellings and recurring junk."""
     lines = load_table(spark, folder, "item_lines").where("line IS NOT NULL").select("seq", "port", "line")
@@ -79,12 +85,14 @@ FREQUENT_RAW_LINES_SQL = f"""
     QUALIFY line_count >= {sql.double(0.0005)} * sum(line_count) OVER (PARTITION BY port)"""
 
 
+@releases_scratch
 def reservoir_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A uniform sample of 1,000 occurrences from each stream."""
     sample = sampling.reservoir_sample(load_items(spark, folder, "port"), SAMPLE_SIZE, _PORT)
     return sample.select("port", "slot", "seq", "item")
 
 
+@releases_scratch
 def reservoir_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's frequent items as a tiny uniform sample estimates them, flagged as true or false."""
     items = _daily_items(spark, folder)
@@ -92,12 +100,14 @@ def reservoir_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     return _flagged(sampling.reservoir_frequent_items(sample, _PORT_AND_DAY), items)
 
 
+@releases_scratch
 def sticky_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The sticky-sampling table of each stream: few items, each counted from its admission."""
     items = load_items(spark, folder, "port")
     return sampling.sticky_counts(items, frequent.stream_lengths(items, _PORT), FINE_TARGET, _PORT)
 
 
+@releases_scratch
 def sticky_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's frequent items as sticky sampling estimates them, flagged as true or false."""
     items = _daily_items(spark, folder)
@@ -106,6 +116,7 @@ def sticky_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     return _flagged(sampling.sticky_frequent_items(table, lengths, TARGET, _PORT_AND_DAY), items)
 
 
+@releases_scratch
 def replayable_method_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Memory and hits of the three methods, with draws that another engine can redo from the seed."""
     items = load_items(spark, folder, "port")
@@ -135,6 +146,7 @@ REPLAYABLE_METHOD_SUMMARY_SQL = f"""
     FROM entries GROUP BY ALL"""
 
 
+@releases_scratch
 def sampler_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
     """In how many of 100 independent runs each sampler finds each truly frequent item."""
     return comparison.sampler_hit_rates(load_items(spark, folder, "port"), TARGET, 100, _PORT)

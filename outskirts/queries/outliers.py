@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.functions.geometry import is_usable
-from outskirts.operators import assessment, isolation, neighbors, outliers
+from outskirts.operators import assessment, density, isolation, neighbors, outliers
 from outskirts.operators.grouping import group_outliers
 from outskirts.operators.peeling import peel_outliers
+from outskirts.plans.scratch import releases_scratch
 from outskirts.queries import sql_parts as sql
 from outskirts.queries.settings import DISTANCE, LISTED, MAX_NEIGHBORS
 from outskirts.sources.tables import load_feed, load_points, load_table
@@ -14,6 +15,7 @@ _BALLS = sql.balls(sql.POINTS)
 _OUTLIERS = sql.outliers(sql.POINTS)
 
 
+@releases_scratch
 def close_location_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of locations within the distance, each with the number of reading pairs behind it."""
     return neighbors.close_location_pairs(load_points(spark, folder), DISTANCE)
@@ -26,6 +28,20 @@ CLOSE_LOCATION_PAIRS_SQL = f"""
     FROM named a JOIN named b ON {sql.within()} AND a.point_id < b.point_id GROUP BY ALL"""
 
 
+@releases_scratch
+def pair_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of readings lie within each of seven doubling distances: the size of each self-join."""
+    return neighbors.pair_distance_histogram(load_points(spark, folder), [0.005 * 2**level for level in range(7)])
+
+
+PAIR_DISTANCE_HISTOGRAM_SQL = f"""
+    WITH levels AS (SELECT level::INT AS level, {sql.double(0.005)} * 2 ** level AS d FROM range(7) steps(level)),
+    pairs AS (SELECT {sql.DIST2} AS dist2 FROM {sql.POINTS} a JOIN {sql.POINTS} b ON a.point_id < b.point_id)
+    SELECT level, d, n_within - lag(n_within, 1, 0) OVER (ORDER BY level) AS n_pairs, n_within
+    FROM (SELECT level, d, count(dist2) AS n_within FROM levels LEFT JOIN pairs ON dist2 <= d * d GROUP BY ALL)"""
+
+
+@releases_scratch
 def neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading's full ball size, and whether that makes it an outlier."""
     counted = neighbors.neighbor_counts(load_points(spark, folder), DISTANCE)
@@ -35,12 +51,14 @@ def neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
 NEIGHBOR_COUNTS_SQL = f"SELECT point_id, neighbors, neighbors <= {MAX_NEIGHBORS} AS is_outlier FROM {_BALLS}"
 
 
+@releases_scratch
 def approx_neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A density score for every reading: its ball size, with the radius off by at most a fifth."""
     counted = neighbors.approx_neighbor_counts(load_points(spark, folder), DISTANCE, tolerance=0.2)
     return counted.select("point_id", "neighbors")
 
 
+@releases_scratch
 def exact_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """All exact outliers, with their ball sizes."""
     return outliers.exact_outliers(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
@@ -49,6 +67,7 @@ def exact_outliers(spark: SparkSession, folder: str) -> DataFrame:
 EXACT_OUTLIERS_SQL = f"SELECT point_id, x, y, neighbors FROM {_OUTLIERS}"
 
 
+@releases_scratch
 def top_outliers_per_set(spark: SparkSession, folder: str) -> DataFrame:
     """The five most isolated outliers of each point set, judged without the other sets."""
     found = outliers.exact_outliers(load_points(spark, folder, "set_id"), DISTANCE, MAX_NEIGHBORS, ["set_id"])
@@ -62,6 +81,7 @@ TOP_OUTLIERS_PER_SET_SQL = f"""
     FROM {sql.outliers(sql.POINTS_PER_SET)} QUALIFY rank <= {LISTED}"""
 
 
+@releases_scratch
 def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The exact outlier count of all readings beside the two grid counts that bracket it."""
     return assessment.outlier_summary(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
@@ -73,6 +93,7 @@ OUTLIER_SUMMARY_SQL = f"""
     FROM {sql.classified_cells(sql.POINTS)}"""
 
 
+@releases_scratch
 def outlier_summary_per_set(spark: SparkSession, folder: str) -> DataFrame:
     """The exact and the grid outlier counts of each point set."""
     return assessment.outlier_summary(load_points(spark, folder, "set_id"), DISTANCE, MAX_NEIGHBORS, by=["set_id"])
@@ -85,6 +106,7 @@ OUTLIER_SUMMARY_PER_SET_SQL = f"""
     GROUP BY part"""
 
 
+@releases_scratch
 def outlier_neighbor_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The evidence for each outlier: the few other readings in its ball."""
     return outliers.outlier_evidence(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
@@ -96,6 +118,7 @@ OUTLIER_NEIGHBOR_PAIRS_SQL = f"""
     FROM {_OUTLIERS} a JOIN {_BALLS} b ON {sql.within()} AND a.point_id != b.point_id"""
 
 
+@releases_scratch
 def outlier_nearest_inlier(spark: SparkSession, folder: str) -> DataFrame:
     """How far each outlier lies from normal data, and the normal reading closest to it."""
     return outliers.nearest_inliers(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
@@ -107,6 +130,7 @@ OUTLIER_NEAREST_INLIER_SQL = f"""
     FROM {sql.assigned(_OUTLIERS, _INLIERS, "point_id")}"""
 
 
+@releases_scratch
 def mild_and_strong_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Outliers on the rim of a crowd, told apart from those that stay alone at twice the distance."""
     graded = outliers.grade_outliers(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
@@ -118,6 +142,7 @@ MILD_AND_STRONG_OUTLIERS_SQL = f"""
     FROM {_OUTLIERS} near JOIN {sql.balls(sql.POINTS, sql.double(2 * DISTANCE))} wide USING (point_id)"""
 
 
+@releases_scratch
 def most_isolated_points(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 readings that remain outliers up to the largest distance."""
     top = isolation.most_isolated(load_points(spark, folder), MAX_NEIGHBORS, 100)
@@ -131,11 +156,13 @@ MOST_ISOLATED_POINTS_SQL = f"""
     WHERE reach2 IS NOT NULL QUALIFY rank <= 100"""
 
 
+@releases_scratch
 def fitted_outlier_distance(spark: SparkSession, folder: str) -> DataFrame:
     """The distance at which 2% of the readings are outliers."""
     return isolation.fit_distance(load_points(spark, folder), MAX_NEIGHBORS, share=0.02)
 
 
+@releases_scratch
 def outlier_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The number of outliers for every threshold from 1 to 50, to help choose one."""
     return assessment.threshold_curve(load_points(spark, folder), DISTANCE, 50)
@@ -147,11 +174,13 @@ OUTLIER_THRESHOLD_CURVE_SQL = f"""
     FROM range(1, 51) thresholds(m) LEFT JOIN {_BALLS} ON neighbors <= m GROUP BY m"""
 
 
+@releases_scratch
 def sampled_outlier_share(spark: SparkSession, folder: str) -> DataFrame:
     """The share of outliers, estimated from 10,000 readings before paying for a full run."""
     return assessment.sampled_outlier_share(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS, 10_000)
 
 
+@releases_scratch
 def new_point_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The newly arrived readings that are outliers with respect to the stored ones."""
     return outliers.novel_outliers(load_feed(spark, folder), load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
@@ -163,6 +192,7 @@ NEW_POINT_OUTLIERS_SQL = f"""
     GROUP BY ALL HAVING neighbors <= {MAX_NEIGHBORS}"""
 
 
+@releases_scratch
 def site_outlier_rates(spark: SparkSession, folder: str) -> DataFrame:
     """For each candidate site, how many of the readings that it would serve are outliers."""
     sites = load_table(spark, folder, "center_sites").where(is_usable())
@@ -176,6 +206,7 @@ SITE_OUTLIER_RATES_SQL = f"""
     LEFT JOIN {_OUTLIERS} USING (point_id) GROUP BY site_id"""
 
 
+@releases_scratch
 def outlier_peeling(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that go, and when, if outliers are removed until none is left."""
     return peel_outliers(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
@@ -193,6 +224,7 @@ OUTLIER_PEELING_SQL = f"""
     SELECT point_id, wave AS removed_in FROM waves GROUP BY ALL HAVING count(*) <= {MAX_NEIGHBORS}"""
 
 
+@releases_scratch
 def outlier_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Outliers gathered into connected groups, so that each incident is looked at once."""
     return group_outliers(exact_outliers(spark, folder), DISTANCE)
@@ -205,3 +237,9 @@ OUTLIER_GROUPS_SQL = f"""
         SELECT point_id, point_id AS origin FROM found
         UNION SELECT next_id, origin FROM reached JOIN links USING (point_id))
     SELECT point_id, min(origin) AS group_id, count(*) AS group_size FROM reached GROUP BY point_id"""
+
+
+@releases_scratch
+def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings split into connected crowds, the outliers on their edges, and noise."""
+    return density.density_clusters(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)

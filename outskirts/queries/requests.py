@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.jobs.requests import answer_center_requests, answer_frequent_requests, answer_outlier_requests
+from outskirts.plans.scratch import releases_scratch
 from outskirts.queries import sql_parts as sql
 from outskirts.sources.tables import load_items, load_points, load_table
 
 
+@releases_scratch
 def outlier_run_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Exact and grid outlier counts for every requested distance and threshold."""
     return answer_outlier_requests(_requests(spark, folder, "outliers"), load_points(spark, folder))
@@ -29,6 +31,7 @@ OUTLIER_RUN_BATCH_SQL = f"""
     FROM runs LEFT JOIN found USING (part) LEFT JOIN counts USING (part)"""
 
 
+@releases_scratch
 def k_center_run_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The clustering radius for every requested number of centers and buckets."""
     return answer_center_requests(_requests(spark, folder, "centers"), load_points(spark, folder))
@@ -49,6 +52,7 @@ K_CENTER_RUN_BATCH_SQL = f"""
     FROM runs LEFT JOIN found USING (part)"""
 
 
+@releases_scratch
 def frequent_items_run_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The exact frequent items for every requested port, length and threshold."""
     return answer_frequent_requests(_requests(spark, folder, "frequent"), load_items(spark, folder, "port"))

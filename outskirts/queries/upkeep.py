@@ -7,7 +7,7 @@ from outskirts.jobs.center_store import CenterModel, CoresetStore
 from outskirts.jobs.item_store import HistogramStore, SampleStore
 from outskirts.jobs.loading import PointFileStore
 from outskirts.jobs.point_store import PointStore, StoredGrid, StoredOutliers, cell_changes, outlier_changes
-from outskirts.plans.scratch import materialize, scratch_folder
+from outskirts.plans.scratch import materialize, releases_scratch, scratch_folder
 from outskirts.queries import sql_parts as sql
 from outskirts.queries.settings import BUCKETS, CENTERS, DISTANCE, MAX_NEIGHBORS, SAMPLE_SIZE, TARGET
 from outskirts.sources.item_streams import parse_item_lines
@@ -18,6 +18,7 @@ _MERGED_POINTS = f"""(
     SELECT * FROM {sql.FEED} UNION ALL SELECT * FROM {sql.POINTS} ANTI JOIN {sql.FEED} USING (point_id))"""
 
 
+@releases_scratch
 def point_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Which point files a strict load would refuse, and at which line."""
     return check_point_files(load_table(spark, folder, "point_lines"))
@@ -32,6 +33,7 @@ POINT_FILE_CHECK_SQL = f"""
     GROUP BY file_name"""
 
 
+@releases_scratch
 def point_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw lines into a typed point table, with the malformed ones in a quarantine."""
     store = PointFileStore(spark, scratch_folder(spark, "point-files"))
@@ -42,6 +44,7 @@ def point_file_load(spark: SparkSession, folder: str) -> DataFrame:
 POINT_FILE_LOAD_SQL = f"SELECT line_id, file_name, x, y FROM {sql.PARSED_POINT_LINES} WHERE kind = 'point'"
 
 
+@releases_scratch
 def point_and_cell_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert new and corrected readings into the point table, and show what that does to the stored grid."""
     store = PointStore(spark, scratch_folder(spark, "point-store"), SCHEMAS["points"])
@@ -61,6 +64,7 @@ POINT_AND_CELL_MERGE_SQL = f"""
     GROUP BY cell_i, cell_j"""
 
 
+@releases_scratch
 def outlier_changes_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored outlier list after new and corrected readings, and show who joined or left it."""
     points = load_points(spark, folder)
@@ -79,6 +83,7 @@ OUTLIER_CHANGES_AFTER_MERGE_SQL = f"""
     WHERE earlier.neighbors IS NULL OR later.neighbors IS NULL"""
 
 
+@releases_scratch
 def coreset_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """New centers after new readings arrive, from the stored coreset and the new readings alone."""
     store = CoresetStore(spark, scratch_folder(spark, "coreset"), CENTERS, BUCKETS)
@@ -95,6 +100,7 @@ CORESET_REFRESH_SQL = f"""
     FROM {sql.traversal("picks", CENTERS)}"""
 
 
+@releases_scratch
 def center_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a cluster model, reload it, and flag the new readings that fall outside their cluster."""
     model_folder = scratch_folder(spark, "center-model")
@@ -109,6 +115,7 @@ CENTER_MODEL_SCORING_SQL = f"""
     FROM {sql.assigned(sql.FEED, "centers")} LEFT JOIN radii USING (center)"""
 
 
+@releases_scratch
 def item_histogram_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw capture into the stored histogram, and show which items are frequent afterwards."""
     store = HistogramStore(spark, scratch_folder(spark, "histogram"))
@@ -126,6 +133,7 @@ ITEM_HISTOGRAM_MERGE_SQL = f"""
     GROUP BY port, item"""
 
 
+@releases_scratch
 def reservoir_merge(spark: SparkSession, folder: str) -> DataFrame:
     """One uniform sample over all ports, formed from the stored samples of the single ports."""
     store = SampleStore(spark, scratch_folder(spark, "samples"), SAMPLE_SIZE)

@@ -9,20 +9,23 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from outskirts.filesystem import SharedPath
-from outskirts.plans.joins import lookup
+from outskirts.plans.joins import join_on, lookup
+
+_LABEL = "_label-"
 
 
 class AppendTable:
     """A table whose rows are those of all its versions. Any Parquet reader can read its folder."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
-        self.spark = spark
-        self.path = path
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None
+    ) -> None:
+        self.spark, self.path, self.partition_by = spark, path, partition_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def versions(self, before: int | None = None) -> list[int]:
@@ -40,12 +43,18 @@ class AppendTable:
         markers = (f"{self._folder(version)}/{_marker(label)}" for version in self.versions())
         return any(SharedPath(self.spark, marker).exists() for marker in markers)
 
+    def label(self, version: int) -> str:
+        """The label that a version was written with."""
+        (marker,) = (name for name in SharedPath(self.spark, self._folder(version)).child_names() if _LABEL in name)
+        return SharedPath(self.spark, f"{self._folder(version)}/{marker}").read_text()
+
     def write(self, version: int, rows: DataFrame, label: str | None = None) -> bool:
         """Publish a version, unless it exists, and tell whether it was new. A label records its origin."""
         if self.has(version):
             return False
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).to(self.schema.toNullable()).write.parquet(pending)
+        typed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        typed.write.parquet(pending, partitionBy=self.partition_by)
         if label is not None:
             SharedPath(self.spark, f"{pending}/{_marker(label)}").create(label)
         SharedPath(self.spark, pending).rename(self._folder(version))
@@ -65,6 +74,8 @@ class AppendTable:
         if not versions:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls).limit(0)
+        if self.partition_by and len(versions) > 1:
+            return reduce(DataFrame.union, (self.read_versions([version]) for version in versions))
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
 
     def _folder(self, version: int) -> str:
@@ -80,8 +91,10 @@ class SnapshotTable(AppendTable):
 
     KEPT_VERSIONS = 8
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by)
         self._written: list[str] = []
 
     def write(self, version: int, rows: DataFrame, label: str | None = None) -> bool:
@@ -104,12 +117,19 @@ class KeyedTable:
 
     COMPACT_EVERY = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+    ) -> None:
         self.keys = list(keys)
-        self._copies = SnapshotTable(spark, f"{path}/compacted", schema)
+        self._copies = SnapshotTable(spark, f"{path}/compacted", schema, partition_by)
         self.schema = self._copies.schema
         with_flag = StructType([*self.schema, StructField("is_deleted", BooleanType())])
-        self.changes = AppendTable(spark, f"{path}/changes", with_flag)
+        self.changes = AppendTable(spark, f"{path}/changes", with_flag, partition_by)
 
     def upsert(self, version: int, rows: DataFrame, delete_if: str = "false", label: str | None = None) -> None:
         """Insert or replace ``rows``, one per key; the keys of rows that meet ``delete_if`` are deleted."""
@@ -118,20 +138,20 @@ class KeyedTable:
         if sum(copied < v <= version for v in self.changes.versions()) >= self.COMPACT_EVERY:
             self._copies.write(version, self.read(before=version + 1))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version."""
+    def read(self, before: int | None = None, keys_where: Column | str = "true") -> DataFrame:
+        """The table as it is now, or as it was before a version. A condition on the keys reaches every scan."""
         versions = self.changes.versions(before)
         if copied := self._copies.versions(before)[-1:]:
             base, recent = self._copies.read_versions(copied), [v for v in versions if v > copied[0]]
         else:
             base, recent = _without_deleted(self.changes.read_versions(versions[:1])), versions[1:]
         if not recent:
-            return base
+            return base.where(keys_where)
         parts = (self.changes.read_versions([v]).withColumn("_version", F.lit(v)) for v in recent)
-        changes = reduce(DataFrame.unionByName, parts)
+        changes = reduce(DataFrame.unionByName, parts).where(keys_where)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         latest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
-        untouched = base.join(changes.select(*self.keys), self.keys, "anti")
+        untouched = join_on(base.where(keys_where), changes.select(*self.keys), self.keys, "anti")
         return _without_deleted(latest).unionByName(untouched)
 
 
@@ -140,4 +160,4 @@ def _without_deleted(changes: DataFrame) -> DataFrame:
 
 
 def _marker(label: str) -> str:
-    return f"_label-{uuid.uuid5(uuid.NAMESPACE_OID, label).hex}"
+    return f"{_LABEL}{uuid.uuid5(uuid.NAMESPACE_OID, label).hex}"

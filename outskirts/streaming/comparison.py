@@ -1,53 +1,75 @@
 """The three frequent-item methods on the same prefix of a text stream."""
 
+import json
+import math
 import warnings
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outskirts.operators.comparison import compare_methods
-from outskirts.operators.frequent import item_counts
+from outskirts.functions.draws import uniform_draw
+from outskirts.operators.sampling import merge_samples
 from outskirts.parameters import DEFAULT_SEED, FrequencyTarget
-from outskirts.plans.joins import lookup, pin
-from outskirts.plans.scratch import materialize
+from outskirts.plans.joins import collect_if_small, join_sized, lookup
+from outskirts.plans.ranking import KeyRange, by_value, select_keys
 from outskirts.sources.item_streams import parse_item_lines
-from outskirts.sources.versioned import AppendTable
-from outskirts.streaming.items import QUARANTINE_SCHEMA, FirstItems, RunningReservoir, RunningStickyCounts
+from outskirts.sources.versioned import AppendTable, SnapshotTable
+from outskirts.streaming.items import QUARANTINE_SCHEMA
 from outskirts.streaming.job import StreamJob
-from outskirts.streaming.steps import first_deliveries
+from outskirts.streaming.steps import first_deliveries, without_parsed_text
 
-_PORT = {"port": "int"}
+MAX_PORTS = 1024
+COMPACT_EVERY = 16
+
+_ITEM = ["port", "item"]
 _LINE_NUMBER_BITS = 36
 
 
-class MethodComparison(StreamJob):
-    """Give exact counting, a reservoir and sticky sampling the first ``n`` items of each port, then stop.
+class PrefixSummaries(StreamJob):
+    """Keep the exact histogram, a reservoir and a sticky table of the first ``n`` items of each port, then stop.
+
+    ``lengths`` has one row of ``port`` and ``n`` for each of up to ``MAX_PORTS`` ports. The stream has ``port``,
+    ``line`` and, if its source numbers the lines, ``seq``; repeated deliveries of a ``seq`` then count once. Lines
+    without a ``seq``, such as those of a socket, are numbered here by their ``origin`` and their place in it. Items
+    are the lines' integers or, with ``raw``, their unchanged text.
 
-    ``lengths`` has one row of ``port`` and ``n`` for each port to follow. The stream has ``port``, ``line`` and,
-    if its source numbers the lines, ``seq``; repeated deliveries of a ``seq`` then count once. Lines without a
-    ``seq``, such as those of a socket, are numbered here by their ``origin`` and their place in it.
+    A batch is counted per port and passed whole if it fits; only the batch that crosses ``n`` is searched for a cut.
+    Its counts are written last, together with the progress, and that write finishes it.
     """
 
     stateful = True
 
     def __init__(
-        self, spark: SparkSession, folder: str, lengths: DataFrame, target: FrequencyTarget, seed: int = DEFAULT_SEED
+        self,
+        spark: SparkSession,
+        folder: str,
+        lengths: DataFrame,
+        target: FrequencyTarget,
+        seed: int = DEFAULT_SEED,
+        raw: bool = False,
     ) -> None:
-        self.lengths = pin(lengths.selectExpr("int(port) AS port", "bigint(n) AS n"))
-        if not self.lengths.where("n IS NULL OR n < 1").isEmpty():
+        listed = collect_if_small(lengths.selectExpr("int(port)", "bigint(n)"), MAX_PORTS)
+        if listed is None:
+            raise ValueError(f"one job follows at most {MAX_PORTS} ports")
+        self.lengths: dict[int, int] = dict(zip(*listed.to_pydict().values()))
+        if any(port is None or n is None or n < 1 for port, n in self.lengths.items()):
             raise ValueError("n must be an integer of at least 1 for every port")
-        super().__init__(spark, folder, lengths=self.lengths, target=target, seed=seed)
-        self.target = target
+        super().__init__(spark, folder, lengths=sorted(self.lengths.items()), target=target, seed=seed, raw=raw)
+        self.target, self.raw, self._draw = target, raw, uniform_draw(seed, "seq")
+
+        item = f"port int, item {'string' if raw else 'bigint'}"
+        counts = f"{item}, item_count bigint, first_seq bigint, admitted_seq bigint, sticky_count bigint"
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-        self.prefix = FirstItems(spark, f"{folder}/prefix", self.lengths, _PORT)
-        self.reservoir = RunningReservoir(spark, f"{folder}/reservoir", target.reservoir_size, _PORT, seed)
-        self.sticky = RunningStickyCounts(spark, f"{folder}/sticky", self.lengths, target, _PORT, seed)
-        self.batch_counts = AppendTable(spark, f"{folder}/counts", "port int, item bigint, item_count bigint")
-        self._complete = self.prefix.is_complete() and self._first_unfinished() == self.prefix.progress.next_version()
+        self.sample = SnapshotTable(spark, f"{folder}/sample", f"{item}, seq bigint, draw double")
+        self.batch_counts = AppendTable(spark, f"{folder}/counts", counts)
+        self._folded_counts = SnapshotTable(spark, f"{folder}/folded", counts)
+        self._complete = not self._still_wanted(self._progress(self.batch_counts.next_version()))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_item_lines(first_deliveries(stream, "seq") if "seq" in stream.columns else stream)
+        lines = stream.select("port", "line", "seq" if "seq" in stream.columns else "origin")
+        items = without_parsed_text(lines.withColumn("item", F.col("line")) if self.raw else parse_item_lines(lines))
+        return first_deliveries(items, "seq") if "seq" in stream.columns else items
 
     def hold(self, batch: DataFrame, batch_id: int) -> DataFrame:
         if "seq" in batch.columns:
@@ -60,25 +82,29 @@ class MethodComparison(StreamJob):
         return shifted.withColumn("seq", F.col("row_id") + F.col("offset"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.prefix.update(batch.where("item IS NOT NULL").select("port", "seq", "item"), batch_id)
-        passed = self.prefix.items.read_versions([batch_id])
+        if self.batch_counts.has(batch_id):
+            return
+        progress = self._progress(batch_id)
+        passed, n_passed = self._within_prefix(batch.where("item IS NOT NULL"), progress)
         self.concurrently(
             lambda: self.quarantine.write(batch_id, batch.where("item IS NULL")),
-            lambda: self.batch_counts.write(batch_id, item_counts(passed, ["port"])),
-            lambda: self.reservoir.update(passed, batch_id),
-            lambda: self.sticky.update(passed, batch_id),
+            lambda: self.sample.write(batch_id, self._next_sample(passed, n_passed, batch_id)),
         )
-        self._complete = self.prefix.is_complete()
+        self.batch_counts.write(batch_id, self._counted(passed), json.dumps(list(progress.items())))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self._folded_counts.write(batch_id, self._counts())
+        self._complete = not self._still_wanted(progress)
 
     def is_complete(self) -> bool:
         return self._complete
 
     def result(self) -> DataFrame:
-        """One row per port and method. Thresholds use the declared ``n``, also before it is reached."""
-        unfinished = self._first_unfinished()
-        counts = self.batch_counts.read(unfinished).groupBy("port", "item").agg(F.sum("item_count").alias("item_count"))
-        sample, sticky = self.reservoir.sample.read(unfinished), self.sticky.counts.read(unfinished)
-        return compare_methods(materialize(counts), sample, sticky, self.lengths, self.target, ["port"])
+        """Per ``port`` and ``item``: its ``item_count``, its ``drawn_seqs``, ``admitted_seq`` and ``sticky_count``."""
+        sample = self.sample.read(before=self.batch_counts.next_version())
+        drawn = sample.groupBy(*_ITEM).agg(F.sort_array(F.collect_list("seq")).alias("drawn_seqs"))
+        both = join_sized(self._counts(), drawn, len(self.lengths) * self.target.reservoir_size, _ITEM, "left")
+        drawn_seqs = F.coalesce("drawn_seqs", F.array()).alias("drawn_seqs")
+        return both.select(*_ITEM, "item_count", drawn_seqs, "admitted_seq", "sticky_count")
 
     def run(self, stream: DataFrame, **trigger: Any) -> DataFrame:
         report = super().run(stream, **trigger)
@@ -86,7 +112,89 @@ class MethodComparison(StreamJob):
             warnings.warn("the stream ended before n items had arrived", stacklevel=2)
         return report
 
-    def _first_unfinished(self) -> int:
-        """The id of the first batch that has not reached every table."""
-        tables = (self.quarantine, self.batch_counts, self.reservoir.sample, self.sticky.counts)
-        return min(table.next_version() for table in tables)
+    def _progress(self, batch_id: int) -> dict[int, list[int]]:
+        """For each port, the items taken and the last ``seq`` seen before a batch."""
+        earlier = self.batch_counts.versions(before=batch_id)
+        return dict(json.loads(self.batch_counts.label(earlier[-1]))) if earlier else {}
+
+    def _still_wanted(self, progress: dict[int, list[int]]) -> dict[int, int]:
+        wanted = {port: n - (progress[port][0] if port in progress else 0) for port, n in self.lengths.items()}
+        return {port: n for port, n in wanted.items() if n}
+
+    def _within_prefix(self, items: DataFrame, progress: dict[int, list[int]]) -> tuple[DataFrame, dict[int, int]]:
+        """The items of a batch that are still wanted, and their number per port. Advances ``progress``."""
+        wanted, n_passed, crossing, last_seqs = self._still_wanted(progress), {}, {}, {}
+        arrivals = items.where(F.col("port").isin(*wanted)).groupBy("port").agg(F.count("*"), F.min("seq"), F.max("seq"))
+        for port, n_arrived, first_seq, last_seq in arrivals.collect():
+            n_taken, seen_seq = progress.get(port, (0, -math.inf))
+            if first_seq <= seen_seq:
+                raise ValueError(f"batches must come in seq order, but port {port} got {first_seq} after {seen_seq}")
+            if n_arrived > wanted[port]:
+                crossing[port] = KeyRange(first_seq, last_seq, wanted[port])
+            n_passed[port], last_seqs[port] = min(n_arrived, wanted[port]), last_seq
+            progress[port] = [n_taken + n_passed[port], last_seq]
+        last_seqs |= select_keys(items, "seq", "port", crossing)
+        return items.where(F.col("seq") <= by_value("port", last_seqs)), n_passed
+
+    def _next_sample(self, passed: DataFrame, n_passed: dict[int, int], batch_id: int) -> DataFrame:
+        # By Chernoff's bound, fewer than `size` draws lie below this cutoff with a chance under 1e-21.
+        size = self.target.reservoir_size
+        cutoffs = {port: (size + 10 * math.sqrt(size) + 100) / n for port, n in n_passed.items()}
+        low = passed.withColumn("draw", self._draw).where(F.col("draw") < by_value("port", cutoffs))
+        earlier = self.sample.read(before=batch_id)
+        return merge_samples(earlier.union(low.select(*earlier.columns)), size, ["port"])
+
+    def _counted(self, passed: DataFrame) -> DataFrame:
+        """A batch's histogram, with the sticky table that it would give if no item were tracked before it."""
+        rates = by_value("port", {port: self.target.sticky_budget / n for port, n in self.lengths.items()})
+        admissions = passed.where(self._draw < rates).groupBy(*_ITEM).agg(F.min("seq").alias("admitted_seq"))
+        most_admissions = math.ceil(2 * len(self.lengths) * self.target.sticky_budget + 100)
+        return (
+            join_sized(passed, admissions, most_admissions, _ITEM, "left")
+            .groupBy(*_ITEM, "admitted_seq")
+            .agg(
+                F.expr("count(*) AS item_count"),
+                F.expr("min(seq) AS first_seq"),
+                F.expr("sum(int(seq >= admitted_seq)) AS sticky_count"),
+            )
+        )
+
+    def _counts(self) -> DataFrame:
+        """The finished batches' counts added up. From an item's first admission on, its batches count in full."""
+        folded = self._folded_counts.versions()[-1:]
+        recent = [version for version in self.batch_counts.versions() if [version] > folded]
+        parts = self._folded_counts.read_versions(folded).union(self.batch_counts.read_versions(recent))
+        tracked = "CASE WHEN admitted_seq = earliest THEN sticky_count WHEN first_seq > earliest THEN item_count END"
+        return (
+            parts.withColumn("earliest", F.min("admitted_seq").over(Window.partitionBy(*_ITEM)))
+            .groupBy(*_ITEM)
+            .agg(
+                F.expr("sum(item_count) AS item_count"),
+                F.expr("min(first_seq) AS first_seq"),
+                F.expr("min(admitted_seq) AS admitted_seq"),
+                F.expr(f"sum({tracked}) AS sticky_count"),
+            )
+        )
+
+
+class MethodComparison(PrefixSummaries):
+    """Like :class:`PrefixSummaries`, with a report on what each method holds and finds as its result."""
+
+    def result(self) -> DataFrame:
+        """One row per port and method. Thresholds use the declared ``n``, also before it is reached."""
+        is_frequent = F.col("item_count") >= self.target.phi * F.col("n")
+
+        def method(name: str, entries: Column, is_reported: Column) -> Column:
+            lists = (
+                F.sort_array(F.collect_list(F.when(is_reported & holds, F.col("item")))).alias(column)
+                for column, holds in (("true_items", is_frequent), ("false_items", ~is_frequent))
+            )
+            return F.struct(F.lit(name).alias("method"), "n", entries.alias("structure_size"), *lists)
+
+        methods = F.array(
+            method("exact", F.count("*"), is_frequent),
+            method("reservoir", F.sum(F.size("drawn_seqs")), F.size("drawn_seqs") > 0),
+            method("sticky", F.count("admitted_seq"), F.col("sticky_count") >= self.target.sticky_share * F.col("n")),
+        )
+        items = super().result().withColumn("n", by_value("port", self.lengths).cast("bigint"))
+        return items.groupBy("port", "n").agg(methods.alias("methods")).select("port", F.inline("methods"))

@@ -1,7 +1,8 @@
 """Running summaries of item streams.
 
 A stream has ``seq`` and ``item``; rows with a null item are ignored. Where a job takes ``by``, it maps the
-columns that tell separate streams apart to their SQL types, as in ``{"port": "int"}``.
+columns that tell separate streams apart to their SQL types, as in ``{"port": "int"}``. ``item_type`` is the SQL
+type of the items; strings are equal only character for character.
 
 The small summaries merge, so each batch is reduced by ordinary Spark operators and folded into a snapshot.
 Unlike a keyed state function, that never sends all occurrences of a hot item through one task.
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.draws import uniform_draw
 from outskirts.operators.frequent import Length, frequent_items, item_counts, with_length
-from outskirts.operators.sampling import count_since_admission, merge_samples, sticky_admissions
+from outskirts.operators.sampling import count_since_admission, low_draws, merge_samples, sticky_admissions
 from outskirts.parameters import DEFAULT_SEED, FrequencyTarget, require_fraction, require_integer
-from outskirts.plans.joins import lookup, pin
+from outskirts.plans.joins import join_on, lookup, pin
 from outskirts.plans.ranking import number_rows, top_per_group
 from outskirts.sources.item_streams import parse_item_lines
 from outskirts.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from outskirts.streaming.job import StreamJob
-from outskirts.streaming.steps import first_deliveries, time_span, window_start
+from outskirts.streaming.steps import first_deliveries, time_span, window_start, without_parsed_text
 
 QUARANTINE_SCHEMA = "seq bigint, port int, line string"
 
@@ -40,7 +41,7 @@ class ItemIngest(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_item_lines(first_deliveries(stream, "seq"))
+        return first_deliveries(without_parsed_text(parse_item_lines(stream)), "seq")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.concurrently(
@@ -108,7 +109,7 @@ class FirstItems(_ItemJob):
         if not self.progress.versions():
             return False
         if isinstance(self.n, DataFrame):
-            return self.n.join(self.progress.read(), self.by, "left").where("coalesce(n_seen, 0) < n").isEmpty()
+            return join_on(self.n, self.progress.read(), self.by, "left").where("coalesce(n_seen, 0) < n").isEmpty()
         # With one length for any number of groups, another group may always turn up.
         return not self.by and self.progress.read().first().n_seen == self.n
 
@@ -119,14 +120,20 @@ class RunningCounts(_ItemJob):
     output_mode = "update"
     stateful = True
 
-    def __init__(self, spark: SparkSession, folder: str, by: Mapping[str, str] | None = None) -> None:
-        super().__init__(spark, folder, by)
-        schema = self._schema("item bigint, item_count bigint")
+    def __init__(
+        self, spark: SparkSession, folder: str, by: Mapping[str, str] | None = None, item_type: str = "bigint"
+    ) -> None:
+        super().__init__(spark, folder, by, item_type=item_type)
+        schema = self._schema(f"item {item_type}, item_count bigint")
         self.counts = KeyedTable(spark, f"{folder}/counts", schema, [*self.by, "item"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return item_counts(super().prepare(stream), self.by)
 
+    def hold(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The upsert computes the batch once, unless a repeated batch finds its version written already."""
+        return super().hold(batch, batch_id) if self.counts.changes.has(batch_id) else batch
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch_id, batch)
 
@@ -144,16 +151,17 @@ class RunningReservoir(_ItemJob):
         size: int,
         by: Mapping[str, str] | None = None,
         seed: int = DEFAULT_SEED,
+        item_type: str = "bigint",
     ) -> None:
         require_integer("size", size, 1)
-        super().__init__(spark, folder, by, size=size, seed=seed)
+        super().__init__(spark, folder, by, size=size, seed=seed, item_type=item_type)
         self.size, self.seed = size, seed
-        schema = self._schema("slot int, seq bigint, item bigint, draw double")
+        schema = self._schema(f"slot int, seq bigint, item {item_type}, draw double")
         self.sample = SnapshotTable(spark, f"{folder}/sample", schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         drawn = batch.select(*self.by, "seq", "item", uniform_draw(self.seed, "seq").alias("draw"))
-        pool = drawn.unionByName(self.sample.read(before=batch_id).drop("slot"))
+        pool = low_draws(drawn, self.size, self.by).unionByName(self.sample.read(before=batch_id).drop("slot"))
         self.sample.write(batch_id, merge_samples(pool, self.size, self.by))
 
     def result(self) -> DataFrame:
@@ -174,10 +182,11 @@ class RunningStickyCounts(_ItemJob):
         target: FrequencyTarget,
         by: Mapping[str, str] | None = None,
         seed: int = DEFAULT_SEED,
+        item_type: str = "bigint",
     ) -> None:
-        super().__init__(spark, folder, by, n=n, target=target, seed=seed)
+        super().__init__(spark, folder, by, n=n, target=target, seed=seed, item_type=item_type)
         self.n, self.target, self.seed = n, target, seed
-        schema = self._schema("item bigint, admitted_seq bigint, sticky_count bigint")
+        schema = self._schema(f"item {item_type}, admitted_seq bigint, sticky_count bigint")
         self.counts = SnapshotTable(spark, f"{folder}/counts", schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -207,14 +216,20 @@ class OpenEndedFrequentItems(_ItemJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, phi: float, epsilon: float, by: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        phi: float,
+        epsilon: float,
+        by: Mapping[str, str] | None = None,
+        item_type: str = "bigint",
     ) -> None:
         require_fraction("phi", phi)
         require_fraction("epsilon", epsilon)
-        super().__init__(spark, folder, by, phi=phi, epsilon=epsilon)
+        super().__init__(spark, folder, by, phi=phi, epsilon=epsilon, item_type=item_type)
         self.reported_share = phi - epsilon
         self.capacity = math.ceil(1 / min(phi, epsilon)) + 1
-        schema = self._schema("item bigint, n bigint, estimated_count bigint")
+        schema = self._schema(f"item {item_type}, n bigint, estimated_count bigint")
         self.counters = SnapshotTable(spark, f"{folder}/counters", schema)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -249,15 +264,16 @@ class WindowedFrequentItems(_ItemJob):
         length: timedelta,
         slide: timedelta,
         by: Mapping[str, str] | None = None,
+        item_type: str = "bigint",
     ) -> None:
         require_fraction("phi", phi)
         if not timedelta(0) < slide <= length or length % slide:
             raise ValueError(f"the window length must be a positive multiple of its slide, got {length}, {slide}")
-        super().__init__(spark, folder, by, phi=phi, length=length, slide=slide)
+        super().__init__(spark, folder, by, phi=phi, length=length, slide=slide, item_type=item_type)
         self.phi, self.length, self.slide = phi, length, slide
-        pane_schema = self._schema("pane timestamp_ntz, item bigint, item_count bigint")
+        pane_schema = self._schema(f"pane timestamp_ntz, item {item_type}, item_count bigint")
         self.panes = AppendTable(spark, f"{folder}/panes", pane_schema)
-        entry = "struct<item bigint, item_count bigint, n bigint>"
+        entry = f"struct<item {item_type}, item_count bigint, n bigint>"
         schema = self._schema(f"window_start timestamp_ntz, items array<{entry}>")
         self.windows = KeyedTable(spark, f"{folder}/windows", schema, [*self.by, "window_start"])
 
@@ -271,7 +287,8 @@ class WindowedFrequentItems(_ItemJob):
         touched = pin(self._in_windows(batch.select(*self.by, "pane").distinct()).select(*window).distinct())
         first, last = time_span(touched, "window_start")
         panes = self.panes.read(before=batch_id + 1).where(F.col("pane").between(first, last + self.length))
-        self.windows.upsert(batch_id, touched.join(self._evaluate(panes), window, "left"), delete_if="items IS NULL")
+        evaluated = join_on(touched, self._evaluate(panes), window, "left")
+        self.windows.upsert(batch_id, evaluated, delete_if="items IS NULL")
 
     def result(self) -> DataFrame:
         return self.windows.read().select(*self.windows.keys, F.inline("items"))
@@ -287,8 +304,7 @@ class WindowedFrequentItems(_ItemJob):
         counts = self._in_windows(lookup(panes, contenders, item, "semi")).groupBy(*window, "item")
         lengths = self._in_windows(panes.groupBy(*pane).agg(F.sum("item_count").alias("n"))).groupBy(*window)
         return (
-            counts.agg(F.sum("item_count").alias("item_count"))
-            .join(lengths.agg(F.sum("n").alias("n")), window)
+            join_on(counts.agg(F.sum("item_count").alias("item_count")), lengths.agg(F.sum("n").alias("n")), window)
             .where(F.col("item_count") >= self.phi * F.col("n"))
             .groupBy(*window)
             .agg(F.expr("collect_list(struct(item, item_count, n)) AS items"))

@@ -7,11 +7,20 @@ is delivered again, however late, counts once.
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import is_usable, sql_double
-from outskirts.operators.grid import BLOCK_REACH, CELL, cell_counts, cells_near, classify_cells, screen_points
+from outskirts.operators.grid import (
+    BLOCK_REACH,
+    CELL,
+    assign_cells,
+    cell_counts,
+    cells_near,
+    classify_cells,
+    screen_points,
+    with_tiles,
+)
 from outskirts.operators.proximity import CLIQUE, REACH_MARGIN, join_within, keep_near, with_clique
 from outskirts.operators.traversal import farthest_first
 from outskirts.parameters import require_integer, require_positive
@@ -22,6 +31,10 @@ from outskirts.sources.versioned import AppendTable, KeyedTable, SnapshotTable
 from outskirts.streaming.job import StreamJob
 from outskirts.streaming.steps import first_deliveries, time_span, window_start
 
+REGIONS = 32
+
+_TILE_BITS = 10
+
 
 class _OutlierJob(StreamJob):
     stateful = True
@@ -38,41 +51,73 @@ class _OutlierJob(StreamJob):
         return first_deliveries(stream.select("point_id", "x", "y").where(is_usable()), "point_id")
 
 
-class RunningGrid(_OutlierJob):
+class _GridJob(_OutlierJob):
+    """A job whose stored cells are partitioned by ``region``, so that a batch reads only the regions it touches.
+
+    The plane is cut into coarse tiles, which are dealt to the ``regions`` by hash. More regions make a local batch
+    cheaper, and make a batch that touches them all write more files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int, regions: int) -> None:
+        require_integer("regions", regions, 1)
+        super().__init__(spark, folder, distance, max_neighbors, regions=regions)
+        self._region = F.pmod(F.xxhash64("tile_i", "tile_j"), regions).cast("int").alias("region")
+
+    def _by_region(self, cells: DataFrame) -> DataFrame:
+        return with_tiles(cells, 0, _TILE_BITS).select(*cells.columns, self._region).hint("rebalance", "region")
+
+    def _is_near(self, cells: DataFrame, reach: int) -> Column:
+        """Whether a ``region`` comes within ``reach`` of the cells, as a filter that skips the other partitions."""
+        touched = with_tiles(cells, reach, _TILE_BITS).select(self._region).distinct().toArrow()
+        return F.col("region").isin(touched["region"].to_pylist())
+
+
+class RunningGrid(_GridJob):
     """The classified cells of all points so far. A batch rewrites only the cells whose blocks it changes."""
 
-    def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int) -> None:
-        super().__init__(spark, folder, distance, max_neighbors)
-        schema = "cell_i bigint, cell_j bigint, size bigint, n3 bigint, n7 bigint, status string"
-        self.cells = KeyedTable(spark, f"{folder}/cells", schema, CELL)
+    def __init__(
+        self, spark: SparkSession, folder: str, distance: float, max_neighbors: int, regions: int = REGIONS
+    ) -> None:
+        super().__init__(spark, folder, distance, max_neighbors, regions)
+        schema = "cell_i bigint, cell_j bigint, size bigint, n3 bigint, n7 bigint, status string, region int"
+        self.cells = KeyedTable(spark, f"{folder}/cells", schema, [*CELL, "region"], partition_by="region")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         added = materialize(cell_counts(batch, self.distance))
-        stored = self.cells.read(before=batch_id).select(*added.columns)
+        stored = self.cells.read(batch_id, self._is_near(added, 2 * BLOCK_REACH)).select(*added.columns)
         surroundings = cells_near(stored, added, 2 * BLOCK_REACH).unionByName(added)
-        self.cells.upsert(batch_id, cells_near(classify_cells(surroundings, self.max_neighbors), added, BLOCK_REACH))
+        changed = cells_near(classify_cells(surroundings, self.max_neighbors), added, BLOCK_REACH)
+        self.cells.upsert(batch_id, self._by_region(changed))
 
     def result(self) -> DataFrame:
-        return self.cells.read()
+        return self.cells.read().drop("region")
 
 
-class PointScreening(_OutlierJob):
+class PointScreening(_GridJob):
     """Classify each arriving point against the grid of the ``background`` points.
 
     That grid is stored when the job is first created, so a resumed job judges by the same background.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, background: DataFrame, distance: float, max_neighbors: int
+        self,
+        spark: SparkSession,
+        folder: str,
+        background: DataFrame,
+        distance: float,
+        max_neighbors: int,
+        regions: int = REGIONS,
     ) -> None:
-        super().__init__(spark, folder, distance, max_neighbors)
+        super().__init__(spark, folder, distance, max_neighbors, regions)
         self._claim_folder()
-        self.background = SnapshotTable(spark, f"{folder}/background", "cell_i bigint, cell_j bigint, size bigint")
-        self.background.write(0, cell_counts(background, distance))
+        schema = "cell_i bigint, cell_j bigint, size bigint, region int"
+        self.background = SnapshotTable(spark, f"{folder}/background", schema, partition_by="region")
+        self.background.write(0, self._by_region(cell_counts(background, distance)))
         self.screened = AppendTable(spark, f"{folder}/screened", "point_id bigint, n3 bigint, n7 bigint, status string")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.screened.write(batch_id, screen_points(batch, self.background.read(), self.distance, self.max_neighbors))
+        nearby = self.background.read().where(self._is_near(assign_cells(batch, self.distance), BLOCK_REACH))
+        self.screened.write(batch_id, screen_points(batch, nearby, self.distance, self.max_neighbors))
 
     def result(self) -> DataFrame:
         return self.screened.read()

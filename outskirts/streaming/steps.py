@@ -17,6 +17,11 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(lambda batches: first_per_key(batches, key), stream.schema).dropDuplicates([key])
 
 
+def without_parsed_text(lines: DataFrame) -> DataFrame:
+    """Keep the ``line`` only where it gave no ``item``, since only the quarantine needs it."""
+    return lines.withColumn("line", F.when(F.isnull("item"), F.col("line")))
+
+
 def window_start(column: str, length: timedelta, slide: timedelta | None = None) -> Column:
     """The start of the window that holds a time; with a ``slide``, one row for each such window."""
     durations = (f"{span // timedelta(microseconds=1)} microseconds" for span in (length, slide or length))

@@ -53,4 +53,6 @@ def compiled_stages(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def tables() -> str:
     """The folder of the smallest stored tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

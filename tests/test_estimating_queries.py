@@ -7,10 +7,10 @@ from itertools import combinations
 
 import pytest
 
-from outskirts.queries import centers, grid, items, outliers, sql_parts, streams, upkeep
+from outskirts.queries import centers, grid, items, outliers, sql_parts, upkeep
 from outskirts.queries.settings import DISTANCE, FINE_TARGET, MAX_NEIGHBORS, TARGET
 from tests import brute_force
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +76,13 @@ def test_sampled_outlier_share(spark, tables, points):
     assert rows_of(outliers.sampled_outlier_share(spark, tables)) == [(len(points), len(points), share)]
 
 
+def test_sampled_outlier_share_of_more_points_than_it_samples(spark, tmp_path):
+    crowded = [(n, None, float(n // 20), 0.0, None) for n in range(21_000)]
+    alone = [(-n, None, float(n), 9.0, None) for n in range(1, 9001)]
+    estimate = outliers.sampled_outlier_share(spark, write_tables(tmp_path, points=crowded + alone))
+    assert rows_of(estimate) == [(30_000, 10_000, pytest.approx(0.3, abs=0.015))]
+
+
 def test_cell_capped_sample(spark, tables, points):
     cells = {point[0]: brute_force.cell_of(point, DISTANCE) for point in points}
     sizes, sample = Counter(cells.values()), rows_of(grid.cell_capped_sample(spark, tables))
@@ -99,14 +106,6 @@ def test_k_center_with_discards_beats_discarding_after_a_plain_traversal(spark,
     assert max(kept) < brute_force.radius(points, brute_force.traversal(points, 50), discards=100)
 
 
-def test_stream_k_center(spark, tables):
-    _, feed = run_sql(tables, f"SELECT point_id, x, y FROM {sql_parts.FEED}")
-    chosen = rows_of(streams.stream_k_center(spark, tables))
-    assert len({row[:3] for row in chosen} & set(feed)) == len(chosen) == 50
-    at_most_best = brute_force.radius(feed, brute_force.traversal(feed, 50)) / 2
-    assert brute_force.radius(feed, chosen) <= chosen[0][3] <= 4 * at_most_best
-
-
 def test_distinct_item_estimate(spark, tables, streams_by):
     assert rows_of(items.distinct_item_estimate(spark, tables)) == [
         (port, len(stream), pytest.approx(len(histogram(stream)), rel=0.02))
@@ -120,9 +119,8 @@ def test_reservoir_sample(spark, tables, streams_by):
         assert_uniform_sample([row[1:] for row in sample if row[0] == port], stream)
 
 
-@pytest.mark.parametrize("query", [streams.stream_reservoir, upkeep.reservoir_merge])
-def test_samples_over_all_ports(spark, tables, streams_by, query):
-    assert_uniform_sample(rows_of(query(spark, tables), "slot", "seq", "item"), streams_by()[()])
+def test_reservoir_merge(spark, tables, streams_by):
+    assert_uniform_sample(rows_of(upkeep.reservoir_merge(spark, tables), "slot", "seq", "item"), streams_by()[()])
 
 
 def test_sticky_counts(spark, tables, streams_by):
@@ -131,10 +129,6 @@ def test_sticky_counts(spark, tables, streams_by):
         assert_sticky_table([row[1:] for row in table if row[0] == port], stream)
 
 
-def test_stream_sticky_counts(spark, tables, streams_by):
-    assert_sticky_table(rows_of(streams.stream_sticky_counts(spark, tables)), streams_by()[()])
-
-
 def test_reservoir_frequent_items(spark, tables, streams_by):
     estimated = rows_of(items.reservoir_frequent_items(spark, tables))
     for group, stream in streams_by("port", "sent_at::DATE").items():
@@ -159,23 +153,3 @@ def test_sampler_hit_rates(spark, tables, streams_by):
         for _, count, reservoir_hits, sticky_hits in own:
             assert reservoir_hits == pytest.approx(100 * (1 - math.comb(n - count, 15) / math.comb(n, 15)), abs=20)
             assert sticky_hits >= 90
-
-
-def test_stream_open_ended_frequent_items(spark, tables, streams_by):
-    reported = rows_of(streams.stream_open_ended_frequent_items(spark, tables))
-    for (port,), stream in streams_by("port").items():
-        own, counts = [row[1:] for row in reported if row[0] == port], histogram(stream)
-        assert with_share(stream, 0.07) <= {row[0] for row in own} <= with_share(stream, 0.07 - 0.01)
-        assert all(n == len(stream) and 0 <= counts[item] - estimate <= 0.01 * n for item, n, estimate in own)
-
-
-def test_frequent_items_stream_job(spark, tables, streams_by):
-    report = rows_of(streams.frequent_items_stream_job(spark, tables))
-    for (port,), stream in streams_by("port", source=sql_parts.CAPTURED_ITEMS).items():
-        prefix = stream[: math.ceil(4 * len(stream) / 5)]
-        frequent = with_share(prefix, TARGET.phi)
-        exact, reservoir, sticky = (row[2:] for row in report if row[0] == port)
-        assert exact == (len(prefix), len(histogram(prefix)), sorted(frequent), [])
-        assert reservoir[1] == 15
-        assert set(reservoir[2]) <= frequent and set(reservoir[3]) <= histogram(prefix).keys() - frequent
-        assert set(sticky[2]) == frequent and set(sticky[3]) <= with_share(prefix, TARGET.sticky_share) - frequent

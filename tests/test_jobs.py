@@ -103,8 +103,9 @@ def test_frequent_items_report_on_lines_without_numbers(spark, item_files, outpu
     lines = read_file_lines(spark, item_files, 9101, files_per_batch)
     report = reports.run_frequent_items_report(lines, 20, 0.25, 0.1, 0.5, 9101, output, processingTime="0 seconds")
     exact, reservoir, sticky = (row[2:] for row in rows_of(report))
-    taken = rows_of(spark.read.parquet(f"{output}/prefix/items"), "arrival_no", "item")
-    assert [item for _, item in taken] == [1, 2, 1, 3, 1, 2, 4, 1, 2, 5, 1, 3, 2, 1, 6, 2, 1, 3, 7, 1]
+    taken = spark.read.parquet(f"{output}/counts").groupBy("item").agg({"first_seq": "min", "item_count": "sum"})
+    by_first_arrival = [row[1:] for row in rows_of(taken, "min(first_seq)", "item", "sum(item_count)")]
+    assert by_first_arrival == [(1, 8), (2, 5), (3, 3), (4, 1), (5, 1), (6, 1), (7, 1)]
     assert exact == (20, 7, [1, 2], [])
     assert sticky == (20, 7, [1, 2], [3])
     assert reservoir[:2] == (20, 4)

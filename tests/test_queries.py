@@ -6,18 +6,23 @@ from datetime import datetime
 
 import pytest
 
-from outskirts.queries import centers, grid, items, outliers, requests, streams, upkeep
+from outskirts.queries import centers, grid, items, outliers, requests, upkeep
 from tests.support import assert_matches_sql, plan_of, skewed_items, town, write_tables
 from tests.test_sources import ITEM_LINES, POINT_LINES
 
 pytestmark = pytest.mark.filterwarnings("ignore:the stream end")
 
-QUERIES_WITH_SQL = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
-    for module in (grid, outliers, centers, items, streams, upkeep, requests)
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL")
-]
+
+def with_sql(*modules):
+    return [
+        pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
+        for module in modules
+        for name, sql in vars(module).items()
+        if name.endswith("_SQL")
+    ]
+
+
+QUERIES_WITH_SQL = with_sql(grid, outliers, centers, items, upkeep, requests)
 
 
 @pytest.fixture(scope="module")

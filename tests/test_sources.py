@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from outskirts.sources import replay
 from outskirts.sources.item_streams import parse_item_lines, read_socket_lines
 from outskirts.sources.point_files import check_point_files, parse_point_lines, read_point_lines, read_points
 from outskirts.sources.tables import load_points
@@ -80,23 +79,6 @@ def test_the_coordinate_filter_and_the_columns_reach_the_scan(spark, tables):
     assert "seen_at" not in scan
 
 
-def test_replay_delivers_every_row_in_order_and_nothing_more_when_resumed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "ROWS_PER_FILE", 100)
-    table, batches = spark.range(1000).selectExpr("id * 37 % 1000 AS seq"), []
-    for _ in range(2):
-        writer = replay.replay(table, "seq", batches=4, folder=str(tmp_path / "copy")).writeStream
-        writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch))).trigger(availableNow=True)
-        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert len(batches) == 4
-    assert [seq for batch in batches for (seq,) in batch] == list(range(1000))
-
-
-def test_replay_spreads_a_flood_of_copies_over_files(spark, tmp_path):
-    replay.replay(spark.range(900, numPartitions=9).selectExpr("7L AS seq"), "seq", folder=str(tmp_path / "copy"))
-    per_file = spark.read.parquet(str(tmp_path / "copy")).groupBy("_metadata.file_name").count()
-    assert max(rows_of(per_file, "count")) <= (400,)
-
-
 def test_a_version_is_written_once_and_only_in_full(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert table.read().count() == 0

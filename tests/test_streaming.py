@@ -5,8 +5,10 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,7 +17,7 @@ from outskirts.parameters import FrequencyTarget
 from outskirts.sources.tables import SCHEMAS
 from outskirts.sources.versioned import AppendTable
 from outskirts.streaming import items, points
-from outskirts.streaming.comparison import MethodComparison
+from outskirts.streaming.comparison import MethodComparison, PrefixSummaries
 from tests import brute_force
 from tests.support import ITEM, POINT, Inbox, frame, rows_of, skewed_items, town
 
@@ -105,10 +107,10 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
 
 def test_batches_leave_no_scratch_tables_behind(spark, tmp_path):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.glob("outskirts/*"))
+    before = set(scratch.glob("outskirts-*/*"))
     stream = Inbox(spark, tmp_path / "inbox", POINT).deliver(*cut(town(5, 60), 30))
     assert points.RunningGrid(spark, str(tmp_path / "job"), 1.0, 5).run(stream).count() > 0
-    assert set(scratch.glob("outskirts/*")) == before
+    assert set(scratch.glob("outskirts-*/*")) == before
 
 
 def test_counts_survive_a_crash(spark, run_with_crash):
@@ -155,8 +157,9 @@ def test_late_rows_correct_and_withdraw_window_results(spark, run_with_crash):
     assert rows_of(job.result()) == sorted(row for row in expected if row[2] >= 0.35 * row[3])
 
 
-@pytest.mark.parametrize("crash", [(1, "prefix/items"), (1, "reservoir/sample"), (2, "prefix/progress")])
-def test_the_three_methods_see_the_same_prefix(spark, run_with_crash, crash):
+@pytest.mark.parametrize("crash", [(1, "quarantine"), (1, "counts"), (1, "folded"), (2, "sample"), (2, "counts")])
+def test_the_three_methods_see_the_same_prefix(spark, run_with_crash, monkeypatch, crash):
+    monkeypatch.setattr("outskirts.streaming.comparison.COMPACT_EVERY", 2)
     rows = skewed_items(10)
     # The junk line is made up for the test.
     lines = [(-(2**30), 1, "junk", START), *((seq, port, f" {item:+}", START) for seq, port, item in rows)]
@@ -174,6 +177,30 @@ def test_the_three_methods_see_the_same_prefix(spark, run_with_crash, crash):
     )
     assert rows_of(job.result()) == rows_of(comparison.compare_methods(*tables, lengths, TARGET, ["port"]))
     assert rows_of(job.quarantine.read(), "line") == [("junk",)]
+    per_item = PrefixSummaries.result(job)
+    assert rows_of(per_item.selectExpr("explode(drawn_seqs)")) == rows_of(tables[1], "seq")
+    assert rows_of(per_item.dropna(), *tables[2].columns) == rows_of(tables[2])
+
+
+def test_the_three_methods_refuse_batches_out_of_order(spark, tmp_path):
+    stream = Inbox(spark, tmp_path / "inbox", SCHEMAS["item_lines"]).deliver([(5, 1, "7", START)], [(4, 1, "7", START)])
+    with pytest.raises(StreamingQueryException, match="seq order"):
+        PrefixSummaries(spark, str(tmp_path / "job"), frame(spark, [(1, 9)], "port int, n int"), TARGET).run(stream)
+
+
+@pytest.mark.parametrize(
+    "make_job, column, expected",
+    [
+        (items.RunningCounts, "item_count", [("07", 1), ("7", 2)]),
+        (partial(items.RunningReservoir, size=5), "seq", [("07", 1), ("7", 0), ("7", 2)]),
+        (partial(items.RunningStickyCounts, n=3, target=TARGET), "sticky_count", [("07", 1), ("7", 2)]),
+    ],
+)
+def test_text_items_stay_apart_and_a_null_group_is_a_group(spark, tmp_path, make_job, column, expected):
+    inbox = Inbox(spark, tmp_path / "inbox", "seq bigint, port int, item string")
+    stream = inbox.deliver([(0, None, "7"), (1, None, "07")], [(2, None, "7")])
+    job = make_job(spark, str(tmp_path / "job"), by=PORT, item_type="string")
+    assert rows_of(job.run(stream), "item", column) == expected
 
 
 def test_a_folder_cannot_be_resumed_with_other_parameters(spark, tmp_path):
@@ -206,6 +233,24 @@ def test_screening_equals_its_batch_form(spark, run_with_crash):
     assert rows_of(job.result()) == rows_of(expected, "point_id", "n3", "n7", "status")
 
 
+@pytest.mark.parametrize("screening", [False, True])
+def test_a_batch_reads_only_the_regions_that_it_touches(spark, tmp_path, screening):
+    towns = [(n, 5000.0 * (n // 3) + 100, 100.0) for n in range(30)]
+    inbox, folder = Inbox(spark, tmp_path / "inbox", POINT), tmp_path / "job"
+    make_job = partial(points.PointScreening, background=frame(spark, towns)) if screening else points.RunningGrid
+    job = make_job(spark, str(folder), distance=1.0, max_neighbors=5)
+    job.run(inbox.deliver(towns))
+
+    # The files of the other regions are corrupted on purpose, so that reading one would fail the batch.
+    far = [file for file in folder.glob("**/region=*/*.parquet") if min(pq.read_table(file)[0].to_pylist()) > 1000]
+    assert len(far) > 5
+    for file in far:
+        file.write_bytes(b"not a table")
+    job.run(inbox.deliver([(99, 100.0, 100.0)]))
+    written = job.screened if screening else job.cells.changes
+    assert rows_of(written.read_versions([1]), "n3") == [(4,)]
+
+
 def test_late_points_correct_and_withdraw_flags(spark, run_with_crash):
     draw, day = random.Random(15), timedelta(hours=24)
     rows = [(*point, START + timedelta(hours=4 * draw.randrange(20))) for point in town(15)]
