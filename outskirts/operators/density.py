@@ -51,7 +51,8 @@ def _clusters_of_cliques(spots: DataFrame, distance: float) -> DataFrame:
         return pairs.withColumns(ends).where("a < b")
 
     def still_unlinked(pairs: DataFrame, linked: DataFrame) -> DataFrame:
-        return lookup(with_ends(pairs), with_ends(linked).select("a", "b").distinct(), ["a", "b"], "anti").drop("a", "b")
+        known = with_ends(linked).select("a", "b").distinct()
+        return lookup(with_ends(pairs), known, ["a", "b"], "anti").drop("a", "b")
 
     limit = sql_double(distance * distance)
     tree = LocationTree(spots, CLIQUE_SIDE * distance)

@@ -109,7 +109,8 @@ def daily_changes(items: DataFrame, phi: float, by: Sequence[str] = ()) -> DataF
         picks = (F.max(F.when(F.col("_shift") == s, F.col(value))).alias(n) for s, n in enumerate((value, previous)))
         return _shifted(rows, 0, 1).groupBy(*keys).agg(*picks)
 
-    comparable = join_on(watched, with_day_before(lengths, day, "n", "previous_n").where("n > 0 AND previous_n > 0"), day)
+    both_lengths = with_day_before(lengths, day, "n", "previous_n").where("n > 0 AND previous_n > 0")
+    comparable = join_on(watched, both_lengths, day)
     both_days = with_day_before(counts, [*day, "item"], "item_count", "previous_count")
     compared = join_on(comparable, both_days, [*day, "item"]).fillna(0, ["item_count", "previous_count"])
     now = F.col("item_count") >= phi * F.col("n")

@@ -48,7 +48,8 @@ class LocationTree:
             if measured["n_crowded"]:
                 located = join_sized(members, cells.drop("weight"), measured["n_rows"], self._key)
                 leaves.append(located.where("is_leaf").select(*members.columns))
-                members = materialize(located.where("NOT is_leaf").withColumn("node", _child()).select(*members.columns))
+                cut = located.where("NOT is_leaf").withColumn("node", _child())
+                members = materialize(cut.select(*members.columns))
             else:
                 leaves, members = [*leaves, members], None
         packed = reduce(DataFrame.union, leaves).groupBy(*self._key)

@@ -90,8 +90,8 @@ def pair_distance_histogram(points: DataFrame, distances: Sequence[float]) -> Da
 
     spots = materialize(locations(points))
     settled, rim = LocationTree(spots, 2 * distances[-1]).pairs(distances[-1], level_of("near") == level_of("far"))
-    wide = "decimal(38, 0)"
-    tested = rim.select("members", "other_members").mapInArrow(partial(leaf_pair_counts, limits=limits), f"level int, n {wide}")
+    wide, count = "decimal(38, 0)", partial(leaf_pair_counts, limits=limits)
+    tested = rim.select("members", "other_members").mapInArrow(count, f"level int, n {wide}")
     ordered_pairs = (
         tested.union(settled.select(level_of("far"), F.col("weight").cast(wide) * F.col("other_weight")))
         .union(spots.selectExpr("0", "-weight"))

@@ -124,8 +124,8 @@ class PrefixSummaries(StreamJob):
     def _within_prefix(self, items: DataFrame, progress: dict[int, list[int]]) -> tuple[DataFrame, dict[int, int]]:
         """The items of a batch that are still wanted, and their number per port. Advances ``progress``."""
         wanted, n_passed, crossing, last_seqs = self._still_wanted(progress), {}, {}, {}
-        arrivals = items.where(F.col("port").isin(*wanted)).groupBy("port").agg(F.count("*"), F.min("seq"), F.max("seq"))
-        for port, n_arrived, first_seq, last_seq in arrivals.collect():
+        arrivals = items.where(F.col("port").isin(*wanted)).groupBy("port")
+        for port, n_arrived, first_seq, last_seq in arrivals.agg(F.count("*"), F.min("seq"), F.max("seq")).collect():
             n_taken, seen_seq = progress.get(port, (0, -math.inf))
             if first_seq <= seen_seq:
                 raise ValueError(f"batches must come in seq order, but port {port} got {first_seq} after {seen_seq}")

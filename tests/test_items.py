@@ -89,8 +89,8 @@ def test_the_null_group_has_its_frequent_items_and_its_sticky_table(spark, limit
 
 
 def test_about_one_sample_of_rows_reaches_the_last_task_from_many_splits(spark, monkeypatch):
-    merged, merge_samples = [], sampling.merge_samples
-    monkeypatch.setattr(sampling, "merge_samples", lambda rows, *rest: merged.append(rows) or merge_samples(rows, *rest))
+    merged, merge = [], sampling.merge_samples
+    monkeypatch.setattr(sampling, "merge_samples", lambda rows, *rest: merged.append(rows) or merge(rows, *rest))
     items = spark.range(200_000, numPartitions=100).toDF("seq")
     lowest = items.orderBy(uniform_draw(7, "seq")).limit(2000)
     assert rows_of(sampling.reservoir_sample(items, 2000, seed=7), "seq") == rows_of(lowest)
