@@ -113,8 +113,8 @@ def _with_band_keys(rows: DataFrame, width: int, bands: int, rows_per_band: int)
     banded = rows.withColumns(members).withColumn(
         "seed", F.explode(F.array(*(F.xxhash64(F.lit(band)) for band in range(bands))))
     )
-    minima = [f"least({', '.join(f'xxhash64({name} ^ seed ^ {row})' for name in members)})" for row in range(rows_per_band)]
-    return banded.withColumn("key", F.expr(" ^ ".join(minima)))
+    hashes = (", ".join(f"xxhash64({name} ^ seed ^ {row})" for name in members) for row in range(rows_per_band))
+    return banded.withColumn("key", F.expr(" ^ ".join(f"least({row})" for row in hashes)))
 
 
 def _best_of_families(matches: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def fit_quality_model(
     ids = reservoir_sample(trusted.select("doc_id").dropna().distinct(), max_trusted, key="doc_id")
     texts = docs.select("doc_id", batches.text_or_empty())
     marked = lookup(texts, ids.select("doc_id", F.lit(True).alias("is_trusted")), ["doc_id"], "left").fillna(False)
-    per_task = batches.map_batches(marked, partial(_count_ngrams, buckets=buckets), "bucket long, raw long, target long")
+    count = partial(_count_ngrams, buckets=buckets)
+    per_task = batches.map_batches(marked, count, "bucket long, raw long, target long")
     totals = per_task.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
 
     raw, target = (np.bincount(totals["bucket"], totals[name], buckets) for name in ("raw", "target"))
@@ -138,7 +139,7 @@ def _count_ngrams(rows: batches.Batches, buckets: int) -> batches.Batches:
 def _measure(texts: pa.Array, log_ratios: np.ndarray) -> pa.StructArray:
     per_text = partial(np.bincount, minlength=len(texts))
     data, offsets = batches.utf8_bytes(texts)
-    n_spaces, n_symbols = (np.diff(np.flatnonzero(kind[data]).searchsorted(offsets)) for kind in (_IS_SPACE, _IS_SYMBOL))
+    n_spaces, n_symbols = (np.diff(np.flatnonzero(has[data]).searchsorted(offsets)) for has in (_IS_SPACE, _IS_SYMBOL))
     words, owner = batches.split_words(texts)
     ngrams, ngram_owner = hashed_ngrams(texts, len(log_ratios))
     return batches.struct_of(

@@ -18,6 +18,7 @@ QUERY_ID_STEP = 50
 NEIGHBORS = 5
 
 
+@releases_scratch
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's repetition statistics and its verdict against the documents labelled as good."""
     docs = load_table(spark, sf_dir, "documents")
@@ -83,6 +84,7 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licenses.scan_licenses(load_table(spark, sf_dir, "documents"))
 
 
+@releases_scratch
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under models learned from four fifths of them."""
     docs, held_out = load_table(spark, sf_dir, "documents"), _in_fold(1, of=5).alias("held_out")

@@ -50,7 +50,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, skip_own_
     n_blocks = max(n_blocks, math.ceil(2 * spark.sparkContext.defaultParallelism / n_shards))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        keys = {own: F.pmod(F.xxhash64("vec_id"), n_own).cast("int"), other: F.expr(f"explode(sequence(0, {n_other - 1}))")}
+        home = F.pmod(F.xxhash64("vec_id"), n_own).cast("int")
+        keys = {own: home, other: F.expr(f"explode(sequence(0, {n_other - 1}))")}
         # The work is far out of proportion to the bytes, so adaptive execution must not merge these partitions.
         return rows.withColumns(keys).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block", "shard")
 

@@ -65,10 +65,12 @@ def drop_near_duplicates(
     The row with the lowest ``doc_id`` stays, one without an id only if no other has one, and of rows that tie, any.
     """
     row, bits = unused_name(docs, "row"), unused_name(docs, "fingerprint")
-    hashed = materialize(docs.withColumns({bits: fingerprint("text", shingle_words), row: F.monotonically_increasing_id()}))
+    added = {bits: fingerprint("text", shingle_words), row: F.monotonically_increasing_id()}
+    hashed = materialize(docs.withColumns(added))
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.col(row).alias("row"))
     members = hashed.select(F.col(bits).alias("fingerprint"), precedence.alias("leader"))
-    grouped = lookup(members.select("fingerprint", "leader.row"), _group_leaders(members, max_distance), ["fingerprint"])
+    leaders = _group_leaders(members, max_distance)
+    grouped = lookup(members.select("fingerprint", "leader.row"), leaders, ["fingerprint"])
     dropped = grouped.where("row != leader.row").select(F.col("row").alias(row))
     return lookup(hashed, dropped, [row], "anti").drop(row, bits)
 
@@ -101,7 +103,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
 
 
 def _probes(fingerprints: DataFrame, radii: list[int]) -> DataFrame:
-    """The buckets within a radius of each ``half`` of fingerprint ``a``. Of two buckets, the higher does the probing."""
+    """The buckets within a radius of each ``half`` of fingerprint ``a``. Of two buckets, the higher probes."""
     halves = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(F.lit([0, 1])).alias("half"))
     flipped = halves.withColumn("flips", F.explode(_balls(radii)[F.col("half")]))
     own = f"(shiftright(a, {_SEGMENT_BITS} * half) & {2**_SEGMENT_BITS - 1})"

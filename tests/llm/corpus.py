@@ -21,8 +21,8 @@ ODD_TEXTS = [
     " a b c ",
     "a a a a",
     "x y z x y z\nx y z\nx y z\n \n \nx y z \r\n",
-    "no break     line　 wide\x1c\x85 end\x00nul",
-    "ÀÉÎ İstanbul ΟΔΟΣ STRAßE é ́x 日本語 😀😀 ﻿bom",
+    "no\u00a0break \u00a0 \u2028 line\u3000 wide\x1c\x85 end\x00nul",
+    "ÀÉÎ İstanbul ΟΔΟΣ STRAßE e\u0301 \u0301x 日本語 😀😀 \ufeffbom",
     "it's we'LL 'd 12345 3.14 #*$%&|<> ... <|endoftext|>\n <|endoftext|><|startoftext|> <|ENDOFTEXT|>",
     "a  b   c \n d\n\n  e\t f ",
     "12 34 !!",
@@ -48,4 +48,5 @@ def ascii_lower(text: str | None) -> str:
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]

@@ -65,7 +65,8 @@ def test_odd_rows_and_clashing_columns(spark, labelled):
     found = rows_of(identify_language(docs, profiles), "doc_id", "text", "lang_pred", "score")
     assert [row[:2] for row in found] == rows
     for _, text, lang, score in found:
-        assert (lang in SYLLABLES and 0 <= score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (lang in SYLLABLES and 0 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
     assert found[-4][3] == 0
     assert rows_of(keep_identified(docs, profiles)) == [(*row[:2], "mine") for row in found if row[3] >= 0.01]
 
@@ -91,6 +92,6 @@ def test_too_many_labels_are_refused(labelled, monkeypatch):
 def test_held_out_accuracy_on_the_stored_documents(spark, tables):
     truth = dict(stored_rows(tables, "documents", "doc_id", "lang"))
     rows = rows_of(queries.document_languages(spark, tables))
-    assert [row[:2] for row in rows] == [(doc_id, zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id in sorted(truth)]
+    assert [row[:2] for row in rows] == [(i, zlib.crc32(str(i).encode()) % 4 == 2) for i in sorted(truth)]
     hits = [lang == truth[doc_id] for doc_id, held_out, lang, _ in rows if held_out]
     assert sum(hits) >= 0.97 * len(hits)

@@ -40,7 +40,8 @@ def test_the_gradient_equals_finite_differences(network):
         network.parameters = start + shift
         return -network.log_probabilities(*window)[0].mean()
 
-    assert gradient == pytest.approx([(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(start))], abs=1e-7)
+    differences = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(start))]
+    assert gradient == pytest.approx(differences, abs=1e-7)
 
 
 def test_the_factored_softmax_sums_to_one(network):
@@ -108,7 +109,7 @@ def test_the_stored_documents(spark, tables):
     held_out = {doc_id for doc_id, _ in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     counts = Counter(token for doc_id, text in texts if doc_id not in held_out for token in tokens(text))
     rows = sorted(queries.document_likelihoods(spark, tables).collect())
-    assert [(row.doc_id, row.held_out, row.train_tokens, row.n_tokens, row.n_known, row.base_score) for row in rows] == [
+    assert [(r.doc_id, r.held_out, r.train_tokens, r.n_tokens, r.n_known, r.base_score) for r in rows] == [
         (doc_id, doc_id in held_out, counts.total(), *unigram_scores(text, counts)) for doc_id, text in texts
     ]
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -63,8 +63,8 @@ def test_long_runs_and_many_matches_take_no_stack_and_no_quadratic_time(spark):
 
 
 def test_overlapping_entities_leave_nothing_behind(spark):
-    texts = ["x 1.2.3.4@example.com y", "+1.2.3.4 555 0100 99z", "﻿10.0.0.1﻿😀10.0.0.2", "+1 555 010 99@a.b!"]
-    expected = ["x [EMAIL] y", "[PHONE]z", "﻿[IP]﻿😀[IP]", "[PHONE][EMAIL]!"]
+    texts = ["x 1.2.3.4@example.com y", "+1.2.3.4 555 0100 99z", "\ufeff10.0.0.1\ufeff😀10.0.0.2", "+1 555 010 99@a.b!"]
+    expected = ["x [EMAIL] y", "[PHONE]z", "\ufeff[IP]\ufeff😀[IP]", "[PHONE][EMAIL]!"]
     assert sanitized(documents(spark, texts)) == expected
 
 
@@ -121,7 +121,8 @@ def test_an_entity_in_every_document_carries_no_information_and_an_empty_table_n
 def test_the_stored_documents(spark, tables, compiled_stages):
     result = queries.personal_data(spark, tables)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
-    for row, (doc_id, text) in zip(rows_of(result), sorted(stored_rows(tables, "documents", "doc_id", "text")), strict=True):
+    texts = sorted(stored_rows(tables, "documents", "doc_id", "text"))
+    for row, (doc_id, text) in zip(rows_of(result), texts, strict=True):
         listed = ",".join(":".join(map(str, span)) for span in entities(text))
         counts = [sum(span[0] == kind for span in entities(text)) for kind in RULES]
         assert row[:6] == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest())

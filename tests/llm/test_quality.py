@@ -53,7 +53,8 @@ def test_the_ratio_is_that_of_the_two_multinomials(spark):
     model = quality.fit_quality_model(documents(spark, texts), trusted, smoothing=0.5)
 
     raw, target = (Counter(ngram for text in some for ngram in ngrams(text)) for some in (texts, texts[:2]))
-    ratio = {ngram: math.log((target[ngram] + 0.5) / (n * target.total() / raw.total() + 0.5)) for ngram, n in raw.items()}
+    share = target.total() / raw.total()
+    ratio = {ngram: math.log((target[ngram] + 0.5) / (n * share + 0.5)) for ngram, n in raw.items()}
     expected = [sum(map(ratio.get, ngrams(text))) / max(len(ngrams(text)), 1) for text in texts]
     found = rows_of(quality.assess_quality(documents(spark, texts), model), "doc_id", "log_ratio")
     assert [value for _, value in found] == pytest.approx(expected)

@@ -22,7 +22,8 @@ def distance(a, b):
 
 def fingerprint(text):
     words = words_of(ascii_lower(text))
-    hashes = [xxh64_intdigest(" ".join(words[at : at + 3]).encode(), 42) for at in range(max(len(words) - 2, bool(words)))]
+    starts = range(max(len(words) - 2, bool(words)))
+    hashes = [xxh64_intdigest(" ".join(words[at : at + 3]).encode(), 42) for at in starts]
     return signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
 
 
@@ -59,7 +60,7 @@ def test_fingerprints_equal_brute_force(spark):
 def test_the_index_finds_each_close_pair_once(spark, either_plan, max_distance):
     draw, bits = random.Random(max_distance), [0, 1, 7, 30, 31, 32, 33, 50, 62, 63]
     centers = [0, 2**64 - 1, draw.getrandbits(64)]
-    values = {signed(c ^ sum(1 << b for b in draw.sample(bits, draw.randint(0, 4)))) for c in centers for _ in range(70)}
+    values = {signed(c ^ sum(1 << b for b in draw.sample(bits, draw.randint(0, 4)))) for c in centers * 70}
     pairs = simhash.close_fingerprints(frame(spark, zip(values), "fingerprint bigint"), max_distance)
     expected = [pair for pair in combinations(sorted(values), 2) if distance(*pair) <= max_distance]
     assert sorted(tuple(sorted(pair)) for pair in rows_of(pairs)) == expected
@@ -69,7 +70,7 @@ def test_chains_copies_and_odd_rows_are_grouped_and_one_of_each_stays(spark, eit
     words = prose(2, 900).split()
     drifting = [" ".join(words[shift : shift + 700]) for shift in range(70)]
     rows = [(500 - n, text) for n, text in enumerate([*drifting, *[prose(3, 30)] * 60, *ODD_TEXTS])]
-    rows += [rows[0], rows[0], (None, drifting[5]), (None, "only without id"), (None, "only without id"), (500, "same id")]
+    rows += [rows[0], rows[0], (None, drifting[5]), *[(None, "only without id")] * 2, (500, "same id")]
     docs = frame(spark, [(*row, "f", "r") for row in rows], f"{DOCUMENT}, fingerprint string, row string")
     expected = groups(rows)
     assert rows_of(simhash.near_duplicate_groups(docs)) == expected
