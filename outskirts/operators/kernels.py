@@ -22,6 +22,7 @@ _REACH_MARGIN = 1.001
 CLEARING_REACHES = (3, 5, 9)
 
 _PROBES_PER_PRODUCT = 64
+_TESTS_AT_ONCE = 1 << 15
 
 
 def squared_distances(coordinates: np.ndarray, center: np.ndarray) -> np.ndarray:
@@ -247,12 +248,22 @@ def first_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
 
 
 def _nearest(coordinates: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    nearest = np.zeros(coordinates.shape[1], dtype=np.int64)
-    best = np.full(len(nearest), np.inf)
-    for index, center in enumerate(centers):
-        dist2 = squared_distances(coordinates, center)
-        np.putmask(nearest, dist2 < best, index)
-        np.minimum(best, dist2, out=best)
+    """Halve the points until few tests are left; each half keeps the centers that its bounding box cannot rule out."""
+    n_points = coordinates.shape[1]
+    if n_points * len(centers) <= _TESTS_AT_ONCE or n_points == 1:
+        dist2 = squared_distances(coordinates[:, :, None], centers.T)
+        nearest = dist2.argmin(axis=1)
+        return nearest, dist2[np.arange(n_points), nearest]
+
+    nearest, best, origin = np.empty(n_points, np.int64), np.empty(n_points), np.zeros(len(coordinates))
+    widest = coordinates[np.ptp(coordinates, axis=1).argmax()]
+    for half in np.split(np.argpartition(widest, n_points // 2), [n_points // 2]):
+        part = coordinates.take(half, axis=1)
+        below, above = part.min(axis=1, keepdims=True) - centers.T, centers.T - part.max(axis=1, keepdims=True)
+        near = squared_distances(np.maximum(below, above).clip(min=0), origin)
+        kept = np.flatnonzero(near <= squared_distances(np.minimum(below, above), origin).min())
+        found, best[half] = _nearest(part, centers[kept])
+        nearest[half] = kept[found]
     return nearest, best
 
 

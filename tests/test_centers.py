@@ -6,6 +6,8 @@ from functools import reduce
 from itertools import combinations
 from operator import add
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
@@ -144,6 +146,15 @@ def test_nearest_center_equals_brute_force(spark, limits):
     )
 
 
+def test_ruling_out_centers_by_boxes_keeps_the_earliest_of_tied_ones(monkeypatch):
+    monkeypatch.setattr(kernels, "_TESTS_AT_ONCE", 20)
+    points = town(7, 300)
+    sites = [(n, x + 0.5, y) for n, (_, x, y) in enumerate(town(8, 90))]
+    x, y = (pa.array([point[axis] for point in points]) for axis in (1, 2))
+    nearest, dist2 = kernels.nearest_centers(x, y, np.array([site[1:] for site in sites]))
+    assert list(zip(dist2, nearest)) == [brute_force.nearest(point, sites) for point in points]
+
+
 def test_few_centers_need_no_shuffle_of_the_points(spark):
     centers = frame(spark, TEN_POINTS[:3], "center_rank int, x double, y double")
     assert "Exchange" not in plan_of(assignment.nearest_center(frame(spark, TEN_POINTS), centers))
