@@ -3,8 +3,6 @@
 Stages that filter return the rows they keep unchanged, extra columns included. An empty table stays empty throughout.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from outskirts.llm import language_id, pii, quality, simhash
 from outskirts.llm.queries import packing_layout
 from outskirts.llm.tables import load_table, load_trusted_ids
 from outskirts.plans.joins import unused_name
-from outskirts.plans.scratch import materialize, releases_scratch
+from outskirts.plans.scratch import releases_scratch, scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +54,17 @@ STAGES = [
 
 
 @releases_scratch
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the stored documents, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the stored documents and return the last one's result: where each piece is packed.
+
+    Each result is written as Parquet to a new folder under ``output``, named for its stage; ``pii`` there holds the
+    final texts. Without ``output`` the results go to the shared folder, and only the last one is kept.
+    """
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = _written(stage, spark, docs, sf_dir)
+    for name, stage in STAGES:
+        folder = f"{output}/{name}" if output else scratch_folder(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
-
-
-@releases_scratch
-def _written(stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return materialize(stage(spark, docs, sf_dir))
