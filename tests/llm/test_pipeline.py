@@ -43,7 +43,8 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
 
 def test_tables_of_which_nothing_is_left(spark, tmp_path):
     folder = write(tmp_path, documents=[(None, text, None, None, None) for text in ODD_TEXTS], labels=[])
-    assert corpus_pipeline.run(spark, folder).collect() == []
+    assert corpus_pipeline.run(spark, folder, output=str(tmp_path / "stages")).collect() == []
+    assert {path.name for path in (tmp_path / "stages").iterdir()} == set(dict(corpus_pipeline.STAGES))
     assert corpus_pipeline.run(spark, write(tmp_path, documents=[])).collect() == []
 
 
