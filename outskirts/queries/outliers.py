@@ -243,3 +243,18 @@ OUTLIER_GROUPS_SQL = f"""
 def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The readings split into connected crowds, the outliers on their edges, and noise."""
     return density.density_clusters(load_points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+
+
+DENSITY_CLUSTERS_SQL = f"""
+    WITH RECURSIVE core AS MATERIALIZED {_INLIERS},
+    links AS MATERIALIZED (SELECT a.point_id, b.point_id AS next_id FROM core a JOIN core b ON {sql.within()}),
+    reached AS (
+        SELECT point_id, point_id AS origin FROM links GROUP BY point_id HAVING point_id = min(next_id)
+        UNION SELECT next_id, origin FROM reached JOIN links USING (point_id)),
+    clusters AS (SELECT point_id AS core_id, min(origin) AS cluster_id FROM reached GROUP BY point_id)
+    SELECT point_id,
+           CASE WHEN neighbors > {MAX_NEIGHBORS} THEN 'core' WHEN cluster_id IS NULL THEN 'noise'
+                ELSE 'border' END AS role,
+           cluster_id, nullif(count(cluster_id) OVER (PARTITION BY cluster_id), 0) AS cluster_size
+    FROM {sql.assigned(_BALLS, "core", "point_id")}
+    LEFT JOIN clusters ON center = core_id AND dist2 <= {sql.double(DISTANCE * DISTANCE)}"""

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from functools import cache
 
+import numpy as np
 import pytest
 
 from outskirts.queries import centers, grid, items, outliers, requests
@@ -28,6 +29,8 @@ OCCURRENCES = [
     for n, (seq, port, item) in enumerate(skewed_items(2, 1200))
 ]
 LINES = [(seq, seq % 2, DRAW.choice(["7", "07", "", None, str(DRAW.randrange(900))])) for seq in range(9000)]
+VECTORS = np.random.default_rng(0).normal(0, 0.7 ** np.arange(64), (900, 64)).astype(np.float32)
+VECTOR_IDS = np.array([16 * (n - 100) + n % 3 for n in range(len(VECTORS))])
 CENTER_RUNS = [(3, 2), (250, 16), (40, 16), (999_999_999, 1)]
 FREQUENT_RUNS = [(100, 0.07, 1), (10**6, 0.0001, 2), (5, 0.5, 9)]
 
@@ -42,6 +45,7 @@ def folder(spark, tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("generated"),
         points=[(i, SETS[i], x, y, at_night(DAYS[i])) for i, x, y in POINTS],
+        embeddings=[*zip(VECTOR_IDS.tolist(), VECTORS.tolist()), (5, None), (6, [0.0] * 63), (7, [math.nan] * 64)],
         center_sites=[(site_id, "layout", x, y) for site_id, x, y in SITES],
         stream_items=[(*row[:3], at_night(row[3])) for row in OCCURRENCES],
         item_lines=[(*row, datetime(2025, 3, 14)) for row in LINES + LINES[::3]],
@@ -195,6 +199,24 @@ def test_auto_radius_per_set(spark, folder):
     assert rows_of(centers.auto_radius_per_set(spark, folder)) == expected
 
 
+def test_vector_outlier_job(spark, folder):
+    dist2 = sum(np.square(axis[:, None] - axis) for axis in VECTORS.astype(float).T)
+
+    def traversal(members):
+        picks = [members[0]]
+        while len(picks) < 200:
+            picks.append(members[dist2[np.ix_(picks, members)].min(axis=0).argmax()])
+        return picks
+
+    chosen = traversal(sorted(pick for b in range(3) for pick in traversal(np.flatnonzero(VECTOR_IDS % 16 == b))))
+    radius2 = dist2[chosen].min(axis=0).max()
+    nearest, sizes = VECTOR_IDS[chosen][dist2[chosen].argmin(axis=0)], (dist2 <= radius2).sum(axis=0)
+    assert rows_of(centers.vector_outlier_job(spark, folder)) == [
+        (vec_id, center_id, math.sqrt(radius2), size <= M, size if size <= M else None)
+        for vec_id, center_id, size in zip(VECTOR_IDS, nearest, sizes)
+    ]
+
+
 def test_k_center_run_batch(spark, folder):
     chosen = [two_rounds(POINTS, *run) for run in CENTER_RUNS]
     assert rows_of(requests.k_center_run_batch(spark, folder)) == [
