@@ -66,7 +66,7 @@ def sanitize(
     see :func:`term_disclosures`. Documents without an entity are left as they are, unless ``everywhere`` is set.
 
     A null text has no spans and stays null. Repeated rows are all returned, and count as documents. Only the
-    documents with an entity are stored and shuffled.
+    documents with an entity are stored and shuffled. ``spans_column`` and ``text_column`` name the added columns.
     """
     require_positive("generalise_at", generalise_at)
     row, entities, revealed = (unused_name(docs, name) for name in ("row", "entities", "revealed"))
