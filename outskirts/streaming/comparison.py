@@ -35,7 +35,7 @@ class PrefixSummaries(StreamJob):
     are the lines' integers or, with ``raw``, their unchanged text.
 
     A batch is counted per port and passed whole if it fits; only the batch that crosses ``n`` is searched for a cut.
-    Its counts are written last, together with the progress, and that write finishes it.
+    Its tables are written side by side, and it is finished when all of them have it.
     """
 
     stateful = True
@@ -64,7 +64,7 @@ class PrefixSummaries(StreamJob):
         self.sample = SnapshotTable(spark, f"{folder}/sample", f"{item}, seq bigint, draw double")
         self.batch_counts = AppendTable(spark, f"{folder}/counts", counts)
         self._folded_counts = SnapshotTable(spark, f"{folder}/folded", counts)
-        self._complete = not self._still_wanted(self._progress(self.batch_counts.next_version()))
+        self._complete = not self._still_wanted(self._progress(self._first_unfinished()))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lines = stream.select("port", "line", "seq" if "seq" in stream.columns else "origin")
@@ -82,15 +82,13 @@ class PrefixSummaries(StreamJob):
         return shifted.withColumn("seq", F.col("row_id") + F.col("offset"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        if self.batch_counts.has(batch_id):
-            return
         progress = self._progress(batch_id)
         passed, n_passed = self._within_prefix(batch.where("item IS NOT NULL"), progress)
         self.concurrently(
             lambda: self.quarantine.write(batch_id, batch.where("item IS NULL")),
             lambda: self.sample.write(batch_id, self._next_sample(passed, n_passed, batch_id)),
+            lambda: self.batch_counts.write(batch_id, self._counted(passed), json.dumps(list(progress.items()))),
         )
-        self.batch_counts.write(batch_id, self._counted(passed), json.dumps(list(progress.items())))
         if (batch_id + 1) % COMPACT_EVERY == 0:
             self._folded_counts.write(batch_id, self._counts())
         self._complete = not self._still_wanted(progress)
@@ -100,7 +98,7 @@ class PrefixSummaries(StreamJob):
 
     def result(self) -> DataFrame:
         """Per ``port`` and ``item``: its ``item_count``, its ``drawn_seqs``, ``admitted_seq`` and ``sticky_count``."""
-        sample = self.sample.read(before=self.batch_counts.next_version())
+        sample = self.sample.read(before=self._first_unfinished())
         drawn = sample.groupBy(*_ITEM).agg(F.sort_array(F.collect_list("seq")).alias("drawn_seqs"))
         both = join_sized(self._counts(), drawn, len(self.lengths) * self.target.reservoir_size, _ITEM, "left")
         drawn_seqs = F.coalesce("drawn_seqs", F.array()).alias("drawn_seqs")
@@ -112,6 +110,10 @@ class PrefixSummaries(StreamJob):
             warnings.warn("the stream ended before n items had arrived", stacklevel=2)
         return report
 
+    def _first_unfinished(self) -> int:
+        """The id of the first batch that has not reached every table."""
+        return min(table.next_version() for table in (self.quarantine, self.sample, self.batch_counts))
+
     def _progress(self, batch_id: int) -> dict[int, list[int]]:
         """For each port, the items taken and the last ``seq`` seen before a batch."""
         earlier = self.batch_counts.versions(before=batch_id)
@@ -162,7 +164,7 @@ class PrefixSummaries(StreamJob):
     def _counts(self) -> DataFrame:
         """The finished batches' counts added up. From an item's first admission on, its batches count in full."""
         folded = self._folded_counts.versions()[-1:]
-        recent = [version for version in self.batch_counts.versions() if [version] > folded]
+        recent = [version for version in self.batch_counts.versions(self._first_unfinished()) if [version] > folded]
         parts = self._folded_counts.read_versions(folded).union(self.batch_counts.read_versions(recent))
         tracked = "CASE WHEN admitted_seq = earliest THEN sticky_count WHEN first_seq > earliest THEN item_count END"
         return (
