@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from outskirts.llm import batches
-from outskirts.llm.chunks import ChunkEncoder
+from outskirts.llm.chunks import CUT_PUNCTUATION, ChunkEncoder
 
 # For a pair of ids: the rank of their merge, and the id that it makes.
 Merges = dict[tuple[int, int], tuple[int, int]]
 
-# The steps of tokenizers with word ends, in the file's notation. None of them looks across a space.
+# The steps of tokenizers with word ends, in the file's notation. None of them looks across a word's end.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -38,6 +38,7 @@ _WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_CUT = re.compile(rf"\s|[A-Za-z][{re.escape(CUT_PUNCTUATION.decode())}]")
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _CONTEXT_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -102,8 +103,8 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     return [symbol for symbol in symbols if symbol is not None]
 
 
-def splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer is known to give the same ids when texts are first cut before their spaces."""
+def splits_at_words(definition: dict) -> bool:
+    """Whether a tokenizer is known to give the same ids when texts are first cut into chunks."""
     normalizers = _steps(definition["normalizer"], "normalizers")
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
     byte_level = [step for step in splitters if step["type"] == "ByteLevel" and not step["add_prefix_space"]]
@@ -111,7 +112,7 @@ def splits_at_spaces(definition: dict) -> bool:
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and all(step in (_WORDWISE_SPLIT, *byte_level) for step in splitters)
         and any(step == _WORDWISE_SPLIT or step.get("use_regex", True) for step in splitters[:1])
-        and not any(" " in token["content"] or _needs_context(token) for token in definition["added_tokens"])
+        and not any(_CUT.search(token["content"]) or _needs_context(token) for token in definition["added_tokens"])
     )
 
 
@@ -137,7 +138,7 @@ class BytePairCodec:
 
         steps = Tokenizer.from_str(json.dumps(definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter, self._decoder = steps.normalizer, steps.pre_tokenizer, steps.decoder
-        self._chunks = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)), splits_at_spaces(definition))
+        self._chunks = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)), splits_at_words(definition))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._chunks.encode(texts)

@@ -1,5 +1,6 @@
-"""Tokenizing batches of texts by cutting them before spaces and encoding each distinct chunk once."""
+"""Tokenizing batches of texts by cutting them at the ends of words and encoding each distinct chunk once."""
 
+import string
 from collections.abc import Callable
 from itertools import islice
 
@@ -11,6 +12,13 @@ from outskirts.llm import batches
 MAX_CACHED_CHUNKS = 600_000
 _MAX_CACHED_CHARS = 32
 
+# The punctuation before which a word is cut off. Marks that special tokens are spelled with are left out.
+CUT_PUNCTUATION = b"!\"#$%&'()*+,-./:;=?@"
+
+_IS_CUT_PUNCTUATION = batches.byte_set(CUT_PUNCTUATION)
+_MAY_START_CHUNK = batches.byte_set(b" \n" + CUT_PUNCTUATION)
+_IS_LETTER = batches.byte_set(string.ascii_letters.encode())
+
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _MAY_END_IN_SPACE = batches.byte_set(b"\xc2\x80\x81\x9a")
 
@@ -18,8 +26,9 @@ _MAY_END_IN_SPACE = batches.byte_set(b"\xc2\x80\x81\x9a")
 class ChunkEncoder:
     """Token ids of whole texts, from a function that gives the ids of chunks as packed little-endian 32-bit values.
 
-    With ``cut`` the chunks end wherever a space follows a character that is not white space, which is right for
-    tokenizers that never look across such a place. Without it each text is one chunk.
+    With ``cut`` a chunk ends where a space or line feed follows anything but white space, and where punctuation
+    follows an ASCII letter. That is right for tokenizers that never look across such places. Without it each text is
+    one chunk.
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], cut: bool) -> None:
@@ -30,8 +39,10 @@ class ChunkEncoder:
         data, text_offsets = batches.utf8_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
         if self._cut:
-            spaces = 2 + np.flatnonzero(data[2:] == ord(" "))
-            is_border[spaces] = (data[spaces - 1] > ord(" ")) & ~_MAY_END_IN_SPACE[data[spaces - 2]]
+            places = 2 + np.flatnonzero(_MAY_START_CHUNK[data[2:]])
+            before = data[places - 1]
+            follows_text = (before > ord(" ")) & ~_MAY_END_IN_SPACE[data[places - 2]]
+            is_border[places] = np.where(_IS_CUT_PUNCTUATION[data[places]], _IS_LETTER[before], follows_text)
         is_border[text_offsets] = True
         borders = np.flatnonzero(is_border)
         chunks = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))

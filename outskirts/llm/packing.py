@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from outskirts.llm import batches
-from outskirts.llm.bpe import ship_tokenizer, splits_at_spaces
+from outskirts.llm.bpe import ship_tokenizer, splits_at_words
 from outskirts.llm.chunks import ChunkEncoder
 from outskirts.llm.packing_plan import Pattern, plan_sequences
 from outskirts.parameters import require_integer
@@ -133,4 +133,4 @@ def _encoder(file_text: str) -> ChunkEncoder:
             packed += [ids[begin:end] for begin, end in zip(borders, borders[1:])]
         return packed
 
-    return ChunkEncoder(encode_chunks, splits_at_spaces(json.loads(file_text)))
+    return ChunkEncoder(encode_chunks, splits_at_words(json.loads(file_text)))

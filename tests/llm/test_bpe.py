@@ -14,7 +14,7 @@ from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, stored_rows
 from tests.support import frame, plan_of, rows_of
 
 FILES = [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER]
-TRICKY = [*" \n\t\x85\xa0    　aZé1'.́Σ", "  ", "'s", "<|endoftext|>", "the"]
+TRICKY = [*" \n\t\x85\xa0\u1680\u2003\u2028\u205f\u3000aZéÜßµ1'.,!-\u0301Σ", "  ", "'s", "<|endoftext|>", "the"]
 
 
 @cache
@@ -53,8 +53,8 @@ def test_the_queue_merges_like_repeated_scanning(symbols, pairs):
 
 def test_a_full_cache_stays_bounded_and_changes_no_id(monkeypatch):
     monkeypatch.setattr(chunks, "MAX_CACHED_CHUNKS", 20)
-    for seed in range(3):
-        assert codec(FILES[0]).encode(pa.array([prose(seed, 300)]))[0].as_py() == round_trip(FILES[0], prose(seed, 300))[0]
+    for text in (prose(seed, 300) for seed in range(3)):
+        assert codec(FILES[0]).encode(pa.array([text]))[0].as_py() == round_trip(FILES[0], text)[0]
         assert len(codec(FILES[0])._chunks._cache) <= 20
 
 
@@ -68,7 +68,7 @@ def test_odd_and_long_texts_through_spark(spark, name):
 
 
 def test_null_ids_repeats_clashing_columns_and_no_rows(spark):
-    docs = frame(spark, [(None, "a", "x", 1), (1, "a", "x", 2), (1, "a", "x", 2)], f"{DOCUMENT}, token_ids string, n int")
+    docs = frame(spark, [(None, "a", "x", 1), *[(1, "a", "x", 2)] * 2], f"{DOCUMENT}, token_ids string, n int")
     encoded = bpe.encode_texts(docs.coalesce(1), bpe.tokenizer_file(FILES[0]))
     assert rows_of(encoded) == [(1, "a", [320], 2), (1, "a", [320], 2), (None, "a", [320], 1)]
     assert bpe.encode_texts(documents(spark, []), bpe.tokenizer_file(FILES[0])).collect() == []
@@ -82,9 +82,9 @@ def test_decoding_skips_null_and_unknown_ids(spark):
 
 def test_unfamiliar_tokenizers_are_not_cut_and_unsupported_ones_are_refused(spark, tmp_path):
     definition = json.loads(Path(bpe.tokenizer_file(FILES[1])).read_bytes())
-    assert bpe.splits_at_spaces(definition)
+    assert bpe.splits_at_words(definition)
     definition["pre_tokenizer"]["use_regex"] = False
-    assert not bpe.splits_at_spaces(definition)
+    assert not bpe.splits_at_words(definition)
     definition["model"]["dropout"] = 0.1
     (tmp_path / "random.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="dropout"):
