@@ -39,6 +39,8 @@ _WORDWISE_SPLIT = {
     "invert": True,
 }
 _CUT = re.compile(rf"\s|[A-Za-z][{re.escape(CUT_PUNCTUATION.decode())}]")
+_LATIN_LETTERS = "".join(filter(re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]").match, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _CONTEXT_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -138,7 +140,10 @@ class BytePairCodec:
 
         steps = Tokenizer.from_str(json.dumps(definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter, self._decoder = steps.normalizer, steps.pre_tokenizer, steps.decoder
-        self._chunks = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)), splits_at_words(definition))
+        is_wordwise = splits_at_words(definition)
+        self._chunks = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)), is_wordwise)
+        # Such a tokenizer keeps a plain word in one piece and maps it letter by letter, which a table can do.
+        self._spelling = is_wordwise and {ord(c): "".join(self._words(c)) for c in " " + _LATIN_LETTERS}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._chunks.encode(texts)
@@ -160,12 +165,16 @@ class BytePairCodec:
             if part in self._special:
                 ids.append(self._special[part])
                 continue
-            text = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-            for word, _ in self._splitter.pre_tokenize_str(text):
+            is_plain = self._spelling and _PLAIN_WORD.fullmatch(part)
+            for word in [part.translate(self._spelling)] if is_plain else self._words(part):
                 symbols = map(self._vocabulary.get, [*word[:-1], word[-1] + self._word_end])
                 ids.extend(merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges))
         return ids.tobytes()
 
+    def _words(self, text: str) -> list[str]:
+        normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+
 
 @lru_cache(maxsize=1)
 def _codec(file_text: str) -> BytePairCodec:
