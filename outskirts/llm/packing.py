@@ -20,7 +20,6 @@ from outskirts.llm.bpe import ship_tokenizer, splits_at_words
 from outskirts.llm.chunks import ChunkEncoder
 from outskirts.llm.packing_plan import Pattern, plan_sequences
 from outskirts.parameters import require_integer
-from outskirts.plans.joins import unused_name
 from outskirts.plans.ranking import number_rows
 from outskirts.plans.scratch import materialize, releases_scratch
 
@@ -54,22 +53,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     gets which place is arbitrary. A length that is null or not in 1 to ``capacity`` is an error.
     """
     require_integer("capacity", capacity, 1)
-    row, rank, run = (unused_name(pieces, name) for name in ("row", "rank", "run"))
-    stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
+    stored = materialize(pieces.selectExpr("length", "monotonically_increasing_id() AS row", "struct(*) AS piece"))
     counts = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"every length must lie between 1 and {capacity}")
 
-    runs = stored.sparkSession.createDataFrame(_runs(plan_sequences(counts, capacity))).select(F.struct("*").alias(run))
-    length, first_rank, n_pieces, per_sequence, first_sequence, offset = (F.col(run)[name] for name in _RUN_FIELDS)
-    place = F.col(rank) - first_rank
-    in_run = (F.col("length") == length) & place.between(0, n_pieces - 1)
-    position = {
-        "sequence_id": first_sequence + F.call_function("div", place, per_sequence),
-        "offset": offset + place % per_sequence * length,
-    }
-    ranked = number_rows(stored, row, ["length"], rank)
-    return ranked.join(F.broadcast(runs), in_run).withColumns(position).drop(row, rank, run)
+    # The number of runs is bounded by the capacity.
+    runs = F.broadcast(stored.sparkSession.createDataFrame(_runs(plan_sequences(counts, capacity))))
+    ranked = number_rows(stored, "row", ["length"], "rank").join(runs, "length")
+    placed = ranked.withColumn("place", F.expr("rank - first_rank")).where("place >= 0 AND place < n_pieces")
+    piece = F.col("piece").withField("sequence_id", F.expr("first_sequence + place DIV per_sequence"))
+    piece = piece.withField("offset", F.expr("offset + place % per_sequence * length"))
+    return placed.select(piece.alias("piece")).select("piece.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
