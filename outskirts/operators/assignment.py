@@ -4,7 +4,10 @@ Centers that prove few are shipped with the tasks, so the points are scanned onc
 that size the centers stay distributed and are searched through a pyramid.
 """
 
-from functools import reduce
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -55,19 +58,28 @@ def clustering_radius(points: DataFrame, centers: DataFrame, key: str = "center_
 
 
 def radius_by_rank(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` centers, each with the ``radius`` that it and the earlier centers achieve together.
-
-    Every point is measured against every one of them, so ``k`` may not exceed ``MAX_SHIPPED_CENTERS``.
-    """
-    if k > MAX_SHIPPED_CENTERS:
-        raise ValueError(f"k must be at most {MAX_SHIPPED_CENTERS}, got {k}; clustering_radius takes any number")
-    first = centers.orderBy("center_rank").limit(k).toArrow()
-    positions = center_positions(first)
-    partial = points.select("x", "y").mapInArrow(
-        lambda batches: prefix_radii(batches, positions), "center_rank int, dist2 double"
-    )
-    radii = partial.groupBy("center_rank").agg(F.sqrt(F.max("dist2")).alias("radius"))
-    return points.sparkSession.createDataFrame(first, centers.schema).join(radii, "center_rank")
+    """The first ``k`` centers, each with the ``radius`` that it and the earlier centers achieve together."""
+    centers = centers.where(F.col("center_rank") <= k)
+    points, parts = points.select("x", "y", F.lit(math.inf).alias("dist2")), []
+    for some in shipments(centers):
+        measure = partial(prefix_radii, centers=center_positions(some), ranks=some["center_rank"].to_numpy())
+        parts.append(points.mapInArrow(measure, "center_rank int, dist2 double"))
+        if len(some) == MAX_SHIPPED_CENTERS:
+            shipped = points.sparkSession.createDataFrame(some)
+            closer = nearest_center(points.withColumnRenamed("dist2", "earlier"), shipped)
+            points = materialize(closer.selectExpr("x", "y", "least(dist2, earlier) AS dist2"))
+    largest = reduce(DataFrame.union, parts, centers.selectExpr("center_rank", "0D AS dist2"))
+    return centers.join(largest.groupBy("center_rank").agg(F.sqrt(F.max("dist2")).alias("radius")), "center_rank")
+
+
+def shipments(centers: DataFrame) -> Iterator[pa.Table]:
+    """The centers in the order of their ``center_rank``, as many at a time as may travel with the tasks."""
+    for first in count(1, MAX_SHIPPED_CENTERS):
+        some = centers.where(F.col("center_rank").between(first, first + MAX_SHIPPED_CENTERS - 1)).toArrow()
+        if len(some):
+            yield some.sort_by("center_rank")
+        if len(some) < MAX_SHIPPED_CENTERS:
+            return
 
 
 def radius_by_layout(points: DataFrame, centers: DataFrame, layout: str) -> DataFrame:
@@ -83,12 +95,12 @@ def radius_by_layout(points: DataFrame, centers: DataFrame, layout: str) -> Data
     else:
         names = pc.unique(few[layout])
         layouts = [center_positions(few.filter(pc.equal(few[layout], name))) for name in names]
-        partial = points.mapInArrow(
+        per_batch = points.mapInArrow(
             lambda batches: farthest_from_layouts(batches, layouts),
             "layout_index bigint, dist2 double, point_id bigint",
         )
         indexed = points.sparkSession.createDataFrame(pa.table({"layout_index": np.arange(len(names)), layout: names}))
-        farthest = partial.groupBy("layout_index").agg(F.expr(_FARTHEST)).join(indexed, "layout_index")
+        farthest = per_batch.groupBy("layout_index").agg(F.expr(_FARTHEST)).join(indexed, "layout_index")
     return farthest.select(
         layout, F.expr("sqrt(farthest.dist2) AS radius"), F.expr("~farthest.flipped_id AS farthest_point_id")
     )

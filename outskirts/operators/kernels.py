@@ -86,16 +86,16 @@ def farthest_from_layouts(batches: Iterator[pa.RecordBatch], layouts: list[np.nd
             yield pa.RecordBatch.from_pylist(found)
 
 
-def prefix_radii(batches: Iterator[pa.RecordBatch], centers: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each ``center_rank``, the largest squared distance from a point to the centers up to that rank."""
+def prefix_radii(batches: Iterator[pa.RecordBatch], centers: np.ndarray, ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each ``center_rank``, the points' largest ``dist2`` once the centers up to that rank have lowered it."""
     largest = np.zeros(len(centers))
     for batch in batches:
         coordinates = _coordinates(batch["x"], batch["y"])
-        best = np.full(len(batch), np.inf)
+        best = batch["dist2"].to_numpy().copy()
         for index, center in enumerate(centers):
             np.minimum(best, squared_distances(coordinates, center), out=best)
             largest[index] = best.max(initial=largest[index])
-    yield pa.record_batch({"center_rank": np.arange(1, len(centers) + 1, dtype=np.int32), "dist2": largest})
+    yield pa.record_batch({"center_rank": ranks.astype(np.int32), "dist2": largest})
 
 
 def distance_histograms(batches: Iterator[pa.RecordBatch], layouts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -163,11 +163,13 @@ def leaf_pair_counts(batches: Iterator[pa.RecordBatch], limits: list[float]) ->
 
 
 def nearest_vectors(batches: Iterator[pa.RecordBatch], centers: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Add the ``center_id`` of each ``vector``'s nearest center (the earliest, if tied) and their ``dist2``."""
+    """Move each ``vector``'s ``center_id`` and ``dist2`` to the earliest of the nearest centers, if that is nearer."""
+    ids, positions = centers["point_id"].to_numpy(), _vectors(centers["vector"].combine_chunks()).T
     for batch in batches:
-        nearest, dist2 = _nearest(_vectors(batch["vector"]), _vectors(centers["vector"].combine_chunks()).T)
-        assigned = batch.append_column("center_id", centers["point_id"].combine_chunks().take(nearest))
-        yield assigned.append_column("dist2", pa.array(dist2))
+        nearest, dist2 = _nearest(_vectors(batch["vector"]), positions)
+        center_id = np.where(dist2 < batch["dist2"].to_numpy(), ids[nearest], batch["center_id"])
+        columns = [batch["point_id"], batch["vector"], center_id, np.minimum(dist2, batch["dist2"])]
+        yield pa.record_batch(columns, batch.column_names)
 
 
 def count_close_vectors(probes: pa.Table, others: pa.Table, limit: float) -> pa.Table:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from outskirts.operators.assignment import MAX_SHIPPED_CENTERS
+from outskirts.operators.assignment import shipments
 from outskirts.operators.kernels import count_close_vectors, nearest_vectors
 from outskirts.operators.traversal import farthest_first
 from outskirts.parameters import require_integer
@@ -28,19 +28,17 @@ def vector_outliers(vectors: DataFrame, max_neighbors: int, k: int, buckets: int
     """Each ``point_id`` with its ``center_id``, the common ``radius``, ``is_outlier`` and an outlier's ``neighbors``.
 
     No grid helps in many dimensions, but the clusters do: most vectors find enough neighbors in one block of their
-    own cluster. Only the others are compared with all vectors, block against block. The centers travel with the
-    tasks, so ``k`` may not exceed ``MAX_SHIPPED_CENTERS``.
+    own cluster. Only the others are compared with all vectors, block against block.
     """
     require_integer("max_neighbors", max_neighbors, 0)
     require_integer("buckets", buckets, 1)
-    if k > MAX_SHIPPED_CENTERS:
-        raise ValueError(f"k must be at most {MAX_SHIPPED_CENTERS}, got {k}")
     vectors = vectors.select(F.col("point_id").cast("bigint"), F.col("vector").cast("array<double>"))
     coreset = farthest_first(vectors.withColumn("bucket", F.pmod("point_id", buckets)), k, ["bucket"], "vector")
-    centers = farthest_first(materialize(coreset), k, vector="vector", max_group_rows=k * buckets)
+    centers = materialize(farthest_first(materialize(coreset), k, vector="vector", max_group_rows=k * buckets))
 
-    assign = partial(nearest_vectors, centers=centers.toArrow().sort_by("center_rank"))
-    assigned = vectors.mapInArrow(assign, "point_id bigint, vector array<double>, center_id bigint, dist2 double")
+    assigned = vectors.selectExpr("*", "0L AS center_id", "double('inf') AS dist2")
+    for some in shipments(centers):
+        assigned = assigned.mapInArrow(partial(nearest_vectors, centers=some), assigned.schema.toNullable())
     assigned, measured = materialize_measured(assigned, radius2=F.max("dist2"))
     radius2 = measured["radius2"] or 0.0
 

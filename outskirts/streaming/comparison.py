@@ -19,7 +19,8 @@ from outskirts.streaming.items import QUARANTINE_SCHEMA
 from outskirts.streaming.job import StreamJob
 from outskirts.streaming.steps import first_deliveries, without_parsed_text
 
-MAX_PORTS = 1024
+# As many as there are port numbers.
+MAX_PORTS = 1 << 16
 COMPACT_EVERY = 16
 
 _ITEM = ["port", "item"]
@@ -29,7 +30,7 @@ _LINE_NUMBER_BITS = 36
 class PrefixSummaries(StreamJob):
     """Keep the exact histogram, a reservoir and a sticky table of the first ``n`` items of each port, then stop.
 
-    ``lengths`` has one row of ``port`` and ``n`` for each of up to ``MAX_PORTS`` ports. The stream has ``port``,
+    ``lengths`` has one row of ``port`` and ``n`` for each port to follow. The stream has ``port``,
     ``line`` and, if its source numbers the lines, ``seq``; repeated deliveries of a ``seq`` then count once. Lines
     without a ``seq``, such as those of a socket, are numbered here by their ``origin`` and their place in it. Items
     are the lines' integers or, with ``raw``, their unchanged text.

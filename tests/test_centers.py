@@ -160,6 +160,16 @@ def test_few_centers_need_no_shuffle_of_the_points(spark):
     assert "Exchange" not in plan_of(assignment.nearest_center(frame(spark, TEN_POINTS), centers))
 
 
+@pytest.mark.parametrize("k", [0, 4, 5])
+def test_radius_by_rank_equals_brute_force(spark, limits, k):
+    points = scattered(12, 100)
+    picks = brute_force.traversal(points, 7)
+    centers = frame(spark, ranked(picks), f"center_rank int, {POINT}")
+    assert rows_of(assignment.radius_by_rank(frame(spark, points), centers, k)) == [
+        (*row, brute_force.radius(points, picks[: row[0]])) for row in ranked(picks[:k])
+    ]
+
+
 def test_radius_by_layout_equals_brute_force(spark, limits):
     points = [*scattered(8, 200), (-7, 90.0, 90.0), (-9, 90.0, 90.0)]
     layouts = {"a": scattered(9, 1), "A ": scattered(10, 12)}
@@ -206,6 +216,7 @@ def test_ten_thousand_discards_give_the_same_rows_for_two_shard_sizes(spark, mon
 @pytest.mark.parametrize("block, k", [(10, 40), (4096, 25), (30, 500)])
 def test_vector_outliers_equal_brute_force(spark, monkeypatch, block, k):
     monkeypatch.setattr(vectors, "VECTORS_PER_BLOCK", block)
+    monkeypatch.setattr(assignment, "MAX_SHIPPED_CENTERS", 2 * block)
     monkeypatch.setattr(brute_force, "dist2", lambda a, b: reduce(add, ((p - q) * (p - q) for p, q in zip(a[1], b[1]))))
     draw = random.Random(5)
     rows = [(n - 20, tuple(1000 + round(draw.gauss(0, 1.5)) / 10 * (n % 3 > 0) for _ in range(4))) for n in range(200)]
