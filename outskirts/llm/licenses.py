@@ -6,6 +6,7 @@ one generated loop. Only the surroundings of the hits are shuffled. No Python ru
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +16,10 @@ from outskirts.llm.expressions import let, terms
 from outskirts.llm.license_templates import TEMPLATES, Template
 from outskirts.parameters import require_fraction, require_integer
 from outskirts.plans.joins import in_memory
+from outskirts.plans.scratch import materialize
 
 SHINGLE_WORDS = 3
-MAX_INDEX_ROWS = 5_000_000
+MAX_INDEX_ROWS = 1_000_000
 
 # In shingles. Any run of a piece's length lies wholly inside one window, and any template inside one section.
 WINDOW = 8
@@ -40,34 +42,19 @@ def scan_licenses(
     is chosen so that a match is missed with at most ``miss_probability``; see :func:`bands_needed`.
 
     Texts that are null or shorter than three words match nothing. Rows that share a ``doc_id``, or lack one, are
-    reported together. Templates shorter than three words, or too many to broadcast, are an error.
+    reported together. A template shorter than three words is an error.
     """
     listed = docs.sparkSession.createDataFrame(pa.Table.from_pylist([t._asdict() for t in templates]))
     known = in_memory(listed.select("*", F.xxhash64(*Template._fields).alias("template"), _shingles()).drop("text"))
     sizes = [row[0] for row in known.select(F.size("shingles")).collect()]
     bands = max(bands_needed(size, min_containment, miss_probability, rows_per_band) for size in set(sizes))
-    if sum(sizes) * bands > MAX_INDEX_ROWS:
-        raise ValueError(f"the templates would need more than {MAX_INDEX_ROWS} index rows; scan for them in parts")
-
-    pieces = known.withColumn("at", F.expr(f"explode(sequence(0, greatest(size(shingles) - {PIECE}, 0)))"))
-    index = _with_band_keys(pieces, PIECE, bands, rows_per_band).selectExpr("key", "template", "size(shingles) AS size")
 
+    # An index that is too large for one broadcast is split, and the texts are scanned once for each part.
+    n_parts = math.ceil(sum(sizes) * bands / MAX_INDEX_ROWS)
     sections = _sections(docs, overlap=max(sizes) + WINDOW)
-    windows = sections.withColumn("at", F.expr(f"explode(sequence(0, size(shingles) - 1, {STRIDE}))"))
-    hits = _with_band_keys(windows, WINDOW, bands, rows_per_band).join(F.broadcast(index.distinct()), "key")
-    begin = F.greatest(F.col("at") - F.col("size"), F.lit(0))
-    stretch = F.slice("shingles", begin + 1, 2 * F.col("size") + WINDOW).alias("stretch")
-    candidates = hits.select("doc_id", "template", (F.col("section") + begin).alias("begin"), stretch).distinct()
-
-    shared = F.array_intersect("stretch", "shingles")
-    verified = candidates.join(F.broadcast(known), "template").select(
-        "doc_id",
-        "family",
-        "license",
-        (F.size(shared) / F.size(F.array_distinct("shingles"))).alias("containment"),
-        (F.col("begin") + F.array_position("stretch", F.get(shared, 0)) - 1).alias("first_word"),
-    )
-    return _best_of_families(verified.where(F.col("containment") >= min_containment))
+    parts = (known.where(F.pmod("template", n_parts) == part) for part in range(n_parts))
+    matches = [_verified(_candidates(sections, some, bands, rows_per_band), some, min_containment) for some in parts]
+    return _best_of_families(reduce(DataFrame.union, map(materialize, matches[1:]), matches[0]))
 
 
 def bands_needed(template_size: int, min_containment: float, miss_probability: float, rows_per_band: int) -> int:
@@ -86,6 +73,30 @@ def bands_needed(template_size: int, min_containment: float, miss_probability: f
     return math.ceil(math.log(miss_probability) / math.log(1 - similarity**rows_per_band))
 
 
+def _candidates(sections: DataFrame, known: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """The ``stretch`` of shingles around each window that shares a band with a piece of a ``template``."""
+    pieces = known.withColumn("at", F.expr(f"explode(sequence(0, greatest(size(shingles) - {PIECE}, 0)))"))
+    index = _with_band_keys(pieces, PIECE, bands, rows_per_band).selectExpr("key", "template", "size(shingles) AS size")
+
+    windows = sections.withColumn("at", F.expr(f"explode(sequence(0, size(shingles) - 1, {STRIDE}))"))
+    hits = _with_band_keys(windows, WINDOW, bands, rows_per_band).join(F.broadcast(index.distinct()), "key")
+    begin = F.greatest(F.col("at") - F.col("size"), F.lit(0))
+    stretch = F.slice("shingles", begin + 1, 2 * F.col("size") + WINDOW).alias("stretch")
+    return hits.select("doc_id", "template", (F.col("section") + begin).alias("begin"), stretch).distinct()
+
+
+def _verified(candidates: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
+    shared = F.array_intersect("stretch", "shingles")
+    verified = candidates.join(F.broadcast(known), "template").select(
+        "doc_id",
+        "family",
+        "license",
+        (F.size(shared) / F.size(F.array_distinct("shingles"))).alias("containment"),
+        (F.col("begin") + F.array_position("stretch", F.get(shared, 0)) - 1).alias("first_word"),
+    )
+    return verified.where(F.col("containment") >= min_containment)
+
+
 def _shingles() -> Column:
     def hashed(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))

@@ -50,7 +50,9 @@ def test_scattered_shingles_are_no_notice_and_bands_may_have_several_rows(spark)
     assert rows_of(found) == [(1, "MIT", 1.0, 0)]
 
 
-def test_odd_rows_ties_and_clashing_columns(spark):
+@pytest.mark.parametrize("max_index_rows", [15_000, 1_000_000])
+def test_odd_rows_ties_and_clashing_columns(spark, monkeypatch, max_index_rows):
+    monkeypatch.setattr(licenses, "MAX_INDEX_ROWS", max_index_rows)
     both = "CC BY 4.0 or CC BY-SA 4.0"
     rows = [*enumerate(ODD_TEXTS), (50, both), (50, both), (None, "All rights reserved")]
     docs = frame(spark, [(*row, 1, 2) for row in rows], f"{DOCUMENT}, license int, key int")

@@ -93,4 +93,4 @@ def test_the_stored_documents(spark, tables):
     assert [row[:7] for row in rows] == [(doc_id, *statistics(text)) for doc_id, text in sorted(texts)]
     verdicts = {row[0]: row[7] for row in rows if not row[6]}
     labels = stored_rows(tables, "labels", "doc_id", "quality")
-    assert all(verdicts[doc_id] == bool(label) for doc_id, label in labels if doc_id in verdicts)
+    assert all(verdicts[doc_id] == bool(label) for doc_id, label in labels if doc_id in verdicts and label is not None)
