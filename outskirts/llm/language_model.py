@@ -38,6 +38,8 @@ _TOKENS_PER_SCORED_WINDOW = 1 << 14
 
 # Parameters are averaged as integers in these units, so that the order of the sum does not matter.
 _PARAMETER_UNIT = 2.0**-20
+_TOKENS_PER_WEIGHT = 1024
+_PARAMETERS_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -106,10 +108,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     for number in range(training.rounds):
         train = partial(_train_copy, network=network, lexicon=lexicon, training=training)
         share = texts.where(F.shiftright(ticket, number) == 1)
-        changes = batches.map_batches(share, train, "n_tokens long, change array<long>")
-        entries = changes.selectExpr("CAST(n_tokens AS decimal(18))", "posexplode(change)")
-        mean = entries.groupBy("pos").agg(F.expr("double(sum(n_tokens * col)) / sum(n_tokens) AS change")).toArrow()
-        network.parameters[mean["pos"].to_numpy()] += _PARAMETER_UNIT * mean["change"].to_numpy()
+        copies = batches.map_batches(share, train, "weight long, first long, change array<long>")
+        _apply_mean_change(network.parameters, copies)
     return LanguageModel(network, lexicon, word_counts, n_tokens, n_distinct)
 
 
@@ -121,7 +121,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     or empty text is the end token alone. Rows with null or repeated ids are each scored; other columns are dropped.
     """
     score = partial(_score_texts, network=model.network, lexicon=model.lexicon)
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
+    schema = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, score double"
     scored = batches.map_batches(docs.select(F.col("doc_id").cast("long"), batches.text_or_empty()), score, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
@@ -165,6 +165,14 @@ def text_log_likelihoods(network: Network, stream: np.ndarray, lengths: np.ndarr
     return totals
 
 
+def _apply_mean_change(parameters: np.ndarray, copies: DataFrame) -> None:
+    """Add the weighted mean of the copies' changes, which come in rows of a few parameters from ``first`` on."""
+    means = (F.expr(f"sum(weight * get(change, {place})) / sum(weight)") for place in range(_PARAMETERS_PER_ROW))
+    mean = copies.groupBy("first").agg(F.array(*means).alias("change")).toArrow().sort_by("first")
+    if len(mean):
+        parameters += _PARAMETER_UNIT * pc.list_flatten(mean["change"]).drop_null().to_numpy()
+
+
 def _lexicon(word_counts: DataFrame, vocabulary: int) -> tuple[Lexicon, int, int]:
     """The lexicon and the numbers of all and of distinct tokens. A histogram of counts bounds what is fetched."""
     level = F.floor(4 * F.log2("count"))
@@ -191,7 +199,7 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def _stream(symbols: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
     """The words' symbols with ``END`` after each text."""
-    stream = np.full(len(owner) + n_texts, END)
+    stream = np.full(len(owner) + n_texts, END, np.int32)
     stream[np.arange(len(owner)) + owner] = symbols
     return stream
 
@@ -228,30 +236,39 @@ def _train_copy(rows: batches.Batches, network: Network, lexicon: Lexicon, train
                 optimizer.step(gradient, rate)
     if n_tokens:
         change = np.rint((trained.parameters - network.parameters) / _PARAMETER_UNIT).astype(np.int64)
-        yield pa.record_batch({"n_tokens": [n_tokens], "change": [change]})
+        firsts = np.arange(0, len(change), _PARAMETERS_PER_ROW)
+        weight = np.full(len(firsts), math.ceil(n_tokens / _TOKENS_PER_WEIGHT))
+        runs = pa.ListArray.from_arrays(np.append(firsts, len(change)), change)
+        yield pa.record_batch({"weight": weight, "first": firsts, "change": runs})
 
 
 def _score_texts(rows: batches.Batches, network: Network, lexicon: Lexicon) -> batches.Batches:
-    counts = np.append(lexicon.counts, 0)
-    log_frequencies = np.log10(lexicon.symbol_frequencies())
+    """Words are looked up slice by slice. The network takes a whole batch, so that its long texts share their steps."""
     for batch in rows:
-        for part in batches.slices(batch["text"], _SLICE_BYTES):
-            words, owner = _words(batch["text"][part])
-            codes, per_text = words.indices.to_numpy(), partial(np.bincount, minlength=part.stop - part.start)
-            symbols, ranks = lexicon.look_up(words.dictionary, among=len(lexicon.words))
-            log_counts = np.log10(counts[ranks] + SMOOTHING)
-            log_shares = log_counts - log_frequencies[symbols]
-
-            is_rare = (counts[ranks] == 0)[codes]
-            n_words, n_rare = per_text(owner), per_text(owner[is_rare])
-            symbol_logs = text_log_likelihoods(network, _stream(symbols[codes], owner, len(n_words)), n_words + 1)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][part],
-                    "n_tokens": n_words + 1,
-                    "n_known": n_words - n_rare + (lexicon.n_texts > 0),
-                    "log_counts": per_text(owner, log_counts[codes]) + log_frequencies[END],
-                    "score": symbol_logs / math.log(10) + per_text(owner, log_shares[codes]),
-                    "rare": pa.ListArray.from_arrays(batches.offsets_of(n_rare), words.dictionary.take(codes[is_rare])),
-                }
-            )
+        parts = batches.slices(batch["text"], _SLICE_BYTES)
+        streams, counted = zip(*(_looked_up(batch[part], lexicon) for part in parts))
+        texts = pa.Table.from_batches(counted)
+        symbol_logs = text_log_likelihoods(network, np.concatenate(streams), texts["n_tokens"].to_numpy())
+        score = symbol_logs / math.log(10) + texts["log_shares"].to_numpy()
+        yield from texts.drop("log_shares").append_column("score", pa.array(score)).to_batches()
+
+
+def _looked_up(docs: pa.RecordBatch, lexicon: Lexicon) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The texts' stream of symbols, and for each text what its words' counts add to its scores."""
+    words, owner = _words(docs["text"])
+    codes, per_text = words.indices.to_numpy(), partial(np.bincount, minlength=len(docs))
+    symbols, ranks = lexicon.look_up(words.dictionary, among=len(lexicon.words))
+    counts, log_frequencies = np.append(lexicon.counts, 0)[ranks], np.log10(lexicon.symbol_frequencies())
+    log_counts = np.log10(counts + SMOOTHING)
+
+    rare = np.flatnonzero((counts == 0)[codes])
+    n_words, n_rare = per_text(owner), per_text(owner[rare])
+    columns = {
+        "doc_id": docs["doc_id"],
+        "n_tokens": n_words + 1,
+        "n_known": n_words - n_rare + (lexicon.n_texts > 0),
+        "log_counts": per_text(owner, log_counts[codes]) + log_frequencies[END],
+        "log_shares": per_text(owner, (log_counts - log_frequencies[symbols])[codes]).astype(float),
+        "rare": pa.ListArray.from_arrays(batches.offsets_of(n_rare), words.dictionary.take(codes[rare])),
+    }
+    return _stream(symbols[codes], owner, len(docs)), pa.record_batch(columns)
