@@ -7,6 +7,7 @@ of points and discards.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from outskirts.operators import grid
 from outskirts.operators.assignment import center_positions, nearest_center
-from outskirts.operators.kernels import CLEARING_REACHES, distance_histograms, greedy_blocks
+from outskirts.operators.kernels import distance_histograms, greedy_covers
 from outskirts.operators.traversal import farthest_first
 from outskirts.parameters import require_integer
 from outskirts.plans.joins import lookup
@@ -61,31 +62,37 @@ def _best_centers(points: DataFrame, k: int, discards: int) -> pa.Table:
         radii = [picks["gap"][k].as_py() / 2 ** (rung / _RUNGS_PER_HALVING) for rung in rungs]
         if radii[0] < _FINEST_RADIUS * magnitude:
             break
-        covers = _greedy_covers(points, radii, k)
-        tries = covers.group_by(["radius", "clearing"], use_threads=False).aggregate([]).to_pylist()
-        is_try = [(pc.field("radius") == t["radius"]) & (pc.field("clearing") == t["clearing"]) for t in tries]
-        best, is_exact = _tightest(points, [best, *(covers.filter(mask).select(_CENTER) for mask in is_try)], discards)
-        guaranteed = covers.filter(pc.field("clearing") == max(CLEARING_REACHES))
-        if is_exact or n_points - pc.min(guaranteed["covered"]).as_py() > discards:
+        covers = _covers(points, radii, k)
+        falls_short = pc.field("covered") < n_points - discards
+        best, is_exact = _tightest(points, [best, *_promising(covers, falls_short)], discards)
+        if is_exact or len(covers.filter(falls_short & (pc.field("variant") == 0))):
             break
     return best
 
 
-def _greedy_covers(points: DataFrame, radii: list[float], k: int) -> pa.Table:
-    """For each ``radius`` and ``clearing``, up to ``k`` centers and the weight ``covered`` by them."""
-    by = ["radius"]
+def _promising(covers: pa.Table, falls_short: pc.Expression) -> Iterator[pa.Table]:
+    """Of each variant, the centers at the smallest radius that covers enough and at the largest that does not."""
+    for variant in pc.unique(covers["variant"]):
+        for outcome, extreme in ((~falls_short, pc.min), (falls_short, pc.max)):
+            if len(tries := covers.filter(outcome & (pc.field("variant") == variant))):
+                yield tries.filter(pc.field("radius") == extreme(tries["radius"])).select(_CENTER)
+
+
+def _covers(points: DataFrame, radii: list[float], k: int) -> pa.Table:
+    """For each ``radius`` and ``variant``, up to ``k`` centers and the weight ``covered`` by them."""
+    by, reach = ["radius"], grid.BLOCK_REACH
     located = grid.assign_cells(points.withColumn("radius", F.explode(F.lit(radii))), "radius")
     lowest = (F.min_by(column, "point_id").alias(column) for column in _CENTER)
     cells = materialize(located.groupBy(*by, *grid.CELL).agg(F.count("*").alias("size"), *lowest))
 
-    changed_per_pick = (2 * (max(CLEARING_REACHES) + grid.BLOCK_REACH) + 1) ** 2
+    changed_per_pick = (2 * 4 * reach + 1) ** 2
     order = [F.desc("n7"), F.desc("n3"), *grid.CELL]
     heaviest = materialize(top_per_group(grid.cell_neighborhoods(cells, by), by, order, k * changed_per_pick))
-    needed = grid.cells_near(cells, heaviest, grid.BLOCK_REACH, by)
-    ranked = needed.join(heaviest.select(*by, *grid.CELL, "rank", "n7"), [*by, *grid.CELL], "left")
-    schema = "radius double, point_id bigint, x double, y double, clearing bigint, covered bigint"
-    covers = ranked.groupBy(*by).applyInArrow(lambda rows: greedy_blocks(rows, k), schema)
-    return covers.toArrow().sort_by([(column, "ascending") for column in ("radius", "clearing", "point_id")])
+    needed = grid.cells_near(cells, heaviest, reach, by)
+    ranked = needed.join(heaviest.select(*by, *grid.CELL, "rank"), [*by, *grid.CELL], "left")
+    schema = "radius double, point_id bigint, x double, y double, variant bigint, covered bigint"
+    covers = ranked.groupBy(*by).applyInArrow(lambda rows: greedy_covers(rows, k, reach), schema)
+    return covers.toArrow().sort_by([(column, "ascending") for column in ("radius", "variant", "point_id")])
 
 
 def _tightest(points: DataFrame, layouts: list[pa.Table], discards: int) -> tuple[pa.Table, bool]:

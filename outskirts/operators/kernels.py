@@ -18,8 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Searches reach slightly further than needed, so that rounding cannot lose a point at the boundary.
 _REACH_MARGIN = 1.001
 
-# In cells. Clearing three times a block's reach gives the greedy cover its guarantee; less often does better.
-CLEARING_REACHES = (3, 5, 9)
+# In radii: the disk that is weighed and the disk that is emptied. The first variant takes whole blocks of cells, which
+# gives the greedy cover its guarantee; the tighter ones usually do better.
+COVER_VARIANTS = ((np.inf, np.inf), (1, 2), (1, 1.5), (1, 1), (0.93, 0.93), (0.87, 0.87), (0.81, 0.81), (0.76, 0.76))
 
 _PROBES_PER_PRODUCT = 64
 _TESTS_AT_ONCE = 1 << 15
@@ -108,31 +109,37 @@ def distance_histograms(batches: Iterator[pa.RecordBatch], layouts: list[np.ndar
             yield pa.record_batch({"layout": np.full(len(bins), index), "bin": bins, "n": counts})
 
 
-def greedy_blocks(cells: pa.Table, k: int) -> pa.Table:
-    """For each ``clearing``, take the heaviest 7x7 block ``k`` times and empty the cells within that reach of it.
+def greedy_covers(cells: pa.Table, k: int, reach: int) -> pa.Table:
+    """For each ``variant``, take the heaviest disk ``k`` times and empty the cells around it.
 
-    Only the cells with a ``rank`` may be taken, the lowest among equals. Returns their points and the weight
-    ``covered``.
+    A disk lies within ``reach`` cells of its center and the emptied cells within three times that. Only cells with
+    a ``rank`` may be centers, the lowest among equals. Returns their points and the weight ``covered``.
     """
     cells = cells.sort_by("rank")
-    i, j, sizes = (cells[column].to_numpy() for column in ("cell_i", "cell_j", "size"))
-    place = {cell: index for index, cell in enumerate(zip(i.tolist(), j.tolist()))}
+    coordinates, sizes = _coordinates(cells["x"], cells["y"]) / cells["radius"][0].as_py(), cells["size"].to_numpy()
+    names = list(zip(cells["cell_i"].to_pylist(), cells["cell_j"].to_pylist()))
+    place = {name: index for index, name in enumerate(names)}
 
-    def around(index: int, reach: int) -> list[int]:
-        spans = (range(at - reach, at + reach + 1) for at in (i[index], j[index]))
-        return [place[cell] for cell in product(*spans) if cell in place]
+    def around(index: int, steps: int) -> list[int]:
+        spans = (range(at - steps, at + steps + 1) for at in names[index])
+        return [place[name] for name in product(*spans) if name in place]
 
+    ranked = range(len(cells) - cells["rank"].null_count)
+    members, centers = np.array(sorted((member, center) for center in ranked for member in around(center, reach))).T
+    dist2 = squared_distances(coordinates[:, members], coordinates[:, centers])
     covers = []
-    for clearing in CLEARING_REACHES:
-        left, gains, picks = sizes.copy(), cells["n7"].fill_null(0).to_numpy().copy(), []
+    for variant, (disk, emptied) in enumerate(COVER_VARIANTS):
+        member, center = members[dist2 <= disk * disk], centers[dist2 <= disk * disk]
+        starts = member.searchsorted(np.arange(len(cells) + 1))
+        left, gains, picks = sizes.copy(), np.bincount(center, sizes[member]), []
         while len(picks) < k and gains.max() > 0:
-            picks.append(gains.argmax())
-            for cell in around(picks[-1], clearing):
-                if left[cell]:
-                    gains[around(cell, min(CLEARING_REACHES))] -= left[cell]
-                    left[cell] = 0
+            picks.append(pick := gains.argmax())
+            nearby = np.array(around(pick, 3 * reach))
+            for cell in nearby[squared_distances(coordinates[:, nearby], coordinates[:, pick]) <= emptied * emptied]:
+                gains[center[starts[cell] : starts[cell + 1]]] -= left[cell]
+                left[cell] = 0
         cover = cells.select(["radius", "point_id", "x", "y"]).take(picks)
-        cover = cover.append_column("clearing", pa.repeat(clearing, len(picks)))
+        cover = cover.append_column("variant", pa.repeat(variant, len(picks)))
         covers.append(cover.append_column("covered", pa.repeat((sizes - left).sum(), len(picks))))
     return pa.concat_tables(covers)
 
