@@ -1,8 +1,10 @@
 """Running NumPy and Arrow steps over Spark's batches of texts, a bounded number of bytes at a time."""
 
+import functools
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,9 @@ SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 14
 
 Batches = Iterator[pa.RecordBatch]
+Model = TypeVar("Model")
+
+_kept: dict[tuple[Callable, Any], Any] = {}
 
 
 def array_function(kernel: Callable[[pa.Array], pa.Array], result_type: str, column: Column) -> Column:
@@ -47,6 +52,22 @@ def map_group_pairs(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(lambda a, b: kernel(a, b), schema)
 
 
+def kept_in_worker(build: Callable[[Any], Model]) -> Callable[[Any], Model]:
+    """Reuse what ``build`` makes from one argument across the tasks of a Python worker.
+
+    All such functions share one place, so a worker that moves on to the next stage of a job lets go of the last.
+    """
+
+    @functools.wraps(build)
+    def cached(source: Any) -> Model:
+        if (build, source) not in _kept:
+            _kept.clear()
+            _kept[build, source] = build(source)
+        return _kept[build, source]
+
+    return cached
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit("")).alias("text")
 

@@ -8,7 +8,7 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -176,7 +176,7 @@ class BytePairCodec:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
 
-@lru_cache(maxsize=1)
+@batches.kept_in_worker
 def _codec(file_text: str) -> BytePairCodec:
     """One codec per Python worker, so that its cache of chunks outlasts a task."""
     return BytePairCodec(file_text)

@@ -2,15 +2,16 @@
 
 import string
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from outskirts.llm import batches
 
-MAX_CACHED_CHUNKS = 600_000
-_MAX_CACHED_CHARS = 32
+MAX_CACHED_CHUNKS = 1_000_000
+_MAX_CACHED_BYTES = 32
+_ENCODED = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
 
 # The punctuation before which a word is cut off. Marks that special tokens are spelled with are left out.
 CUT_PUNCTUATION = b"!\"#$%&'()*+,-./:;=?@"
@@ -33,7 +34,7 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], cut: bool) -> None:
         self._encode_chunks, self._cut = encode_chunks, cut
-        self._cache: dict[str, bytes] = {}
+        self._cache = _ENCODED.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = batches.utf8_bytes(texts)
@@ -48,19 +49,20 @@ class ChunkEncoder:
         chunks = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
 
         coded = chunks.dictionary_encode()
-        packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, chunk_offsets = batches.utf8_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+        ids, chunk_offsets = batches.utf8_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
         return pa.ListArray.from_arrays(chunk_offsets[borders.searchsorted(text_offsets)] // 4, ids.view("<i4"))
 
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
-        packed = list(map(self._cache.get, chunks))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(missing, self._encode_chunks([chunks[index] for index in missing])):
-            packed[index] = ids
-            if len(chunks[index]) <= _MAX_CACHED_CHARS:
-                self._cache[chunks[index]] = ids
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. The cache is an Arrow table, a quarter the size of a dict of the same entries."""
+        cached = self._cache.filter(pc.is_in(self._cache["chunk"], chunks))
+        missing = chunks.filter(pc.invert(pc.is_in(chunks, cached["chunk"])))
+        added = pa.table([missing, self._encode_chunks(missing.to_pylist())], _ENCODED)
+
+        short = added.filter(pc.less_equal(pc.binary_length(missing), _MAX_CACHED_BYTES))
+        self._cache = pa.concat_tables([self._cache, short]) if len(short) else self._cache
         if len(self._cache) > MAX_CACHED_CHUNKS:
             # Frequent chunks tend to be met first, so the newest entries are the ones to go.
-            for chunk in list(islice(reversed(self._cache), len(self._cache) - 3 * MAX_CACHED_CHUNKS // 4)):
-                del self._cache[chunk]
-        return packed
+            self._cache = self._cache[: 3 * MAX_CACHED_CHUNKS // 4]
+
+        known = pa.concat_tables([cached, added])
+        return known["ids"].take(pc.index_in(chunks, known["chunk"])).combine_chunks()

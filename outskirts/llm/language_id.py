@@ -9,7 +9,7 @@ import math
 import string
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +114,7 @@ def _draw_passages(rows: batches.Batches, size: int) -> batches.Batches:
             yield pa.record_batch({"lang": [lang] * len(draws), "draw": draws, "passage": texts})
 
 
-@lru_cache(maxsize=1)
+@batches.kept_in_worker
 def _parsers(profiles: LanguageProfiles) -> list[CrossParser]:
     return [CrossParser(reference) for reference in profiles.references]
 

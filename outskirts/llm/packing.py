@@ -6,7 +6,7 @@ its place from its rank among the pieces of its length. So the whole corpus is p
 
 import json
 from collections import Counter
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,7 @@ def _cut_pieces(rows: batches.Batches, shipped: Broadcast, end_id: int, capacity
             )
 
 
-@lru_cache(maxsize=1)
+@batches.kept_in_worker
 def _encoder(file_text: str) -> ChunkEncoder:
     """The ``tokenizers`` library behind a cache of chunks; one per Python worker."""
     tokenizer = Tokenizer.from_str(file_text)
