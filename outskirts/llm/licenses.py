@@ -4,18 +4,17 @@ Every overlapping window of every text is hashed into bands and looked up in a b
 one generated loop. Only the surroundings of the hits are shuffled. No Python runs on the executors.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outskirts.llm.expressions import let, terms
 from outskirts.llm.license_templates import TEMPLATES, Template
 from outskirts.parameters import require_fraction, require_integer
-from outskirts.plans.joins import in_memory
 from outskirts.plans.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -44,8 +43,7 @@ def scan_licenses(
     Texts that are null or shorter than three words match nothing. Rows that share a ``doc_id``, or lack one, are
     reported together. A template shorter than three words is an error.
     """
-    listed = docs.sparkSession.createDataFrame(pa.Table.from_pylist([t._asdict() for t in templates]))
-    known = in_memory(listed.select("*", F.xxhash64(*Template._fields).alias("template"), _shingles()).drop("text"))
+    known = _shingled_templates(docs.sparkSession, templates)
     sizes = [row[0] for row in known.select(F.size("shingles")).collect()]
     bands = max(bands_needed(size, min_containment, miss_probability, rows_per_band) for size in set(sizes))
 
@@ -73,6 +71,14 @@ def bands_needed(template_size: int, min_containment: float, miss_probability: f
     return math.ceil(math.log(miss_probability) / math.log(1 - similarity**rows_per_band))
 
 
+def _shingled_templates(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Each template's ``license``, ``family`` and ``shingles``, with a hash that names it as ``template``."""
+    as_json = F.lit(json.dumps([template._asdict() for template in templates]))
+    parsed = F.from_json(as_json, "array<struct<license: string, family: string, text: string>>")
+    listed = spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return materialize(listed.select("license", "family", F.xxhash64(*Template._fields).alias("template"), _shingles()))
+
+
 def _candidates(sections: DataFrame, known: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
     """The ``stretch`` of shingles around each window that shares a band with a piece of a ``template``."""
     pieces = known.withColumn("at", F.expr(f"explode(sequence(0, greatest(size(shingles) - {PIECE}, 0)))"))
