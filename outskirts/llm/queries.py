@@ -33,6 +33,16 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warc.index_pages(warc.read_archives(files))
 
 
+ARCHIVED_PAGES_SQL = f"""
+    WITH payloads AS (
+        SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS last_id FROM pages),
+    records AS (
+        SELECT *, strlen(payload) >= {warc.MIN_REVISIT_BYTES} AND page_id < last_id AS is_revisit FROM payloads)
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+           if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, last_id, NULL) AS refers_to
+    FROM records"""
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = load_table(spark, sf_dir, "documents")

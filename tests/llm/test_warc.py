@@ -4,13 +4,15 @@ import io
 import random
 import zlib
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from outskirts.llm import queries, warc, warc_records
 from outskirts.llm.warc_records import encode_record, labelled_digest, read_records
 from outskirts.plans import joins
 from tests.llm.corpus import ODD_TEXTS, stored_rows
-from tests.support import frame, in_order, rows_of
+from tests.support import arrow_table, frame, in_order, rows_of
 
 PAGE = "page_id bigint, url string, html string"
 
@@ -25,6 +27,12 @@ def expected_index(pages):
     return in_order(rows)
 
 
+def index_by_sql(folder):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/pages.parquet").create_view("pages")
+        return in_order(database.sql(queries.ARCHIVED_PAGES_SQL).fetchall())
+
+
 def resource(block):
     return encode_record({"WARC-Type": "resource", "WARC-Payload-Digest": labelled_digest(block)}, block, 6)
 
@@ -112,6 +120,13 @@ def test_other_writers_conventions():
     assert read(b"") == []
 
 
+def test_a_table_in_which_a_third_of_the_pages_are_one_payload(spark, tmp_path):
+    bodies = ["é" * 500, "é" * 500, "x" * 999, "y" * 1000, "", None]
+    pages = [(n - 9, None, bodies[n % 6]) for n in range(300)]
+    pq.write_table(arrow_table(pages, PAGE), tmp_path / "pages.parquet")
+    assert rows_of(queries.archived_pages(spark, str(tmp_path))) == expected_index(pages) == index_by_sql(tmp_path)
+
+
 def test_the_stored_pages(spark, tables):
     pages = stored_rows(tables, "pages", "page_id", "url", "html")
-    assert rows_of(queries.archived_pages(spark, tables)) == expected_index(pages)
+    assert rows_of(queries.archived_pages(spark, tables)) == expected_index(pages) == index_by_sql(tables)
