@@ -53,18 +53,24 @@ STAGES = [
 ]
 
 
-@releases_scratch
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the stored documents and return the last one's result: where each piece is packed.
 
     Each result is written as Parquet to a new folder under ``output``, named for its stage; ``pii`` there holds the
-    final texts. Without ``output`` the results go to the shared folder, and only the last one is kept.
+    final texts. Without ``output`` they go to the shared folder, where each is removed once the next is written.
     """
-    docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = f"{output}/{name}" if output else scratch_folder(spark, name)
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
-    return docs
+    return _after_stages(spark, sf_dir, len(STAGES), output)
+
+
+@releases_scratch
+def _after_stages(spark: SparkSession, sf_dir: str, n_stages: int, output: str | None) -> DataFrame:
+    """The stored result of the first ``n_stages``. Returning it releases the table of the stage before."""
+    if not n_stages:
+        return load_table(spark, sf_dir, "documents")
+    docs = _after_stages(spark, sf_dir, n_stages - 1, output)
+    name, stage = STAGES[n_stages - 1]
+    folder = f"{output}/{name}" if output else scratch_folder(spark, name)
+    with scratch_scope(spark):
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
