@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -48,6 +51,20 @@ def test_tables_of_which_nothing_is_left(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(tmp_path, documents=[])).collect() == []
 
 
+def test_a_stage_table_goes_once_the_next_is_written_and_the_input_stays(spark, tmp_path, monkeypatch):
+    inputs, on_disk = [], []
+
+    def unchanged(spark, docs, folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        on_disk.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, unchanged) for name in "abcd"])
+    folder = write(tmp_path, documents=[(1, "text", None, None, None)])
+    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == [(1,)]
+    assert on_disk[-1] == [True, False, False, True]
+
+
 def test_the_stored_documents_and_that_only_the_result_stays_on_disk(spark, tables):
     with scratch_scope(spark) as folders:
         packed = corpus_pipeline.run(spark, tables)
