@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from outskirts.llm import batches
 from outskirts.parameters import require_integer
 from outskirts.plans.ranking import top_per_group
-from outskirts.plans.scratch import materialize_counted
+from outskirts.plans.scratch import materialize_measured
 
-ROWS_PER_SHARD = 16_384
-QUERIES_PER_BLOCK = 8_192
+# Every shard meets every block, so the larger they are, the fewer copies are shuffled. Long vectors make them smaller.
+ROWS_PER_SHARD = 65_536
+QUERIES_PER_BLOCK = 65_536
+COMPONENTS_PER_PART = 1 << 22
+
+# The postings of a term that this share of the rows hold are kept by position, without row numbers.
+_DENSE_SHARE = 1 / 8
 
 # By Cauchy-Schwarz, no score and no partial sum of vectors below this squared length overflows a long.
 _MAX_SQUARED_LENGTH = 9.2e18
@@ -43,11 +48,16 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, skip_own_
     a null, or if it is so long that its product with itself is beyond a long.
     """
     require_integer("k", k, 1)
-    (queries, n_queries), (vectors, n_vectors) = (materialize_counted(_usable(rows)) for rows in (queries, vectors))
-    n_blocks = math.ceil(n_queries / QUERIES_PER_BLOCK) or 1
-    n_shards = math.ceil(n_vectors / ROWS_PER_SHARD) or 1
     spark = vectors.sparkSession
-    n_blocks = max(n_blocks, math.ceil(2 * spark.sparkContext.defaultParallelism / n_shards))
+    queries, n_queries, n_blocks = _stored(queries, QUERIES_PER_BLOCK)
+    vectors, n_vectors, n_shards = _stored(vectors, ROWS_PER_SHARD)
+
+    # To occupy all cores, cut further the side whose parts are larger: that copies the smaller share of the rows.
+    while n_blocks * n_shards < 2 * spark.sparkContext.defaultParallelism:
+        if n_vectors / n_shards >= n_queries / n_blocks:
+            n_shards += 1
+        else:
+            n_blocks += 1
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         home = F.pmod(F.xxhash64("vec_id"), n_own).cast("int")
@@ -66,6 +76,13 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, skip_own_
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _stored(rows: DataFrame, rows_per_part: int) -> tuple[DataFrame, int, int]:
+    """The rows that take part, their number, and the fewest parts that hold them."""
+    table, measured = materialize_measured(_usable(rows), n_components=F.sum(F.size("vector")))
+    parts = max(measured["n_rows"] / rows_per_part, (measured["n_components"] or 0) / COMPONENTS_PER_PART, 1)
+    return table, measured["n_rows"], math.ceil(parts)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -75,27 +92,40 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     shard = shard.sort_by("vec_id")
-    ids, postings = shard["vec_id"].to_numpy(), _postings(shard["vector"].combine_chunks())
-    found = [np.empty((3, 0), np.int64)]
+    ids, vectors = shard["vec_id"].to_numpy(), shard["vector"].combine_chunks()
+    score_type = _score_type(queries["vector"].combine_chunks(), vectors)
+    postings, found = _postings(vectors, score_type), [np.empty((3, 0), np.int64)]
     for query_id, vector in zip(queries["vec_id"].to_pylist(), queries["vector"]):
-        weights, scores = vector.values.to_numpy(), np.zeros(len(ids), np.int64)
+        weights, scores = vector.values.to_numpy().astype(score_type), np.zeros(len(ids), score_type)
         for term in np.flatnonzero(weights[: len(postings)]):
             rows, values = postings[term]
-            np.add.at(scores, rows, weights[term] * values)
+            scores[rows] += weights[term] * values
         best = _highest(scores, k + 1)
         best = (best[ids[best] != query_id] if skip_own_id else best)[:k]
         found.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
-def _postings(vectors: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each dimension, the rows that are not zero there and their values."""
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    starts, postings = batches.offsets_of(lengths), []
+def _score_type(queries: pa.ListArray, vectors: pa.ListArray) -> type:
+    """32-bit integers if no component and no sum of products can overflow them, else 64-bit ones."""
+    largest = (int(np.abs(side.flatten().to_numpy()).max(initial=1)) for side in (queries, vectors))
+    n_terms = int(vectors.value_lengths().to_numpy().max(initial=1))
+    return np.int32 if n_terms * math.prod(largest) < 2**31 else np.int64
+
+
+def _postings(vectors: pa.ListArray, score_type: type) -> list[tuple[np.ndarray | slice, np.ndarray]]:
+    """For each dimension, the rows that are not zero there and their values; for a common one, all rows."""
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy().astype(score_type)
+    starts, rows, postings = batches.offsets_of(lengths), np.arange(len(vectors)), []
     for term in range(lengths.max(initial=0)):
-        rows = np.flatnonzero(lengths > term)
+        rows = rows[lengths[rows] > term]
         weights = values[starts[rows] + term]
-        postings.append((rows[weights != 0], weights[weights != 0]))
+        if np.count_nonzero(weights) < _DENSE_SHARE * len(vectors):
+            postings.append((rows[weights != 0], weights[weights != 0]))
+        else:
+            by_position = np.zeros(len(vectors), score_type)
+            by_position[rows] = weights
+            postings.append((slice(None), by_position))
     return postings
 
 

@@ -30,6 +30,23 @@ def test_sparse_ragged_vectors_full_of_ties(spark, monkeypatch, rows_per_shard,
     assert rows_of(found) == exhaustive(probes, vectors, k, skip_own_id)
 
 
+@pytest.mark.parametrize("largest", [3, 7_327, 7_328, 10**8])
+def test_rare_and_common_terms_on_both_sides_of_32_bit_scores(spark, largest):
+    draw = random.Random(largest)
+    shares = [1.0, 0.5, 0.1, 0.02] * 10
+    vectors = [(n, [draw.randint(-largest, largest) * (draw.random() < share) for share in shares]) for n in range(900)]
+    vectors += [(900, [largest] * 40), (901, [largest] * 40), (902, [-largest] * 40)]
+    probes = vectors[::100]
+    found = search.top_inner_products(frame(spark, probes, VECTOR), frame(spark, vectors, VECTOR), 5)
+    assert rows_of(found) == exhaustive(probes, vectors, 5)
+
+
+def test_long_vectors_are_cut_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(search, "COMPONENTS_PER_PART", 1000)
+    _, n_rows, n_parts = search._stored(frame(spark, [(n, [1] * 250) for n in range(40)], VECTOR), rows_per_part=20)
+    assert (n_rows, n_parts) == (40, 10)
+
+
 def test_nulls_repeats_overflows_and_clashing_columns(spark):
     rows = [(1, [1]), (1, [1]), (2, [2]), (2, [3]), (None, [9]), (3, None), (4, [1, None]), (5, [2**32])]
     vectors = frame(spark, [(*row, "s", "b") for row in rows], f"{VECTOR}, score string, block string")
