@@ -63,16 +63,15 @@ def drop_near_duplicates(
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
     The row with the lowest ``doc_id`` stays, one without an id only if no other has one, and of rows that tie, any.
+    ``docs`` is read more than once, and is copied to the shared folder only if ids repeat.
     """
-    row, bits = unused_name(docs, "row"), unused_name(docs, "fingerprint")
-    added = {bits: fingerprint("text", shingle_words), row: F.monotonically_increasing_id()}
-    hashed = materialize(docs.withColumns(added))
-    precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.col(row).alias("row"))
-    members = hashed.select(F.col(bits).alias("fingerprint"), precedence.alias("leader"))
-    leaders = _group_leaders(members, max_distance)
-    grouped = lookup(members.select("fingerprint", "leader.row"), leaders, ["fingerprint"])
-    dropped = grouped.where("row != leader.row").select(F.col("row").alias(row))
-    return lookup(hashed, dropped, [row], "anti").drop(row, bits)
+    row = unused_name(docs, "row")
+    rows = _told_apart(docs, row)
+    precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.col(row).alias("row")).alias("leader")
+    members = materialize(rows.select(fingerprint("text", shingle_words).alias("fingerprint"), precedence))
+    grouped = lookup(members.withColumnRenamed("leader", "own"), _group_leaders(members, max_distance), ["fingerprint"])
+    dropped = grouped.where("own != leader").select("own.doc_id", F.col("own.row").alias(row))
+    return lookup(rows, dropped, ["doc_id", row], "anti").drop(row)
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -102,6 +101,13 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
     return pairs.where(f"bit_count(a ^ b) <= {max_distance} AND {is_first_find}").select("a", "b")
 
 
+def _told_apart(docs: DataFrame, row: str) -> DataFrame:
+    """Add a column ``row`` that, together with ``doc_id``, names the same single row on every reading."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn(row, F.lit(0))
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+
+
 def _probes(fingerprints: DataFrame, radii: list[int]) -> DataFrame:
     """The buckets within a radius of each ``half`` of fingerprint ``a``. Of two buckets, the higher probes."""
     halves = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(F.lit([0, 1])).alias("half"))

@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from outskirts.llm import queries, simhash
 from outskirts.operators import components
 from outskirts.plans import joins
+from outskirts.plans.scratch import scratch_scope
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, ascii_lower, documents, prose, stored_rows, words_of
 from tests.support import frame, in_order, rows_of
 
@@ -81,6 +82,14 @@ def test_chains_copies_and_odd_rows_are_grouped_and_one_of_each_stays(spark, eit
     assert {row[2:] for row in kept} == {("f", "r")}
 
 
+def test_texts_with_ids_of_their_own_are_not_copied(spark, either_plan):
+    rows = [(None, "a b c"), *((n, "A B C") for n in range(5, 45)), (0, "d e f"), (-1, None), (3, "")]
+    with scratch_scope(spark) as folders:
+        kept = simhash.drop_near_duplicates(frame(spark, rows, DOCUMENT))
+        assert rows_of(kept) == [(-1, None), (0, "d e f"), (5, "A B C")]
+        assert not any("text" in spark.read.parquet(folder).columns for folder in folders)
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
