@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sanitize the texts that hold personal data and bring their ``n_chars`` in line; other rows stay as they are."""
+    """Sanitize the texts that hold personal data or a term that discloses any, and bring their ``n_chars`` in line."""
     spans, clean = unused_name(docs, "spans"), unused_name(docs, "sanitized_text")
     n_chars = F.when(F.size(spans) > 0, F.length(clean)).otherwise(F.col("n_chars"))
     sanitized = pii.sanitize(docs, spans_column=spans, text_column=clean)

@@ -55,7 +55,6 @@ def sanitize(
     remove_at: float = 0.99,
     context_chars: int = 80,
     min_contexts: int = 2,
-    everywhere: bool = False,
     spans_column: str = "spans",
     text_column: str = "sanitized_text",
 ) -> DataFrame:
@@ -63,29 +62,30 @@ def sanitize(
 
     Entities become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. A term whose disclosure of any entity reaches
     ``generalise_at`` becomes its class, ``[NUMBER]``, ``[NAME]`` or ``[WORD]``, and from ``remove_at`` it is removed;
-    see :func:`term_disclosures`. Documents without an entity are left as they are, unless ``everywhere`` is set.
+    see :func:`term_disclosures`. Such terms go from every document, whether or not it holds an entity itself.
 
     A null text has no spans and stays null. Repeated rows are all returned, and count as documents. Only the
-    documents with an entity are stored and shuffled. ``spans_column`` and ``text_column`` name the added columns.
+    documents with an entity or such a term are stored. ``spans_column`` and ``text_column`` name the added columns.
     """
     require_positive("generalise_at", generalise_at)
-    row, entities, revealed = (unused_name(docs, name) for name in ("row", "entities", "revealed"))
-    is_exposed = F.lit(everywhere) | (F.size(find_entities(F.col("text"))) > 0)
-    exposed = docs.where(is_exposed).withColumn(entities, find_entities(F.col("text")))
-    exposed = materialize(exposed.withColumn(row, F.monotonically_increasing_id()))
-
-    mentions = exposed.select(F.col(row).alias("row"), "text", F.col(entities).alias("entities"))
-    revealing = _disclosures(docs, mentions, context_chars, min_contexts).where(F.col("disclosure") >= generalise_at)
+    row, entities, revealed, holds = (unused_name(docs, name) for name in ("row", "entities", "revealed", "holds"))
+    revealing = term_disclosures(docs, context_chars, min_contexts).where(F.col("disclosure") >= generalise_at)
     revealing, n_revealing = materialize_counted(revealing)
+
+    marked = _mark_holders(docs, revealing, holds) if n_revealing else docs.withColumn(holds, F.lit(False))
+    is_exposed = F.col(holds) | (F.size(find_entities(F.col("text"))) > 0)
+    exposed = marked.where(is_exposed).withColumn(entities, find_entities(F.col("text")))
+    exposed = materialize(exposed.withColumn(row, F.monotonically_increasing_id()))
     if n_revealing:
+        mentions = exposed.select(F.col(row).alias("row"), "text", F.col(entities).alias("entities"))
         hits = _term_spans(mentions, revealing, remove_at).toDF(row, revealed)
         exposed = exposed.join(hits.hint("shuffle_hash"), row, "left")
         exposed = exposed.withColumn(entities, F.coalesce(F.concat(entities, revealed), entities))
 
     spans = F.transform(entities, lambda span: span.dropFields("value"))
     changed = exposed.withColumns({spans_column: spans, text_column: _rewritten(F.col("text"), F.col(entities))})
-    unchanged = docs.where(~is_exposed).withColumns({spans_column: F.array().cast(_SPANS), text_column: F.col("text")})
-    return changed.drop(row, entities, revealed).union(unchanged)
+    clean = marked.where(~is_exposed).withColumns({spans_column: F.array().cast(_SPANS), text_column: F.col("text")})
+    return changed.drop(row, entities, revealed).union(clean).drop(holds)
 
 
 def term_disclosures(docs: DataFrame, context_chars: int = 80, min_contexts: int = 2) -> DataFrame:
@@ -135,6 +135,19 @@ def _contexts(text: Column, entities: Column, reach: int) -> Column:
     return let(_widened(F.concat(padding, text, padding)), lambda wide: F.transform(entities, partial(context, wide)))
 
 
+def _mark_holders(docs: DataFrame, revealing: DataFrame, flag: str) -> DataFrame:
+    """``docs`` with a ``flag`` on every text that holds a revealing term, found without the cost of offsets.
+
+    Texts are known by their hash, since ids may be null or repeated. A collision only has a clean text searched.
+    """
+    key = unused_name(docs, "text_hash")
+    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))).alias("term")
+    held = docs.select(F.xxhash64("text").alias(key), words).withColumn("term", F.lower("term"))
+    holders = lookup(held, revealing, ["term"], "semi").select(key).distinct().withColumn(flag, F.lit(True))
+    marked = lookup(docs.withColumn(key, F.xxhash64("text")), holders, [key], "left")
+    return marked.withColumn(flag, F.col(flag).isNotNull()).drop(key)
+
+
 def _term_spans(mentions: DataFrame, revealing: DataFrame, remove_at: float) -> DataFrame:
     """For each ``row`` that has any, the occurrences of revealing terms outside its entities."""
     blanked = _replaced(F.col("text"), F.col("entities"), lambda span, width: F.repeat(F.lit(" "), width))

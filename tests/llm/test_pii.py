@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from outskirts.llm import pii, queries
 from outskirts.plans import joins
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, stored_rows
@@ -90,19 +91,33 @@ def test_revealing_terms_are_generalised_or_removed(spark, monkeypatch, max_broa
         "ask [NAME], room , at [EMAIL] please",
         "😀 write to [EMAIL] or to [WORD] in room ",
         "[NAME] is at [IP] please",
-        *GOSSIP[3:],
+        "[NAME] was here",
+        *GOSSIP[4:],
     ]
     assert list(map(tuple, rows[1][2])) == [("email", 11, 26), ("generalised", 33, 40), ("removed", 49, 51)]
 
 
-def test_on_request_terms_go_from_documents_without_an_entity_too(spark):
-    assert sanitized(documents(spark, [*GOSSIP, None]), generalise_at=0.6, everywhere=True)[3:] == [
+def test_terms_go_from_documents_without_an_entity_too(spark):
+    assert sanitized(documents(spark, [*GOSSIP, None]), generalise_at=0.6)[3:] == [
         "[NAME] was here",
         *GOSSIP[4:],
         None,
     ]
 
 
+def test_the_job_and_the_pipeline_stage_find_a_name_far_from_its_address(spark, tmp_path):
+    texts = [*(f"Quorley {'so ' * n}ann@example.com" for n in range(9)), "Quorley was here", *["so it was"] * 40]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.personal_data(spark, str(tmp_path)), "doc_id", "spans")[9] == (9, "generalised:0:7")
+    cleaned = corpus_pipeline.remove_personal_data(spark, docs, str(tmp_path))
+    assert cleaned.columns == docs.columns
+    assert rows_of(cleaned, "doc_id", "text", "n_chars")[9:] == [
+        (9, "[NAME] was here", 15),
+        *((n, "so it was", 9) for n in range(10, 50)),
+    ]
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(1, "rare a@b.c", 1, 2, 3), (1, "rare a@b.c", 1, 2, 3), (2, None, 4, 5, 6), (None, "", None, None, None)]
     result = pii.sanitize(frame(spark, rows, f"{DOCUMENT}, row int, spans int, entities int"))
