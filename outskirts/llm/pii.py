@@ -92,8 +92,8 @@ def term_disclosures(docs: DataFrame, context_chars: int = 80, min_contexts: int
     """Each lower-case ``term`` that is found near an entity, with its highest ``disclosure`` of any.
 
     P(c) is the share of all documents that hold c. P(c | t) is the share of the documents with t in which it stands
-    within ``context_chars`` of c. A pair counts only if it is seen in ``min_contexts`` different surroundings: copies
-    of one passage are no evidence, or every rare word next to an entity would identify it.
+    within ``context_chars`` of c. A pair counts if it is seen in ``min_contexts`` different texts, or in as many
+    different surroundings. One sighting is no evidence, or every rare word next to an entity would identify it.
     """
     found = docs.select("text", find_entities(F.col("text")).alias("entities")).where("size(entities) > 0")
     return _disclosures(
@@ -104,11 +104,13 @@ def term_disclosures(docs: DataFrame, context_chars: int = 80, min_contexts: int
 def _disclosures(docs: DataFrame, mentions: DataFrame, context_chars: int, min_contexts: int) -> DataFrame:
     require_integer("context_chars", context_chars, 1)
     require_integer("min_contexts", min_contexts, 1)
-    contexts = materialize(mentions.select("row", F.inline(_contexts(F.col("text"), F.col("entities"), context_chars))))
+    around = F.inline(_contexts(F.col("text"), F.col("entities"), context_chars))
+    contexts = materialize(mentions.withColumn("text_hash", F.xxhash64("text")).select("row", "text_hash", around))
     entity_counts = contexts.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
 
-    near = contexts.select("row", "entity", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
-    counts = F.count_distinct("row").alias("n_both"), F.count_distinct("context").alias("n_contexts")
+    near = contexts.withColumn("context", F.xxhash64("terms")).withColumn("term", F.explode("terms"))
+    n_contexts = F.greatest(F.count_distinct("context"), F.count_distinct("text_hash"))
+    counts = F.count_distinct("row").alias("n_both"), n_contexts.alias("n_contexts")
     pairs = materialize(near.groupBy("entity", "term").agg(*counts).where(F.col("n_contexts") >= min_contexts))
 
     occurrences = docs.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,31 @@ def entities(text):
     ]
 
 
+def words(text):
+    return [(match[0].lower(), *match.span()) for match in re.finditer(r"[^\W_]+", text or "")]
+
+
+def revealing_terms(texts, min_contexts=2):
+    n_term = Counter(term for text in texts for term in {word[0] for word in words(text)})
+    holders, sightings = defaultdict(set), defaultdict(list)
+    for row, text in enumerate(texts):
+        for kind, start, end in entities(text):
+            value = text[start:end].lower()
+            entity = kind, re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value
+            around = words(f"{text[:start]} {text[end:]}")
+            near = tuple(term for term, first, last in around if start - 80 <= first and last <= start + 81)
+            holders[entity].add(row)
+            for term in near:
+                sightings[entity, term].append((row, text, near))
+    found = set()
+    for (entity, term), seen in sightings.items():
+        n_both, *evidence = (len(set(column)) for column in zip(*seen))
+        information = math.log(len(texts) / len(holders[entity]))
+        if max(evidence) >= min_contexts and 1 + math.log(n_both / n_term[term]) / information >= 0.9:
+            found.add(term)
+    return found
+
+
 def sanitized(docs, **settings):
     return [text for _, text in rows_of(pii.sanitize(docs, **settings), "doc_id", "sanitized_text")]
 
@@ -77,6 +103,13 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert found == pytest.approx({"77": 1.0, "quorley": disclosure(2, 4), "room": disclosure(2, 18)})
 
 
+def test_a_passage_that_different_texts_share_is_evidence(spark):
+    rule = "-" * 90
+    texts = [f"{opening} {rule} Quorley ann@example.com" for opening in ("hello", "goodbye")]
+    expected = [f"hello {rule}  [EMAIL]", f"goodbye {rule}  [EMAIL]", "other"]
+    assert sanitized(documents(spark, [*texts, "other"])) == expected
+
+
 def test_only_whole_terms_within_reach_are_context(spark):
     docs = documents(spark, ["far near a@b.c next away", "other"])
     assert rows_of(pii.term_disclosures(docs, context_chars=5, min_contexts=1), "term") == [("near",), ("next",)]
@@ -137,8 +170,13 @@ def test_the_stored_documents(spark, tables, compiled_stages):
     result = queries.personal_data(spark, tables)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     texts = sorted(stored_rows(tables, "documents", "doc_id", "text"))
+    revealing = revealing_terms([text for _, text in texts])
     for row, (doc_id, text) in zip(rows_of(result), texts, strict=True):
         listed = ",".join(":".join(map(str, span)) for span in entities(text))
         counts = [sum(span[0] == kind for span in entities(text)) for kind in RULES]
         assert row[:6] == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest())
-        assert row[6].startswith(listed) and bool(row[6]) == bool(listed)
+        for _, start, end in entities(text):
+            text = text[:start] + " " * (end - start) + text[end:]
+        places = [f"{start}:{end}" for term, start, end in words(text) if term in revealing]
+        assert row[6].startswith(listed) and bool(row[6]) == bool(listed or places)
+        assert sorted(re.findall("(?:removed|generalised):([0-9:]+)", row[6])) == sorted(places)
