@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a ``license``. Those of one ``family`` are so much alike that only the best match counts."""
+    """A wording of a ``license``. Those of one ``family`` are so much alike that a passage counts only for the best."""
 
     license: str
     family: str

@@ -37,8 +37,8 @@ def scan_licenses(
     """One row for each ``doc_id`` and ``license`` found, with its ``containment`` and the place of its ``first_word``.
 
     A template matches if one stretch of text holds ``min_containment`` of its three-word shingles, whatever the case
-    and punctuation. Within a family only the licenses that match a document best are reported. The number of bands
-    is chosen so that a match is missed with at most ``miss_probability``; see :func:`bands_needed`.
+    and punctuation. A match gives way only to a better one of its family with which it shares words. The number of
+    bands is chosen so that a match is missed with at most ``miss_probability``; see :func:`bands_needed`.
 
     Texts that are null or shorter than three words match nothing. Rows that share a ``doc_id``, or lack one, are
     reported together. A template shorter than three words is an error.
@@ -92,13 +92,20 @@ def _candidates(sections: DataFrame, known: DataFrame, bands: int, rows_per_band
 
 
 def _verified(candidates: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
-    shared = F.array_intersect("stretch", "shingles")
+    """The matches, each from ``first_word`` to ``last_word``: a run that would lose a shingle if it were shorter."""
+
+    def length_needed(run: Column) -> Column:
+        return F.array_position(run, F.try_element_at(F.array_intersect(run, "shingles"), F.lit(-1))).cast("int")
+
+    shared, end = F.array_intersect("stretch", "shingles"), length_needed(F.col("stretch"))
+    start = end - length_needed(F.reverse(F.slice("stretch", 1, end)))
     verified = candidates.join(F.broadcast(known), "template").select(
         "doc_id",
         "family",
         "license",
         (F.size(shared) / F.size(F.array_distinct("shingles"))).alias("containment"),
-        (F.col("begin") + F.array_position("stretch", F.get(shared, 0)) - 1).alias("first_word"),
+        (F.col("begin") + start).alias("first_word"),
+        (F.col("begin") + end + SHINGLE_WORDS - 2).alias("last_word"),
     )
     return verified.where(F.col("containment") >= min_containment)
 
@@ -135,8 +142,12 @@ def _with_band_keys(rows: DataFrame, width: int, bands: int, rows_per_band: int)
 
 
 def _best_of_families(matches: DataFrame) -> DataFrame:
-    """Each license's best and then earliest match in a document, if no other of its family matches better."""
+    """Each license's best and then earliest match in a document, of those that no better one of its family overlaps.
+
+    Matches meet word by word, not in pairs, so that a text full of notices costs no quadratic time.
+    """
+    words = matches.distinct().withColumn("word", F.explode(F.sequence("first_word", "last_word")))
+    rivals = words.withColumn("best", F.max("containment").over(Window.partitionBy("doc_id", "family", "word")))
+    unbeaten = rivals.groupBy(*matches.columns).agg(F.max("best").alias("best")).where("containment = best")
     earliest_best = F.max_by("first_word", F.struct("containment", -F.col("first_word"))).alias("first_word")
-    found = matches.groupBy("doc_id", "family", "license").agg(F.max("containment").alias("containment"), earliest_best)
-    rank = F.rank().over(Window.partitionBy("doc_id", "family").orderBy(F.desc("containment")))
-    return found.withColumn("rank", rank).where("rank = 1").select("doc_id", "license", "containment", "first_word")
+    return unbeaten.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), earliest_best)

@@ -37,6 +37,20 @@ def test_edited_notices_match_down_to_the_threshold(spark):
     assert rows_of(licenses.scan_licenses(documents(spark, texts)), "doc_id", "license", "containment") == expected
 
 
+def test_licenses_of_a_family_compete_only_where_they_overlap(spark):
+    published = "General Public License as published by the Free Software Foundation,"
+    gpl = f"the GNU {published} either version 3 of the License"
+    lgpl = f"the GNU Lesser {published} version 2.1 of the License"
+    texts = [f"{first} {prose(1, 100)} {second}" for first, second in [(gpl, lgpl), (lgpl, gpl), (gpl, gpl)]]
+    assert rows_of(licenses.scan_licenses(documents(spark, texts))) == [
+        (0, "GPL-3.0", 1.0, 0),
+        (0, "LGPL-2.1", 15 / 18, 118),
+        (1, "GPL-3.0", 1.0, 119),
+        (1, "LGPL-2.1", 15 / 18, 0),
+        (2, "GPL-3.0", 1.0, 0),
+    ]
+
+
 def test_long_texts_are_scanned_to_their_end_and_across_sections(spark, compiled_stages):
     leads = [*range(licenses.SECTION - 9, licenses.SECTION + 2), 200_000]
     texts = [prose(lead, lead) + " under the Apache License, Version 2.0" for lead in leads]
