@@ -1,5 +1,7 @@
 """k-center clusterings of the stored readings, and comparisons of given centers."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,8 +187,9 @@ CENTERS_WITHOUT_OUTLIERS_SQL = f"""
 
 @releases_scratch
 def k_center_with_discards(spark: SparkSession, folder: str) -> DataFrame:
-    """Fifty centers that may leave 100 readings out: each reading's center, and whether it is left out."""
-    assigned = discards.k_center_with_discards(load_points(spark, folder), k=50, discards=100)
+    """Fifty centers that may leave out one reading in 200: each reading's center, and whether it is left out."""
+    points = load_points(spark, folder)
+    assigned = discards.k_center_with_discards(points, k=50, discards=math.ceil(points.count() / 200))
     return assigned.select("point_id", "center_id", "distance", "is_discarded")
 
 

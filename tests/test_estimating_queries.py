@@ -101,9 +101,10 @@ def test_radius_cover(spark, tables, points):
 def test_k_center_with_discards_beats_discarding_after_a_plain_traversal(spark, tables, points):
     assigned = centers.k_center_with_discards(spark, tables).collect()
     kept = [row.distance for row in assigned if not row.is_discarded]
-    assert (len(assigned), len(kept)) == (len(points), len(points) - 100)
+    n_discards = math.ceil(len(points) / 200)
+    assert (len(assigned), len(kept)) == (len(points), len(points) - n_discards)
     assert len({row.center_id for row in assigned}) <= 50
-    assert max(kept) < brute_force.radius(points, brute_force.traversal(points, 50), discards=100)
+    assert max(kept) < brute_force.radius(points, brute_force.traversal(points, 50), discards=n_discards)
 
 
 def test_distinct_item_estimate(spark, tables, streams_by):
