@@ -6,25 +6,28 @@ a single distance being computed.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index, sql_double
 from outskirts.parameters import require_integer, require_positive
-from outskirts.plans.joins import join_on, salted_join
+from outskirts.plans.joins import in_memory, join_on, salted_join
 from outskirts.plans.ranking import top_per_group
+from outskirts.plans.scratch import materialize, releases_scratch
 
 CELL = ("cell_i", "cell_j")
 STATUSES = ("sure", "uncertain", "non_outlier")
 BLOCK_REACH = 3
+BAND_BITS = 4
 
 # Below this distance the cell indices of usable coordinates no longer fit 64 bits.
 MIN_DISTANCE = 1e-9
 
 _SIDES_PER_DISTANCE = 2 * math.sqrt(2)
-_TILE_BITS = 6
+_TILE_LENGTH_BITS = 8
 
 
 def assign_cells(points: DataFrame, distance: float | str, rounding: str = "floor") -> DataFrame:
@@ -51,33 +54,42 @@ def cell_counts(
 def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each cell with ``n3`` and ``n7``, the sizes summed over its 3x3 and 7x7 blocks.
 
-    Rows that name the same cell are added up. Cells are shuffled once, into square tiles with a margin, so a
-    task's share is bounded whatever the data. Inside a tile the block sum is split into a sum along ``i`` and
-    a sliding sum along ``j``, which touches 7 rows per cell instead of 49.
+    Rows that name the same cell are added up. Cells are shuffled once, into narrow tiles with a margin, so a
+    group is bounded whatever the data. A task sorts its rows once and slides along ``j``; it holds nothing else.
     """
-    tile = [*by, "tile_i", "tile_j"]
-    tiled = with_tiles(cells.select(*by, *CELL, "size"), BLOCK_REACH, _TILE_BITS).repartition(*tile)
-    strips = (
-        tiled.withColumn("shift", F.explode(F.lit(list(range(-BLOCK_REACH, BLOCK_REACH + 1)))))
-        .withColumn("cell_i", F.expr("cell_i + shift"))
-        .where(f"shiftright(cell_i, {_TILE_BITS}) = tile_i")
-        .groupBy(*tile, *CELL)
-        .agg(
-            F.expr("sum(size) FILTER (WHERE shift = 0) AS size"),
-            F.expr("sum(size) FILTER (WHERE abs(shift) <= 1) AS strip3"),
-            F.expr("sum(size) AS strip7"),
-        )
-    )
-    along_j = Window.partitionBy(*tile, "cell_i").orderBy("cell_j")
-    n3 = F.sum("strip3").over(along_j.rangeBetween(-1, 1))
-    n7 = F.sum("strip7").over(along_j.rangeBetween(-BLOCK_REACH, BLOCK_REACH))
+    tiled = with_tiles(cells.select(*by, *CELL, "size"), BLOCK_REACH, BAND_BITS, _TILE_LENGTH_BITS)
+    tile = Window.partitionBy(*by, "tile_i", "tile_j")
+    by_cell = tile.orderBy("cell_j", "cell_i")
+    size = F.sum("size").over(by_cell.rangeBetween(Window.currentRow, Window.currentRow))
+    is_first = F.row_number().over(by_cell) == F.rank().over(by_cell)
+    merged = tiled.withColumns({"size": size, "_is_first": is_first}).where("_is_first AND size IS NOT NULL")
     return (
-        strips.withColumns({"n3": n3, "n7": n7})
-        .where(f"size IS NOT NULL AND shiftright(cell_j, {_TILE_BITS}) = tile_j")
+        with_block_sums(merged, "size", "cell_i", "tile_i", tile.orderBy("cell_j"), {"n3": 1, "n7": BLOCK_REACH})
+        .where(f"shiftright(cell_j, {_TILE_LENGTH_BITS}) = tile_j")
         .select(*by, *CELL, "size", "n3", "n7")
     )
 
 
+def with_block_sums(
+    rows: DataFrame, weight: str, cell_i: str, band: str, along_j: WindowSpec, reaches: Mapping[str, int]
+) -> DataFrame:
+    """Add, for each name in ``reaches``, the ``weight`` summed over the rows within so many cells along both axes.
+
+    ``rows`` are repeated for every ``band`` of ``2^BAND_BITS`` values of ``cell_i`` that they reach, and come back
+    once. ``along_j`` orders a band by the other index. Each lane of a band has a sliding sum of its own, so a block is
+    the sum of a few columns of one row.
+    """
+    rows = rows.withColumn("_lane", F.expr(f"int({cell_i} - shiftleft({band}, {BAND_BITS}))"))
+    lanes, blocks = {}, {}
+    for name, reach in reaches.items():
+        nearby = along_j.rangeBetween(-reach, reach)
+        sums = (F.expr(f"sum(IF(_lane = {lane}, {weight}, 0))") for lane in range(-reach, 2**BAND_BITS + reach))
+        lanes[f"_{name}_lanes"] = F.array(*(total.over(nearby) for total in sums))
+        blocks[name] = F.expr(" + ".join(f"get(_{name}_lanes, _lane + {step})" for step in range(2 * reach + 1)))
+    own = rows.withColumns(lanes).where(f"shiftright({cell_i}, {BAND_BITS}) = {band}")
+    return own.withColumns(blocks).drop("_lane", *lanes)
+
+
 def status(max_neighbors: int | str) -> Column:
     """The class that ``n3`` and ``n7`` prove. ``max_neighbors`` is a number or the name of a column."""
     if not isinstance(max_neighbors, str):
@@ -144,28 +156,30 @@ def sparsest_cells(cells: DataFrame, k: int, by: Sequence[str] = ()) -> DataFram
     return top_per_group(cells, by, ["size", *CELL], k)
 
 
+@releases_scratch
 def resolution_profile(points: DataFrame, distance: float, levels: int, max_neighbors: int) -> DataFrame:
     """The :func:`class_totals` for each ``level`` below ``levels``, at the distance ``d = distance * 2^level``.
 
-    Doubling the distance merges cells two by two, so the points are counted once, on the finest grid.
+    Doubling the distance merges cells two by two, so the points are counted once, on the finest grid. Each level is
+    merged from the one before and judged by Spark jobs of its own, so no task holds the cells of several levels.
     """
     require_integer("levels", levels, 1)
-    coarsened = (
-        cell_counts(points, distance)
-        .withColumn("level", F.explode(F.lit(list(range(levels)))))
-        .groupBy("level", *(F.expr(f"shiftright({cell}, level) AS {cell}") for cell in CELL))
-        .agg(F.sum("size").alias("size"))
-    )
-    totals = class_totals(classify_cells(coarsened, max_neighbors, ["level"]), ["level"])
-    ladder = points.sparkSession.range(levels, numPartitions=1).selectExpr(
-        "int(id) AS level", f"{sql_double(distance)} * pow(2, id) AS d"
-    )
-    return ladder.join(totals, "level", "left").fillna(0)
+    require_integer("max_neighbors", max_neighbors, 0)
+    cells, profile = cell_counts(points, distance), []
+    for level in range(levels):
+        cells = materialize(cells)
+        totals = in_memory(class_totals(classify_cells(cells, max_neighbors)))
+        profile.append(totals.selectExpr(f"{level} AS level", f"{sql_double(distance)} * pow(2, {level}) AS d", "*"))
+        cells = cells.groupBy(*(F.shiftright(cell, 1).alias(cell) for cell in CELL)).agg(F.sum("size").alias("size"))
+    return reduce(DataFrame.union, profile)
 
 
-def with_tiles(cells: DataFrame, margin: int, bits: int) -> DataFrame:
-    """Repeat each cell for every tile of ``2^bits`` cells a side that comes within ``margin`` cells of it."""
-    for axis in "ij":
-        low, high = (f"shiftright(cell_{axis} {sign} {margin}, {bits})" for sign in "-+")
+def with_tiles(cells: DataFrame, margin: int, bits: int, bits_j: int | None = None) -> DataFrame:
+    """Repeat each cell for every tile of ``2^bits`` cells a side that comes within ``margin`` cells of it.
+
+    ``bits_j`` gives the tiles another length along ``j``.
+    """
+    for axis, shift in zip("ij", (bits, bits if bits_j is None else bits_j)):
+        low, high = (f"shiftright(cell_{axis} {sign} {margin}, {shift})" for sign in "-+")
         cells = cells.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
     return cells

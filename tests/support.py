@@ -56,6 +56,27 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_sorted(result: DataFrame) -> int:
+    """Run ``result`` and tell the largest number of rows that went into one of its sorts."""
+
+    def inputs(node) -> list:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return [node.executedPlan()]
+        if node.nodeName().endswith("QueryStage"):
+            return [node.plan()]
+        return [node.children().apply(n) for n in range(node.children().size())]
+
+    def rows_out(node) -> int:
+        counter = node.metrics().get("numOutputRows")
+        return counter.get().value() if counter.isDefined() else sum(map(rows_out, inputs(node)))
+
+    def most(node) -> int:
+        return max([rows_out(node) if node.nodeName() == "Sort" else 0, *map(most, inputs(node))])
+
+    result.collect()
+    return most(result._jdf.queryExecution().executedPlan())
+
+
 def town(seed: int, size: int = 600) -> list[Point]:
     """Points at the scale of distance 1: a tight crowd with copies, a lattice, thin outskirts and far strays."""
     draw = random.Random(seed)

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from outskirts.operators import grid
 from tests import brute_force
-from tests.support import TEN_POINTS, frame, plan_of, rows_of, town
+from tests.support import TEN_POINTS, frame, most_rows_sorted, plan_of, rows_of, town
 
 
 def test_labels_of_the_worked_example(spark):
@@ -84,3 +84,29 @@ def test_neighborhoods_take_one_shuffle_after_counting_and_no_join(spark):
     plan = plan_of(grid.cell_neighborhoods(grid.cell_counts(frame(spark, TEN_POINTS), 1.0)))
     assert plan.count("Exchange") == 2
     assert "Join" not in plan
+
+
+def test_block_sums_hold_few_rows_per_cell(spark):
+    cells = spark.range(1600).selectExpr("7 * id AS cell_i", "11 * id AS cell_j", "1 AS size")
+    assert 1600 <= most_rows_sorted(grid.cell_neighborhoods(cells)) <= 1.5 * 1600
+
+
+def test_rows_of_one_cell_are_added_up_in_each_group_around_a_tile_corner(spark):
+    sizes = {(i, j): (i + 2 * j) % 5 for i in range(-19, 19) for j in range(-5, 5)}
+    rows = [(g, *cell, part) for g in (None, 1) for cell, size in sizes.items() for part in (size, 0, size)]
+    blocks = grid.cell_neighborhoods(frame(spark, rows, "g int, cell_i bigint, cell_j bigint, size int"), ["g"])
+
+    def total(i, j, reach):
+        return sum(2 * size for (a, b), size in sizes.items() if max(abs(a - i), abs(b - j)) <= reach)
+
+    expected = [(*cell, *(total(*cell, reach) for reach in (0, 1, 3))) for cell in sizes]
+    assert rows_of(blocks) == [(g, *row) for g in (1, None) for row in expected]
+
+
+def test_the_profile_judges_one_level_at_a_time(spark, monkeypatch):
+    judged, classify = [], grid.classify_cells
+    monkeypatch.setattr(grid, "classify_cells", lambda *args: judged.append(args[0].count()) or classify(*args))
+    profile = grid.resolution_profile(frame(spark, town(5)), 0.25, 3, 5)
+    n_cells = [len({brute_force.cell_of(point, d) for point in town(5)}) for d in (0.25, 0.5, 1.0)]
+    assert rows_of(profile, "level", "n_cells") == list(enumerate(n_cells))
+    assert judged == n_cells
