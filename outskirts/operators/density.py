@@ -1,16 +1,27 @@
 """Density-based clusters (Ester et al., 1996): connected crowds of inliers, the outliers on their edges, and noise."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import sql_double
 from outskirts.operators.components import connected_components
+from outskirts.operators.grid import CELL, with_tiles
+from outskirts.operators.kernels import label_cliques
 from outskirts.operators.location_tree import LocationTree
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.proximity import CLIQUE, CLIQUE_SIDE, join_within, locations, pair_distance2, with_clique
 from outskirts.plans.joins import join_sized, lookup
 from outskirts.plans.scratch import materialize, materialize_counted, releases_scratch
 
+# A clique with more distinct locations than this enters no tile, which bounds the locations of a tile.
+MAX_CLIQUE_LOCATIONS = 256
+
+# In cliques: how far apart along an axis two close locations can be.
+_CLIQUE_REACH = 2
+_TILE_BITS = 6
+
 
 @releases_scratch
 def density_clusters(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
@@ -21,20 +32,19 @@ def density_clusters(points: DataFrame, distance: float, max_neighbors: int) ->
     """
     points = points.select("point_id", "x", "y")
     outliers, n_outliers = materialize_counted(exact_outliers(points, distance, max_neighbors).drop("neighbors"))
-    core = points.join(outliers, "point_id", "anti")
+    core = materialize(points.join(outliers, "point_id", "anti"))
     spots = materialize(locations(core))
     clusters, n_cliques = materialize_counted(_clusters_of_cliques(spots, distance))
 
     nearest = F.min(F.struct(pair_distance2(), "point_id", "x", "y")).alias("nearest")
     border = join_within(spots, outliers, distance).groupBy("other_point_id").agg(nearest)
-    members = core.withColumn("role", F.lit("core")).union(
-        border.select("other_point_id", "nearest.x", "nearest.y", F.lit("border"))
-    )
-    members = join_sized(with_clique(materialize(members), distance), clusters, n_cliques, CLIQUE)
+    border = materialize(border.selectExpr("other_point_id AS point_id", "nearest.x", "nearest.y"))
+    members = core.withColumn("role", F.lit("core")).union(border.withColumn("role", F.lit("border")))
+    members = join_sized(with_clique(members, distance).drop("x", "y"), clusters, n_cliques, CLIQUE)
     members = materialize(members.select("point_id", "role", "cluster_id"))
 
     sized = lookup(members, members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), ["cluster_id"])
-    noise = join_sized(outliers, members.where("role = 'border'"), n_outliers, ["point_id"], "anti")
+    noise = join_sized(outliers, border.select("point_id"), n_outliers, ["point_id"], "anti")
     return sized.unionByName(noise.select("point_id", F.lit("noise").alias("role")), allowMissingColumns=True)
 
 
@@ -42,9 +52,44 @@ def _clusters_of_cliques(spots: DataFrame, distance: float) -> DataFrame:
     """The ``cluster_id`` of each small cell of core locations.
 
     The points of such a cell are all close to each other, so the cells are the nodes and one close pair links two
-    of them. As soon as any boxes prove a link, the search between those two cells stops.
+    of them. Cells are connected tile by tile; only the links between tiles and around crowded cells are shuffled.
+    """
+    id_type = spots.schema["point_id"].dataType
+    spots = with_clique(spots, distance)
+    cliques = spots.groupBy(*CLIQUE).agg(F.count("*").alias("n"), F.expr("bigint(min(point_id)) AS label"))
+    crowded, n_crowded = materialize_counted(cliques.where(F.col("n") > MAX_CLIQUE_LOCATIONS).drop("n"))
+    in_tiles = materialize(_labels_in_tiles(join_sized(spots, crowded, n_crowded, CLIQUE, "anti"), distance))
+    labels = in_tiles.where("is_own").drop("is_own").unionByName(crowded)
+
+    margins = in_tiles.where("NOT is_own").selectExpr(*CLIQUE, "label AS a")
+    links = labels.join(margins, list(CLIQUE)).selectExpr("a", "label AS b")
+    if n_crowded:
+        around = with_tiles(crowded.select(*CLIQUE).toDF(*CELL), _CLIQUE_REACH, 0).select("tile_i", "tile_j")
+        around, n_around = materialize_counted(around.toDF(*CLIQUE).distinct())
+        nearby = (materialize(join_sized(rows, around, n_around, CLIQUE, "semi")) for rows in (spots, labels))
+        links = links.union(_links_in_crowds(*nearby, distance))
+
+    roots = materialize(connected_components(links.where("a != b").distinct()))
+    lowest = roots.groupBy("root").agg(F.min("node").alias("cluster_id"))
+    renamed = lookup(roots, lowest, ["root"]).selectExpr("node AS label", "cluster_id")
+    cluster_id = F.coalesce("cluster_id", "label").cast(id_type).alias("cluster_id")
+    return lookup(labels, renamed, ["label"], "left").select(*CLIQUE, cluster_id)
+
+
+def _labels_in_tiles(spots: DataFrame, distance: float) -> DataFrame:
+    """Each cell with the lowest id connected to it in its own tile, and in every tile whose margin it lies in."""
+    cells = spots.selectExpr(*CLIQUE, "bigint(point_id)", "double(x)", "double(y)").toDF(*CELL, "point_id", "x", "y")
+    tiled = with_tiles(cells, _CLIQUE_REACH, _TILE_BITS).withColumnsRenamed(dict(zip(CELL, CLIQUE)))
+    ordered = tiled.repartition("tile_i", "tile_j").sortWithinPartitions("tile_i", "tile_j", *CLIQUE)
+    label = partial(label_cliques, limit=distance * distance, reach=_CLIQUE_REACH, bits=_TILE_BITS)
+    return ordered.mapInArrow(label, "clique_i bigint, clique_j bigint, label bigint, is_own boolean")
+
+
+def _links_in_crowds(spots: DataFrame, labels: DataFrame, distance: float) -> DataFrame:
+    """The labels ``a`` and ``b`` of the cells that a close pair links, however many locations the cells hold.
+
+    As soon as any boxes prove a link, the search between those two cells stops.
     """
-    cliques = materialize(with_clique(spots, distance).groupBy(*CLIQUE).agg(F.min("point_id").alias("node")))
 
     def with_ends(pairs: DataFrame) -> DataFrame:
         ends = {"a": F.substring_index("node", "/", 1), "b": F.substring_index("other_node", "/", 1)}
@@ -61,10 +106,6 @@ def _clusters_of_cliques(spots: DataFrame, distance: float) -> DataFrame:
     tested = rim.where(f"exists(members, p -> exists(other_members, q -> {is_close}))")
     links = with_ends(proven.unionByName(tested.select(*proven.columns))).select("a", "b").distinct()
     for end in "ab":
-        named = cliques.select(F.concat_ws(",", *CLIQUE).alias(end), "node")
-        links = links.join(named, end).withColumn(end, F.col("node")).drop("node")
-
-    rooted = lookup(cliques, connected_components(links), ["node"], "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
-    lowest = rooted.groupBy("root").agg(F.min("node").alias("cluster_id"))
-    return lookup(rooted, lowest, ["root"]).select(*CLIQUE, "cluster_id")
+        named = labels.select(F.concat_ws(",", *CLIQUE).alias(end), "label")
+        links = links.join(named, end).withColumn(end, F.col("label")).drop("label")
+    return links.select("a", "b")

@@ -22,6 +22,7 @@ _REACH_MARGIN = 1.001
 # gives the greedy cover its guarantee; the tighter ones usually do better.
 COVER_VARIANTS = ((np.inf, np.inf), (1, 2), (1, 1.5), (1, 1), (0.93, 0.93), (0.87, 0.87), (0.81, 0.81), (0.76, 0.76))
 
+_FIRST_COMPARED = 3
 _PROBES_PER_PRODUCT = 64
 _TESTS_AT_ONCE = 1 << 15
 
@@ -230,12 +231,7 @@ def peel_tile(tile: pa.Table, distance: float, max_neighbors: int, waves: range)
 def lowest_connected(links: pa.Table) -> pa.Table:
     """For each node of the links ``a``-``b``, the lowest node connected to it, as ``node`` and ``root``."""
     nodes, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = _joined(np.arange(len(nodes)), *ends.reshape(2, -1))
     return pa.table({"node": nodes, "root": nodes[root]})
 
 
@@ -250,12 +246,82 @@ def spanning_links(batches: Iterator[pa.RecordBatch], max_links: int) -> Iterato
         yield from stars.filter(stars["a"].to_numpy() != stars["b"].to_numpy()).to_batches()
 
 
+def label_cliques(batches: Iterator[pa.RecordBatch], limit: float, reach: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Each clique of a tile with a ``label``: the lowest ``point_id`` that close pairs in the tile connect it to.
+
+    Locations come sorted by tile and clique. A tile has ``2^bits`` cliques a side and a margin of ``reach``, for
+    whose cliques ``is_own`` is false.
+    """
+    width = (1 << bits) + 4 * reach
+    steps = [step for step in product(range(-reach, reach + 1), repeat=2) if step > (0, 0)]
+    for tiles, tile in _whole_tiles(batches):
+        i, j = (tiles[f"clique_{axis}"].to_numpy() - (tiles[f"tile_{axis}"].to_numpy() << bits) for axis in "ij")
+        keys, starts, sizes = np.unique((tile * width + i) * width + j, return_index=True, return_counts=True)
+        coordinates, root = _coordinates(tiles["x"], tiles["y"]), np.arange(len(keys))
+
+        # In a crowd, a few locations of each clique already connect most cliques, and those are not compared in full.
+        for compared, (step_i, step_j) in product((sizes.clip(max=_FIRST_COMPARED), sizes), steps):
+            wanted = keys + step_i * width + step_j
+            b = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+            a = np.flatnonzero((keys[b] == wanted) & (root != root[b]))
+            a = a[_have_close_pair(coordinates, starts, compared, a, b[a], limit)]
+            root = _joined(root, a, b[a])
+
+        labels = np.full(len(keys), np.iinfo(np.int64).max)
+        np.minimum.at(labels, root, np.minimum.reduceat(tiles["point_id"].to_numpy(), starts))
+        cliques = {name: tiles[name].to_numpy()[starts] for name in ("clique_i", "clique_j")}
+        yield pa.record_batch(cliques | {"label": labels[root], "is_own": (i[starts] | j[starts]) >> bits == 0})
+
+
 def first_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Each batch without the rows that repeat a ``key`` of the same batch."""
     for batch in batches:
         yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
 
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's lowest ``root`` once the links ``a``-``b`` are added."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows that are sorted by tile, cut anew so that no tile is split, each with the number of its tile."""
+
+    def numbered(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        rows = pa.Table.from_batches(parts)
+        i, j = (rows[name].to_numpy() for name in ("tile_i", "tile_j"))
+        return rows, np.r_[0, (i[1:] != i[:-1]) | (j[1:] != j[:-1])].cumsum()
+
+    waiting = []
+    for batch in filter(len, batches):
+        rows, tile = numbered([*waiting, batch])
+        last = np.searchsorted(tile, tile[-1])
+        if last:
+            yield rows.slice(0, last), tile[:last]
+        waiting = rows.slice(last).to_batches()
+    if waiting:
+        yield numbered(waiting)
+
+
+def _have_close_pair(
+    coordinates: np.ndarray, starts: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, limit: float
+) -> np.ndarray:
+    """For the runs of locations ``a`` and ``b``, pair by pair, whether two of them are within the squared ``limit``."""
+    tests = sizes[a] * sizes[b]
+    ends, found = tests.cumsum(), np.zeros(len(a), bool)
+    for first in range(0, tests.sum(), _TESTS_AT_ONCE):
+        test = np.arange(first, min(first + _TESTS_AT_ONCE, ends[-1]))
+        pair = np.searchsorted(ends, test, side="right")
+        own, other = np.divmod(ends[pair] - 1 - test, sizes[b[pair]])
+        dist2 = squared_distances(coordinates[:, starts[a[pair]] + own], coordinates[:, starts[b[pair]] + other])
+        found[pair[dist2 <= limit]] = True
+    return found
+
+
 def _nearest(coordinates: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Halve the points until few tests are left; each half keeps the centers that its bounding box cannot rule out."""
     n_points = coordinates.shape[1]
