@@ -6,14 +6,15 @@ and follows only those that the boxes cannot decide, so a far crowd costs one ro
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index, sql_double, squared_distance_to_box, squared_distance_to_far_corner
 from outskirts.operators.proximity import pair_distance2
-from outskirts.plans.joins import is_broadcastable, join_on, salted_join
-from outskirts.plans.scratch import materialize, materialize_measured
+from outskirts.plans.joins import is_broadcastable, join_on, join_sized, salted_join
+from outskirts.plans.scratch import materialize, materialize_counted, materialize_measured
 
 MAX_LEAF_LOCATIONS = 1024
 
@@ -28,7 +29,8 @@ _MAX_DEPTH = 20
 class CellPyramid:
     """Grids over weighted locations, each 8 times finer than the one above, down to cells of few locations.
 
-    ``spots`` holds distinct ``x, y`` with a ``weight`` and a ``point_id``. Building runs Spark jobs.
+    ``spots`` holds distinct ``x, y`` with a ``weight`` and a ``point_id``. Only crowded cells get the deeper levels,
+    so a crowd adds no work elsewhere. Building runs Spark jobs.
     """
 
     def __init__(self, spots: DataFrame, by: Sequence[str] = ()) -> None:
@@ -39,10 +41,10 @@ class CellPyramid:
             weight=F.sum("weight"),
         )
         self.total_weight: int = measured["weight"] or 0
-        self._n_spots: int = measured["n_rows"]
         # A power of two above every coordinate, so the four cells around the origin hold everything.
         self.half_width = math.ldexp(1.0, math.frexp(max(measured["magnitude"] or 0.0, 1e-100))[1])
-        self._depth, self._rows_per_leaf, leaves = self._fit_leaves()
+        self._members, leaves = self._fit_leaves(measured["n_rows"])
+        self._depth = max(self._members)
         self._levels = range(1, self._depth + 1)
         sizes = {str(level): F.expr(f"count_if(level = {level})") for level in self._levels}
         self._cells, self._level_sizes = materialize_measured(self._roll_up(leaves), partition_by="level", **sizes)
@@ -54,58 +56,67 @@ class CellPyramid:
         to the lowest id. There are no rows if the total weight is below ``k``.
         """
         carried = [*self._by, "point_id", "x", "y", "bound"]
-        frontier = self._at_top(self._with_first_bound(probes, k))
+        frontier, opened = self._at_top(self._with_first_bound(probes, k)), []
         for level in self._levels:
-            cells = self._descend(frontier, level).where("near <= bound")
-            frontier = _tighten_bound(cells, k).where("near <= bound").select(*carried, *_NODE)
+            cells = self._descend(frontier, level, k).where("near <= bound")
+            frontier = _tighten_bound(cells, k).where("near <= bound").select(*carried, *_NODE, "is_leaf")
+            if level in self._members:
+                frontier, sizes = materialize_measured(frontier, at_leaves=F.count_if("is_leaf"))
+                opened.append(self._open_leaves(frontier.where("is_leaf"), sizes["at_leaves"], level))
+            frontier = frontier.where("NOT is_leaf").drop("is_leaf")
 
         outward = Window.partitionBy("point_id").orderBy("dist2", "other_point_id")
         return (
-            self._open_leaves(frontier)
+            reduce(DataFrame.unionByName, opened)
             .where("dist2 <= bound")
             .withColumn("seen", F.sum("weight").over(outward.rowsBetween(Window.unboundedPreceding, 0)))
             .where(f"seen >= {k} AND seen - weight < {k}")
             .select(*self._by, "point_id", "other_point_id", "dist2")
         )
 
-    def _fit_leaves(self) -> tuple[int, int, DataFrame]:
-        """Refine the bottom grid until no cell is crowded; return its depth, rows needed per cell, and cells.
+    def _fit_leaves(self, n_spots: int) -> tuple[dict[int, tuple[DataFrame, int]], DataFrame]:
+        """Refine cells while they are crowded; return per depth the leaves' locations and their number, and the leaves.
 
-        A cell needs more than one row for its locations only if the indices run out of bits first.
+        A leaf stays crowded only if the indices run out of bits first.
         """
-        box = [F.expr(f"{end}({axis}) AS {name}") for name, (end, axis) in _BOX.items()]
-        depth = _FIRST_DEPTH
+        summary = ["count(*) AS n_spots", "sum(weight) AS weight"]
+        summary += [f"{end}({axis}) AS {name}" for name, (end, axis) in _BOX.items()]
+        spots, depth, key, members, leaves = self.spots, _FIRST_DEPTH, [*self._by, *_NODE], {}, []
         while True:
-            cells = self._with_leaf(self.spots, depth).groupBy(*self._by, *_NODE)
-            leaves, measured = materialize_measured(
-                cells.agg(F.count("*").alias("n_spots"), F.sum("weight").alias("weight"), *box),
+            located = self._with_leaf(spots, depth)
+            is_crowded = (F.col("n_spots") > MAX_LEAF_LOCATIONS) & F.lit(depth < _MAX_DEPTH)
+            cells, measured = materialize_measured(
+                located.groupBy(*key, "depth").agg(*map(F.expr, summary)),
                 fullest=F.max("n_spots"),
+                n_crowded=F.count_if(is_crowded),
+                n_deeper=F.sum(F.when(is_crowded, F.col("n_spots"))),
             )
-            excess = (measured["fullest"] or 1) / MAX_LEAF_LOCATIONS
-            if excess <= 1 or depth == _MAX_DEPTH:
-                return depth, math.ceil(excess), leaves
+            leaves.append(cells.where(~is_crowded))
+            if not measured["n_crowded"]:
+                return members | {depth: (located, n_spots)}, reduce(DataFrame.union, leaves)
+            crowded = cells.where(is_crowded).select(*key)
+            if n_settled := n_spots - measured["n_deeper"]:
+                members[depth] = join_sized(located, crowded, measured["n_crowded"], key, "anti"), n_settled
+            spots = materialize(join_sized(located, crowded, measured["n_crowded"], key, "semi").drop(*_NODE))
+            n_spots, excess = measured["n_deeper"], measured["fullest"] / MAX_LEAF_LOCATIONS
             depth = min(_MAX_DEPTH, depth + math.ceil(math.log(excess, 4**_FANOUT_BITS)))
 
     def _roll_up(self, leaves: DataFrame) -> DataFrame:
         box = (F.expr(f"{end}({name}) AS {name}") for name, (end, _) in _BOX.items())
-        cells = self._with_ancestors(leaves).groupBy(*self._by, "level", *_NODE)
-        return cells.agg(F.sum("weight").alias("weight"), *box)
+        cells = _with_ancestors(leaves).groupBy(*self._by, "level", *_NODE)
+        return cells.agg(F.sum("weight").alias("weight"), F.expr("any(level = depth) AS is_leaf"), *box)
 
     def _with_leaf(self, points: DataFrame, depth: int) -> DataFrame:
-        """Add each point's cell at a depth; a point outside the pyramid gets the nearest cell on its edge."""
+        """Add a ``depth`` and each point's cell there; one outside the pyramid gets the nearest cell on its edge."""
         side, edge = math.ldexp(self.half_width, -_FANOUT_BITS * depth), sql_double(self.half_width)
         inside = (f"greatest(-{edge}, least({axis}, {edge}))" for axis in "xy")
-        return points.withColumns({node: grid_index(at, side) for node, at in zip(_NODE, inside)})
-
-    def _with_ancestors(self, in_leaves: DataFrame) -> DataFrame:
-        """Repeat each row for every ``level``, with the cell that holds its leaf there."""
-        ancestor = {node: F.expr(f"shiftright({node}, {_FANOUT_BITS} * ({self._depth} - level))") for node in _NODE}
-        return in_leaves.withColumn("level", F.explode(F.lit(list(self._levels)))).withColumns(ancestor)
+        cell = {node: grid_index(at, side) for node, at in zip(_NODE, inside)}
+        return points.withColumns(cell | {"depth": F.lit(depth)})
 
     def _with_first_bound(self, probes: DataFrame, k: int) -> DataFrame:
         """Bound each search by the smallest of the probe's own cells that holds a weight of ``k``."""
         probes = probes.select(*self._by, "point_id", "x", "y")
-        own_cells = self._with_ancestors(self._with_leaf(probes, self._depth))
+        own_cells = _with_ancestors(self._with_leaf(probes, self._depth))
         heavy = salted_join(own_cells, self._cells.where(f"weight >= {k}"), [*self._by, "level", *_NODE], "left")
         bound = F.coalesce(F.min(squared_distance_to_far_corner()), F.lit(math.inf))
         # A probe's row is small but fans out, so the partitions must not be coalesced by their size.
@@ -117,32 +128,53 @@ class CellPyramid:
             probes = probes.withColumn(node, F.expr("explode(array(-1L, 0L))"))
         return probes
 
-    def _descend(self, frontier: DataFrame, level: int) -> DataFrame:
+    def _descend(self, frontier: DataFrame, level: int, k: int) -> DataFrame:
         """Replace each frontier cell by its children, with their ``near`` and ``far`` squared distances."""
         parents = {parent: F.shiftright(node, _FANOUT_BITS) for parent, node in zip(_PARENT, _NODE)}
         children = self._cells.where(f"level = {level}").withColumns(parents)
         frontier = frontier.withColumnsRenamed(dict(zip(_NODE, _PARENT)))
-        joined = _join_frontier(frontier, children, self._level_sizes[str(level)], [*self._by, *_PARENT])
+        keys, n_children = [*self._by, *_PARENT], self._level_sizes[str(level)]
+        frontier, n_frontier = (frontier, math.inf) if is_broadcastable(n_children) else materialize_counted(frontier)
+        if is_broadcastable(min(n_frontier, n_children)):
+            joined = _join_frontier(frontier, n_frontier, children, n_children, keys)
+        else:
+            # These rows are shuffled back to their probes, so siblings first rule each other out where they lie.
+            child = F.struct(*_NODE, "is_leaf", "weight", *_BOX)
+            families = children.groupBy(*keys).agg(F.collect_list(child).alias("siblings"))
+            joined = _join_frontier(frontier, n_frontier, families, n_children, keys)
+            joined = joined.withColumn("bound", _bound_among_siblings(k)).select("*", F.inline("siblings"))
         return joined.withColumns({"near": squared_distance_to_box(), "far": squared_distance_to_far_corner()})
 
-    def _open_leaves(self, frontier: DataFrame) -> DataFrame:
-        """Replace each frontier cell by its locations, which are packed into short arrays to keep the join small."""
-        leaf = [*self._by, *_NODE]
-        member = "struct(point_id AS other_point_id, x AS other_x, y AS other_y, weight)"
-        packed = (
-            self._with_leaf(self.spots, self._depth)
-            .groupBy(*leaf, F.expr(f"pmod(xxhash64(point_id), {self._rows_per_leaf}) AS leaf_row"))
-            .agg(F.expr(f"collect_list({member}) AS members"))
-        )
-        opened = _join_frontier(frontier, packed, self._n_spots, leaf).select("*", F.inline("members"))
+    def _open_leaves(self, frontier: DataFrame, n_frontier: int, level: int) -> DataFrame:
+        """Replace each frontier cell by its locations."""
+        spots, n_spots = self._members[level]
+        others = spots.withColumnsRenamed({name: f"other_{name}" for name in ("point_id", "x", "y")})
+        opened = _join_frontier(frontier, n_frontier, others, n_spots, [*self._by, *_NODE])
         return opened.withColumn("dist2", pair_distance2())
 
 
-def _join_frontier(frontier: DataFrame, cells: DataFrame, size: int, keys: list[str]) -> DataFrame:
-    """Few cells are broadcast. Otherwise the frontier is stored, so that the cells which many probes pass get salts."""
+def _with_ancestors(in_leaves: DataFrame) -> DataFrame:
+    """Repeat each row for every ``level`` down to its ``depth``, with the cell that holds its leaf there."""
+    ancestor = {node: F.expr(f"shiftright({node}, {_FANOUT_BITS} * (depth - level))") for node in _NODE}
+    return in_leaves.withColumn("level", F.expr("explode(sequence(1, depth))")).withColumns(ancestor)
+
+
+def _join_frontier(frontier: DataFrame, n_frontier: float, cells: DataFrame, size: int, keys: list[str]) -> DataFrame:
+    """A small side is broadcast, so that a few probes shuffle no cells. Else the cells that many pass get salts."""
     if is_broadcastable(size):
         return join_on(frontier, F.broadcast(cells), keys)
-    return salted_join(materialize(frontier), cells.hint("merge"), keys)
+    if is_broadcastable(n_frontier):
+        return join_on(F.broadcast(frontier), cells, keys)
+    return salted_join(frontier, cells.hint("merge"), keys)
+
+
+def _bound_among_siblings(k: int) -> Column:
+    """A probe's ``bound``, lowered to the smallest squared distance at which ``siblings`` surely weigh ``k``."""
+    dx, dy = (f"greatest({c} - cell.{c}_min, cell.{c}_max - {c})" for c in "xy")
+    outward = f"sort_array(transform(siblings, cell -> struct({dx} * {dx} + {dy} * {dy} AS far, cell.weight AS n)))"
+    step = f"(seen, cell) -> IF(seen.n >= {k}, seen, struct(cell.far AS far, seen.n + cell.n AS n))"
+    finish = f"seen -> IF(seen.n >= {k}, least(bound, seen.far), bound)"
+    return F.expr(f"aggregate({outward}, struct(0D AS far, 0L AS n), {step}, {finish})")
 
 
 def _tighten_bound(cells: DataFrame, k: int) -> DataFrame:
