@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import grid_index, squared_distance
+from outskirts.operators.grid import BAND_BITS, with_block_sums
 from outskirts.operators.neighbors import ball_sizes, neighbor_counts
 from outskirts.operators.proximity import CLIQUE, join_within, keep_near, locations, pair_distance2, with_clique
 from outskirts.operators.pyramid import CellPyramid
@@ -69,11 +70,11 @@ def outlier_candidates(
     cell = {f"_cell_{axis}": grid_index(axis, _BLOCK_CELL_SIDE * distance) for axis in "xy"}
     tile = {f"_tile_{axis}": F.shiftright(f"_cell_{axis}", _TILE_BITS) for axis in "xy"}
     tiled = _witnesses(points, distance, max_neighbors, by).withColumns(cell).withColumns(tile).repartition(*by, *tile)
-    strips = tiled.withColumn("_strip", F.expr("explode(array(_cell_x - 1, _cell_x, _cell_x + 1))"))
-    n3 = F.count("*").over(Window.partitionBy(*by, *tile, "_strip").orderBy("_cell_y").rangeBetween(-1, 1))
+    bands = F.expr(f"explode(sequence(shiftright(_cell_x - 1, {BAND_BITS}), shiftright(_cell_x + 1, {BAND_BITS})))")
+    along_y = Window.partitionBy(*by, *tile, "_band").orderBy("_cell_y")
     is_unproven = f"_n3 <= {max_neighbors} OR greatest(abs(_cell_x), abs(_cell_y)) >= {_BLOCK_INDEX_LIMIT}"
-    counted = strips.withColumn("_n3", n3).where("_strip = _cell_x AND _is_thin")
-    return counted.where(is_unproven).select(*points.columns)
+    counted = with_block_sums(tiled.withColumn("_band", bands), "1", "_cell_x", "_band", along_y, {"_n3": 1})
+    return counted.where("_is_thin").where(is_unproven).select(*points.columns)
 
 
 def _witnesses(points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str]) -> DataFrame:

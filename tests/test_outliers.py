@@ -21,7 +21,7 @@ from outskirts.operators import (
 )
 from outskirts.plans import joins
 from tests import brute_force
-from tests.support import POINT, TEN_POINTS, frame, plan_of, rows_of, town
+from tests.support import POINT, TEN_POINTS, frame, most_rows_sorted, plan_of, rows_of, town
 
 
 @pytest.fixture(params=["ordinary", "crowded"])
@@ -93,6 +93,15 @@ def test_blocks_prune_candidates_that_their_own_cell_does_not(spark):
     assert outliers.outlier_candidates(lattice, 1.0, 10).count() <= 4 * 30
 
 
+def test_counts_by_threshold_hold_few_rows_per_point(spark):
+    scattered = frame(spark, [(n, 2.5 * n, 3.9 * n) for n in range(1600)])
+    assert 1600 <= most_rows_sorted(outliers.outlier_candidates(scattered, 1.0, 1)) <= 1.2 * 1600
+    twins = frame(spark, [(n, 2.5 * (n // 2), 3.9 * (n // 2)) for n in range(1601)])
+    summary = assessment.summary_by_threshold(twins, 1.0, [0, 1])
+    assert most_rows_sorted(summary) <= 1.2 * 1600
+    assert rows_of(summary) == [(0, 0, 0, 0), (1, 1, 1, 0)]
+
+
 def test_exact_outliers_use_only_equi_joins_and_no_python(spark):
     plan = plan_of(outliers.exact_outliers(frame(spark, TEN_POINTS), 1.0, 2))
     assert not any(node in plan for node in ("NestedLoop", "Cartesian", "Python", "Arrow"))
